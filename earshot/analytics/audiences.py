@@ -14,7 +14,7 @@ from earshot.operators.joins import skew_join
 from earshot.operators.sequences import Sequences
 from earshot.schemas import TableSpec
 from earshot.sources.tables import read_source
-from earshot.storage.scratch import materialize, scratch_location
+from earshot.storage.scratch import materialize, or_scratch
 from earshot.storage.table import Table
 from earshot.warehouse.star import Star, open_reviews, open_star, review_count
 
@@ -111,9 +111,11 @@ def heavy_hitters(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     )
 
 
-def approx_reviewers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reviewers_by_period(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Estimate each genre's distinct authors by month, year and overall, from stored sketches."""
-    table = Table(spark, scratch_location(spark, "marts"), MONTHLY_AUDIENCES)
+    table = Table(spark, or_scratch(spark, output), MONTHLY_AUDIENCES)
     return audiences_by_period(table.replace(monthly_audiences(open_star(spark, data_dir))))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.joins import skew_join
 from earshot.operators.ranking import top_per_group
+from earshot.storage.scratch import reusable
 from earshot.warehouse.star import Star, average_rating, open_star
 
 
@@ -50,6 +51,7 @@ def scorecards(star: Star) -> DataFrame:
 def genre_charts(star: Star, length: int = 10, prior_reviews: int = 20) -> DataFrame:
     """Each genre's best podcasts, after adding `prior_reviews` reviews at the genre's mean."""
     podcasts = star.described_totals("primary_genre", "title").where("primary_genre IS NOT NULL")
+    podcasts = reusable(podcasts, "totals")
     genre_means = podcasts.groupBy("primary_genre").agg(average_rating().alias("genre_mean"))
     weighted = skew_join(podcasts, genre_means, "primary_genre", "left").selectExpr(
         "primary_genre",

@@ -15,23 +15,22 @@ from earshot.staging.documents import with_fields
 
 @cache
 def _first_result() -> Column:
-    """Null for a body that isn't JSON, else a struct of its first result, which may be null."""
-    first = json_text.first_object("body", "results").alias("document")
-    return F.when(json_text.is_json("body"), F.struct(first))
+    return json_text.first_object("body", "results")
+
+
+@cache
+def _outcome() -> Column:
+    found = F.when(F.col("document").isNotNull(), "found")
+    return found.when(json_text.is_json("body"), "empty").otherwise("error")
 
 
 def judge_answers(answers: DataFrame) -> DataFrame:
-    """Add each `body`'s `outcome` and `document`.
+    """Add each `body`'s `document` and `outcome`.
 
     The outcome is `found` if the body's results start with an object, which is the document,
     `empty` for any other valid JSON, and `error` for a missing or malformed body.
     """
-    return with_column_once(answers, "_first", _first_result()).selectExpr(
-        *answers.columns,
-        "CASE WHEN _first IS NULL THEN 'error' WHEN _first.document IS NULL THEN 'empty'"
-        " ELSE 'found' END AS outcome",
-        "_first.document AS document",
-    )
+    return with_column_once(answers, "document", _first_result()).withColumn("outcome", _outcome())
 
 
 def found_answers(log: DataFrame, *fields: str) -> DataFrame:

@@ -12,7 +12,7 @@ from earshot.operators.sequences import Sequences, as_of_join
 from earshot.schemas import TableSpec
 from earshot.sources.tables import read_source
 from earshot.staging.cleaning import read_clean
-from earshot.storage.scratch import scratch_location
+from earshot.storage.scratch import or_scratch
 from earshot.storage.table import Table
 
 TRACKED = ("artist_name", "primary_genre", "advisory_rating")
@@ -70,10 +70,10 @@ def with_metadata_of_their_time(
     )
 
 
-def metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the periods in which each podcast's artist, genre and advisory rating held."""
     log = read_source(spark, data_dir, schemas.LOOKUP_RESPONSES)
-    return Table(spark, scratch_location(spark, "warehouse"), HISTORY).replace(versions(log))
+    return Table(spark, or_scratch(spark, output), HISTORY).replace(versions(log))
 
 
 def reviews_with_metadata_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +16,20 @@ from earshot.functions.json_text import on_one_line
 from earshot.schemas import TableSpec
 from earshot.session import run_together
 from earshot.sources.tables import read_source
-from earshot.staging.documents import DOCUMENT_SUFFIX, document_file, read_documents, with_fields
+from earshot.staging.documents import asked_id, document_file, read_documents, with_fields
 from earshot.staging.extract import IdList, lookup_ids
 from earshot.storage.line_file import LineFile
-from earshot.storage.scratch import scratch_location
+from earshot.storage.scratch import or_scratch, reusable
 from earshot.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+FAILED_IDS = TableSpec(
+    "lookup_failed_ids", {"itunes_id": "string", "response_id": "bigint", "failure": "string"}
+)
 OUTCOMES = TableSpec(
-    "lookup_outcomes",
-    {"itunes_id": "string", "outcome": "string", "response_id": "bigint", "document": "string"},
+    "lookup_outcomes", FAILED_IDS.types | {"outcome": "string", "document": "string"}
 )
-FAILED_IDS = TableSpec("lookup_failed_ids", {"itunes_id": "string", "response_id": "bigint"})
 
 
 class LookupFailed(RuntimeError):
@@ -59,7 +61,8 @@ def first_ids(ids: DataFrame, limit: int | None) -> DataFrame:
 
 def look_up(ids: DataFrame, service: LookupService) -> DataFrame:
     """One row per id with the columns of `OUTCOMES`. Each action on it asks the service again."""
-    return judge_answers(service(ids)).select(*OUTCOMES.columns)
+    failure = F.expr("if(outcome = 'error', coalesce(failure, 'the answer is not JSON'), NULL)")
+    return judge_answers(service(ids)).withColumn("failure", failure).select(*OUTCOMES.columns)
 
 
 def fetch_documents(
@@ -71,16 +74,18 @@ def fetch_documents(
     """
     spark = ids.sparkSession
     outcomes = Table(spark, staging, OUTCOMES).replace(look_up(ids, service))
-    counts, _ = run_together(
+    found, failed = outcomes.where("outcome = 'found'"), outcomes.where("outcome = 'error'")
+    set_aside = partial(Table(spark, staging, FAILED_IDS).replace, failed)
+    if fail_on_error and not failed.isEmpty():
+        raise LookupFailed(f"{set_aside().count()} ids failed; see {staging}/{FAILED_IDS.name}")
+    counts, *_ = run_together(
         spark,
         outcomes.groupBy("outcome").count().collect,
-        lambda: Table(spark, staging, FAILED_IDS).replace(outcomes.where("outcome = 'error'")),
+        set_aside,
+        partial(document_file(spark, staging).replace, found, F.col("document")),
     )
     report = LookupReport(**dict(counts))
     log.info("%s; every lookup succeeded: %s", report, report.all_succeeded)
-    if fail_on_error and report.error:
-        raise LookupFailed(f"{report.error} ids failed; see {staging}/{FAILED_IDS.name}")
-    document_file(spark, staging).replace(outcomes.where("outcome = 'found'"), F.col("document"))
     return report
 
 
@@ -92,6 +97,7 @@ def complete_documents(
     Publishes every id's outcome and document in `store`, whose rows can be the next `stored`.
     """
     documents = stored.where("document IS NOT NULL").select("itunes_id", "document")
+    documents = reusable(documents, "documents")
     reused = documents.join(ids, "itunes_id", "left_semi").withColumn("outcome", F.lit("stored"))
     fetched = look_up(ids.join(documents, "itunes_id", "left_anti"), service)
     return store.replace(fetched.unionByName(reused, allowMissingColumns=True))
@@ -100,7 +106,7 @@ def complete_documents(
 def store_answers(ids: DataFrame, service: RemoteService, staging: str) -> DataFrame:
     """Request every id, keep the raw answers as sharded JSON lines, and judge them from there."""
     types = "itunes_id string, request_url string, attempts int, body string"
-    answer = F.struct("itunes_id", request_url(service.base_url), "attempts", "body")
+    answer = F.struct("itunes_id", request_url(service.base_url), "attempts", "body", "failure")
     shards = LineFile(ids.sparkSession, staging, "answers.ndjson")
     shards.replace(service(ids), F.to_json(answer))
     stored = shards.read().select(F.inline(F.array(F.from_json("line_text", types))))
@@ -114,14 +120,17 @@ def catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_ids(read_source(spark, data_dir, schemas.PODCASTS))
 
 
-def fetch_podcast_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_podcast_metadata(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Look up every store id of the catalog and return the documents found."""
-    staging = scratch_location(spark, "staging")
+    staging = or_scratch(spark, output)
     id_list = IdList(spark, staging)
     id_list.replace(catalog_ids(spark, data_dir))
     fetch_documents(id_list.read(), recorded_service(spark, data_dir), staging)
-    found = Table(spark, staging, OUTCOMES).read().where("outcome = 'found'").drop("outcome")
-    return with_fields(found, "document", "collection_id", "artist_name", "track_count_text")
+    found = Table(spark, staging, OUTCOMES).read().where("outcome = 'found'")
+    documents = found.select("itunes_id", "response_id", "document")
+    return with_fields(documents, "document", "collection_id", "artist_name", "track_count_text")
 
 
 def fetch_metadata_trial(spark: SparkSession, data_dir: str, limit: int | None = 10) -> DataFrame:
@@ -133,13 +142,20 @@ def fetch_metadata_trial(spark: SparkSession, data_dir: str, limit: int | None =
     )
 
 
-def fetch_missing_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resume a lookup run: reuse the document folder's files and ask only for the other ids."""
+def fetch_missing_metadata(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Resume a lookup run: reuse the documents stored so far and ask only for the other ids."""
+    store = Table(spark, or_scratch(spark, output), OUTCOMES)
     stored = read_documents(spark, data_dir).select(
-        F.left("file_name", F.length("file_name") - len(DOCUMENT_SUFFIX)).alias("itunes_id"),
-        on_one_line("metadata").alias("document"),
+        asked_id(), on_one_line("metadata").alias("document")
     )
-    store = Table(spark, scratch_location(spark, "staging"), OUTCOMES)
+    if store.is_filled():
+        fetched_before = store.read().join(stored, "itunes_id", "left_anti")
+        stored = stored.union(fetched_before.select(*stored.columns))
     ids, service = catalog_ids(spark, data_dir), recorded_service(spark, data_dir)
     outcomes = complete_documents(ids, stored, service, store)
-    return with_fields(outcomes, "document", "collection_id", "track_count_text").drop("document")
+    fields = ("collection_id", "track_count_text")
+    return with_fields(outcomes, "document", *fields).select(
+        "itunes_id", "outcome", "response_id", *fields
+    )

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot import schemas
-from earshot.enrichment.answers import judge_answers
+from earshot.enrichment.answers import found_answers, judge_answers, latest_answers
+from earshot.enrichment.lookup import catalog_ids
 from earshot.functions.calendar import day_of
+from earshot.operators.joins import skew_join
+from earshot.operators.sequences import Sequences
 from earshot.sources.tables import read_source
+from earshot.storage.scratch import reusable
 
 _QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 _RANK_ERROR = 0.0002
@@ -49,6 +53,48 @@ def latency_quantiles(log: DataFrame) -> DataFrame:
     )
 
 
+def retry_yield(log: DataFrame, last_attempt: int = 5) -> DataFrame:
+    """Per run and attempt at an id: the calls, and those that brought the id's first document.
+
+    `needless_calls` came after the id was found. `last_attempt` also stands for all later ones.
+    """
+    calls = judge_answers(log).selectExpr(
+        "concat_ws(' ', date(fetched_at), itunes_id) AS id_in_run",
+        "fetched_at",
+        "response_id",
+        "int(document IS NOT NULL) AS found",
+    )
+    return (
+        Sequences.of(reusable(calls, "calls"), "id_in_run", ["fetched_at", "response_id"])
+        .with_running_total("attempts", F.lit(1))
+        .with_running_total("finds", F.col("found"))
+        .rows()
+        .groupBy(
+            day_of("fetched_at").alias("run_date"),
+            F.expr(f"int(least(attempts, {last_attempt})) AS attempt_no"),
+        )
+        .agg(
+            F.expr("count(*) AS call_count"),
+            F.expr("count_if(found = 1 AND finds = 1) AS first_finds"),
+            F.expr("count_if(finds > found) AS needless_calls"),
+        )
+    )
+
+
+def misdirected_answers(log: DataFrame, listed_ids: DataFrame) -> DataFrame:
+    """The ids whose last answer is a document that names another store id, or none."""
+    newest = found_answers(latest_answers(log), "collection_id")
+    astray = reusable(newest.where("collection_id IS DISTINCT FROM itunes_id"), "astray")
+    listed = listed_ids.selectExpr("itunes_id AS collection_id", "true AS is_listed")
+    return skew_join(astray, listed, "collection_id", "left").selectExpr(
+        "itunes_id",
+        "response_id",
+        "collection_id",
+        "CASE WHEN collection_id IS NULL THEN 'no_id' WHEN is_listed THEN 'other_podcast'"
+        " ELSE 'unlisted_id' END AS mismatch",
+    )
+
+
 def lookup_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each lookup run how many ids were found, empty or failed."""
     return run_outcomes(read_source(spark, data_dir, schemas.LOOKUP_RESPONSES))
@@ -57,3 +103,14 @@ def lookup_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_lookup_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and tail response times, to size timeouts and concurrency."""
     return latency_quantiles(read_source(spark, data_dir, schemas.LOOKUP_RESPONSES))
+
+
+def lookup_retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what second and later calls for an id bring in, to choose the number of attempts."""
+    return retry_yield(read_source(spark, data_dir, schemas.LOOKUP_RESPONSES))
+
+
+def lookup_id_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lookups that count as found but describe another podcast than the one asked for."""
+    log = read_source(spark, data_dir, schemas.LOOKUP_RESPONSES)
+    return misdirected_answers(log, catalog_ids(spark, data_dir))

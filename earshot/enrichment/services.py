@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import time
 import urllib.parse
 import urllib.request
@@ -17,7 +18,8 @@ from earshot.enrichment.answers import latest_answers
 
 DEFAULT_LOOKUP_URL = "https://lookup.example/lookup"
 
-# From (itunes_id) to (itunes_id, response_id, attempts, body); body is null without an answer.
+# From (itunes_id) to (itunes_id, response_id, attempts, body, failure). Without an answer, body is
+# null and failure says why.
 LookupService = Callable[[DataFrame], DataFrame]
 
 # From a URL to the body of its answer. It raises on failure and is called from several threads.
@@ -37,7 +39,11 @@ class RecordedService:
 
     def __call__(self, ids: DataFrame) -> DataFrame:
         return ids.join(latest_answers(self.log), "itunes_id", "left").selectExpr(
-            "itunes_id", "response_id", "1 AS attempts", "body"
+            "itunes_id",
+            "response_id",
+            "1 AS attempts",
+            "body",
+            "if(body IS NULL, 'no answer on record', NULL) AS failure",
         )
 
 
@@ -62,7 +68,7 @@ class RemoteService:
         requests = ids.select("itunes_id", request_url(self.base_url))
         answers = requests.repartition(workers, "itunes_id").mapInArrow(
             _caller(self.connect, self.threads, self.max_attempts, self.first_pause_seconds),
-            "itunes_id string, attempts int, body string",
+            "itunes_id string, attempts int, body string, failure string",
         )
         return answers.withColumn("response_id", F.lit(None).cast("bigint"))
 
@@ -73,25 +79,21 @@ def _caller(
     def call_service(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fetch = connect()
 
-        def ask(url: str) -> tuple[int, str | None]:
-            for attempt in range(1, max_attempts + 1):
+        def ask(url: str) -> tuple[int, str | None, str | None]:
+            for attempt in itertools.count(1):
                 try:
-                    return attempt, fetch(url)
-                except Exception:
-                    if attempt < max_attempts:
-                        time.sleep(first_pause_seconds * 2 ** (attempt - 1))
-            return max_attempts, None
+                    return attempt, fetch(url), None
+                except Exception as failure:
+                    if attempt >= max_attempts:
+                        return attempt, None, repr(failure)
+                time.sleep(first_pause_seconds * 2 ** (attempt - 1))
 
+        types = pa.struct({"attempts": pa.int32(), "body": pa.string(), "failure": pa.string()})
         with ThreadPoolExecutor(threads) as pool:
             for batch in batches:
-                answers = list(pool.map(ask, batch["request_url"].to_pylist()))
-                yield pa.record_batch(
-                    {
-                        "itunes_id": batch["itunes_id"],
-                        "attempts": pa.array([attempts for attempts, _ in answers], pa.int32()),
-                        "body": pa.array([body for _, body in answers], pa.string()),
-                    }
-                )
+                answers = pa.array(list(pool.map(ask, batch["request_url"].to_pylist())), types)
+                answered = pa.RecordBatch.from_struct_array(answers)
+                yield answered.add_column(0, "itunes_id", batch["itunes_id"])
 
     return call_service
 

@@ -17,15 +17,20 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 
-def _is_sealed(text: Column | str, value_type: str) -> Column:
+def _sealed_value(text: Column | str, value_type: str) -> Column:
+    """An array of the text's one value; null if the text is malformed or holds another type."""
     envelope = F.concat(F.lit('{"earshot_values":['), text, F.lit('],"earshot_seal":true}'))
     schema = f"earshot_values array<{value_type}>, earshot_seal boolean, damage string"
     parsed = F.from_json(envelope, schema, _STRICT | {"columnNameOfCorruptRecord": "damage"})
-    sealed = F.exists(
+    sealed = F.filter(
         F.array(parsed),
         lambda it: it["earshot_seal"] & it["damage"].isNull() & (F.size(it["earshot_values"]) == 1),
     )
-    return F.coalesce(sealed, F.lit(False))
+    return F.get(sealed, 0)["earshot_values"]
+
+
+def _is_sealed(text: Column | str, value_type: str) -> Column:
+    return _sealed_value(text, value_type).isNotNull()
 
 
 def _opens_object(text: Column | str) -> Column:
@@ -61,10 +66,17 @@ def text_array(document: Column | str, name: str) -> Column:
     return F.from_json(document, f"`{name}` array<string>", _STRICT)[name]
 
 
-def first_object(document: Column | str, name: str) -> Column:
-    """JSON text of the object that starts the array in a top-level field, else null."""
-    starts_with_object = text_fields(document, [name])[name].startswith("[{")
-    return F.when(starts_with_object, F.get(text_array(document, name), 0))
+def first_object(text: Column | str, name: str) -> Column:
+    """JSON text of the object that starts the array in a top-level field of valid JSON, else null.
+
+    Read as text, an object looks like a string that spells one. A second parse tells them apart,
+    but only where some string may open with a brace.
+    """
+    elements = F.get(_sealed_value(text, f"struct<`{name}`: array<string>>"), 0)[name]
+    may_be_string = F.contains(text, F.lit('"{')) | F.contains(text, F.lit('"\\u007'))
+    is_no_string = ~may_be_string | text_fields(text, [name])[name].startswith("[{")
+    first = F.filter(F.slice(elements, 1, 1), lambda it: it.startswith("{") & is_no_string)
+    return F.get(first, 0)
 
 
 def field_count(document: Column | str) -> Column:
@@ -82,7 +94,9 @@ def field_types(document: Column | str) -> Column:
     latest_first = F.reverse(F.map_entries(F.from_json(tagged, "map<string,string>", _STRICT)))
 
     def without_repeats(entries: Column) -> Column:
-        return F.filter(entries, lambda it, i: F.array_position(entries["key"], it["key"]) == i + 1)
+        names = entries["key"]
+        first = F.filter(entries, lambda it, i: F.array_position(names, it["key"]) == i + 1)
+        return F.when(F.size(F.array_distinct(names)) < F.size(entries), first).otherwise(entries)
 
     def describe(entry: Column) -> Column:
         initial = F.substring(entry["value"], 1, 1)

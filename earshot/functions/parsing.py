@@ -6,6 +6,8 @@ Spark's own casts forgive too much for a load: they trim, read "2018" as a time
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +23,18 @@ def _cast_match(text: Column | str, pattern: str, kind: str) -> Column:
     return F.regexp_extract(text, pattern, 1).try_cast(kind)
 
 
-def parse_clock_time(text: Column | str) -> Column:
-    """The clock time written in an ISO date or date-time. An offset is discarded, not applied."""
-    return _cast_match(text, _CLOCK_TIME, "timestamp_ntz")
+def parse_clock_time(text: Column | str, other_formats: Sequence[str] = ()) -> Column:
+    """The clock time written in an ISO date or date-time. An offset is discarded, not applied.
+
+    `other_formats` are datetime patterns, such as "MMMM d, yyyy", to try on any other text.
+    """
+    iso = _cast_match(text, _CLOCK_TIME, "timestamp_ntz")
+    return F.coalesce(iso, *(_in_format(text, F.lit(pattern)) for pattern in other_formats))
+
+
+def _in_format(text: Column | str, pattern: Column) -> Column:
+    fits = F.try_to_timestamp(text, pattern).isNotNull()
+    return F.when(fits, F.to_timestamp_ntz(text, pattern))
 
 
 def parse_decimal(text: Column | str) -> Column:

@@ -23,13 +23,15 @@ def has_special_character(text: Column | str) -> Column:
 def clean_text(text: Column | str) -> Column:
     """Delete non-ASCII characters and apply `REPLACEMENTS`; nothing is trimmed or recased.
 
-    Most values are plain ASCII and skip the regular expression, which is the slow part.
+    Most values need no change, so each rule sits behind a test that costs a fraction of it. Where
+    a character is absent, `replace` is given empty text to look for and returns at once.
     """
     value = F.col(text) if isinstance(text, str) else text
-    stripped = F.regexp_replace(value, r"[^\x00-\x7F]+", "")
-    cleaned = F.when(has_non_ascii(value), stripped).otherwise(value)
+    ascii_runs = F.regexp_replace(value, r"([\x00-\x7F]*)[^\x00-\x7F]*", "$1")
+    cleaned = F.when(has_non_ascii(value), ascii_runs).otherwise(value)
     for character, replacement in REPLACEMENTS.items():
-        cleaned = F.replace(cleaned, F.lit(character), F.lit(replacement))
+        sought = F.when(value.contains(character), character).otherwise("")
+        cleaned = F.replace(cleaned, sought, F.lit(replacement))
     return cleaned
 
 

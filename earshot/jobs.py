@@ -1,4 +1,8 @@
-"""The ready-made jobs by name. Each takes (spark, data_dir) and returns its result."""
+"""The ready-made jobs by name. Each takes (spark, data_dir) and returns its result.
+
+A job that stores tables also takes `output`, the location where they last from one call to the
+next. Without it they go to new scratch space.
+"""
 
 from __future__ import annotations
 
@@ -19,7 +23,7 @@ from earshot.models import (
 )
 from earshot.network import centrality, communities, identity, similarity
 from earshot.plans import full_refresh
-from earshot.quality import audits, profiles
+from earshot.quality import audits, gaps, profiles
 from earshot.staging import delimited_load, documents, extract
 from earshot.streaming import deliveries, live_ratings, lookups, sittings, staged_files
 from earshot.warehouse import dimension, export, fact, increments, marts
@@ -47,6 +51,8 @@ _JOBS = (
     lookup.fetch_missing_metadata,
     monitoring.lookup_run_summary,
     monitoring.approx_lookup_latency,
+    monitoring.lookup_retry_yield,
+    monitoring.lookup_id_mismatches,
     dimension.build_podcast_dimension,
     dimension.genres_text_split,
     dimension.dimension_rejects,
@@ -66,6 +72,8 @@ _JOBS = (
     profiles.document_field_profile,
     profiles.not_null_report,
     profiles.text_cleaning_impact,
+    profiles.delivery_delay_profile,
+    gaps.missing_metadata_causes,
     audiences.approx_reviewers_by_period,
     audiences.approx_most_reviewed_podcasts,
     audiences.approx_category_audience_overlap,

@@ -35,7 +35,8 @@ def adjusted_ratings(
         "net_stars": f"sum(stars - weight * {coupling} * author_stars)",
         "net_weight": f"sum(weight - weight * {coupling} * author_weight)",
     }
-    with AudienceGraph(links, *(F.expr(sql).alias(name) for name, sql in measures.items())) as graph:
+    aggregates = (F.expr(sql).alias(name) for name, sql in measures.items())
+    with AudienceGraph(links, *aggregates) as graph:
         (mean,) = graph.podcasts.selectExpr("sum(rating_sum) / sum(review_count)").first()
         mean = F.lit(mean).cast("double")
         system = graph.podcasts.withColumns(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from earshot.functions.text import words
 from earshot.operators.joins import skew_join
 from earshot.operators.sizes import on_all_cores
-from earshot.storage.scratch import materialize, materialize_measured
+from earshot.storage.scratch import materialize_measured, reusable
 from earshot.warehouse.star import Star, open_star
 
 # A token of every review. It counts a podcast's reviews and puts every genre up for choice.
@@ -43,8 +43,9 @@ def guess_genres(star: Star, learn_from_year: int = 2021) -> DataFrame:
         "primary_genre AS known_genre",
         f"primary_genre IS NOT NULL AND year(release_date) >= {learn_from_year} AS teaches",
     )
+    tokens = reusable(_evidence(star), "tokens")
     evidence, counted = materialize_measured(
-        skew_join(_evidence(star), known, "itunes_id", "left").fillna(False, "teaches"),
+        skew_join(tokens, known, "itunes_id", "left").fillna(False, "teaches"),
         "evidence",
         teachers=f"count_if(teaches AND token = '{_EVERY_REVIEW}')",
     )

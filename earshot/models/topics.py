@@ -48,7 +48,7 @@ def topic_spread(
     word of the vocabulary have a null topic.
     """
     terms = F.array_distinct(words(F.concat_ws(" ", "title", "content"), min_length=3))
-    reviews = on_all_cores(star.described_fact("primary_genre", how="left"))
+    reviews = on_all_cores(star.fact_with(star.dimension.select("itunes_id", "primary_genre"), "left"))
     reviews = materialize(reviews.select("primary_genre", "rating", terms.alias("terms")), "terms")
     spark = reviews.sparkSession
 

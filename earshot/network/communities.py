@@ -51,7 +51,7 @@ def label_podcasts(
 
 
 def _votes(graph: AudienceGraph, state: DataFrame) -> DataFrame:
-    """`state` with a row for each `option` among the labels, and its `votes` from other podcasts."""
+    """`state` with a row for each label on offer, `option`, and its `votes` from other podcasts."""
     offered = state.selectExpr("podcast", "label AS option", "1 AS value")
     heard = (
         graph.with_author_totals(offered, "option")

@@ -9,6 +9,7 @@ from earshot import schemas
 from earshot.operators.components import smallest_connected
 from earshot.operators.joins import skew_join
 from earshot.sources.tables import read_source
+from earshot.storage.scratch import reusable
 
 
 def identity_groups(catalog: DataFrame) -> DataFrame:
@@ -29,6 +30,7 @@ def identity_groups(catalog: DataFrame) -> DataFrame:
         .join(roots, "podcast_id", "left")
         .withColumn("group_id", F.coalesce("root", "podcast_id"))
     )
+    members = reusable(members, "members")
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.sum("store_ids").alias("itunes_id_count")
     )

@@ -69,6 +69,6 @@ def _with_image(graph: AudienceGraph, state: DataFrame, coupling: str) -> DataFr
         .groupBy("podcast")
         .agg(F.expr(f"sum(weight * ({coupling}) * total) AS coupled"))
     )
-    return state.join(coupled, "podcast", "left").selectExpr(
+    return state.join(coupled.hint("merge"), "podcast", "left").selectExpr(
         *state.columns, "diagonal * residual / scale - coalesce(coupled, 0) AS image"
     )

@@ -17,7 +17,7 @@ from earshot.sources.literal import literal_rows
 
 _SAMPLED_ROWS_PER_LANE = 100
 _MAX_HOT_KEYS = 10_000
-_LEFT, _RIGHT = "_left_lane", "_right_lane"
+_HOT, _LEFT, _RIGHT = "_hot_key", "_left_lane", "_right_lane"
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -73,7 +73,7 @@ def _lane_counts(rows: DataFrame, key: str, left: dict, right: dict) -> DataFram
     return literal_rows(
         rows.sparkSession,
         [(value, left.get(value, 1), right.get(value, 1)) for value in left | right],
-        {key: dict(rows.dtypes)[key], _LEFT: "int", _RIGHT: "int"},
+        {_HOT: dict(rows.dtypes)[key], _LEFT: "int", _RIGHT: "int"},
     )
 
 
@@ -87,7 +87,7 @@ def _lanes_of_hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
         rows.select(key)
         .sample(fraction, seed=0)
         .groupBy(key)
-        .agg(F.ceil(F.count(key) / (fraction * lane_rows)).alias("lanes"))
+        .agg(F.ceil(F.count("*") / (fraction * lane_rows)).alias("lanes"))
         .where("lanes > 1")
         .orderBy(F.desc("lanes"))
         .take(_MAX_HOT_KEYS)
@@ -102,7 +102,8 @@ def _in_lanes(rows: DataFrame, lanes: DataFrame, key: str, own: str, other: str)
     is retried, and unlike a hash of the row it also spreads identical copies.
     """
     return (
-        rows.join(F.broadcast(lanes), key, "left")
+        rows.join(F.broadcast(lanes), F.col(key).eqNullSafe(F.col(_HOT)), "left")
+        .drop(_HOT)
         .withColumn(own, F.spark_partition_id() % F.coalesce(own, F.lit(1)))
         .withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)))
     )
@@ -116,8 +117,10 @@ def fingerprint(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.unhex(F.sha2(F.to_json(F.array(*(value.cast("string") for value in values))), 256))
 
 
-def unseen_rows(offered: DataFrame, stored: DataFrame, probe: Sequence[str]) -> DataFrame:
-    """The distinct offered rows that no stored row equals in the offered columns.
+def unseen_rows(
+    offered: DataFrame, stored: DataFrame, columns: Sequence[str], probe: Sequence[str]
+) -> DataFrame:
+    """The offered rows, which differ in `columns`, that no stored row equals in those columns.
 
     Only digests of the stored rows are shuffled. If the offer is small, stored rows are first
     narrowed to those that match it in the selective `probe` columns.
@@ -126,7 +129,6 @@ def unseen_rows(offered: DataFrame, stored: DataFrame, probe: Sequence[str]) ->
         probed = F.xxhash64(*probe)
         wanted = F.broadcast(offered.select(probed.alias("_probe")))
         stored = stored.join(wanted, probed == F.col("_probe"), "left_semi")
-    digest = fingerprint(offered, offered.columns).alias("_digest")
+    digest = fingerprint(offered, columns).alias("_digest")
     known = stored.select(digest).distinct()
-    candidates = offered.distinct().select("*", digest)
-    return candidates.join(known, "_digest", "left_anti").drop("_digest")
+    return offered.select("*", digest).join(known, "_digest", "left_anti").drop("_digest")

@@ -1,12 +1,19 @@
-"""Size checks that decide, without running a job, whether a table needs the large-data plan."""
+"""Size checks that decide, without running a job, whether a table needs the large-data plan.
+
+The limits follow Spark's own settings for broadcasts and for the size of a shuffle partition.
+"""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_BYTES_SETTING = "spark.earshot.taskBytes"
 HOT_KEY_ROWS_SETTING = "spark.earshot.hotKeyRows"
 
+_TYPICAL_ROW_BYTES = 256
+_LEAST_BYTES_PER_PARTITION = 256 << 10
 _STORED_BYTES_PER_PARTITION = 16 << 20
 _MAX_PARTITIONS = 100_000
 
@@ -17,11 +24,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
-def _bytes_setting(spark: SparkSession, name: str, default: str) -> int:
-    value = spark.conf.get(name, default)
-    if value.startswith("-"):
-        return -1
-    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(value)
+def _bytes_setting(spark: SparkSession, name: str, default: int) -> int:
+    value = spark.conf.get(name, None) or str(default)
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", value.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
+def _partition_bytes(spark: SparkSession) -> int:
+    return _bytes_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 64 << 20)
 
 
 def fits_in_broadcast(rows: DataFrame) -> bool:
@@ -30,13 +40,21 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
     That bounds the frame itself as long as it only filters, projects, groups or joins on keys
     that are unique on one side.
     """
-    limit = _bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "10m")
+    limit = _bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold", 10 << 20)
     return input_bytes(rows) <= limit
 
 
 def fits_in_one_task(rows: DataFrame) -> bool:
     """Whether the frame's input is so small that even its hottest key cannot overload a task."""
-    return input_bytes(rows) <= _bytes_setting(rows.sparkSession, TASK_BYTES_SETTING, "32m")
+    spark = rows.sparkSession
+    limit = _bytes_setting(spark, TASK_BYTES_SETTING, _partition_bytes(spark) // 2)
+    return input_bytes(rows) <= limit
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows of one key above which a join spreads that key over several tasks."""
+    chosen = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
+    return int(chosen) if chosen else max(_partition_bytes(spark) // _TYPICAL_ROW_BYTES, 1)
 
 
 def partitions_for(rows: DataFrame) -> int:
@@ -46,10 +64,10 @@ def partitions_for(rows: DataFrame) -> int:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input before heavy work on each row. A large one is spread already."""
-    return rows.repartition(partitions_for(rows)) if fits_in_one_task(rows) else rows
-
+    """Spread an input of a few megabytes, which few tasks would read, before heavy work per row.
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows of one key above which a join spreads that key over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, "250000"))
+    A large input is spread already, and a tiny one isn't worth a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = min(cores, input_bytes(rows) // _LEAST_BYTES_PER_PARTITION)
+    return rows.repartition(partitions) if partitions > 2 and fits_in_one_task(rows) else rows

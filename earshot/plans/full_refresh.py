@@ -18,7 +18,7 @@ from earshot.session import run_together
 from earshot.staging.delimited_load import TARGETS, file_pattern, parse_or_fail
 from earshot.staging.documents import DOCUMENT_SUFFIX, document_file, sound_documents, with_fields
 from earshot.staging.extract import IdList, extract_file, extract_table
-from earshot.storage.scratch import scratch_location
+from earshot.storage.scratch import or_scratch
 from earshot.storage.table import Table
 from earshot.warehouse.dimension import publish_dimension
 from earshot.warehouse.fact import publish_fact
@@ -176,21 +176,25 @@ def table_sizes(spark: SparkSession, warehouse: str) -> DataFrame:
     return reduce(DataFrame.union, map(size, (*STAGING_TABLES, *FINAL_TABLES)))
 
 
-def _in_scratch(spark: SparkSession, data_dir: str) -> FullRefresh:
-    work = scratch_location(spark, "refresh")
+def _refresh_below(spark: SparkSession, data_dir: str, output: str | None) -> FullRefresh:
+    work = or_scratch(spark, output)
     return FullRefresh(spark, data_dir, f"{work}/staging", f"{work}/warehouse")
 
 
-def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_full_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Rebuild the whole star from a clean state and return an overview of it."""
-    refresh = _in_scratch(spark, data_dir)
+    refresh = _refresh_below(spark, data_dir, output)
     refresh.run()
     return star_overview(spark, refresh.warehouse)
 
 
-def warehouse_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_resume_after_stop(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stop the load once staging is filled, restart it, and return the sizes of its tables."""
-    refresh = _in_scratch(spark, data_dir)
+    refresh = _refresh_below(spark, data_dir, output)
     refresh.run(until="stage")
     refresh.resume()
     return table_sizes(spark, refresh.warehouse)

@@ -14,7 +14,7 @@ from earshot.schemas import PARSED_REVIEW, TableSpec
 from earshot.sources.tables import read_source
 from earshot.staging.cleaning import conform, is_complete, read_clean
 from earshot.staging.documents import read_documents, with_fields
-from earshot.storage.scratch import scratch_location
+from earshot.storage.scratch import or_scratch
 from earshot.storage.table import Table
 
 ORPHANS = TableSpec("orphan_reviews", PARSED_REVIEW | {"reason": "string"})
@@ -108,12 +108,12 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_keys({"podcast_id": catalog, "itunes_id": catalog, "collection_id": documents})
 
 
-def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the reviews that the fact load would silently lose, with the reason."""
     lost = orphans(
         read_clean(spark, data_dir, schemas.REVIEWS), read_source(spark, data_dir, schemas.PODCASTS)
     )
-    return Table(spark, scratch_location(spark, "warehouse"), ORPHANS).replace(lost)
+    return Table(spark, or_scratch(spark, output), ORPHANS).replace(lost)
 
 
 def review_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

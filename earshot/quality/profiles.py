@@ -1,23 +1,27 @@
-"""Profiles of raw input: missing values, the toll of cleaning, and drift in the documents."""
+"""Profiles of raw input: missing values, the toll of cleaning, drift in documents, delays."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot import schemas
+from earshot.functions.calendar import month_of
 from earshot.functions.json_text import field_types
 from earshot.functions.text import clean_text, has_non_ascii, has_special_character
+from earshot.operators.sizes import on_all_cores
 from earshot.schemas import TableSpec
 from earshot.sources.literal import literal_rows
 from earshot.sources.tables import read_source
+from earshot.staging.cleaning import read_clean
 from earshot.staging.delimited_load import TARGETS
 from earshot.staging.documents import read_documents
 
 _PROFILED = (schemas.REVIEWS, schemas.PODCASTS, schemas.CATEGORIES)
+_DELAY_LIMITS = (12, 24, 3 * 24, 7 * 24, 30 * 24, 365 * 24)
 
 
 def missing_values(rows: DataFrame, required: tuple[str, ...] = ()) -> DataFrame:
@@ -49,7 +53,7 @@ def cleaning_impact(rows: DataFrame) -> DataFrame:
         [(name, None) for name in names],
         {"column_name": "string", "value": "string"},
     )
-    values = rows.unpivot([], names, "column_name", "value").union(placeholders)
+    values = on_all_cores(rows).unpivot([], names, "column_name", "value").union(placeholders)
     return (
         values.withColumn("cleaned", clean_text("value"))
         .groupBy("column_name")
@@ -76,6 +80,21 @@ def field_profile(documents: DataFrame) -> DataFrame:
     )
 
 
+def delay_profile(deliveries: DataFrame, limits: Sequence[int] = _DELAY_LIMITS) -> DataFrame:
+    """Per month of arrival and limit in hours: the clean deliveries that it would count as late."""
+    late_counts = ", ".join(
+        f"struct({hours} AS limit_hours,"
+        f" count_if(received_at - created_at > INTERVAL {hours} HOURS) AS late_count)"
+        for hours in limits
+    )
+    return (
+        deliveries.groupBy(month_of("received_at").alias("received_month"))
+        .agg(F.expr("count(*) AS delivery_count"), F.expr(f"array({late_counts}) AS limits"))
+        .selectExpr("received_month", "delivery_count", "inline(limits)")
+        .selectExpr("*", "late_count / delivery_count AS late_share")
+    )
+
+
 def _for_each_source(
     spark: SparkSession, data_dir: str, profile: Callable[[DataFrame, TableSpec], DataFrame]
 ) -> DataFrame:
@@ -103,3 +122,8 @@ def text_cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the documents' fields and value types, to notice drift before a load fails on it."""
     return field_profile(read_documents(spark, data_dir))
+
+
+def delivery_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many deliveries each lateness limit would set aside, to choose one for a stream."""
+    return delay_profile(read_clean(spark, data_dir, schemas.REVIEW_FEED))

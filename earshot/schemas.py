@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 
@@ -32,10 +33,22 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL that selects the table's columns, in order and with their declared types."""
+        return [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()]
+
     def extended(self, **types: str) -> TableSpec:
         """The same table with further columns at the end."""
         return replace(self, types=self.types | types)
 
+    def narrowed(self, columns: Sequence[str]) -> TableSpec:
+        """The same table with only `columns`, in their order."""
+        unknown = [name for name in columns if name not in self.supplied_columns]
+        if unknown:
+            raise ValueError(f"{self.name} takes the columns {self.supplied_columns}: {unknown}")
+        return replace(self, types={name: self.types[name] for name in columns})
+
 
 # Source tables.
 
@@ -74,6 +87,19 @@ STAGED_LINES = TableSpec(
 REVIEW_FEED = TableSpec(
     "review_feed", {"delivery_id": "bigint", "received_at": "timestamp_ntz"} | REVIEWS.types
 )
+SOURCE_TABLES = {
+    spec.name: spec
+    for spec in (
+        REVIEWS,
+        PODCASTS,
+        PODCASTS_NEXT,
+        CATEGORIES,
+        METADATA_FILES,
+        LOOKUP_RESPONSES,
+        STAGED_LINES,
+        REVIEW_FEED,
+    )
+}
 
 # Staging tables.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.operators.sizes import partitions_for
 from earshot.sources.literal import no_rows
 from earshot.storage.files import Folder, escape_glob
 
@@ -16,7 +17,7 @@ LINE_TYPES = {"file_name": "string", "line_text": "string"}
 
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _UNPACKED_PREFIX = "file_name="
-_LINES_PER_PART = 500_000
+_LINES_PER_PART = 100_000
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -49,20 +50,22 @@ def watch_lines(spark: SparkSession, location: str, pattern: str) -> DataFrame:
     return _with_file_name(spark.readStream.text(folder.glob(pattern), **_READ_OPTIONS), folder)
 
 
-def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
-    """(file_name, metadata) with the whole content of each file of a document folder."""
-    return spark.read.text(escape_glob(location), wholetext=True).select(
+def read_whole_files(spark: SparkSession, location: str, pattern: str) -> DataFrame:
+    """(file_name, metadata) with the whole content of each matching file that isn't empty."""
+    return spark.read.text(escape_glob(location), wholetext=True, pathGlobFilter=pattern).select(
         _percent_decoded(F.col("_metadata.file_name")).alias("file_name"),
         F.col("value").alias("metadata"),
     )
 
 
 def unpack_lines(archive: DataFrame, location: str) -> None:
-    """Lay a delivery kept as (file_name, line_no, line_text) out as files in a new folder."""
+    """Add the files of a delivery, kept as (file_name, line_no, line_text), to a folder."""
+    part = F.floor(F.col("line_no") / _LINES_PER_PART)
     (
-        archive.repartition("file_name", F.floor(F.col("line_no") / _LINES_PER_PART))
+        archive.repartition(partitions_for(archive), "file_name", part)
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line_text")
-        .write.partitionBy("file_name")
+        .write.mode("append")
+        .partitionBy("file_name")
         .text(location)
     )

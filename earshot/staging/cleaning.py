@@ -18,34 +18,39 @@ TIME_COLUMNS = ("created_at",)
 
 
 @cache
-def _cleaned(name: str) -> Column:
-    return clean_text(name).alias(name)
+def _cleaned(name: str, nullable: bool) -> Column:
+    # Unless it is plainly never null, a join key is cleaned twice: once more for a null check.
+    return clean_text(name) if nullable else F.coalesce(clean_text(name), F.lit(""))
 
 
 def is_complete(rows: DataFrame) -> Column:
     """Whether a row has neither a null nor a NaN."""
     present = [f"`{name}` IS NOT NULL" for name in rows.columns]
-    numbers = [f"NOT isnan(`{name}`)" for name, kind in rows.dtypes if kind == "double"]
+    numbers = [f"NOT isnan(`{name}`)" for name, kind in rows.dtypes if kind in ("double", "float")]
     return F.expr(" AND ".join(present + numbers))
 
 
-def conform(rows: DataFrame, time_columns: Sequence[str] = TIME_COLUMNS) -> DataFrame:
-    """Clean every text column, then parse those among `time_columns`. No row is dropped."""
-    types = dict(rows.dtypes)
-    rows = rows.select(*(_cleaned(name) if types[name] == "string" else name for name in types))
+def _conform(rows: DataFrame, time_columns: Sequence[str], nullable: bool) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    rows = rows.withColumns({name: _cleaned(name, nullable) for name in texts})
     for name in time_columns:
-        if types.get(name) == "string":
+        if name in texts:
             rows = with_column_once(rows, name, parse_clock_time(name))
     return rows
 
 
+def conform(rows: DataFrame, time_columns: Sequence[str] = TIME_COLUMNS) -> DataFrame:
+    """Clean every text column, then parse those among `time_columns`. No row is dropped."""
+    return _conform(rows, time_columns, nullable=True)
+
+
 def clean_table(rows: DataFrame, time_columns: Sequence[str] = TIME_COLUMNS) -> DataFrame:
     """`conform` the rows and drop those with a null, a NaN or a time that doesn't parse.
 
     Cleaning never makes a null, so nulls are filtered first, where the filter reaches the scan.
     """
     times = [name for name in time_columns if name in rows.columns]
-    conformed = conform(rows.dropna(), times)
+    conformed = _conform(rows.where(is_complete(rows)), times, nullable=False)
     return conformed.dropna(subset=times) if times else conformed
 
 

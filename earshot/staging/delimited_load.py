@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from earshot.schemas import TableSpec
 from earshot.sources.delimited import parse_lines
 from earshot.sources.lines import read_lines, unpack_lines
 from earshot.sources.tables import read_source
-from earshot.storage.scratch import scratch_location
+from earshot.storage.scratch import or_scratch, scratch_location
 from earshot.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -48,15 +49,24 @@ def files_with_bad_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
 def rows_of_other_files(lines: DataFrame, refused: DataFrame, spec: TableSpec) -> DataFrame:
     """The parsed lines of all files but the `refused` ones."""
-    return parse_lines(skew_join(lines, refused.select("file_name"), "file_name", "left_anti"), spec)
+    sound = skew_join(lines, refused.select("file_name"), "file_name", "left_anti")
+    return parse_lines(sound, spec)
 
 
-def load_files(table: Table, folder: str, pattern: str) -> None:
-    """Append the sound files that match `pattern`, and report the others in `refused_files`."""
+def load_files(
+    table: Table, folder: str, pattern: str, columns: Sequence[str] | None = None
+) -> None:
+    """Append the sound files that match `pattern`, and report the others in `refused_files`.
+
+    `columns` names the table's columns that the fields fill, in file order; the others are null.
+    """
+    layout = table.spec.narrowed(columns) if columns else table.spec
+    omitted = [name for name in table.spec.supplied_columns if name not in layout.types]
     lines = read_lines(table.spark, folder, pattern)
     report = refused_files(table)
-    refused = report.append(files_with_bad_lines(lines, table.spec))
-    table.append(rows_of_other_files(lines, refused, table.spec))
+    refused = report.append(files_with_bad_lines(lines, layout))
+    sound = rows_of_other_files(lines, refused, layout)
+    table.append(sound.withColumns(dict.fromkeys(omitted, F.lit(None))))
     log.info("Loaded %s/%s; refused files are listed in %s", folder, pattern, report.location)
 
 
@@ -100,27 +110,33 @@ def file_manifest(archive: DataFrame) -> DataFrame:
     )
 
 
-def _load_delivery(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    work = scratch_location(spark, "load")
-    unpack_lines(read_source(spark, data_dir, schemas.STAGED_LINES), f"{work}/delivery")
-    table = Table(spark, work, TARGETS[target])
-    load_files(table, f"{work}/delivery", file_pattern(target))
+def _load_delivery(
+    spark: SparkSession, data_dir: str, target: str, output: str | None
+) -> DataFrame:
+    delivery = scratch_location(spark, "delivery")
+    unpack_lines(read_source(spark, data_dir, schemas.STAGED_LINES), delivery)
+    table = Table(spark, or_scratch(spark, output), TARGETS[target])
+    load_files(table, delivery, file_pattern(target))
     return table.read()
 
 
-def load_staged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_staged_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load a delivery's review files, giving each row a key, and return the staging table."""
-    return _load_delivery(spark, data_dir, "reviews")
+    return _load_delivery(spark, data_dir, "reviews", output)
 
 
-def load_staged_podcasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_staged_podcasts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load a delivery's catalog files and return the staging table."""
-    return _load_delivery(spark, data_dir, "podcasts")
+    return _load_delivery(spark, data_dir, "podcasts", output)
 
 
-def load_staged_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_staged_categories(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load a delivery's category files and return the staging table."""
-    return _load_delivery(spark, data_dir, "categories")
+    return _load_delivery(spark, data_dir, "categories", output)
 
 
 def staging_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +144,7 @@ def staging_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_manifest(read_source(spark, data_dir, schemas.STAGED_LINES))
 
 
-def staged_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_line_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine a delivery's bad lines with their reasons, so that the files can be repaired."""
-    quarantine = Table(spark, scratch_location(spark, "load"), LINE_REJECTS)
+    quarantine = Table(spark, or_scratch(spark, output), LINE_REJECTS)
     return quarantine.replace(bad_lines(read_source(spark, data_dir, schemas.STAGED_LINES)))

@@ -15,7 +15,7 @@ from earshot.schemas import TableSpec
 from earshot.session import run_together
 from earshot.sources.tables import read_source
 from earshot.storage.line_file import LineFile
-from earshot.storage.scratch import scratch_location
+from earshot.storage.scratch import or_scratch
 from earshot.storage.table import Table
 
 DOCUMENT_SUFFIX = ".json"
@@ -51,23 +51,30 @@ def _holds_document() -> Column:
     return json_text.is_json_object("metadata")
 
 
-def _selected(files: DataFrame) -> DataFrame:
-    return files.where(F.col("file_name").endswith(DOCUMENT_SUFFIX))
-
-
 def sound_documents(files: DataFrame) -> DataFrame:
-    """Those (file_name, metadata) that are named `*.json` and hold exactly one JSON object."""
-    return _selected(files).where(_holds_document())
+    """Those (file_name, metadata) that hold exactly one JSON object."""
+    return files.where(_holds_document())
 
 
 def refused_documents(files: DataFrame) -> DataFrame:
-    """The `*.json` files that hold something else. Blank files are neither loaded nor refused."""
-    return _selected(files).where(~json_text.is_blank("metadata") & ~_holds_document())
+    """The files that hold something else. Blank files are neither loaded nor refused."""
+    return files.where(~json_text.is_blank("metadata") & ~_holds_document())
+
+
+def read_document_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of the source's document folder that are named `*.json`."""
+    files = read_source(spark, data_dir, schemas.METADATA_FILES)
+    return files.where(F.col("file_name").endswith(DOCUMENT_SUFFIX))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound documents of the source's document folder."""
-    return sound_documents(read_source(spark, data_dir, schemas.METADATA_FILES))
+    return sound_documents(read_document_files(spark, data_dir))
+
+
+def asked_id() -> Column:
+    """The store id that a document's file is named after."""
+    return F.left("file_name", F.length("file_name") - len(DOCUMENT_SUFFIX)).alias("itunes_id")
 
 
 def load_documents(table: Table, files: DataFrame) -> None:
@@ -91,18 +98,20 @@ def write_shards(documents: DataFrame, file: LineFile, shards: int | None = None
     file.replace(documents.repartition(shards, "file_name"), json_text.on_one_line("metadata"))
 
 
-def load_staged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_staged_documents(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the document folder into a staging table that keeps each document whole."""
-    table = Table(spark, scratch_location(spark, "load"), schemas.STAGED_DOCUMENTS)
-    load_documents(table, read_source(spark, data_dir, schemas.METADATA_FILES))
+    table = Table(spark, or_scratch(spark, output), schemas.STAGED_DOCUMENTS)
+    load_documents(table, read_document_files(spark, data_dir))
     return with_fields(table.read(), "metadata", "collection_id", "artist_name")
 
 
 def compact_metadata_files(
-    spark: SparkSession, data_dir: str, shards: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, shards: int | None = None
 ) -> DataFrame:
     """Turn the one-document files into a few shards that load in bulk, and read those back."""
-    file = document_file(spark, scratch_location(spark, "staging"))
+    file = document_file(spark, or_scratch(spark, output))
     write_shards(read_documents(spark, data_dir), file, shards)
     columns = ("collection_id", "collection_name", "artist_name")
     return with_fields(file.read(), "line_text", *columns).select(

@@ -12,7 +12,7 @@ from earshot.sources.tables import read_source
 from earshot.staging.cleaning import read_clean
 from earshot.staging.delimited_load import TARGETS
 from earshot.storage.line_file import LineFile
-from earshot.storage.scratch import scratch_location
+from earshot.storage.scratch import or_scratch
 
 
 def extract_file(spark: SparkSession, staging: str, source: TableSpec) -> LineFile:
@@ -49,29 +49,31 @@ class IdList:
         return self.file.read().select(F.url_decode("line_text").alias("itunes_id"))
 
 
-def _extract_and_read_back(spark: SparkSession, data_dir: str, source: TableSpec) -> DataFrame:
+def _extract_and_read_back(
+    spark: SparkSession, data_dir: str, source: TableSpec, output: str | None
+) -> DataFrame:
     target = TARGETS[source.name]
-    file = extract_table(spark, data_dir, source, scratch_location(spark, "staging"))
+    file = extract_table(spark, data_dir, source, or_scratch(spark, output))
     return parse_lines(file.read(), target).select(*target.supplied_columns)
 
 
-def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage the reviews with clean text and parsed times, and return what the file holds."""
-    return _extract_and_read_back(spark, data_dir, schemas.REVIEWS)
+    return _extract_and_read_back(spark, data_dir, schemas.REVIEWS, output)
 
 
-def extract_podcasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_podcasts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage the catalog with clean text, and return what the file holds."""
-    return _extract_and_read_back(spark, data_dir, schemas.PODCASTS)
+    return _extract_and_read_back(spark, data_dir, schemas.PODCASTS, output)
 
 
-def extract_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_categories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage the category assignments with clean text, and return what the file holds."""
-    return _extract_and_read_back(spark, data_dir, schemas.CATEGORIES)
+    return _extract_and_read_back(spark, data_dir, schemas.CATEGORIES, output)
 
 
-def extract_lookup_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_lookup_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage the store ids that the lookup has to ask for, and return what the list holds."""
-    id_list = IdList(spark, scratch_location(spark, "staging"))
+    id_list = IdList(spark, or_scratch(spark, output))
     id_list.replace(lookup_ids(read_source(spark, data_dir, schemas.PODCASTS)))
     return id_list.read()

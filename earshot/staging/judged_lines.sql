@@ -1,7 +1,8 @@
 -- Each staged line with its file's target, its fields and the reason why it is bad, if it is.
 WITH split AS (
     SELECT *,
-           nullif(regexp_extract(file_name, '(reviews|podcasts|categories)\.csv$', 1), '') AS target,
+           nullif(regexp_extract(file_name, '(reviews|podcasts|categories)\.csv$', 1), '')
+               AS target,
            [nullif(field, '\N') FOR field IN string_split(line_text, ';')] AS f
     FROM staged_lines
 ), timed AS (

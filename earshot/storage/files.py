@@ -31,12 +31,6 @@ class Folder:
         """The folder's path as it is spelled inside a file URI."""
         return self._root.toUri().getRawPath()
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._root)
-
-    def has(self, name: str) -> bool:
-        return self._fs.exists(self._child(name))
-
     def glob(self, pattern: str) -> str:
         """The full glob of the entries whose name matches `pattern`."""
         return f"{escape_glob(self.location)}/{pattern}"
@@ -65,13 +59,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._move(draft, name)
-
-    def take_entries(self, source: Folder) -> None:
-        """Move everything in `source` into this folder, so that each entry appears whole."""
-        for name in source.names("[!_.]*"):
-            self._move(source._child(name), name)
-
-    def _move(self, path, name: str) -> None:
-        if self.has(name) or not self._fs.rename(path, self._child(name)):
+        if self._fs.exists(self._child(name)) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.location}/{name}")

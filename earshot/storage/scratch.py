@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.operators.sizes import fits_in_one_task
 from earshot.storage.files import escape_glob
 
 
@@ -36,6 +37,11 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def or_scratch(spark: SparkSession, output: str | None) -> str:
+    """Where a job stores its tables: the caller's `output`, or else a new scratch location."""
+    return output or scratch_location(spark, "output")
+
+
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute the rows once, into a scratch table, and return that table.
 
@@ -48,6 +54,11 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(location))
 
 
+def reusable(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, for several passes: materialized, unless computing them again is cheaper."""
+    return rows if fits_in_one_task(rows) else materialize(rows, label)
+
+
 def materialize_measured(
     rows: DataFrame, label: str, **measures: str
 ) -> tuple[DataFrame, dict[str, Any]]:

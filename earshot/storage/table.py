@@ -29,7 +29,7 @@ class Table(Dataset):
 
     def read(self) -> DataFrame:
         """The rows published now. Later writes don't change the returned frame."""
-        return self._scan(self.latest().folders)
+        return self.scan(self.latest().folders)
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Publish `rows` in place of the table's content and return them as stored."""
@@ -51,9 +51,9 @@ class Table(Dataset):
             folder = self._write(rows)
             if self.spec.key or self.spec.required:
                 sharing_the_key = kept if self.spec.key else []
-                check_constraints(self._scan([*sharing_the_key, folder]), self.spec)
+                check_constraints(self.scan([*sharing_the_key, folder]), self.spec)
         self.commit(base, [*kept, folder], **notes)
-        return self._scan([folder])
+        return self.scan([folder])
 
     def _write_with_keys(self, rows: DataFrame, last_key: int) -> tuple[str, int]:
         """Write rows with keys above `last_key`; return the folder and the greatest key in use.
@@ -64,21 +64,21 @@ class Table(Dataset):
         """
         key = self.spec.key
         folder = self._write(rows.withColumn(key, F.monotonically_increasing_id() + last_key + 1))
-        lowest, highest = check_constraints(self._scan([folder]), self.spec)
+        lowest, highest = check_constraints(self.scan([folder]), self.spec)
         if highest is None:
             return folder, last_key
         shift = 0 if last_key else lowest - 1
         if shift:
-            folder = self._write(self._scan([folder]).withColumn(key, F.col(key) - shift))
+            folder = self._write(self.scan([folder]).withColumn(key, F.col(key) - shift))
         return folder, highest - shift
 
     def _write(self, rows: DataFrame) -> str:
         folder = self.new_folder()
-        declared = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.types.items()]
-        rows.selectExpr(*declared).write.parquet(self.path_of(folder))
+        rows.selectExpr(*self.spec.casts).write.parquet(self.path_of(folder))
         return folder
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def scan(self, folders: list[str]) -> DataFrame:
+        """The rows of some of the table's folders. Each folder holds one write."""
         if not folders:
             return no_rows(self.spark, self.spec.types)
         paths = [escape_glob(self.path_of(folder)) for folder in folders]
@@ -108,7 +108,7 @@ class MergingTable(Table):
 
     def read(self) -> DataFrame:
         folders = self.latest().folders
-        rows = self._scan(folders)
+        rows = self.scan(folders)
         return self.merge(rows).select(*self.spec.columns) if len(folders) > 1 else rows
 
     def read_unmerged(self) -> DataFrame:
@@ -119,5 +119,5 @@ class MergingTable(Table):
         base = self.latest()
         if len(base.folders) < self.max_folders:
             return self._publish(rows, base, base.folders, notes)
-        together = self._scan(base.folders).unionByName(rows.select(*self.spec.columns))
+        together = self.scan(base.folders).unionByName(rows.select(*self.spec.columns))
         return self._publish(self.merge(together), base, [], notes)

@@ -13,20 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.storage.table import Table
 
-# State that is never expired outgrows the heap, so it goes to disk unless the session says not.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    """Settings for starting a stream, wherever the session hasn't made a choice of its own.
+
+    State that is never expired outgrows the heap, so it goes to disk. Its partitions are never
+    merged, so there is one per core.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -18,7 +18,7 @@ from earshot.schemas import PARSED_REVIEW, REVIEW_FEED, TableSpec
 from earshot.session import run_together
 from earshot.sources.tables import stream_source
 from earshot.staging.cleaning import clean_table, conform, is_complete, read_clean
-from earshot.storage.scratch import materialize, scratch_location
+from earshot.storage.scratch import materialize, or_scratch
 from earshot.storage.table import MergingTable, Table
 from earshot.streaming.batches import append_once, drain
 from earshot.warehouse.dimension import dimension_rows, read_inputs
@@ -126,23 +126,27 @@ def open_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_source(spark, data_dir, REVIEW_FEED)
 
 
-def stream_reviews_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reviews_to_fact(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Clean and enrich delivered reviews as they come and append them to a live fact table."""
     documents, catalog = read_inputs(spark, data_dir)
-    feed, output = open_feed(spark, data_dir), scratch_location(spark, "stream")
+    feed, output = open_feed(spark, data_dir), or_scratch(spark, output)
     return feed_live_fact(feed, catalog, dimension_rows(documents, catalog), output)
 
 
-def stream_distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_reviews(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Pass each delivered review on once, however often and however late it comes again."""
-    return keep_distinct_reviews(open_feed(spark, data_dir), scratch_location(spark, "stream"))
+    return keep_distinct_reviews(open_feed(spark, data_dir), or_scratch(spark, output))
 
 
-def stream_lookup_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lookup_queue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Queue a lookup when reviews arrive for a podcast of the next catalog without metadata."""
     return keep_lookup_queue(
         open_feed(spark, data_dir),
         read_clean(spark, data_dir, schemas.PODCASTS_NEXT),
         dimension_rows(*read_inputs(spark, data_dir)),
-        scratch_location(spark, "stream"),
+        or_scratch(spark, output),
     )

@@ -16,13 +16,13 @@ from earshot.operators.ranking import first_per_group
 from earshot.schemas import PARSED_REVIEW, REVIEW_FEED, TableSpec
 from earshot.session import run_together
 from earshot.staging.cleaning import clean_table
-from earshot.storage.scratch import materialize, scratch_location
+from earshot.storage.scratch import materialize, or_scratch
 from earshot.storage.table import MergingTable, Table
 from earshot.streaming.batches import append_once, drain
 from earshot.streaming.deliveries import open_feed
 from earshot.warehouse.dimension import dimension_rows, read_inputs
 from earshot.warehouse.increments import VOTE_KEY
-from earshot.warehouse.star import review_count, review_totals
+from earshot.warehouse.star import multiply_totals, review_count, review_totals
 
 DAILY_RATINGS = TableSpec(
     "daily_ratings",
@@ -79,11 +79,8 @@ def keep_daily_ratings(
 
     def take(batch: DataFrame, batch_no: int) -> None:
         review_date = day_of("created_at").alias("review_date")
-        counted = (
-            review_totals(batch.where(~is_late), "podcast_id", review_date)
-            .join(advisories, "podcast_id")
-            .withColumns({name: F.expr(f"{name} * count") for name in ("review_count", "rating_sum")})
-        )
+        totals = review_totals(batch.where(~is_late), "podcast_id", review_date)
+        counted = multiply_totals(totals.join(advisories, "podcast_id"), "count")
         run_together(
             spark,
             partial(append_once, daily, _merge_days(counted), batch_no),
@@ -154,12 +151,16 @@ def keep_podcast_ratings(feed: DataFrame, output: str) -> DataFrame:
     )
 
 
-def stream_daily_advisory_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_advisory_rating(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the rating per advisory rating live by day, setting aside week-late reviews."""
-    feed, output = open_feed(spark, data_dir), scratch_location(spark, "stream")
+    feed, output = open_feed(spark, data_dir), or_scratch(spark, output)
     return keep_daily_ratings(feed, dimension_rows(*read_inputs(spark, data_dir)), output)
 
 
-def stream_current_podcast_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_podcast_rating(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a live rating per podcast in which an author's edit replaces their earlier vote."""
-    return keep_podcast_ratings(open_feed(spark, data_dir), scratch_location(spark, "stream"))
+    return keep_podcast_ratings(open_feed(spark, data_dir), or_scratch(spark, output))

@@ -11,7 +11,7 @@ from earshot.enrichment.answers import found_answers, latest_answers
 from earshot.operators.ranking import first_per_group
 from earshot.schemas import LOOKUP_RESPONSES, TableSpec
 from earshot.sources.tables import stream_source
-from earshot.storage.scratch import scratch_location
+from earshot.storage.scratch import or_scratch
 from earshot.storage.table import MergingTable
 from earshot.streaming.batches import append_once, drain
 
@@ -68,13 +68,17 @@ def keep_lookup_health(calls: DataFrame, output: str) -> DataFrame:
     return table.read()
 
 
-def stream_latest_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_metadata(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a table of each podcast's newest metadata up to date as answers arrive."""
     calls = stream_source(spark, data_dir, LOOKUP_RESPONSES)
-    return keep_latest_metadata(calls, scratch_location(spark, "stream"))
+    return keep_latest_metadata(calls, or_scratch(spark, output))
 
 
-def stream_lookup_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lookup_health(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Watch failure rate and response time, and raise an alert when the service throttles."""
     calls = stream_source(spark, data_dir, LOOKUP_RESPONSES)
-    return keep_lookup_health(calls, scratch_location(spark, "stream"))
+    return keep_lookup_health(calls, or_scratch(spark, output))

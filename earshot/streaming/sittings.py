@@ -15,7 +15,7 @@ from earshot.functions.calendar import slot_of
 from earshot.operators.joins import skew_join
 from earshot.schemas import TableSpec
 from earshot.staging.cleaning import clean_table
-from earshot.storage.scratch import scratch_location
+from earshot.storage.scratch import or_scratch
 from earshot.storage.table import MergingTable
 from earshot.streaming.batches import append_once, drain
 from earshot.streaming.deliveries import open_feed
@@ -99,6 +99,8 @@ def keep_sessions(feed: DataFrame, output: str) -> DataFrame:
     return sessions.read().drop("batch_no")
 
 
-def stream_reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reviewer_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Group each author's reviews into sittings, to spot accounts that rate many in a row."""
-    return keep_sessions(open_feed(spark, data_dir), scratch_location(spark, "stream"))
+    return keep_sessions(open_feed(spark, data_dir), or_scratch(spark, output))

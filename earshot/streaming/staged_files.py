@@ -9,7 +9,6 @@ from earshot import schemas
 from earshot.sources.lines import unpack_lines, watch_lines
 from earshot.sources.tables import read_source
 from earshot.staging import delimited_load
-from earshot.storage.files import Folder
 from earshot.storage.scratch import scratch_location
 from earshot.storage.table import Table
 from earshot.streaming.batches import append_once, drain
@@ -44,15 +43,12 @@ def file_summaries(staged_reviews: DataFrame) -> DataFrame:
     )
 
 
-def stream_staged_review_files(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
-    """Release a delivery's files in waves, restarting the load for each, and summarise them."""
+def stream_staged_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release a delivery's files in two waves, restarting the load for each, and summarise them."""
     archive = read_source(spark, data_dir, schemas.STAGED_LINES)
     work = scratch_location(spark, "stream")
-    watched = Folder(spark, f"{work}/watched")
-    watched.create()
-    for wave in range(waves):
-        unpacked = Folder(spark, f"{work}/wave-{wave}")
-        unpack_lines(archive.where(f"pmod(hash(file_name), {waves}) = {wave}"), unpacked.location)
-        watched.take_entries(unpacked)
-        loaded = load_arriving_files(spark, watched.location, "reviews", work)
+    comes_first = F.hash("file_name") < 0
+    for wave in (comes_first, ~comes_first):
+        unpack_lines(archive.where(wave), f"{work}/watched")
+        loaded = load_arriving_files(spark, f"{work}/watched", "reviews", work)
     return file_summaries(loaded)

@@ -18,7 +18,7 @@ from earshot.session import run_together
 from earshot.sources.literal import literal_rows
 from earshot.staging.cleaning import read_clean
 from earshot.staging.documents import read_documents, with_fields
-from earshot.storage.scratch import materialize, scratch_location
+from earshot.storage.scratch import materialize, or_scratch, reusable, scratch_location
 from earshot.storage.table import Table
 
 # Why a document is kept out. `documents` and `listings` count the rows that share its store id.
@@ -71,12 +71,23 @@ def _per_store_id(typed: DataFrame, catalog: DataFrame, *document_columns: str)
     )
 
 
-def dimension_rows(documents: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The dimension alone, for callers that don't need to know what was rejected."""
+def _accept(typed: DataFrame, catalog: DataFrame) -> DataFrame:
     columns = (*_TEXT_FIELDS, *_UNPARSED, *_PARSERS, "genres")
     breaks_a_rule = " OR ".join(f"({rule})" for rule in REJECT_RULES.values())
-    per_id = _per_store_id(_typed_documents(documents), catalog, *columns)
-    return per_id.where(f"NOT ({breaks_a_rule})").select(*DIMENSION.columns)
+    per_id = _per_store_id(typed, catalog, *columns)
+    return per_id.where(f"NOT ({breaks_a_rule})").selectExpr(*DIMENSION.columns)
+
+
+def _judge(typed: DataFrame, catalog: DataFrame) -> DataFrame:
+    broken = ", ".join(f"if({rule}, '{reason}', NULL)" for reason, rule in REJECT_RULES.items())
+    return skew_join(typed, _per_store_id(typed, catalog), "itunes_id", "left").selectExpr(
+        "file_name", "metadata", *DIMENSION.columns, f"array_compact(array({broken})) AS reasons"
+    )
+
+
+def dimension_rows(documents: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The dimension alone, for callers that don't need to know what was rejected."""
+    return _accept(_typed_documents(documents), catalog)
 
 
 def judge_documents(documents: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -84,11 +95,7 @@ def judge_documents(documents: DataFrame, catalog: DataFrame) -> DataFrame:
 
     `reasons` lists the `REJECT_RULES` it breaks, and is empty if the document is accepted.
     """
-    typed = _typed_documents(documents.select("file_name", "metadata"))
-    broken = ", ".join(f"if({rule}, '{reason}', NULL)" for reason, rule in REJECT_RULES.items())
-    return skew_join(typed, _per_store_id(typed, catalog), "itunes_id", "left").selectExpr(
-        "file_name", "metadata", *DIMENSION.columns, f"array_compact(array({broken})) AS reasons"
-    )
+    return _judge(reusable(_typed_documents(documents), "typed"), catalog)
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -105,15 +112,15 @@ def publish_dimension(
     documents: DataFrame, catalog: DataFrame, warehouse: str, strict: bool = False
 ) -> DataFrame:
     """Replace the stored dimension and quarantine the rejects, which abort it if `strict`."""
-    spark = documents.sparkSession
+    spark, typed = documents.sparkSession, reusable(_typed_documents(documents), "typed")
 
     def store_rejects() -> None:
-        rejects = quarantine(judge_documents(documents, catalog), warehouse)
+        rejects = quarantine(_judge(typed, catalog), warehouse)
         if strict and not rejects.isEmpty():
             raise ConstraintViolation(f"documents were rejected; see {warehouse}/{REJECTS.name}")
 
     def store_dimension() -> DataFrame:
-        return Table(spark, warehouse, DIMENSION).replace(dimension_rows(documents, catalog))
+        return Table(spark, warehouse, DIMENSION).replace(_accept(typed, catalog))
 
     if strict:
         store_rejects()
@@ -169,16 +176,17 @@ def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_documents(spark, data_dir), read_clean(spark, data_dir, schemas.PODCASTS)
 
 
-def build_podcast_dimension(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def build_podcast_dimension(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Build and store the dimension from the document folder and the catalog."""
-    warehouse = scratch_location(spark, "warehouse")
-    return publish_dimension(*read_inputs(spark, data_dir), warehouse, strict)
+    return publish_dimension(*read_inputs(spark, data_dir), or_scratch(spark, output), strict)
 
 
-def dimension_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List every document that the dimension refuses, with each rule it breaks."""
     judged = judge_documents(*read_inputs(spark, data_dir))
-    return quarantine(judged, scratch_location(spark, "warehouse")).drop("metadata")
+    return quarantine(judged, or_scratch(spark, output)).drop("metadata")
 
 
 def strict_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:

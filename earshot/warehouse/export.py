@@ -9,7 +9,7 @@ from earshot.operators.joins import skew_join
 from earshot.schemas import FACT
 from earshot.storage.dataset import Dataset
 from earshot.storage.files import escape_glob
-from earshot.storage.scratch import scratch_location
+from earshot.storage.scratch import or_scratch
 from earshot.warehouse.star import Star, open_star
 
 _METADATA = ("artist_name", "primary_genre", "advisory_rating", "track_count")
@@ -44,6 +44,8 @@ def publish_export(star: Star, location: str) -> DataFrame:
     return stored.select(*rows.columns)
 
 
-def export_enriched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_enriched_reviews(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the enriched reviews in yearly folders."""
-    return publish_export(open_star(spark, data_dir), scratch_location(spark, "export"))
+    return publish_export(open_star(spark, data_dir), or_scratch(spark, output))

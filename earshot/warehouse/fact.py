@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot import schemas
 from earshot.operators.joins import skew_join
 from earshot.staging.cleaning import read_clean
-from earshot.storage.scratch import scratch_location
+from earshot.storage.scratch import or_scratch
 from earshot.storage.table import Table
 
 
@@ -22,10 +22,10 @@ def publish_fact(reviews: DataFrame, catalog: DataFrame, warehouse: str) -> Data
     return table.replace(with_store_id(reviews, catalog))
 
 
-def build_review_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_review_fact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and store the fact from the source reviews and the catalog."""
     return publish_fact(
         read_clean(spark, data_dir, schemas.REVIEWS),
         read_clean(spark, data_dir, schemas.PODCASTS),
-        scratch_location(spark, "warehouse"),
+        or_scratch(spark, output),
     )

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from earshot.sources.tables import read_source
 from earshot.staging.cleaning import clean_table, read_clean
 from earshot.staging.documents import DOCUMENT_SUFFIX
 from earshot.staging.extract import lookup_ids
-from earshot.storage.scratch import materialize, scratch_location
+from earshot.storage.scratch import materialize, materialize_measured, or_scratch, reusable
 from earshot.storage.table import Table
 from earshot.warehouse import dimension
 from earshot.warehouse.fact import publish_fact, with_store_id
@@ -33,35 +32,42 @@ def growing_fact(spark: SparkSession, warehouse: str) -> Table:
     return Table(spark, warehouse, FACT).extended(added_in="date")
 
 
-def monthly_loads(
-    deliveries: DataFrame, catalog: DataFrame
-) -> list[tuple[datetime.date, DataFrame]]:
-    """The fact rows that clean deliveries offer, by month of arrival, oldest first."""
-    offered = with_store_id(deliveries, catalog).withColumn("month", month_of("received_at"))
-    offered = materialize(offered.select("month", *FACT.supplied_columns), "offered")
-    months = sorted(month for (month,) in offered.select("month").distinct().collect())
-    return [(month, offered.where(F.col("month") == month).drop("month")) for month in months]
+def offered_rows(deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The distinct fact rows in clean deliveries; `added_in` is the first month each arrived."""
+    reviews = deliveries.groupBy(*PARSED_REVIEW).agg(
+        F.min(month_of("received_at")).alias("added_in")
+    )
+    listings = catalog.select("podcast_id", "itunes_id").distinct()
+    return materialize(with_store_id(reusable(reviews, "reviews"), listings), "offered")
 
 
-def append_unseen(fact: Table, offered: DataFrame, month: datetime.date) -> DataFrame:
-    """Append, once each, the offered rows that the fact lacks, and return them as stored."""
-    unseen = unseen_rows(offered, fact.read(), probe=["author_id", "created_at"])
-    return fact.append(unseen.withColumn("added_in", F.lit(month)))
+def append_monthly(
+    fact: Table, offered: DataFrame, after_load: Callable[[], object] = lambda: None
+) -> None:
+    """Append the `offered_rows` that the fact lacks, in one load per month, oldest first.
 
+    No row is offered in two months, so a single pass over the fact serves all the loads.
+    """
+    unseen = unseen_rows(offered, fact.read(), FACT.supplied_columns, ["author_id", "created_at"])
+    unseen, found = materialize_measured(unseen, "unseen", months="collect_set(string(added_in))")
+    for month in sorted(found["months"]):
+        fact.append(unseen.where(f"added_in = DATE '{month}'"))
+        after_load()
 
-def replay_loads(spark: SparkSession, data_dir: str, warehouse: str) -> Iterator[Table]:
-    """Store the snapshot's fact, then append the feed month by month, yielding after each."""
-    catalog = read_clean(spark, data_dir, schemas.PODCASTS)
-    _, loads = run_together(
-        spark,
-        lambda: publish_fact(read_clean(spark, data_dir, schemas.REVIEWS), catalog, warehouse),
-        lambda: monthly_loads(read_clean(spark, data_dir, schemas.REVIEW_FEED), catalog),
-    )
-    fact = growing_fact(spark, warehouse)
-    yield fact
-    for month, offered in loads:
-        append_unseen(fact, offered, month)
-        yield fact
+
+def open_growing_fact(
+    spark: SparkSession, data_dir: str, warehouse: str
+) -> tuple[Table, DataFrame]:
+    """The warehouse's fact, built from the snapshot if it has none, and what the feed offers it."""
+    fact, catalog = growing_fact(spark, warehouse), read_clean(spark, data_dir, schemas.PODCASTS)
+
+    def start_fact() -> None:
+        if not fact.is_filled():
+            publish_fact(read_clean(spark, data_dir, schemas.REVIEWS), catalog, warehouse)
+
+    deliveries = read_clean(spark, data_dir, schemas.REVIEW_FEED)
+    _, offered = run_together(spark, start_fact, lambda: offered_rows(deliveries, catalog))
+    return fact, offered
 
 
 def current_reviews(reviews: DataFrame) -> DataFrame:
@@ -140,24 +146,32 @@ def catalog_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_incremental_append(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Append the feed to the stored fact, load after load, without doubling rows or keys."""
-    *_, fact = replay_loads(spark, data_dir, scratch_location(spark, "warehouse"))
+    fact, offered = open_growing_fact(spark, data_dir, or_scratch(spark, output))
+    append_monthly(fact, offered)
     return fact.read()
 
 
-def merge_review_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_review_edits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the feed into a table of each author's current review of each podcast."""
-    table = Table(spark, scratch_location(spark, "warehouse"), CURRENT_REVIEWS)
-    table.replace(current_reviews(read_clean(spark, data_dir, schemas.REVIEWS)))
+    table = Table(spark, or_scratch(spark, output), CURRENT_REVIEWS)
+    if not table.is_filled():
+        table.replace(current_reviews(read_clean(spark, data_dir, schemas.REVIEWS)))
     return merge_edits(table, read_clean(spark, data_dir, schemas.REVIEW_FEED))
 
 
-def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the stored dimension from the next catalog, keeping podcasts whose lookup failed."""
-    warehouse = scratch_location(spark, "warehouse")
+    warehouse = or_scratch(spark, output)
     table = Table(spark, warehouse, DIMENSION)
 
+    def start_dimension() -> None:
+        if not table.is_filled():
+            table.replace(dimension.dimension_rows(*dimension.read_inputs(spark, data_dir)))
+
     def judge_incoming() -> DataFrame:
         catalog = read_source(spark, data_dir, schemas.PODCASTS_NEXT)
         outcomes = look_up(lookup_ids(catalog), recorded_service(spark, data_dir))
@@ -166,11 +180,7 @@ def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return dimension.judge_documents(materialize(documents, "found"), clean_table(catalog))
 
-    _, judged = run_together(
-        spark,
-        lambda: table.replace(dimension.dimension_rows(*dimension.read_inputs(spark, data_dir))),
-        judge_incoming,
-    )
+    _, judged = run_together(spark, start_dimension, judge_incoming)
     _, merged = run_together(
         spark,
         lambda: dimension.quarantine(judged, warehouse),

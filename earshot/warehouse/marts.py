@@ -11,10 +11,10 @@ from earshot.functions.calendar import month_label, month_of
 from earshot.operators.ranking import first_per_group
 from earshot.schemas import TableSpec
 from earshot.session import run_together
-from earshot.storage.scratch import materialize, scratch_location
+from earshot.storage.scratch import materialize, or_scratch
 from earshot.storage.table import MergingTable, Table
 from earshot.warehouse.dimension import dimension_rows, read_inputs
-from earshot.warehouse.increments import replay_loads
+from earshot.warehouse.increments import append_monthly, open_growing_fact
 from earshot.warehouse.star import Star, average_rating, open_star, review_count
 
 _DASHBOARD_TYPES = {
@@ -52,7 +52,8 @@ def publish_dashboard_marts(star: Star, location: str) -> DataFrame:
 
     def publish(mart: str) -> DataFrame:
         podcast_count = F.count_distinct("itunes_id").alias("podcast_count")
-        rows = groups[mart].groupBy("group_value").agg(review_count(), podcast_count, average_rating())
+        grouped = groups[mart].groupBy("group_value")
+        rows = grouped.agg(review_count(), podcast_count, average_rating())
         stored = Table(spark, location, TableSpec(f"mart_{mart}", _DASHBOARD_TYPES)).replace(rows)
         return stored.select(F.lit(mart).alias("mart"), "*")
 
@@ -67,18 +68,20 @@ def monthly_mart(spark: SparkSession, location: str) -> MergingTable:
 
 
 def restate_monthly_mart(mart: MergingTable, fact: Table, dimension: DataFrame) -> None:
-    """Take in the fact rows that the mart hasn't seen, restating only the months they touch.
+    """Take in the loads that the mart hasn't seen, restating only the months they touch.
 
-    The mart notes the greatest `review_id` it has counted. So it catches up after a stop, a
-    repeated call changes nothing, and Parquet statistics skip the fact's older files.
+    The mart notes which loads it has counted. So it catches up after a stop, a repeated call
+    changes nothing, and a fact that was replaced meanwhile is counted afresh.
     """
-    counted = mart.latest().notes.get("counted_key", 0)
-    newest = fact.latest().notes.get("last_key", 0)
-    if newest <= counted:
+    loads, counted = fact.latest().folders, mart.latest().notes.get("loads", [])
+    if loads == counted:
         return
+    if loads[: len(counted)] == counted:
+        earlier, publish = mart.read(), mart.append
+    else:
+        earlier, publish, counted = mart.scan([]), mart.replace, []
     additions = (
-        fact.read()
-        .where(f"review_id > {counted} AND review_id <= {newest}")
+        fact.scan(loads[len(counted) :])
         .groupBy("itunes_id", month_of("created_at").alias("review_month"))
         .agg(
             F.count("*").alias("review_count"),
@@ -89,7 +92,7 @@ def restate_monthly_mart(mart: MergingTable, fact: Table, dimension: DataFrame)
         .selectExpr(*MONTHLY_MART.columns, "true AS touched")
     )
     restated = (
-        additions.union(mart.read().selectExpr("*", "false AS touched"))
+        additions.union(earlier.selectExpr("*", "false AS touched"))
         .groupBy(*_MONTHLY_KEY)
         .agg(
             review_count(),
@@ -98,22 +101,31 @@ def restate_monthly_mart(mart: MergingTable, fact: Table, dimension: DataFrame)
             F.bool_or("touched").alias("touched"),
         )
     )
-    mart.append(restated.where("touched"), counted_key=newest)
+    publish(restated.where("touched"), loads=loads)
 
 
-def dashboard_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_marts_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the dashboard's tables: ratings by advisory rating, by genre and by month."""
-    return publish_dashboard_marts(open_star(spark, data_dir), scratch_location(spark, "marts"))
+    return publish_dashboard_marts(open_star(spark, data_dir), or_scratch(spark, output))
 
 
-def monthly_mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_mart_incremental_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the monthly mart current through the feed's loads, late reviews included."""
-    warehouse = scratch_location(spark, "warehouse")
-    advisories = dimension_rows(*read_inputs(spark, data_dir)).select("itunes_id", "advisory_rating")
-    advisories = materialize(advisories, "advisories")
+    warehouse = or_scratch(spark, output)
+    dimension = dimension_rows(*read_inputs(spark, data_dir))
+    (fact, offered), advisories = run_together(
+        spark,
+        partial(open_growing_fact, spark, data_dir, warehouse),
+        partial(materialize, dimension.select("itunes_id", "advisory_rating"), "advisories"),
+    )
     mart = monthly_mart(spark, warehouse)
-    for fact in replay_loads(spark, data_dir, warehouse):
-        restate_monthly_mart(mart, fact, advisories)
+    restate = partial(restate_monthly_mart, mart, fact, advisories)
+    restate()
+    append_monthly(fact, offered, after_load=restate)
     return mart.read().selectExpr(
         *_MONTHLY_KEY,
         "review_count",

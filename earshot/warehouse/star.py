@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.operators.joins import skew_join
-from earshot.operators.sizes import fits_in_broadcast
 from earshot.staging.cleaning import read_clean
 from earshot.staging.documents import read_documents
+from earshot.storage.scratch import reusable
 from earshot.storage.table import Table
 from earshot.warehouse.dimension import dimension_rows
 from earshot.warehouse.fact import with_store_id
@@ -37,6 +37,12 @@ def merge_totals(totals: DataFrame, *keys: Column | str) -> DataFrame:
     return totals.groupBy(*keys).agg(*measures)
 
 
+def multiply_totals(totals: DataFrame, times: str) -> DataFrame:
+    """`review_totals` as if each review came as often as the column `times` says."""
+    sums = [name for name, (_, merge) in _TOTALS.items() if merge == "sum"]
+    return totals.withColumns({name: F.expr(f"{name} * {times}") for name in sums})
+
+
 def review_count() -> Column:
     """The aggregate that counts the reviews behind a group of totals."""
     return F.expr("sum(review_count) AS review_count")
@@ -71,21 +77,29 @@ class Star:
         """The fact's rows joined to `attributes`, which has one row per `itunes_id`."""
         return skew_join(self.fact, attributes, "itunes_id", how)
 
-    def described_fact(self, *columns: str, how: str = "inner") -> DataFrame:
-        """The fact's rows with the dimension's `columns`."""
-        return self.fact_with(self.dimension.select("itunes_id", *columns), how)
+    def described_fact(self, *columns: str) -> DataFrame:
+        """The fact's rows that have a dimension row, with the dimension's `columns`."""
+        return self.fact_with(self.dimension.select("itunes_id", *columns))
 
 
 class SourceStar(Star):
     """The star derived on the fly from source tables. Its fact has no `review_id`.
 
-    The fact is itself a join here, so work is moved to whichever side of it is cheaper.
+    The fact is itself a join here, which most analyses can do without. Reviews are totalled
+    before they meet the catalog. And a dimension row has exactly one catalog row, so its fact
+    rows are simply the reviews of its `podcast_id`.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._source = (spark, data_dir)
-        self._reviews = read_clean(spark, data_dir, schemas.REVIEWS)
-        self._catalog = read_clean(spark, data_dir, schemas.PODCASTS)
+
+    @cached_property
+    def _reviews(self) -> DataFrame:
+        return read_clean(*self._source, schemas.REVIEWS)
+
+    @cached_property
+    def _catalog(self) -> DataFrame:
+        return read_clean(*self._source, schemas.PODCASTS)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -99,22 +113,28 @@ class SourceStar(Star):
     def categories(self) -> DataFrame:
         return read_clean(*self._source, schemas.CATEGORIES)
 
-    def totals(self, **grain: Column) -> DataFrame:
-        if fits_in_broadcast(self._catalog):
-            return super().totals(**grain)
+    def _podcast_totals(self, grain: dict[str, Column]) -> DataFrame:
         keys = dict.fromkeys(["podcast_id", *grain])
-        per_podcast = review_totals(self._reviews.withColumns(grain), *keys)
+        return review_totals(self._reviews.withColumns(grain), *keys)
+
+    def totals(self, **grain: Column) -> DataFrame:
         listings = self._catalog.groupBy("podcast_id", "itunes_id").count()
-        multiplied = per_podcast.join(listings, "podcast_id").withColumns(
-            {name: F.expr(f"{name} * count") for name in ("review_count", "rating_sum")}
-        )
-        return merge_totals(multiplied, "itunes_id", *grain)
+        listed = self._podcast_totals(grain).join(listings, "podcast_id")
+        return merge_totals(multiply_totals(listed, "count"), "itunes_id", *grain)
+
+    def described_totals(self, *columns: str, **grain: Column) -> DataFrame:
+        described = self.dimension.select("podcast_id", "itunes_id", *columns)
+        return self._podcast_totals(grain).join(described, "podcast_id").drop("podcast_id")
 
     def fact_with(self, attributes: DataFrame, how: str = "inner") -> DataFrame:
         listings = self._catalog.select("podcast_id", "itunes_id")
-        described = skew_join(listings, attributes, "itunes_id", how)
+        described = reusable(skew_join(listings, attributes, "itunes_id", how), "listings")
         return skew_join(self._reviews, described, "podcast_id")
 
+    def described_fact(self, *columns: str) -> DataFrame:
+        described = self.dimension.select("podcast_id", "itunes_id", *columns)
+        return skew_join(self._reviews, reusable(described, "listings"), "podcast_id")
+
 
 def open_star(spark: SparkSession, location: str) -> Star:
     """The stored star if `location` is a warehouse, else the star of the source tables there."""

@@ -134,11 +134,12 @@ def _metadata_files() -> list[tuple]:
     odd = dict(enumerate(_ODD_FIELDS, 12))
     documents = [_document(number, **odd.get(number, {})) for number in range(PODCAST_COUNT - 6)]
     sound = json.dumps(_document(35))
+    repeating_names = '{"collectionId": 4040, "kind": 1, "kind": "x", "\\u00e9": {"a": 1, "a": 2}}'
     return [
         *((f"{1000 + number}.json", json.dumps(it)) for number, it in enumerate(documents)),
         *((f"copy {copy}.json", json.dumps(documents[3])) for copy in range(20)),
         ("1099.json", "\r\n" + json.dumps(_document(99), indent=2, ensure_ascii=False) + "\n"),
-        ("4040.json", '{"collectionId": 4040, "kind": 1, "kind": "x", "\\u00e9": {"a": 1, "a": 2}}'),
+        ("4040.json", repeating_names),
         ("1034.json", sound[:-1]),
         ("1035.json", sound + sound),
         ("1036.json", f"[{sound}]"),

@@ -14,21 +14,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from earshot import definitions, schemas
-
-SOURCES = {
-    spec.name: spec
-    for spec in (
-        schemas.REVIEWS,
-        schemas.PODCASTS,
-        schemas.PODCASTS_NEXT,
-        schemas.CATEGORIES,
-        schemas.METADATA_FILES,
-        schemas.LOOKUP_RESPONSES,
-        schemas.STAGED_LINES,
-        schemas.REVIEW_FEED,
-    )
-}
+from earshot import definitions
+from earshot.schemas import SOURCE_TABLES
+
 GENERATED_KEYS = ("review_id", "metadata_staging_id")
 
 _JSON_COLUMNS = ("document", "metadata")
@@ -49,7 +37,7 @@ _SPARK_TYPES = {
 
 def add_file(folder: Path, table: str, rows: list[tuple]) -> None:
     """Add one Parquet file of `rows` to a source table."""
-    types = SOURCES[table].types
+    types = SOURCE_TABLES[table].types
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in types.items()})
     target = Path(folder, f"{table}.parquet")
     target.mkdir(parents=True, exist_ok=True)
@@ -59,7 +47,7 @@ def add_file(folder: Path, table: str, rows: list[tuple]) -> None:
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """A source folder with the given rows, three files per table. Other tables are empty."""
-    for name in SOURCES:
+    for name in SOURCE_TABLES:
         rows = tables.get(name, [])
         for part in range(3 if rows else 1):
             add_file(folder, name, rows[part::3])
@@ -68,7 +56,7 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
 
 def _connect(data_dir: str):
     connection = duckdb.connect()
-    for name in SOURCES:
+    for name in SOURCE_TABLES:
         path = Path(data_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
