@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from earshot import schemas
 from earshot.functions.calendar import month_label
 from earshot.operators.joins import skew_join
+from earshot.operators.projection import with_range
 from earshot.operators.sequences import Sequences
 from earshot.schemas import TableSpec
 from earshot.sources.tables import read_source
@@ -68,20 +69,17 @@ def audience_overlaps(reviews: DataFrame, categories: DataFrame) -> DataFrame:
         .with_running_total("position", F.lit(1))
         .rows()
     )
-    later = numbered.where("position > 1").selectExpr(
-        "category AS category_b",
-        "authors AS authors_b",
-        "explode(sequence(1, position - 1)) AS position",
-    )
-    return numbered.join(later, "position").select(
-        F.col("category").alias("category_a"),
+    later = numbered.selectExpr("category AS category_b", "position - 1 AS earlier")
+    pairs = with_range(later, "position", upto="earlier")
+    firsts = numbered.selectExpr("position", "category AS category_a", "authors AS a")
+    seconds = sketches.toDF("category_b", "b")
+    paired = skew_join(skew_join(pairs, firsts, "position"), seconds, "category_b", keys_like=pairs)
+    shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
+    return paired.withColumn("approx_shared", shared).selectExpr(
+        "category_a",
         "category_b",
-        F.theta_sketch_estimate(F.theta_union("authors", "authors_b", _SKETCH_BITS)).alias(
-            "approx_union"
-        ),
-        F.theta_sketch_estimate(F.theta_intersection("authors", "authors_b")).alias(
-            "approx_shared"
-        ),
+        "theta_sketch_estimate(a) + theta_sketch_estimate(b) - approx_shared AS approx_union",
+        "approx_shared",
     )
 
 

@@ -21,7 +21,7 @@ def author_profiles(star: Star) -> DataFrame:
 
     Rows shrink from podcasts to genres to authors, each step combining before its shuffle.
     """
-    reviews = star.fact_with(star.dimension.select("itunes_id", "primary_genre"), "left")
+    reviews = star.fact_with(itunes_id=star.dimension.select("itunes_id", "primary_genre"))
     span = (
         F.min("first_review_at").alias("first_review_at"),
         F.max("last_review_at").alias("last_review_at"),

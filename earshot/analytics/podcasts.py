@@ -14,37 +14,35 @@ from earshot.warehouse.star import Star, average_rating, open_star
 def scorecards(star: Star) -> DataFrame:
     """One row per dimension row with its reviews' count, centre, spread and time span.
 
-    The median is exact. It is taken from each podcast's count per distinct rating, never from
-    its reviews themselves.
+    One pass groups each podcast's reviews as a whole, by author and by rating. The median is
+    exact. It is taken from the count per distinct rating, never from the reviews themselves.
     """
-    reviews = star.fact.groupBy("itunes_id").agg(
-        F.count("*").alias("review_count"),
-        F.count_distinct("author_id").alias("reviewer_count"),
-        F.avg("rating").alias("average_rating"),
-        F.stddev_samp("rating").alias("rating_stddev"),
-        F.min("created_at").alias("first_review_at"),
-        F.max("created_at").alias("last_review_at"),
+    link = star.link
+    groups = star.reviews.groupingSets(
+        [[link], [link, "author_id"], [link, "rating"]], link, "author_id", "rating"
+    ).agg(
+        F.expr("grouping(author_id) = 0 AS of_author"),
+        F.expr("grouping(rating) = 0 AS of_rating"),
+        F.expr("count(*) AS reviews"),
+        F.expr("avg(rating) AS mean"),
+        F.expr("stddev_samp(rating) AS stddev"),
+        F.expr("min(created_at) AS first_review_at"),
+        F.expr("max(created_at) AS last_review_at"),
     )
-    medians = (
-        star.totals(rating=F.col("rating"))
-        .groupBy("itunes_id")
-        .agg(F.expr("percentile(rating, 0.5, review_count) AS median_rating"))
+    whole = "FILTER (WHERE NOT of_author AND NOT of_rating)"
+    cards = groups.groupBy(link).agg(
+        F.expr("max(reviews) AS review_count"),
+        F.expr("count_if(of_author) AS reviewer_count"),
+        F.expr(f"max(mean) {whole} AS average_rating"),
+        F.expr("percentile(rating, 0.5, reviews) FILTER (WHERE of_rating) AS median_rating"),
+        F.expr(f"max(stddev) {whole} AS rating_stddev"),
+        F.expr("min(first_review_at) AS first_review_at"),
+        F.expr("max(last_review_at) AS last_review_at"),
     )
-    podcasts = star.dimension.select("itunes_id", "title")
     return (
-        podcasts.join(reviews, "itunes_id", "left")
-        .join(medians, "itunes_id", "left")
-        .selectExpr(
-            "itunes_id",
-            "title",
-            "coalesce(review_count, 0) AS review_count",
-            "coalesce(reviewer_count, 0) AS reviewer_count",
-            "average_rating",
-            "median_rating",
-            "rating_stddev",
-            "first_review_at",
-            "last_review_at",
-        )
+        star.dimension.join(cards, link, "left")
+        .select("itunes_id", "title", *cards.columns[1:])
+        .fillna(0, ["review_count", "reviewer_count"])
     )
 
 

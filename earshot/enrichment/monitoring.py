@@ -65,7 +65,7 @@ def retry_yield(log: DataFrame, last_attempt: int = 5) -> DataFrame:
         "int(document IS NOT NULL) AS found",
     )
     return (
-        Sequences.of(reusable(calls, "calls"), "id_in_run", ["fetched_at", "response_id"])
+        Sequences.of(calls, "id_in_run", ["fetched_at", "response_id"])
         .with_running_total("attempts", F.lit(1))
         .with_running_total("finds", F.col("found"))
         .rows()

@@ -66,7 +66,8 @@ class RemoteService:
     def __call__(self, ids: DataFrame) -> DataFrame:
         workers = self.workers or ids.sparkSession.sparkContext.defaultParallelism
         requests = ids.select("itunes_id", request_url(self.base_url))
-        answers = requests.repartition(workers, "itunes_id").mapInArrow(
+        # Not by id: after a `distinct` Spark would skip that shuffle, and merge the partitions.
+        answers = requests.repartition(workers, "request_url").mapInArrow(
             _caller(self.connect, self.threads, self.max_attempts, self.first_pause_seconds),
             "itunes_id string, attempts int, body string, failure string",
         )

@@ -21,19 +21,21 @@ _CATEGORY_WEIGHT = 3
 _SMOOTHING_PODCASTS = 10
 
 
-def _evidence(star: Star) -> DataFrame:
-    """(itunes_id, token, count): in how many reviews or category rows each token occurs."""
+def _evidence(star: Star, known: DataFrame) -> DataFrame:
+    """Per podcast, with what is `known` of it: the `count` of reviews or labels with a `token`."""
     text = F.array_distinct(words(F.concat_ws(" ", "title", "content"), min_length=3))
-    from_reviews = on_all_cores(star.fact).select(
-        "itunes_id", F.explode(F.array_append(text, _EVERY_REVIEW)).alias("token")
+    from_reviews = on_all_cores(star.fact_with(itunes_id=known)).select(
+        *known.columns, F.explode(F.array_append(text, _EVERY_REVIEW)).alias("token")
     )
-    listings = star.totals(podcast_id=F.col("podcast_id"))
+    listings = reusable(star.totals(podcast_id=F.col("podcast_id")), "listings")
     from_categories = (
-        listings.join(star.categories.distinct(), "podcast_id")
-        .select("itunes_id", F.explode(words("category")).alias("word"))
-        .selectExpr("itunes_id", f"'{_CATEGORY_MARK}' || word")
+        skew_join(listings, known, "itunes_id", "left")
+        .join(star.categories.distinct(), "podcast_id")
+        .withColumn("word", F.explode(words("category")))
+        .selectExpr(*known.columns, f"'{_CATEGORY_MARK}' || word")
     )
-    return from_reviews.union(from_categories).groupBy("itunes_id", "token").count()
+    tokens = from_reviews.union(from_categories).groupBy(*known.columns, "token").count()
+    return tokens.fillna(False, "teaches")
 
 
 def guess_genres(star: Star, learn_from_year: int = 2021) -> DataFrame:
@@ -43,14 +45,13 @@ def guess_genres(star: Star, learn_from_year: int = 2021) -> DataFrame:
         "primary_genre AS known_genre",
         f"primary_genre IS NOT NULL AND year(release_date) >= {learn_from_year} AS teaches",
     )
-    tokens = reusable(_evidence(star), "tokens")
     evidence, counted = materialize_measured(
-        skew_join(tokens, known, "itunes_id", "left").fillna(False, "teaches"),
+        _evidence(star, reusable(known, "known")),
         "evidence",
         teachers=f"count_if(teaches AND token = '{_EVERY_REVIEW}')",
     )
     unknown = evidence.where("NOT teaches")
-    model = _fit(evidence.where("teaches"), max(counted["teachers"], 1))
+    model = reusable(_fit(evidence.where("teaches"), max(counted["teachers"], 1)), "model")
 
     emphasis = f"if(startswith(token, '{_CATEGORY_MARK}'), {_CATEGORY_WEIGHT}, 1 + ln(count))"
     best = (

@@ -20,7 +20,7 @@ from earshot.operators.joins import skew_join
 from earshot.operators.projection import with_range
 from earshot.operators.ranking import top_per_group
 from earshot.operators.sequences import Sequences
-from earshot.storage.scratch import materialize
+from earshot.storage.scratch import materialize, materialize_measured, reusable
 from earshot.warehouse.star import open_reviews
 
 TASTES = 32
@@ -41,22 +41,25 @@ def _charts(likes: DataFrame) -> DataFrame:
     return materialize(ranked.with_running_total("position", F.lit(1)).rows(), "charts")
 
 
-def _readings(history: DataFrame, charts: DataFrame, count: int, min_likes: int) -> DataFrame:
+def _readings(
+    history: DataFrame, charts: DataFrame, like_count: int, count: int, min_likes: int
+) -> DataFrame:
     """Per served author and chart of interest: how deep to read it, and the score of one like."""
-    sizes = dict(charts.groupBy("chart").agg(F.sum("likes")).collect())
-    size = f"array({', '.join(f'{sizes.get(chart, 1)}L' for chart in range(TASTES + 1))})"
+    # There are at most `TASTES` + 1 charts.
+    sizes = charts.groupBy("chart").agg(F.sum("likes").alias("size"))
     per_chart = (
         skew_join(history, charts.select("podcast_id", "chart"), "podcast_id")
         .groupBy("author_id", "chart")
         .agg(F.count("*").alias("seen"), F.count_if("liked").alias("liked"))
         .withColumn("all_liked", F.max("liked").over(Window.partitionBy("author_id")))
+        .join(F.broadcast(sizes), "chart")
     )
-    own_taste = f"if(chart = {_OVERALL}, 0, liked / {size}[chart])"
+    own_taste = f"if(chart = {_OVERALL}, 0, liked / size)"
     return per_chart.where(f"all_liked >= {min_likes} AND liked > 0").selectExpr(
         "author_id",
         "chart",
         f"seen + {count} AS depth",
-        f"({own_taste} + {_SMOOTHING_LIKES} / {size}[{_OVERALL}])"
+        f"({own_taste} + {_SMOOTHING_LIKES} / {like_count}L)"
         f" / (all_liked + {_SMOOTHING_LIKES}) AS per_like",
     )
 
@@ -64,11 +67,12 @@ def _readings(history: DataFrame, charts: DataFrame, count: int, min_likes: int)
 def suggestions(reviews: DataFrame, count: int = 10, min_likes: int = 3) -> DataFrame:
     """The `count` best podcasts not yet reviewed, for authors who like `min_likes` or more."""
     history = reviews.groupBy("author_id", "podcast_id").agg(F.expr("max(rating) >= 4 AS liked"))
-    history = materialize(history, "history")
+    history, totals = materialize_measured(history, "history", likes="count_if(liked)")
     charts = _charts(history.where("liked"))
 
+    readings = _readings(history, charts, max(totals["likes"], 1), count, min_likes)
     entry = F.expr(f"position * {TASTES + 1} + chart").alias("entry")
-    wanted = with_range(_readings(history, charts, count, min_likes), "position", upto="depth")
+    wanted = with_range(reusable(readings, "readings"), "position", upto="depth")
     read = skew_join(
         wanted.select("author_id", "per_like", entry),
         charts.select("podcast_id", "likes", entry),

@@ -25,11 +25,10 @@ def peer_segments(star: Star, segments: int = 5, seed: int = 1) -> DataFrame:
             "track_count",
         ),
         "podcasts",
-        count="count(*)",
         **{f"mean_{axis}": f"avg({value})" for axis, value in enumerate(_COORDINATES)},
         **{f"spread_{axis}": f"stddev_pop({value})" for axis, value in enumerate(_COORDINATES)},
     )
-    if not moments["count"]:
+    if not any(moments[f"spread_{axis}"] for axis in range(len(_COORDINATES))):
         return podcasts.withColumn("segment", F.lit(0))
 
     standardised = [

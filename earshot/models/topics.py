@@ -1,92 +1,141 @@
-"""The themes of the reviews, by latent Dirichlet allocation."""
+"""The themes of the reviews, by latent Dirichlet allocation.
+
+Single reviews are so short that a model of them finds stock phrases instead of themes. So the
+favourable, neutral and unfavourable reviews of each podcast are pooled (Mehrotra et al., SIGIR
+2013). A pool is a vector of term counts, which the vocabulary bounds however many reviews it has.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+import math
+
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from earshot.functions.text import words
-from earshot.operators.sizes import on_all_cores
-from earshot.sources.literal import literal_rows, no_rows
-from earshot.storage.scratch import materialize
+from earshot.operators.sizes import on_all_cores, partitions_for
+from earshot.sources.literal import literal_rows
+from earshot.storage.scratch import materialize, materialize_measured
 from earshot.warehouse.star import Star, open_star
 
-_TOPIC_TYPES = {"topic": "int", "top_terms": "array<string>"}
-_SPREAD_TYPES = _TOPIC_TYPES | {
-    "primary_genre": "string",
-    "review_count": "bigint",
-    "genre_share": "double",
-    "average_rating": "double",
-    "positive_share": "double",
-}
-_BATCHES = 10
-
-
-def _vocabulary(reviews: DataFrame, size: int) -> list[str]:
-    """The `size` words used in the most reviews, stop words aside."""
-    stop_words = " ".join(StopWordsRemover.loadDefaultStopWords("english"))
-    commonest = (
-        reviews.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        .where(~F.array_contains(F.split(F.lit(stop_words), " "), F.col("term")))
-        .where("count > 1")
-        .orderBy(F.desc("count"), "term")
+_POOL = ("itunes_id", "mood")
+_EVERY_REVIEW = "*"
+_MIN_TERM_SHARE = 0.01
+_BATCHES = 15
+_MIN_POOLS_PER_BATCH = 200
+
+# A larger pool's counts are scaled down to this many reviews, so that no podcast sets the themes.
+_FULL_WEIGHT_REVIEWS = 1000
+
+
+def _term_counts(star: Star) -> DataFrame:
+    """Per pool and term: the reviews that use it. The term `_EVERY_REVIEW` is in all of them."""
+    terms = F.array_distinct(words(F.concat_ws(" ", "title", "content"), min_length=3))
+    mood = F.expr("CASE WHEN rating >= 4 THEN 1 WHEN rating <= 2 THEN -1 ELSE 0 END")
+    return (
+        on_all_cores(star.fact)
+        .withColumns({"mood": mood, "term": F.explode(F.array_append(terms, _EVERY_REVIEW))})
+        .groupBy(*_POOL, "term")
+        .agg(F.count("*").alias("reviews"), F.sum("rating").alias("rating_sum"))
     )
-    return [term for term, _ in commonest.take(size)]
+
+
+def _vocabulary(counts: DataFrame, size: int) -> dict[str, float]:
+    """Up to `size` terms that many pools use, stop words aside, with their inverse frequency."""
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
+    commonest_first = counts.groupBy("term").count().orderBy(F.desc("count"), "term")
+    pools_using = dict(commonest_first.take(1 + size))
+    pool_count = pools_using.pop(_EVERY_REVIEW, 0)
+    return {
+        term: math.log((pool_count + 1) / pools)
+        for term, pools in pools_using.items()
+        if term not in stop_words and pools > max(1, _MIN_TERM_SHARE * pool_count)
+    }
+
+
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """An ML vector built without a UDF: Spark can read one from its JSON form."""
+    fields = f"struct(0 AS type, {size} AS size, {indices} AS indices, {values} AS values)"
+    return F.from_json(F.expr(f"to_json(array({fields}))"), ArrayType(VectorUDT()))[0]
+
+
+def _pools(counts: DataFrame, vocabulary: dict[str, float]) -> DataFrame:
+    """Per pool: its `reviews`, their `rating_sum` and the vector of its weighted term counts."""
+    numbered = [(term, number, rarity) for number, (term, rarity) in enumerate(vocabulary.items())]
+    numbers = literal_rows(
+        counts.sparkSession,
+        [(_EVERY_REVIEW, None, None), *numbered],
+        {"term": "string", "number": "int", "rarity": "double"},
+    )
+    entries = "collect_list(struct(number, reviews * rarity AS weight)) FILTER (WHERE number >= 0)"
+    weights = f"transform(entries.weight, it -> it * least(1, {_FULL_WEIGHT_REVIEWS} / reviews))"
+    return (
+        counts.join(F.broadcast(numbers), "term")
+        .repartition(partitions_for(counts), *_POOL)
+        .groupBy(*_POOL)
+        .agg(
+            F.expr("max(reviews) AS reviews"),
+            F.expr("sum(rating_sum) FILTER (WHERE number IS NULL) AS rating_sum"),
+            F.expr(f"sort_array({entries}) AS entries"),
+        )
+        .withColumn("features", _sparse_vector(len(vocabulary), "entries.number", weights))
+        .drop("entries")
+    )
+
+
+def _top_terms(model: LDAModel, vocabulary: list[str], count: int = 10) -> list[list[str]]:
+    """For each topic, the terms that do most to set it apart from the reviews as a whole."""
+    uses = model.topicsMatrix().toArray().T
+    in_topic, overall = uses / uses.sum(axis=1, keepdims=True), uses.sum(axis=0) / uses.sum()
+    best = np.argsort(-in_topic * np.log(in_topic / overall))[:, :count]
+    return [[vocabulary[number] for number in numbers] for numbers in best]
 
 
 def topic_spread(
-    star: Star, topics: int = 12, vocabulary_size: int = 10_000, seed: int = 1
+    star: Star, topics: int = 16, vocabulary_size: int = 10_000, seed: int = 1
 ) -> DataFrame:
-    """Per topic and genre: the topic's top terms, and the reviews that are mainly about it.
+    """Per topic and genre: the topic's top terms, and how many reviews' worth of text it holds.
 
-    Every fact row counts once. Podcasts without a genre have a null one, and reviews without a
-    word of the vocabulary have a null topic.
+    Every fact row counts once, divided among the topics of its pool. Podcasts without a genre
+    have a null one, and pools without a word of the vocabulary have a null topic.
     """
-    terms = F.array_distinct(words(F.concat_ws(" ", "title", "content"), min_length=3))
-    reviews = on_all_cores(star.fact_with(star.dimension.select("itunes_id", "primary_genre"), "left"))
-    reviews = materialize(reviews.select("primary_genre", "rating", terms.alias("terms")), "terms")
-    spark = reviews.sparkSession
-
-    vocabulary = _vocabulary(reviews, vocabulary_size)
+    counts = materialize(_term_counts(star), "terms")
+    vocabulary = _vocabulary(counts, vocabulary_size)
+    pools, size = materialize_measured(_pools(counts, vocabulary), "pools", pools="count(*)")
     if vocabulary:
-        assigned, names = _assign_topics(reviews, vocabulary, topics, seed)
+        batch_share = min(max(1 / _BATCHES, _MIN_POOLS_PER_BATCH / size["pools"]), 1.0)
+        lda = LDA(k=topics, seed=seed, maxIter=_BATCHES, subsamplingRate=batch_share)
+        model = lda.setLearningOffset(1).setOptimizeDocConcentration(False).fit(pools)
+        mixed = model.transform(pools).withColumn("mix", vector_to_array("topicDistribution"))
+        names = list(enumerate(_top_terms(model, list(vocabulary))))
     else:
-        assigned = reviews.withColumn("topic", F.lit(None).cast("int"))
-        names = no_rows(spark, _TOPIC_TYPES)
+        mixed, names = pools.withColumn("mix", F.array(F.lit(0.0))), []
 
-    spread = assigned.groupBy("topic", "primary_genre").agg(
-        F.count("*").alias("review_count"),
-        F.avg("rating").alias("average_rating"),
-        F.expr("avg(int(rating >= 4)) AS positive_share"),
-    )
-    genre_total = F.sum("review_count").over(Window.partitionBy("primary_genre"))
-    return (
-        spread.withColumn("genre_share", F.col("review_count") / genre_total)
-        .join(names, "topic", "left")
-        .select(*_SPREAD_TYPES)
-    )
+    named = literal_rows(pools.sparkSession, names, {"topic": "int", "top_terms": "array<string>"})
+    spread = _by_topic_and_genre(mixed, star.dimension)
+    return spread.join(named, "topic", "left").select(*named.columns, *spread.columns[1:])
 
 
-def _assign_topics(
-    reviews: DataFrame, vocabulary: list[str], topics: int, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    """The reviews with their main `topic`, and each topic's top terms."""
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(reviews)
-    lda = LDA(k=topics, seed=seed, maxIter=_BATCHES, subsamplingRate=1 / _BATCHES, learningOffset=1)
-    model = lda.fit(counted)
-    names = [
-        (topic, [vocabulary[index] for index in indices])
-        for topic, indices, _ in model.describeTopics(min(10, len(vocabulary))).collect()
-    ]
-    main_topic = F.expr("int(array_position(mix, nullif(array_max(mix), 0)) - 1)")
-    mixed = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
-    assigned = mixed.withColumn("topic", main_topic)
-    return assigned, literal_rows(reviews.sparkSession, names, _TOPIC_TYPES)
+def _by_topic_and_genre(mixed: DataFrame, dimension: DataFrame) -> DataFrame:
+    genre_total = F.sum("estimated_reviews").over(Window.partitionBy("primary_genre"))
+    return (
+        mixed.join(dimension.select("itunes_id", "primary_genre"), "itunes_id", "left")
+        .selectExpr("*", "posexplode_outer(if(array_max(mix) > 0, mix, NULL)) AS (topic, part)")
+        .fillna(1.0, "part")
+        .groupBy("topic", "primary_genre")
+        .agg(
+            F.expr("sum(part * reviews) AS estimated_reviews"),
+            F.expr("sum(part * rating_sum) / sum(part * reviews) AS average_rating"),
+            F.expr("sum(part * reviews * int(mood = 1)) / sum(part * reviews) AS positive_share"),
+        )
+        .withColumn("genre_share", F.col("estimated_reviews") / genre_total)
+    )
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:

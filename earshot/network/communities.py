@@ -28,14 +28,14 @@ def label_podcasts(
     state = degrees.join(graph.podcasts, "podcast").selectExpr(
         "podcast", "degree", "xxhash64(podcast_id) AS seed", f"int(pmod(seed, {labels})) AS label"
     )
-    state = materialize(state, "labels")
+    state, counts = materialize_measured(state, "labels", restless="coalesce(sum(degree), 0)")
+    edge_count = counts["restless"]
     for iteration in range(max_iterations):
-        volumes = dict(state.groupBy("label").agg(F.sum("degree")).collect())
-        if not volumes:
+        if counts["restless"] <= settled_share * edge_count:
             break
         moves = f"pmod(hash(seed, {iteration}), 100) < {_MOVING_PERCENT}"
         state, counts = materialize_measured(
-            _with_best_label(graph, state, volumes, labels).selectExpr(
+            _with_best_label(graph, state, edge_count).selectExpr(
                 "podcast",
                 "degree",
                 "seed",
@@ -45,8 +45,6 @@ def label_podcasts(
             "labels",
             restless="sum(if(restless, degree, 0))",
         )
-        if counts["restless"] <= settled_share * sum(volumes.values()):
-            break
     return state.select("podcast", "label", "degree")
 
 
@@ -66,14 +64,13 @@ def _votes(graph: AudienceGraph, state: DataFrame) -> DataFrame:
     return heard.join(state, "podcast").withColumn("votes", votes)
 
 
-def _with_best_label(
-    graph: AudienceGraph, state: DataFrame, volumes: dict[int, int], labels: int
-) -> DataFrame:
-    volume = ", ".join(f"{volumes.get(label, 0)}L" for label in range(labels))
-    others = f"array({volume})[option] - if(option = label, degree, 0)"
-    gain = f"votes - degree * (({others}) / {sum(volumes.values())}L)"
+def _with_best_label(graph: AudienceGraph, state: DataFrame, edge_count: int) -> DataFrame:
+    # There is one volume per label, and the number of labels is fixed.
+    volumes = state.groupBy(F.expr("label AS option")).agg(F.expr("sum(degree) AS volume"))
+    gain = f"votes - degree * ((volume - if(option = label, degree, 0)) / {edge_count}L)"
     return (
         _votes(graph, state)
+        .join(F.broadcast(volumes), "option")
         .groupBy("podcast", "degree", "seed", "label")
         .agg(F.expr(f"max_by(option, struct({gain}, option = label, option)) AS best"))
     )

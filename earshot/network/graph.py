@@ -37,7 +37,8 @@ class AudienceGraph:
         self.podcasts = _numbered(podcasts, "podcast")
 
         numbers = self.podcasts.select("podcast_id", "podcast")
-        edges = skew_join(linked.where("author_degree > 1"), numbers, "podcast_id", "left")
+        connecting = linked.where("author_degree > 1")
+        edges = skew_join(connecting, numbers, "podcast_id", "left", keys_like=links)
         self.edges = materialize(
             edges.select("podcast", "author", "weight", "author_degree", "author_weight"), "edges"
         )

@@ -22,20 +22,20 @@ from earshot.network.graph import AudienceGraph, distinct_links
 from earshot.operators.joins import skew_join
 from earshot.operators.ranking import top_per_group
 from earshot.operators.sizes import partitions_for
-from earshot.storage.scratch import materialize
+from earshot.storage.scratch import materialize, reusable
 from earshot.warehouse.star import open_reviews
 
 
 def similar_podcasts(reviews: DataFrame, count: int = 5, prolific_above: int = 500) -> DataFrame:
     """For each podcast, the `count` most similar of those that share at least two authors."""
     graph = AudienceGraph(distinct_links(reviews))
-    pairs = _shared_authors(graph, count, prolific_above).where("shared >= 2")
+    pairs = reusable(_shared_authors(graph, count, prolific_above).where("shared >= 2"), "pairs")
 
     own = graph.podcasts.select("podcast", "podcast_id", "audience")
     partners = own.toDF("partner", "similar_podcast_id", "partner_audience")
     directed = pairs.selectExpr("stack(2, a, b, b, a) AS (podcast, partner)", "shared")
-    scored = skew_join(skew_join(directed, own, "podcast", "left"), partners, "partner", "left")
-    scored = scored.selectExpr(
+    named = skew_join(directed, own, "podcast", "left")
+    scored = skew_join(named, partners, "partner", "left", keys_like=directed).selectExpr(
         "podcast_id",
         "similar_podcast_id",
         "shared AS shared_reviewers",

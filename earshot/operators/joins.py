@@ -20,17 +20,26 @@ _MAX_HOT_KEYS = 10_000
 _HOT, _LEFT, _RIGHT = "_hot_key", "_left_lane", "_right_lane"
 
 
-def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def skew_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """`rows.join(lookup, key, how)` for an inner, left, left_semi or left_anti join.
 
     A lookup whose size passes the check is broadcast, and `rows` is not shuffled. Otherwise the
     rows of each hot key are spread over lanes, and its partners are copied to every lane. Adaptive
     execution alone isn't enough: it leaves a skewed partition whole when a side is an aggregate.
+
+    Finding the hot keys takes a pass over the key column. Where `rows` is costly to compute, give
+    a cheaper frame with the same hot keys as `keys_like`.
     """
     if fits_in_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
-    left = _lanes_of_hot_keys(rows, key)
+    left = _lanes_of_hot_keys(rows if keys_like is None else keys_like, key)
     right = _lanes_of_hot_keys(lookup, key) if how == "inner" else {}
     if not left and not right:
         return rows.join(lookup, key, how)

@@ -30,9 +30,10 @@ class Sequences:
     def of(cls, rows: DataFrame, key: str, order: Sequence[Column | str]) -> Sequences:
         if fits_in_one_task(rows):
             return cls(rows, key, order, False)
-        # The ranges come from a sample, so they are fixed by writing the rows once.
-        ranged = rows.repartitionByRange(key, *order).withColumn("_chunk", F.spark_partition_id())
-        return cls(materialize(ranged, "chunks"), key, order, True)
+        # The ranges come from a sample, which takes a pass of its own. Writing the rows fixes them.
+        ranged = materialize(rows).repartitionByRange(key, *order)
+        chunks = materialize(ranged.withColumn("_chunk", F.spark_partition_id()), "chunks")
+        return cls(chunks, key, order, True)
 
     def rows(self) -> DataFrame:
         return self._rows.drop("_chunk")

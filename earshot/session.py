@@ -9,15 +9,23 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# A load runs hundreds of short queries, so it pays to keep their generated code and to build their
+# plans without recording a Python call site for every expression.
+_DEFAULTS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.ui.enabled": "false",
+}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the command line or a test. The jobs themselves accept any session."""
-    builder = SparkSession.builder.appName("earshot").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("earshot")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=_DEFAULTS | dict(settings or {})).getOrCreate()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.operators.joins import skew_join
 from earshot.schemas import FACT
 from earshot.storage.dataset import Dataset
 from earshot.storage.files import escape_glob
@@ -23,7 +22,7 @@ def enriched_reviews(star: Star) -> DataFrame:
     labels = star.categories.groupBy("podcast_id").agg(
         F.sort_array(F.collect_set("category")).alias("categories")
     )
-    return skew_join(star.fact_with(metadata, "left"), labels, "podcast_id", "left").selectExpr(
+    return star.fact_with(itunes_id=metadata, podcast_id=labels).selectExpr(
         *FACT.supplied_columns,
         "year(created_at) AS review_year",
         "has_metadata IS NOT NULL AS has_metadata",

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.operators.joins import skew_join
-from earshot.staging.cleaning import read_clean
+from earshot.sources.tables import read_source
+from earshot.staging.cleaning import clean_table, conform, read_clean
 from earshot.staging.documents import read_documents
 from earshot.storage.scratch import reusable
 from earshot.storage.table import Table
 from earshot.warehouse.dimension import dimension_rows
-from earshot.warehouse.fact import with_store_id
 
 # The measures of `Star.totals`: how each is taken from reviews, and how partial values combine.
 _TOTALS = {
@@ -58,28 +58,51 @@ class Star:
 
     Most analyses start from `totals`. That reduces a podcast to a few rows before any join, so
     it doesn't matter how many of the reviews one podcast holds.
+
+    The fact rows of a dimension row are the `reviews` that agree with it in the column `link`.
     """
 
+    link = "itunes_id"
+
     def __init__(self, fact: DataFrame, dimension: DataFrame, categories: DataFrame):
-        self.fact = fact
+        self.fact = self.reviews = fact
         self.dimension = dimension
         self.categories = categories
 
     def totals(self, **grain: Column) -> DataFrame:
         """`review_totals` per `itunes_id` and `grain`, such as the month of the review."""
-        return review_totals(self.fact.withColumns(grain), "itunes_id", *grain)
+        return self._linked_totals(grain)
 
     def described_totals(self, *columns: str, **grain: Column) -> DataFrame:
         """`totals` of the podcasts in the dimension, with the dimension's `columns`."""
-        return self.totals(**grain).join(self.dimension.select("itunes_id", *columns), "itunes_id")
-
-    def fact_with(self, attributes: DataFrame, how: str = "inner") -> DataFrame:
-        """The fact's rows joined to `attributes`, which has one row per `itunes_id`."""
-        return skew_join(self.fact, attributes, "itunes_id", how)
+        return self._linked_totals(grain).join(self._attributes(columns), self.link)
 
     def described_fact(self, *columns: str) -> DataFrame:
         """The fact's rows that have a dimension row, with the dimension's `columns`."""
-        return self.fact_with(self.dimension.select("itunes_id", *columns))
+        return self._reviews_with(self._attributes(columns))
+
+    def fact_with(self, **lookups: DataFrame) -> DataFrame:
+        """All the fact's rows, left-joined to lookups of one row per `itunes_id` or `podcast_id`.
+
+        Each lookup is passed under the name of its key.
+        """
+        return _with_lookups(self.fact, lookups)
+
+    def _linked_totals(self, grain: dict[str, Column]) -> DataFrame:
+        return review_totals(self.reviews.withColumns(grain), *dict.fromkeys([self.link, *grain]))
+
+    def _attributes(self, columns: tuple[str, ...]) -> DataFrame:
+        return self.dimension.select(*dict.fromkeys([self.link, "itunes_id", *columns]))
+
+    def _reviews_with(self, lookup: DataFrame) -> DataFrame:
+        return skew_join(self.reviews, lookup, self.link)
+
+
+def _with_lookups(rows: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    joined = rows
+    for key, lookup in lookups.items():
+        joined = skew_join(joined, lookup, key, "left", keys_like=rows)
+    return joined
 
 
 class SourceStar(Star):
@@ -90,20 +113,26 @@ class SourceStar(Star):
     rows are simply the reviews of its `podcast_id`.
     """
 
+    link = "podcast_id"
+
     def __init__(self, spark: SparkSession, data_dir: str):
         self._source = (spark, data_dir)
 
     @cached_property
-    def _reviews(self) -> DataFrame:
-        return read_clean(*self._source, schemas.REVIEWS)
+    def _raw_reviews(self) -> DataFrame:
+        return read_source(*self._source, schemas.REVIEWS)
 
     @cached_property
     def _catalog(self) -> DataFrame:
         return read_clean(*self._source, schemas.PODCASTS)
 
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return clean_table(self._raw_reviews)
+
     @cached_property
     def fact(self) -> DataFrame:
-        return with_store_id(self._reviews, self._catalog)
+        return self.fact_with()
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -113,27 +142,18 @@ class SourceStar(Star):
     def categories(self) -> DataFrame:
         return read_clean(*self._source, schemas.CATEGORIES)
 
-    def _podcast_totals(self, grain: dict[str, Column]) -> DataFrame:
-        keys = dict.fromkeys(["podcast_id", *grain])
-        return review_totals(self._reviews.withColumns(grain), *keys)
-
     def totals(self, **grain: Column) -> DataFrame:
         listings = self._catalog.groupBy("podcast_id", "itunes_id").count()
-        listed = self._podcast_totals(grain).join(listings, "podcast_id")
+        listed = self._linked_totals(grain).join(listings, "podcast_id")
         return merge_totals(multiply_totals(listed, "count"), "itunes_id", *grain)
 
-    def described_totals(self, *columns: str, **grain: Column) -> DataFrame:
-        described = self.dimension.select("podcast_id", "itunes_id", *columns)
-        return self._podcast_totals(grain).join(described, "podcast_id").drop("podcast_id")
-
-    def fact_with(self, attributes: DataFrame, how: str = "inner") -> DataFrame:
+    def fact_with(self, **lookups: DataFrame) -> DataFrame:
         listings = self._catalog.select("podcast_id", "itunes_id")
-        described = reusable(skew_join(listings, attributes, "itunes_id", how), "listings")
-        return skew_join(self._reviews, described, "podcast_id")
+        return self._reviews_with(_with_lookups(listings, lookups))
 
-    def described_fact(self, *columns: str) -> DataFrame:
-        described = self.dimension.select("podcast_id", "itunes_id", *columns)
-        return skew_join(self._reviews, reusable(described, "listings"), "podcast_id")
+    def _reviews_with(self, lookup: DataFrame) -> DataFrame:
+        ids = conform(self._raw_reviews.select(self.link))
+        return skew_join(self.reviews, reusable(lookup, "listings"), self.link, keys_like=ids)
 
 
 def open_star(spark: SparkSession, location: str) -> Star:
