@@ -12,14 +12,15 @@ from tests.support import settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone with daylight saving, on which no result may depend."""
+    """A session that tries a task twice, in a time zone on which no result may depend."""
     session = start_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -53,3 +54,10 @@ def large_data_plans(spark):
     }
     with settings(spark, forced):
         yield
+
+
+@pytest.fixture(params=["small", "large"])
+def either_plan(request):
+    """Run a test with the plans for small data and again with those for large data."""
+    if request.param == "large":
+        request.getfixturevalue("large_data_plans")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
@@ -12,10 +13,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from earshot import definitions
 from earshot.schemas import SOURCE_TABLES
+from earshot.sources.literal import literal_rows
 
 GENERATED_KEYS = ("review_id", "metadata_staging_id")
 
@@ -68,14 +71,14 @@ def run_sql(data_dir: str, query: str) -> list[tuple]:
     return _connect(data_dir).sql(definitions.complete(query)).fetchall()
 
 
-def rows(frame: DataFrame | Iterable[tuple]) -> list[tuple]:
+def rows(result: DataFrame | Iterable[tuple]) -> list[tuple]:
     """The rows as plain tuples, in an order that small rounding errors don't change."""
 
     def order(row: tuple) -> tuple:
         numbers = [value for value in row if isinstance(value, float) and not math.isnan(value)]
         return repr(["" if isinstance(value, float) else value for value in row]), numbers
 
-    found = frame.collect() if isinstance(frame, DataFrame) else frame
+    found = result.collect() if isinstance(result, DataFrame) else result
     return sorted(map(tuple, found), key=order)
 
 
@@ -111,8 +114,31 @@ def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(map(by_value, result.collect()), map(by_value, defined.fetchall()))
 
 
-def physical_plan(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+def frame(spark, columns: str, values: Iterable[tuple]) -> DataFrame:
+    """A frame of the given rows; `columns` reads like "id int, name string"."""
+    return literal_rows(spark, list(values), dict(map(str.split, columns.split(", "))))
+
+
+def evaluate(spark, expression: Column, texts: Iterable[str | None]) -> list:
+    """The value of an expression over the column `text`, for each of `texts` in order."""
+    numbered = frame(spark, "no int, text string", enumerate(texts)).repartition(1)
+    return [value for _, value in sorted(numbered.select("no", expression).collect())]
+
+
+def review(podcast: str, author: str, rating: float = 5.0, **others: str) -> tuple:
+    """A raw review row."""
+    row = {"title": "Title", "content": "Text", "created_at": "2020-06-01"} | others
+    return podcast, row["title"], row["content"], rating, author, row["created_at"]
+
+
+def busiest_share(result: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = Counter(row[0] for row in result.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
