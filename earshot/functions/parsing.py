@@ -15,6 +15,7 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _OFFSET = r"Z|[+-]\d\d:\d\d"
 _CLOCK_TIME = rf"\A({_DATE}(?:\z|{_TIME}))(?:{_OFFSET})?\z"
+_USUAL_OFFSETS = ["", "Z", *(f"{hours:+03d}:00" for hours in range(-12, 15))]
 _DECIMAL = r"\A([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)\z"
 _INTEGER = r"\A([+-]?\d++)\z"
 
@@ -32,6 +33,23 @@ def parse_clock_time(text: Column | str, other_formats: Sequence[str] = ()) -> C
     return F.coalesce(iso, *(_in_format(text, F.lit(pattern)) for pattern in other_formats))
 
 
+def parse_usual_clock_time(text: str) -> Column:
+    """`parse_clock_time` for whole seconds and whole-hour offsets, else null; much faster.
+
+    Once the separators are in their places, the cast only succeeds with digits between them. They
+    are looked up as bytes, which takes no scan of the text.
+    """
+    raw = F.col(text).cast("binary")
+
+    def at(position: int, length: int = 1) -> Column:
+        return F.substring(raw, position, length)
+
+    has_separators = (at(5) == b"-") & (at(11) == b"T") & (at(14) == b":") & (at(17) == b":")
+    has_plain_ends = (at(1) >= b"1") & at(19).between(b"0", b"9")
+    is_usual = has_separators & has_plain_ends & at(20, 7).cast("string").isin(_USUAL_OFFSETS)
+    return F.when(is_usual, at(1, 19).cast("string").try_cast("timestamp_ntz"))
+
+
 def _in_format(text: Column | str, pattern: Column) -> Column:
     fits = F.try_to_timestamp(text, pattern).isNotNull()
     return F.when(fits, F.to_timestamp_ntz(text, pattern))

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.parsing import parse_clock_time
+from earshot.functions.parsing import parse_clock_time, parse_usual_clock_time
 from earshot.functions.text import clean_text
 from earshot.operators.projection import with_column_once
 from earshot.schemas import TableSpec
@@ -23,6 +23,11 @@ def _cleaned(name: str, nullable: bool) -> Column:
     return clean_text(name) if nullable else F.coalesce(clean_text(name), F.lit(""))
 
 
+@cache
+def _parsed(name: str) -> Column:
+    return F.coalesce(parse_usual_clock_time(name), parse_clock_time(clean_text(name)))
+
+
 def is_complete(rows: DataFrame) -> Column:
     """Whether a row has neither a null nor a NaN."""
     present = [f"`{name}` IS NOT NULL" for name in rows.columns]
@@ -32,11 +37,10 @@ def is_complete(rows: DataFrame) -> Column:
 
 def _conform(rows: DataFrame, time_columns: Sequence[str], nullable: bool) -> DataFrame:
     texts = [name for name, kind in rows.dtypes if kind == "string"]
-    rows = rows.withColumns({name: _cleaned(name, nullable) for name in texts})
-    for name in time_columns:
-        if name in texts:
-            rows = with_column_once(rows, name, parse_clock_time(name))
-    return rows
+    times = [name for name in texts if name in time_columns]
+    for name in times:
+        rows = with_column_once(rows, name, _parsed(name))
+    return rows.withColumns({name: _cleaned(name, nullable) for name in texts if name not in times})
 
 
 def conform(rows: DataFrame, time_columns: Sequence[str] = TIME_COLUMNS) -> DataFrame:

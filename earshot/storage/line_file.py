@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from earshot.sources.lines import LINE_TYPES, read_lines
+from earshot.sources.lines import LINE_TYPES
 from earshot.sources.literal import no_rows
 from earshot.storage.dataset import Dataset
+from earshot.storage.files import escape_glob
 
 
 class LineFile(Dataset):
@@ -25,6 +29,7 @@ class LineFile(Dataset):
     def read(self, pattern: str = "*") -> DataFrame:
         """The published lines as (file_name, line_text); none unless the name fits `pattern`."""
         paths = self.paths()
-        if not paths:
+        if not paths or not fnmatchcase(self.name, pattern):
             return no_rows(self.spark, LINE_TYPES)
-        return read_lines(self.spark, paths[0], pattern)
+        lines = self.spark.read.text(escape_glob(f"{paths[0]}/{self.name}"), lineSep="\n")
+        return lines.select(F.lit(self.name), "value").toDF(*LINE_TYPES)

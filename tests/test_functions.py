@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from earshot.functions import json_text
-from earshot.functions.parsing import parse_clock_time, parse_decimal, parse_integer
+from earshot.functions.parsing import (
+    parse_clock_time,
+    parse_decimal,
+    parse_integer,
+    parse_usual_clock_time,
+)
 from earshot.functions.text import clean_text, words
 from tests.support import evaluate
 
@@ -57,6 +63,18 @@ def test_clock_time_is_kept_as_written(spark):
     assert_maps(spark, parse_clock_time("text"), expected | dict.fromkeys(refused))
 
 
+def test_the_fast_time_parser_never_contradicts_the_full_one(spark):
+    usual = "2019-01-01T01:01:09-07:00"
+    texts = {
+        usual[:i] + first + usual[i + 1 : j] + second + usual[j + 1 :]
+        for i, j in combinations(range(len(usual)), 2)
+        for first, second in product(["", "00", *"06 -+:.TZ\né"], repeat=2)
+    }
+    both = F.struct(parse_usual_clock_time("text"), parse_clock_time("text"))
+    parsed = [(fast, full) for fast, full in evaluate(spark, both, texts) if fast]
+    assert len(parsed) > 100 and all(fast == full for fast, full in parsed)
+
+
 def test_clock_time_in_other_formats(spark):
     expected = dict.fromkeys(["April 24, 2018", "2018-04-24"], datetime(2018, 4, 24))
     assert_maps(spark, parse_clock_time("text", ["MMMM d, yyyy"]), expected | {"soon": None})

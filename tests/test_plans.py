@@ -1,10 +1,14 @@
 """Properties of the physical plans that matter on large data."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 
 from earshot.jobs import JOBS
+from earshot.warehouse.export import enriched_reviews
+from earshot.warehouse.star import open_star
 from tests.support import physical_plan, settings
 
 LAZY_ANALYSES = [
@@ -31,7 +35,15 @@ def test_null_filters_reach_the_scan_and_unused_text_is_not_cleaned(spark, data_
     assert re.search(r"PushedFilters: \[[^]]*IsNotNull\(content\)", plan)
     assert "regexp_replace(content" not in plan
     assert plan.count("regexp_replace(podcast_id") == 2, "once per table"
-    assert plan.count("regexp_extract(created_at") == 1
+    assert plan.count("regexp_replace(created_at") == 1
+
+
+def test_the_widest_generated_method_is_small_enough_for_the_jit(spark, data_dir):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = enriched_reviews(open_star(spark, data_dir))
+        with redirect_stdout(io.StringIO()) as explained:
+            rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explained.getvalue()))) < 8000
 
 
 def test_a_scorecard_scans_the_reviews_once(spark, data_dir):
