@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.text import words
+from earshot.operators.projection import with_terms
 from earshot.operators.ranking import top_per_group
 from earshot.operators.sizes import on_all_cores
 from earshot.warehouse.star import Star, open_star
@@ -17,7 +17,7 @@ def telling_terms(star: Star, length: int = 10, min_reviews: int = 10) -> DataFr
         "primary_genre IS NOT NULL AND (rating >= 4 OR rating <= 2)"
     )
     counts = (
-        reviews.withColumn("term", F.explode(F.array_distinct(words("content", min_length=3))))
+        with_terms(reviews, "content")
         .groupBy("primary_genre", "term")
         .agg(F.expr("count_if(rating >= 4) AS good"), F.expr("count_if(rating <= 2) AS bad"))
     )

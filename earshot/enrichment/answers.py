@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from earshot.functions import json_text
 from earshot.operators.projection import with_column_once
 from earshot.operators.ranking import first_per_group
+from earshot.operators.sizes import on_all_cores
 from earshot.staging.documents import with_fields
 
 
@@ -35,7 +36,7 @@ def judge_answers(answers: DataFrame) -> DataFrame:
 
 def found_answers(log: DataFrame, *fields: str) -> DataFrame:
     """The logged calls that brought a document, with the named fields of that document."""
-    found = judge_answers(log).where("document IS NOT NULL")
+    found = judge_answers(on_all_cores(log)).where("document IS NOT NULL")
     return with_fields(found, "document", *fields).select(
         "itunes_id", "response_id", "fetched_at", *fields
     )

@@ -38,7 +38,8 @@ class RecordedService:
     log: DataFrame
 
     def __call__(self, ids: DataFrame) -> DataFrame:
-        return ids.join(latest_answers(self.log), "itunes_id", "left").selectExpr(
+        # The answers come out sorted by id, and are too wide to be worth a broadcast.
+        return ids.join(latest_answers(self.log).hint("merge"), "itunes_id", "left").selectExpr(
             "itunes_id",
             "response_id",
             "1 AS attempts",

@@ -54,11 +54,13 @@ def is_json(text: Column | str) -> Column:
 
 
 def text_fields(document: Column | str, names: Iterable[str]) -> Column:
-    """A struct of the named top-level fields, read in one parse.
+    """A struct of the named top-level fields; null unless the text is exactly one JSON object.
 
     A string gives its value, any other value its JSON text, and JSON null or no field gives null.
+    One parse both checks the text and reads all the fields.
     """
-    return F.from_json(document, ", ".join(f"`{name}` string" for name in names), _STRICT)
+    fields = ", ".join(f"`{name}`: string" for name in names)
+    return F.get(_sealed_value(document, f"struct<{fields}>"), 0)
 
 
 def text_array(document: Column | str, name: str) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,8 +19,7 @@ def has_non_ascii(text: Column | str) -> Column:
 
 def has_special_character(text: Column | str) -> Column:
     """Whether the text has one of the ASCII characters that cleaning replaces."""
-    codes = "".join(f"\\x{ord(character):02x}" for character in REPLACEMENTS)
-    return F.regexp_like(text, F.lit(f"[{codes}]"))
+    return reduce(or_, (F.contains(text, F.lit(character)) for character in REPLACEMENTS))
 
 
 def clean_text(text: Column | str) -> Column:
@@ -35,6 +37,6 @@ def clean_text(text: Column | str) -> Column:
     return cleaned
 
 
-def words(text: Column | str, min_length: int = 1) -> Column:
+def words(text: Column | str) -> Column:
     """The maximal runs of the letters a to z in the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[a-z]{{{min_length},}}"), 0)
+    return F.array_remove(F.split(F.lower(text), "[^a-z]+"), "")

@@ -1,6 +1,7 @@
 """Guessing a podcast's primary genre from its reviews' words and its source categories.
 
 The model is naive Bayes kept as a table, so it grows with the vocabulary and is joined like one.
+Every review has the term `EVERY_ROW`, which counts the reviews and puts each genre up for choice.
 """
 
 from __future__ import annotations
@@ -8,75 +9,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.text import words
 from earshot.operators.joins import skew_join
+from earshot.operators.projection import EVERY_ROW, with_terms
 from earshot.operators.sizes import on_all_cores
-from earshot.storage.scratch import materialize_measured, reusable
+from earshot.storage.scratch import materialize, materialize_measured, with_true_size
 from earshot.warehouse.star import Star, open_star
 
-# A token of every review. It counts a podcast's reviews and puts every genre up for choice.
-_EVERY_REVIEW = "*"
 _CATEGORY_MARK = "#"
 _CATEGORY_WEIGHT = 3
 _SMOOTHING_PODCASTS = 10
 
 
-def _evidence(star: Star, known: DataFrame) -> DataFrame:
-    """Per podcast, with what is `known` of it: the `count` of reviews or labels with a `token`."""
-    text = F.array_distinct(words(F.concat_ws(" ", "title", "content"), min_length=3))
-    from_reviews = on_all_cores(star.fact_with(itunes_id=known)).select(
-        *known.columns, F.explode(F.array_append(text, _EVERY_REVIEW)).alias("token")
+def _evidence(star: Star, taught: DataFrame) -> DataFrame:
+    """(itunes_id, genre, term, count): how many reviews or labels of a podcast have each term.
+
+    The genre is that in `taught`, and null for the podcasts to be guessed.
+    """
+    reviews = on_all_cores(star.fact_with(itunes_id=taught))
+    listings = star.totals(podcast_id=F.col("podcast_id"))
+    labels = skew_join(listings, taught, "itunes_id", "left").join(
+        star.categories.distinct(), "podcast_id"
     )
-    listings = reusable(star.totals(podcast_id=F.col("podcast_id")), "listings")
-    from_categories = (
-        skew_join(listings, known, "itunes_id", "left")
-        .join(star.categories.distinct(), "podcast_id")
-        .withColumn("word", F.explode(words("category")))
-        .selectExpr(*known.columns, f"'{_CATEGORY_MARK}' || word")
+    from_reviews = with_terms(reviews, "title", "content", every_row=True)
+    from_labels = with_terms(labels, "category")
+    return (
+        from_reviews.select("itunes_id", "genre", "term")
+        .union(from_labels.selectExpr("itunes_id", "genre", f"'{_CATEGORY_MARK}' || term"))
+        .groupBy("itunes_id", "genre", "term")
+        .count()
     )
-    tokens = from_reviews.union(from_categories).groupBy(*known.columns, "token").count()
-    return tokens.fillna(False, "teaches")
 
 
-def guess_genres(star: Star, learn_from_year: int = 2021) -> DataFrame:
-    """Learn from reviewed podcasts with a genre and a recent release, and predict the others."""
-    known = star.dimension.selectExpr(
-        "itunes_id",
-        "primary_genre AS known_genre",
-        f"primary_genre IS NOT NULL AND year(release_date) >= {learn_from_year} AS teaches",
+def _fit(evidence: DataFrame, teachers: int) -> DataFrame:
+    """(term, genre, prior, weight), smoothed towards the prior so that rare terms say little."""
+    counts = evidence.groupBy("term", "genre").agg(F.count("*").alias("podcasts"))
+    priors = counts.where(f"term = '{EVERY_ROW}'").selectExpr(
+        "genre", f"podcasts / {teachers} AS prior"
     )
-    evidence, counted = materialize_measured(
-        _evidence(star, reusable(known, "known")),
-        "evidence",
-        teachers=f"count_if(teaches AND token = '{_EVERY_REVIEW}')",
+    return counts.join(priors, "genre").selectExpr(
+        "term", "genre", "prior", f"log1p(podcasts / ({_SMOOTHING_PODCASTS} * prior)) AS weight"
     )
-    unknown = evidence.where("NOT teaches")
-    model = reusable(_fit(evidence.where("teaches"), max(counted["teachers"], 1)), "model")
 
-    emphasis = f"if(startswith(token, '{_CATEGORY_MARK}'), {_CATEGORY_WEIGHT}, 1 + ln(count))"
-    best = (
-        skew_join(unknown.drop("known_genre"), model, "token")
+
+def _best_genres(evidence: DataFrame, model: DataFrame) -> DataFrame:
+    emphasis = f"if(startswith(term, '{_CATEGORY_MARK}'), {_CATEGORY_WEIGHT}, 1 + ln(count))"
+    terms = evidence.selectExpr("itunes_id", "term", f"{emphasis} AS emphasis")
+    return (
+        skew_join(terms, with_true_size(model, "model"), "term")
         .groupBy("itunes_id", "genre")
-        .agg(F.expr(f"ln(max(prior)) + sum({emphasis} * weight) AS score"))
+        .agg(F.expr("ln(max(prior)) + sum(emphasis * weight) AS score"))
         .groupBy("itunes_id")
         .agg(F.expr("min_by(genre, struct(-round(score, 6), genre)) AS predicted_genre"))
     )
-    podcasts = unknown.where(f"token = '{_EVERY_REVIEW}'")
-    return podcasts.join(best, "itunes_id", "left").selectExpr(
-        "itunes_id", "known_genre", "count AS review_count", "predicted_genre"
-    )
 
 
-def _fit(evidence: DataFrame, teachers: int) -> DataFrame:
-    """(token, genre, prior, weight), smoothed towards the prior so that rare tokens say little."""
-    counts = evidence.groupBy("token", F.col("known_genre").alias("genre")).agg(
-        F.count("*").alias("podcasts")
-    )
-    priors = counts.where(f"token = '{_EVERY_REVIEW}'").selectExpr(
-        "genre", f"podcasts / {teachers} AS prior"
+def guess_genres(star: Star, learn_from_year: int = 2021) -> DataFrame:
+    """Learn from reviewed podcasts with a genre and a recent release, and predict the others."""
+    known = star.dimension.selectExpr("itunes_id", "primary_genre AS genre", "release_date")
+    known = materialize(known, "known")
+    taught = known.where(f"year(release_date) >= {learn_from_year}").drop("release_date")
+    evidence, counted = materialize_measured(
+        _evidence(star, taught),
+        "evidence",
+        teachers=f"count_if(term = '{EVERY_ROW}' AND genre IS NOT NULL)",
     )
-    return counts.join(priors, "genre").selectExpr(
-        "token", "genre", "prior", f"log1p(podcasts / ({_SMOOTHING_PODCASTS} * prior)) AS weight"
+    model = _fit(evidence.where("genre IS NOT NULL"), max(counted["teachers"], 1))
+    unknown = evidence.where("genre IS NULL").drop("genre")
+    return (
+        unknown.where(f"term = '{EVERY_ROW}'")
+        .join(_best_genres(unknown, model), "itunes_id", "left")
+        .join(known, "itunes_id", "left")
+        .selectExpr("itunes_id", "genre AS known_genre", "count AS review_count", "predicted_genre")
     )
 
 

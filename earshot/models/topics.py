@@ -18,14 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from earshot.functions.text import words
+from earshot.operators.projection import EVERY_ROW, with_terms
 from earshot.operators.sizes import on_all_cores, partitions_for
 from earshot.sources.literal import literal_rows
 from earshot.storage.scratch import materialize, materialize_measured
 from earshot.warehouse.star import Star, open_star
 
 _POOL = ("itunes_id", "mood")
-_EVERY_REVIEW = "*"
 _MIN_TERM_SHARE = 0.01
 _BATCHES = 15
 _MIN_POOLS_PER_BATCH = 200
@@ -35,12 +34,11 @@ _FULL_WEIGHT_REVIEWS = 1000
 
 
 def _term_counts(star: Star) -> DataFrame:
-    """Per pool and term: the reviews that use it. The term `_EVERY_REVIEW` is in all of them."""
-    terms = F.array_distinct(words(F.concat_ws(" ", "title", "content"), min_length=3))
+    """Per pool and term: the reviews that use it. The term `EVERY_ROW` is in all of them."""
     mood = F.expr("CASE WHEN rating >= 4 THEN 1 WHEN rating <= 2 THEN -1 ELSE 0 END")
+    reviews = on_all_cores(star.fact).withColumn("mood", mood)
     return (
-        on_all_cores(star.fact)
-        .withColumns({"mood": mood, "term": F.explode(F.array_append(terms, _EVERY_REVIEW))})
+        with_terms(reviews, "title", "content", every_row=True)
         .groupBy(*_POOL, "term")
         .agg(F.count("*").alias("reviews"), F.sum("rating").alias("rating_sum"))
     )
@@ -51,7 +49,7 @@ def _vocabulary(counts: DataFrame, size: int) -> dict[str, float]:
     stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
     commonest_first = counts.groupBy("term").count().orderBy(F.desc("count"), "term")
     pools_using = dict(commonest_first.take(1 + size))
-    pool_count = pools_using.pop(_EVERY_REVIEW, 0)
+    pool_count = pools_using.pop(EVERY_ROW, 0)
     return {
         term: math.log((pool_count + 1) / pools)
         for term, pools in pools_using.items()
@@ -70,7 +68,7 @@ def _pools(counts: DataFrame, vocabulary: dict[str, float]) -> DataFrame:
     numbered = [(term, number, rarity) for number, (term, rarity) in enumerate(vocabulary.items())]
     numbers = literal_rows(
         counts.sparkSession,
-        [(_EVERY_REVIEW, None, None), *numbered],
+        [(EVERY_ROW, None, None), *numbered],
         {"term": "string", "number": "int", "rarity": "double"},
     )
     entries = "collect_list(struct(number, reviews * rarity AS weight)) FILTER (WHERE number >= 0)"

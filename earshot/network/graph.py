@@ -32,12 +32,16 @@ class AudienceGraph:
             F.count("*").alias("author_degree"),
             *(F.sum(name).alias(f"author_{name}") for name in amounts),
         )
-        linked = skew_join(links, _numbered(authors, "author"), "author_id", "left")
+        connectors = _numbered(authors.where("author_degree > 1"), "author")
+        connected = skew_join(links, connectors, "author_id", "left")
+        linked = connected.fillna(1, "author_degree").withColumns(
+            {f"author_{name}": F.coalesce(f"author_{name}", name) for name in amounts}
+        )
         podcasts = linked.groupBy("podcast_id").agg(F.count("*").alias("audience"), *measures)
         self.podcasts = _numbered(podcasts, "podcast")
 
         numbers = self.podcasts.select("podcast_id", "podcast")
-        connecting = linked.where("author_degree > 1")
+        connecting = connected.where("author IS NOT NULL")
         edges = skew_join(connecting, numbers, "podcast_id", "left", keys_like=links)
         self.edges = materialize(
             edges.select("podcast", "author", "weight", "author_degree", "author_weight"), "edges"

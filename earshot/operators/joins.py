@@ -14,6 +14,7 @@ from earshot.operators.sizes import (
     partitions_for,
 )
 from earshot.sources.literal import literal_rows
+from earshot.storage.scratch import with_true_size
 
 _SAMPLED_ROWS_PER_LANE = 100
 _MAX_HOT_KEYS = 10_000
@@ -123,7 +124,13 @@ def fingerprint(rows: DataFrame, columns: Sequence[str]) -> Column:
     types = dict(rows.dtypes)
     # Adding zero turns -0.0 into 0.0, which it equals but doesn't print like.
     values = [F.col(name) + 0.0 if types[name] == "double" else F.col(name) for name in columns]
-    return F.unhex(F.sha2(F.to_json(F.array(*(value.cast("string") for value in values))), 256))
+    texts = [value.cast("string") for value in values]
+    # The lengths tell where each text ends, and null from empty text.
+    lengths = [
+        F.expr(f"nvl(octet_length({name}), -1)" if types[name] == "string" else f"isnull({name})")
+        for name in columns
+    ]
+    return F.unhex(F.sha2(F.concat_ws(";", *lengths, *texts), 256))
 
 
 def unseen_rows(
@@ -134,10 +141,10 @@ def unseen_rows(
     Only digests of the stored rows are shuffled. If the offer is small, stored rows are first
     narrowed to those that match it in the selective `probe` columns.
     """
-    if fits_in_broadcast(offered):
-        probed = F.xxhash64(*probe)
-        wanted = F.broadcast(offered.select(probed.alias("_probe")))
-        stored = stored.join(wanted, probed == F.col("_probe"), "left_semi")
+    probed = F.xxhash64(*probe)
+    wanted = with_true_size(offered.select(probed.alias("_probe")), "probes")
+    if fits_in_broadcast(wanted):
+        stored = stored.join(F.broadcast(wanted), probed == F.col("_probe"), "left_semi")
     digest = fingerprint(offered, columns).alias("_digest")
     known = stored.select(digest).distinct()
     return offered.select("*", digest).join(known, "_digest", "left_anti").drop("_digest")

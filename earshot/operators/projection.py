@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.text import words
 from earshot.operators.sizes import partitions_for
 
+# A term that no text holds. `with_terms` can add it to every row, to count rows along with terms.
+EVERY_ROW = "***"
+
 _RANGE_BLOCK = 100_000
 
 
@@ -19,6 +23,14 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def with_terms(rows: DataFrame, *texts: str, every_row: bool = False) -> DataFrame:
+    """Repeat each row for each distinct `term`, a word of three letters or more, in its `texts`."""
+    terms = F.array_distinct(words(F.concat_ws(" ", *texts)))
+    if every_row:
+        terms = F.array_append(terms, EVERY_ROW)
+    return rows.withColumn("term", F.explode(terms)).where("octet_length(term) >= 3")
+
+
 def with_range(rows: DataFrame, name: str, upto: str) -> DataFrame:
     """Repeat each row for `name` from 1 to its column `upto`; long ranges span several tasks."""
     blocks = rows.where(f"{upto} >= 1").selectExpr(

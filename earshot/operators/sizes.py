@@ -14,6 +14,7 @@ HOT_KEY_ROWS_SETTING = "spark.earshot.hotKeyRows"
 
 _TYPICAL_ROW_BYTES = 256
 _LEAST_BYTES_PER_PARTITION = 256 << 10
+_LEAST_BYTES_PER_FILE_SPLIT = 4 << 20
 _STORED_BYTES_PER_PARTITION = 16 << 20
 _MAX_PARTITIONS = 100_000
 
@@ -68,6 +69,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
     A large input is spread already, and a tiny one isn't worth a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = min(cores, input_bytes(rows) // _LEAST_BYTES_PER_PARTITION)
-    return rows.repartition(partitions) if partitions > 2 and fits_in_one_task(rows) else rows
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    partitions = min(cores, size // _LEAST_BYTES_PER_PARTITION)
+    pays_off = partitions >= 4 * (1 + size // _LEAST_BYTES_PER_FILE_SPLIT)
+    return rows.repartition(partitions) if pays_off and fits_in_one_task(rows) else rows

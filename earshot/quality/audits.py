@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot import schemas
-from earshot.operators.joins import skew_join
+from earshot.operators.joins import fingerprint, skew_join
 from earshot.schemas import PARSED_REVIEW, TableSpec
 from earshot.sources.tables import read_source
 from earshot.staging.cleaning import conform, is_complete, read_clean
-from earshot.staging.documents import read_documents, with_fields
+from earshot.staging.documents import read_document_files, with_fields
 from earshot.storage.scratch import or_scratch
 from earshot.storage.table import Table
 
@@ -84,8 +84,7 @@ def reconcile(raw_reviews: DataFrame, raw_catalog: DataFrame) -> DataFrame:
 
 def repeated_reviews(reviews: DataFrame) -> DataFrame:
     """The authors with several clean reviews of one podcast: exact repeats and real versions."""
-    # The text is only compared, so its digest is shuffled in its place. Clean text has no ";".
-    text = F.unhex(F.sha2(F.concat_ws(";", "title", "content"), 256))
+    text = fingerprint(reviews, ["title", "content"])
     versions = reviews.groupBy("podcast_id", "author_id", text, "rating", "created_at").count()
     return (
         versions.groupBy("podcast_id", "author_id")
@@ -104,7 +103,7 @@ def repeated_reviews(reviews: DataFrame) -> DataFrame:
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the repeated ids that would multiply fact rows or break the dimension's key."""
     catalog = read_clean(spark, data_dir, schemas.PODCASTS)
-    documents = with_fields(read_documents(spark, data_dir), "metadata", "collection_id")
+    documents = with_fields(read_document_files(spark, data_dir), "metadata", "collection_id")
     return repeated_keys({"podcast_id": catalog, "itunes_id": catalog, "collection_id": documents})
 
 

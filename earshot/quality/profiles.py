@@ -73,7 +73,8 @@ def field_profile(documents: DataFrame) -> DataFrame:
     """How many documents, and what share of them, hold each top-level field with each type."""
     total = documents.select(F.count("*")).scalar()
     return (
-        documents.select(F.inline(field_types("metadata")))
+        on_all_cores(documents)
+        .select(F.inline(field_types("metadata")))
         .groupBy("field_name", "json_type")
         .agg(F.count("*").alias("document_count"))
         .withColumn("share", F.col("document_count") / total)

@@ -39,11 +39,19 @@ REFUSED_DOCUMENTS = TableSpec("staged_documents_refused", schemas.METADATA_FILES
 _STORED_BYTES_PER_SHARD = 32 << 20
 
 
+@cache
+def _parsed_fields(document: str, columns: tuple[str, ...]) -> Column:
+    return json_text.text_fields(document, [FIELDS[column] for column in columns])
+
+
 def with_fields(rows: DataFrame, document: str, *columns: str) -> DataFrame:
-    """Add `columns`, keys of `FIELDS`, from one parse of the JSON text in column `document`."""
-    parsed = json_text.text_fields(document, [FIELDS[column] for column in columns])
+    """Add `columns`, keys of `FIELDS`, from one parse of the JSON text in column `document`.
+
+    They are all null where that text isn't a sound document.
+    """
+    parsed = with_column_once(rows, "_fields", _parsed_fields(document, columns))
     fields = [f"_fields.{FIELDS[column]} AS {column}" for column in columns]
-    return with_column_once(rows, "_fields", parsed).selectExpr(*rows.columns, *fields)
+    return parsed.selectExpr(*rows.columns, *fields)
 
 
 @cache

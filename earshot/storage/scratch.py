@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.operators.sizes import fits_in_one_task
+from earshot.operators.sizes import fits_in_broadcast, fits_in_one_task
 from earshot.storage.files import escape_glob
 
 
@@ -59,6 +59,11 @@ def reusable(rows: DataFrame, label: str) -> DataFrame:
     return rows if fits_in_one_task(rows) else materialize(rows, label)
 
 
+def with_true_size(lookup: DataFrame, label: str) -> DataFrame:
+    """A narrow view of larger tables, materialized if only its own size can allow a broadcast."""
+    return lookup if fits_in_broadcast(lookup) else materialize(lookup, label)
+
+
 def materialize_measured(
     rows: DataFrame, label: str, **measures: str
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -13,11 +13,12 @@ from earshot.functions.parsing import parse_clock_time, parse_decimal, parse_int
 from earshot.operators.constraints import ConstraintViolation
 from earshot.operators.joins import skew_join
 from earshot.operators.projection import with_column_once
+from earshot.operators.sizes import on_all_cores
 from earshot.schemas import DIMENSION, TableSpec
 from earshot.session import run_together
 from earshot.sources.literal import literal_rows
 from earshot.staging.cleaning import read_clean
-from earshot.staging.documents import read_documents, with_fields
+from earshot.staging.documents import read_document_files, with_fields
 from earshot.storage.scratch import materialize, or_scratch, reusable, scratch_location
 from earshot.storage.table import Table
 
@@ -42,9 +43,9 @@ _UNPARSED = tuple(f"{name}_text" for name in _PARSERS)
 
 
 def _typed_documents(documents: DataFrame) -> DataFrame:
-    """The documents that name a store id, with their fields as the dimension's types."""
+    """The sound documents that name a store id, with their fields as the dimension's types."""
     return (
-        with_fields(documents, "metadata", "collection_id", *_TEXT_FIELDS, *_UNPARSED)
+        with_fields(on_all_cores(documents), "metadata", "collection_id", *_TEXT_FIELDS, *_UNPARSED)
         .where("collection_id IS NOT NULL")
         .withColumnRenamed("collection_id", "itunes_id")
         .withColumns(
@@ -156,7 +157,7 @@ def legacy_genres(documents: DataFrame) -> DataFrame:
 
     The pieces keep their quotes and leading blanks, and a name with a comma falls apart.
     """
-    fields = with_fields(documents, "metadata", "collection_id", "genres_text")
+    fields = with_fields(on_all_cores(documents), "metadata", "collection_id", "genres_text")
     is_array = json_text.text_array("metadata", "genres").isNotNull()
     as_read = F.col("genres_text")
     text = F.when(is_array, json_text.spaced_layout(as_read)).otherwise(as_read)
@@ -172,8 +173,8 @@ def legacy_genres(documents: DataFrame) -> DataFrame:
 
 
 def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The source's sound documents and clean catalog."""
-    return read_documents(spark, data_dir), read_clean(spark, data_dir, schemas.PODCASTS)
+    """The source's document files and clean catalog."""
+    return read_document_files(spark, data_dir), read_clean(spark, data_dir, schemas.PODCASTS)
 
 
 def build_podcast_dimension(
@@ -209,4 +210,4 @@ def strict_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genres_text_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's genres in the legacy form, split from the array's text."""
-    return legacy_genres(read_documents(spark, data_dir))
+    return legacy_genres(read_document_files(spark, data_dir))

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot import schemas
 from earshot.operators.joins import skew_join
 from earshot.staging.cleaning import read_clean
-from earshot.storage.scratch import or_scratch
+from earshot.storage.scratch import or_scratch, with_true_size
 from earshot.storage.table import Table
 
 
 def with_store_id(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per review and catalog row of its podcast: unlisted vanish, relisted multiply."""
-    return skew_join(reviews, catalog.select("podcast_id", "itunes_id"), "podcast_id")
+    listings = with_true_size(catalog.select("podcast_id", "itunes_id"), "listings")
+    return skew_join(reviews, listings, "podcast_id")
 
 
 def publish_fact(reviews: DataFrame, catalog: DataFrame, warehouse: str) -> DataFrame:

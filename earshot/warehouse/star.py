@@ -11,8 +11,8 @@ from earshot import schemas
 from earshot.operators.joins import skew_join
 from earshot.sources.tables import read_source
 from earshot.staging.cleaning import clean_table, conform, read_clean
-from earshot.staging.documents import read_documents
-from earshot.storage.scratch import reusable
+from earshot.staging.documents import read_document_files
+from earshot.storage.scratch import with_true_size
 from earshot.storage.table import Table
 from earshot.warehouse.dimension import dimension_rows
 
@@ -136,7 +136,7 @@ class SourceStar(Star):
 
     @cached_property
     def dimension(self) -> DataFrame:
-        return dimension_rows(read_documents(*self._source), self._catalog)
+        return dimension_rows(read_document_files(*self._source), self._catalog)
 
     @cached_property
     def categories(self) -> DataFrame:
@@ -153,7 +153,7 @@ class SourceStar(Star):
 
     def _reviews_with(self, lookup: DataFrame) -> DataFrame:
         ids = conform(self._raw_reviews.select(self.link))
-        return skew_join(self.reviews, reusable(lookup, "listings"), self.link, keys_like=ids)
+        return skew_join(self.reviews, with_true_size(lookup, "listings"), self.link, keys_like=ids)
 
 
 def open_star(spark: SparkSession, location: str) -> Star:

@@ -131,5 +131,5 @@ def test_spaced_layout_leaves_strings_alone(spark, value):
 
 
 def test_words_are_maximal_runs_of_letters(spark):
-    expected = {"It's SO good-ish, 10outof10": ["good", "ish", "outof"], "": []}
-    assert_maps(spark, words("text", min_length=3), expected)
+    expected = {"It's SO good-ish, 10outof10": ["it", "s", "so", "good", "ish", "outof"], "": []}
+    assert_maps(spark, words("text"), expected)

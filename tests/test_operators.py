@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from earshot.operators import sizes
 from earshot.operators.components import smallest_connected
 from earshot.operators.joins import JoinIndex, skew_join, unseen_rows
-from earshot.operators.projection import with_range
+from earshot.operators.projection import EVERY_ROW, with_range, with_terms
 from earshot.operators.ranking import top_per_group
 from earshot.operators.sequences import Sequences, as_of_join
 from tests.support import busiest_share, frame, physical_plan, rows, settings
@@ -126,6 +126,12 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert rows(smallest_connected(frame(spark, "a int, b int", edges))) == rows(expected)
 
 
+def test_terms_are_distinct_words_of_three_letters_or_more(spark):
+    texts = frame(spark, "title string, content string", [("It's SO good", "good-ish"), ("", "")])
+    terms = with_terms(texts, "title", "content", every_row=True).select("term")
+    assert rows(terms) == [(EVERY_ROW,), (EVERY_ROW,), ("good",), ("ish",)]
+
+
 def test_with_range_covers_long_and_empty_ranges(spark):
     lengths = frame(spark, "length bigint", [(0,), (1,), (250_001,)])
     found = with_range(lengths, "n", upto="length").groupBy("length").agg(F.count("*"), F.sum("n"))
