@@ -24,14 +24,15 @@ from earshot.storage.scratch import materialize, materialize_measured, reusable
 from earshot.warehouse.star import open_reviews
 
 TASTES = 32
-_OVERALL = TASTES
+_TASTE_ITERATIONS = 5
+_OVERALL = -1
 _SMOOTHING_LIKES = 3
 
 
 def _charts(likes: DataFrame) -> DataFrame:
     """(chart, position, podcast_id, likes): each taste's podcasts, and all, most liked first."""
     with AudienceGraph(distinct_links(likes)) as graph:
-        tastes = label_podcasts(graph, TASTES, settled_share=0.1)
+        tastes = label_podcasts(graph, TASTES, _TASTE_ITERATIONS)
     entries = graph.podcasts.join(tastes, "podcast", "left").selectExpr(
         f"explode(array_compact(array(label, {_OVERALL}))) AS chart",
         "podcast_id",
@@ -71,7 +72,7 @@ def suggestions(reviews: DataFrame, count: int = 10, min_likes: int = 3) -> Data
     charts = _charts(history.where("liked"))
 
     readings = _readings(history, charts, max(totals["likes"], 1), count, min_likes)
-    entry = F.expr(f"position * {TASTES + 1} + chart").alias("entry")
+    entry = F.concat_ws(":", "chart", "position").alias("entry")
     wanted = with_range(reusable(readings, "readings"), "position", upto="depth")
     read = skew_join(
         wanted.select("author_id", "per_like", entry),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.network.graph import AudienceGraph, distinct_links
+from earshot.operators.components import smallest_connected
+from earshot.operators.joins import skew_join
 from earshot.storage.scratch import materialize, materialize_measured
 from earshot.warehouse.star import open_reviews
 
@@ -14,33 +16,31 @@ _MOVING_PERCENT = 80
 
 
 def label_podcasts(
-    graph: AudienceGraph, labels: int = 64, max_iterations: int = 20, settled_share: float = 0.02
+    graph: AudienceGraph, seeds: int, max_iterations: int = 20, settled_share: float = 0.02
 ) -> DataFrame:
     """(podcast, label, degree) for the podcasts that share an author, by label propagation.
 
-    Podcasts start with one of `labels` labels at random. Each author has one vote per podcast,
-    divided among the labels of their other podcasts. A podcast takes the label whose votes most
-    exceed what the label's size alone would bring, which raises modularity and keeps a very
-    popular podcast from swallowing the rest. It stops when the podcasts that would still like to
-    move hold at most `settled_share` of the edges.
+    Labels spread from the `seeds` best-connected podcasts, and are null where none has arrived.
+    Each author has one vote per podcast, divided among the labels of their other podcasts. A
+    podcast takes the label whose votes most exceed what the label's size alone would bring, which
+    raises modularity and keeps a very popular podcast from swallowing the rest. It stops when the
+    podcasts that would still like to move hold at most `settled_share` of the edges.
     """
-    degrees = graph.edges.groupBy("podcast").agg(F.count("*").alias("degree"))
-    state = degrees.join(graph.podcasts, "podcast").selectExpr(
-        "podcast", "degree", "xxhash64(podcast_id) AS seed", f"int(pmod(seed, {labels})) AS label"
+    state, counts = materialize_measured(
+        _seeded(graph, seeds), "labels", restless="coalesce(sum(degree), 0)"
     )
-    state, counts = materialize_measured(state, "labels", restless="coalesce(sum(degree), 0)")
     edge_count = counts["restless"]
     for iteration in range(max_iterations):
         if counts["restless"] <= settled_share * edge_count:
             break
-        moves = f"pmod(hash(seed, {iteration}), 100) < {_MOVING_PERCENT}"
+        moves = f"label IS NULL OR pmod(hash(mark, {iteration}), 100) < {_MOVING_PERCENT}"
         state, counts = materialize_measured(
             _with_best_label(graph, state, edge_count).selectExpr(
                 "podcast",
                 "degree",
-                "seed",
+                "mark",
                 f"if({moves}, best, label) AS label",
-                "best != label AS restless",
+                "best IS DISTINCT FROM label AS restless",
             ),
             "labels",
             restless="sum(if(restless, degree, 0))",
@@ -48,9 +48,19 @@ def label_podcasts(
     return state.select("podcast", "label", "degree")
 
 
+def _seeded(graph: AudienceGraph, seeds: int) -> DataFrame:
+    """The starting labels. A podcast's `mark` is a positive number that is the same in any run."""
+    podcasts = graph.podcasts.where("degree > 0").selectExpr(
+        "podcast", "degree", "shiftrightunsigned(xxhash64(podcast_id), 1) AS mark"
+    )
+    best_connected = podcasts.orderBy(F.desc("degree"), "mark").limit(seeds)
+    labels = best_connected.selectExpr("podcast", "mark AS label")
+    return podcasts.join(F.broadcast(labels), "podcast", "left")
+
+
 def _votes(graph: AudienceGraph, state: DataFrame) -> DataFrame:
     """`state` with a row for each label on offer, `option`, and its `votes` from other podcasts."""
-    offered = state.selectExpr("podcast", "label AS option", "1 AS value")
+    offered = state.selectExpr("podcast", "label AS option", "1 AS value").dropna()
     heard = (
         graph.with_author_totals(offered, "option")
         .groupBy("podcast", "option")
@@ -61,29 +71,42 @@ def _votes(graph: AudienceGraph, state: DataFrame) -> DataFrame:
         )
     )
     votes = F.expr("(heard - if(option = label, echo, 0)) / 1e9")
-    return heard.join(state, "podcast").withColumn("votes", votes)
+    return state.join(heard.hint("merge"), "podcast", "left").withColumn("votes", votes)
 
 
 def _with_best_label(graph: AudienceGraph, state: DataFrame, edge_count: int) -> DataFrame:
-    # There is one volume per label, and the number of labels is fixed.
+    # There is one volume per seed at most.
     volumes = state.groupBy(F.expr("label AS option")).agg(F.expr("sum(degree) AS volume"))
     gain = f"votes - degree * ((volume - if(option = label, degree, 0)) / {edge_count}L)"
+    tie_breaker = "1e-9 * if(option = label, 1, option / pow(2, 63))"
     return (
         _votes(graph, state)
-        .join(F.broadcast(volumes), "option")
-        .groupBy("podcast", "degree", "seed", "label")
-        .agg(F.expr(f"max_by(option, struct({gain}, option = label, option)) AS best"))
+        .join(F.broadcast(volumes), "option", "left")
+        .groupBy("podcast", "degree", "mark", "label")
+        .agg(F.expr(f"max_by(option, {gain} + {tie_breaker}) AS best"))
     )
 
 
-def communities(reviews: DataFrame, max_communities: int = 64) -> DataFrame:
+def _with_islands(graph: AudienceGraph, state: DataFrame) -> DataFrame:
+    """Give each connected group of the podcasts that no label reached a negative one of its own."""
+    unreached = state.where("label IS NULL").select("podcast")
+    if unreached.isEmpty():
+        return state
+    links = skew_join(graph.edges, unreached, "podcast", "left_semi")
+    islands = smallest_connected(links.selectExpr("podcast", "-1 - author"))
+    labelled = state.join(islands.toDF("podcast", "island"), "podcast", "left")
+    return labelled.selectExpr("podcast", "coalesce(label, island) AS label", "degree")
+
+
+def communities(reviews: DataFrame, seeds: int = 64) -> DataFrame:
     """Each podcast with its community, which is named after its most reviewed member.
 
     `cohesion` is the share of the podcast's shared audience that stays within the community. A
     podcast that shares no author is a community of its own, with null cohesion.
     """
     with AudienceGraph(distinct_links(reviews)) as graph:
-        own_votes = _votes(graph, label_podcasts(graph, max_communities)).where("option = label")
+        state = _with_islands(graph, label_podcasts(graph, seeds))
+        own_votes = _votes(graph, state).where("option = label")
         labelled = own_votes.selectExpr("podcast", "label", "votes / degree AS cohesion")
         members = materialize(graph.podcasts.join(labelled, "podcast", "left"), "members")
     named = (
@@ -94,8 +117,7 @@ def communities(reviews: DataFrame, max_communities: int = 64) -> DataFrame:
             F.count("*").alias("size"),
         )
     )
-    # There are at most `max_communities` names.
-    return members.join(F.broadcast(named), "label", "left").selectExpr(
+    return skew_join(members, named, "label", "left").selectExpr(
         "podcast_id",
         "coalesce(flagship, podcast_id) AS community_id",
         "coalesce(size, 1) AS community_size",

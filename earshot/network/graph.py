@@ -17,10 +17,10 @@ from earshot.storage.scratch import materialize
 class AudienceGraph:
     """Built from `links`: one row per `podcast_id` and `author_id`, with a `weight`.
 
-    `podcasts` has a number `podcast`, the `podcast_id`, its `audience` size and the aggregates
-    `measures`. These can use the links' columns, each also summed per author as `author_<name>`,
-    and `author_degree`. `edges` has the links of the authors with several podcasts, by number;
-    the other authors connect nothing.
+    `edges` has the links of the authors with several podcasts, by number; the other authors
+    connect nothing. `podcasts` has the number `podcast`, the `podcast_id`, its links as `audience`,
+    its edges as `degree`, and the aggregates `measures`. These can use the links' columns, each
+    also summed per author as `author_<name>`, and `author_degree`.
 
     Use it as a context manager, which releases what the iterations have cached.
     """
@@ -37,7 +37,9 @@ class AudienceGraph:
         linked = connected.fillna(1, "author_degree").withColumns(
             {f"author_{name}": F.coalesce(f"author_{name}", name) for name in amounts}
         )
-        podcasts = linked.groupBy("podcast_id").agg(F.count("*").alias("audience"), *measures)
+        podcasts = linked.groupBy("podcast_id").agg(
+            F.count("*").alias("audience"), F.count("author").alias("degree"), *measures
+        )
         self.podcasts = _numbered(podcasts, "podcast")
 
         numbers = self.podcasts.select("podcast_id", "podcast")

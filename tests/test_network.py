@@ -72,3 +72,11 @@ def test_communities_recover_planted_audiences(spark):
     planted = [{f"{circle}{podcast}" for podcast in range(10)} for circle in "abc"]
     assert sorted(members.values(), key=min) == [*planted, {"lonely"}]
     assert all(community in podcasts for community, podcasts in members.items())
+
+
+def test_audiences_that_no_seed_reaches_stay_apart(spark):
+    fans = {"big": 5, "isle": 1, "reef": 1}
+    links = [(f"{it}{n}", f"{it}-{fan}") for it in fans for fan in range(fans[it]) for n in (1, 2)]
+    reviews = frame(spark, "podcast_id string, author_id string", links)
+    result = communities.communities(reviews, seeds=1).select("podcast_id", "community_id")
+    assert dict(result.collect()) == {f"{it}{n}": f"{it}1" for it in fans for n in (1, 2)}
