@@ -10,8 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot import schemas
+from earshot.enrichment.lookup import LookupFailed
 from earshot.enrichment.services import RemoteService, http_client
 from earshot.jobs import JOBS
+from earshot.operators.constraints import ConstraintViolation
 from earshot.plans.full_refresh import SOURCES, FullRefresh, table_sizes
 from earshot.session import start_session
 from earshot.sources.snapshots import FILE_FORMATS, take_snapshot
@@ -174,4 +176,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("earshot").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
-    options.action(options)
+    try:
+        options.action(options)
+    except (ConstraintViolation, FileNotFoundError, LookupFailed) as refusal:
+        raise SystemExit(f"earshot: {refusal}") from refusal

@@ -40,8 +40,24 @@ def skew_join(
     if fits_in_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(key).distinct()
     left = _lanes_of_hot_keys(rows if keys_like is None else keys_like, key)
     right = _lanes_of_hot_keys(lookup, key) if how == "inner" else {}
+    return _join_in_lanes(rows, lookup, key, how, left, right)
+
+
+def fan_out_join(totals: DataFrame, rows: DataFrame, key: str, keys_like: DataFrame) -> DataFrame:
+    """The inner join of `totals`, which has few rows per key, with `rows`, which may have many.
+
+    Hot keys are sought in `keys_like` alone, so neither side is computed twice.
+    """
+    return _join_in_lanes(totals, rows, key, "inner", {}, _lanes_of_hot_keys(keys_like, key))
+
+
+def _join_in_lanes(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, left: dict, right: dict
+) -> DataFrame:
     if not left and not right:
         return rows.join(lookup, key, how)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from earshot.functions.parsing import parse_clock_time, parse_usual_clock_time
 from earshot.functions.text import clean_text
 from earshot.operators.projection import with_column_once
+from earshot.operators.sizes import on_all_cores
 from earshot.schemas import TableSpec
 from earshot.sources.tables import read_source
 
@@ -60,4 +61,4 @@ def clean_table(rows: DataFrame, time_columns: Sequence[str] = TIME_COLUMNS) ->
 
 def read_clean(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """The rows of a source table that reach staging."""
-    return clean_table(read_source(spark, data_dir, spec))
+    return clean_table(on_all_cores(read_source(spark, data_dir, spec)))

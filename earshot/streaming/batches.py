@@ -61,9 +61,16 @@ def drain(
 
 
 def append_once(table: Table, rows: DataFrame, batch_no: int) -> None:
-    """Append a batch's rows, unless the table took that batch before a restart replayed it."""
-    if table.latest().notes.get("batch_no", -1) < batch_no:
-        table.append(rows, batch_no=batch_no)
+    """Append a batch's rows, unless the table took that batch before a restart replayed it.
+
+    Batch numbers only mean something within one checkpoint, so a table takes only one stream.
+    """
+    stream = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    taken = table.latest().notes
+    if taken.get("stream", stream) != stream:
+        raise RuntimeError(f"{table.location} was filled under another checkpoint")
+    if taken.get("batch_no", -1) < batch_no:
+        table.append(rows, stream=stream, batch_no=batch_no)
     else:
         # Stateful operators only save their state when the batch is read to its end.
         rows.write.format("noop").mode("append").save()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot import schemas
-from earshot.operators.joins import fingerprint, skew_join
+from earshot.operators.joins import fan_out_join, fingerprint, skew_join
 from earshot.schemas import PARSED_REVIEW, REVIEW_FEED, TableSpec
 from earshot.session import run_together
 from earshot.sources.tables import stream_source
@@ -113,7 +113,8 @@ def keep_lookup_queue(
             "received_at AS first_received_at",
             "received_at AS last_received_at",
         )
-        per_listing = _merge_waits(waits, "podcast_id").join(undescribed, "podcast_id")
+        per_podcast = _merge_waits(waits, "podcast_id")
+        per_listing = fan_out_join(per_podcast, undescribed, "podcast_id", keys_like=undescribed)
         append_once(queue, _merge_waits(per_listing), batch_no)
 
     deliveries = clean_table(feed).select("podcast_id", "received_at")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot import schemas
-from earshot.operators.joins import skew_join
+from earshot.operators.joins import fan_out_join, skew_join
 from earshot.sources.tables import read_source
 from earshot.staging.cleaning import clean_table, conform, read_clean
 from earshot.staging.documents import read_document_files
@@ -75,7 +75,7 @@ class Star:
 
     def described_totals(self, *columns: str, **grain: Column) -> DataFrame:
         """`totals` of the podcasts in the dimension, with the dimension's `columns`."""
-        return self._linked_totals(grain).join(self._attributes(columns), self.link)
+        return self._totals_with(self._attributes(columns), grain)
 
     def described_fact(self, *columns: str) -> DataFrame:
         """The fact's rows that have a dimension row, with the dimension's `columns`."""
@@ -94,6 +94,9 @@ class Star:
     def _attributes(self, columns: tuple[str, ...]) -> DataFrame:
         return self.dimension.select(*dict.fromkeys([self.link, "itunes_id", *columns]))
 
+    def _totals_with(self, lookup: DataFrame, grain: dict[str, Column]) -> DataFrame:
+        return self._linked_totals(grain).join(lookup, self.link)
+
     def _reviews_with(self, lookup: DataFrame) -> DataFrame:
         return skew_join(self.reviews, lookup, self.link)
 
@@ -144,13 +147,16 @@ class SourceStar(Star):
 
     def totals(self, **grain: Column) -> DataFrame:
         listings = self._catalog.groupBy("podcast_id", "itunes_id").count()
-        listed = self._linked_totals(grain).join(listings, "podcast_id")
+        listed = self._totals_with(listings, grain)
         return merge_totals(multiply_totals(listed, "count"), "itunes_id", *grain)
 
     def fact_with(self, **lookups: DataFrame) -> DataFrame:
         listings = self._catalog.select("podcast_id", "itunes_id")
         return self._reviews_with(_with_lookups(listings, lookups))
 
+    def _totals_with(self, lookup: DataFrame, grain: dict[str, Column]) -> DataFrame:
+        return fan_out_join(self._linked_totals(grain), lookup, self.link, keys_like=self._catalog)
+
     def _reviews_with(self, lookup: DataFrame) -> DataFrame:
         ids = conform(self._raw_reviews.select(self.link))
         return skew_join(self.reviews, with_true_size(lookup, "listings"), self.link, keys_like=ids)
@@ -169,4 +175,4 @@ def open_reviews(spark: SparkSession, location: str) -> DataFrame:
     staged = Table(spark, location, schemas.STAGED_REVIEWS)
     if staged.exists():
         return staged.read().drop("review_id")
-    return read_clean(spark, location, schemas.REVIEWS)
+    return SourceStar(spark, location).reviews

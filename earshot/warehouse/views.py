@@ -18,10 +18,17 @@ VIEWS = {
 }
 
 
+def _tables(spark: SparkSession, warehouse: str) -> dict[str, Table]:
+    tables = {name: Table(spark, warehouse, spec) for name, spec in VIEWS.items()}
+    if not any(table.exists() for table in tables.values()):
+        raise FileNotFoundError(f"{warehouse} holds no warehouse")
+    return tables
+
+
 def register_views(spark: SparkSession, warehouse: str) -> None:
     """Make the tables, as published now, temporary views of this session."""
-    for name, spec in VIEWS.items():
-        Table(spark, warehouse, spec).read().createOrReplaceTempView(name)
+    for name, table in _tables(spark, warehouse).items():
+        table.read().createOrReplaceTempView(name)
 
 
 def publish_views(spark: SparkSession, warehouse: str, database: str) -> None:
@@ -30,12 +37,12 @@ def publish_views(spark: SparkSession, warehouse: str, database: str) -> None:
     Dashboards and other sessions then need nothing but the catalog. Call it after each load;
     until then they keep reading the earlier state.
     """
+    tables = _tables(spark, warehouse)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name, spec in VIEWS.items():
-        rows = _published_rows(Table(spark, warehouse, spec))
+    for name, table in tables.items():
         spark.sql(
             f"CREATE OR REPLACE VIEW {_quoted(database)}.{name}"
-            f" AS SELECT {', '.join(spec.casts)} FROM {rows}"
+            f" AS SELECT {', '.join(table.spec.casts)} FROM {_published_rows(table)}"
         )
 
 

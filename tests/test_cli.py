@@ -33,6 +33,13 @@ def test_refresh_then_query(spark, awkward_dir, tmp_path):
     assert rows(spark.read.parquet(saved)) == expected
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_mistyped_warehouse_is_refused_instead_of_read_as_empty(tmp_path):
+    for command, subject in (("sql", "SELECT * FROM f_reviews"), ("views", "reports")):
+        with pytest.raises(SystemExit, match="holds no warehouse"):
+            main([command, str(tmp_path / "nowhere"), subject])
+
+
 @pytest.mark.usefixtures("spark")
 def test_load_appends_again_but_watch_does_not(tmp_path, capsys):
     (tmp_path / "new_categories.csv").write_text("p1;sea\np2;food\n")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators import sizes
 from earshot.operators.components import smallest_connected
-from earshot.operators.joins import JoinIndex, skew_join, unseen_rows
+from earshot.operators.joins import JoinIndex, fan_out_join, skew_join, unseen_rows
 from earshot.operators.projection import EVERY_ROW, with_range, with_terms
 from earshot.operators.ranking import top_per_group
 from earshot.operators.sequences import Sequences, as_of_join
@@ -40,6 +40,14 @@ def test_skew_join_spreads_the_copies_of_a_hot_row(spark, hot):
         assert busiest_share(skew_join(left, right, "key", "left")) < 0.25
 
 
+@pytest.mark.usefixtures("large_data_plans")
+def test_fan_out_join_spreads_the_partners_of_one_total(spark):
+    totals, many = spark.range(900).selectExpr("id AS key", "-id AS total"), with_hot_key(spark)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        joined = fan_out_join(totals, many, "key", keys_like=many)
+        assert rows(joined) == rows(totals.join(many, "key")) and busiest_share(joined) < 0.25
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark):
     left, right = with_hot_key(spark), spark.range(1000).selectExpr("id AS key")
     for limit, is_broadcast in (("8k", True), ("1KB", False), ("-1", False)):

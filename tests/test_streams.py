@@ -1,5 +1,6 @@
 """Streams give their defined result however the input is cut up and wherever they crash."""
 
+from datetime import datetime
 from itertools import groupby
 
 import pytest
@@ -7,9 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from earshot import schemas
 from earshot.jobs import JOBS
+from earshot.session import run_together
 from earshot.staging.delimited_load import refused_files
 from earshot.storage.table import Table
 from earshot.streaming import deliveries, live_ratings, staged_files
+from earshot.streaming.batches import append_once, drain
 from tests.awkward import awkward_tables
 from tests.support import add_file, assert_as_defined, review, rows, run_sql, write_tables
 
@@ -80,9 +83,21 @@ def test_each_arriving_file_is_loaded_once(spark, tmp_path, monkeypatch):
     assert rows(refused.read()) == [("bad_reviews.csv", 7), ("blank_reviews.csv", 1)]
 
 
+def test_a_table_refuses_a_stream_with_another_checkpoint(spark, awkward_dir, tmp_path):
+    table = Table(spark, str(tmp_path), schemas.REVIEW_FEED)
+    feed = deliveries.open_feed(spark, awkward_dir)
+
+    def take(batch, batch_no: int) -> None:
+        run_together(spark, lambda: append_once(table, batch, batch_no))
+
+    drain(feed, str(tmp_path), "first", take)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        drain(feed, str(tmp_path), "second", take)
+
+
 def test_a_late_review_joins_two_sittings(spark, tmp_path):
     def delivered(number: int, clock: str) -> tuple:
-        arrival = awkward_tables()["review_feed"][0][1]
+        arrival = datetime(2022, 2, number)
         return number, arrival, *review(f"p{number}", "a1", created_at=f"2022-01-05 {clock}")
 
     def sittings() -> list[tuple]:
