@@ -6,7 +6,7 @@ Every review has the term `EVERY_ROW`, which counts the reviews and puts each ge
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import skew_join
@@ -16,7 +16,7 @@ from earshot.storage.scratch import materialize, materialize_measured, with_true
 from earshot.warehouse.star import Star, open_star
 
 _CATEGORY_MARK = "#"
-_CATEGORY_WEIGHT = 3
+_MIN_GAIN_PER_PODCAST = 0.05
 _SMOOTHING_PODCASTS = 10
 
 
@@ -41,19 +41,32 @@ def _evidence(star: Star, taught: DataFrame) -> DataFrame:
 
 
 def _fit(evidence: DataFrame, teachers: int) -> DataFrame:
-    """(term, genre, prior, weight), smoothed towards the prior so that rare terms say little."""
+    """(term, genre, prior, weight), smoothed towards the prior so that rare terms say little.
+
+    Most words are spread over the genres as podcasts are, and their noise would drown the others.
+    So a term needs an information gain beyond the little that chance gives any term.
+    """
     counts = evidence.groupBy("term", "genre").agg(F.count("*").alias("podcasts"))
+    counts = with_true_size(counts, "counts")
     priors = counts.where(f"term = '{EVERY_ROW}'").selectExpr(
         "genre", f"podcasts / {teachers} AS prior"
     )
-    return counts.join(priors, "genre").selectExpr(
-        "term", "genre", "prior", f"log1p(podcasts / ({_SMOOTHING_PODCASTS} * prior)) AS weight"
+    over_genres = Window.partitionBy("term")
+    gain = F.sum(F.expr("podcasts * ln(podcasts / (users * prior))")).over(over_genres)
+    chance_gain = (priors.select(F.count("*")).scalar() - 1) / 4
+    is_telling = F.col("gain") - chance_gain > F.col("users") * _MIN_GAIN_PER_PODCAST
+    weight = f"log1p(podcasts / ({_SMOOTHING_PODCASTS} * prior)) AS weight"
+    return (
+        skew_join(counts, priors, "genre", "left")
+        .withColumn("users", F.sum("podcasts").over(over_genres))
+        .withColumn("gain", gain)
+        .where(is_telling | (F.col("term") == EVERY_ROW))
+        .selectExpr("term", "genre", "prior", weight)
     )
 
 
 def _best_genres(evidence: DataFrame, model: DataFrame) -> DataFrame:
-    emphasis = f"if(startswith(term, '{_CATEGORY_MARK}'), {_CATEGORY_WEIGHT}, 1 + ln(count))"
-    terms = evidence.selectExpr("itunes_id", "term", f"{emphasis} AS emphasis")
+    terms = evidence.selectExpr("itunes_id", "term", "1 + ln(count) AS emphasis")
     return (
         skew_join(terms, with_true_size(model, "model"), "term")
         .groupBy("itunes_id", "genre")
