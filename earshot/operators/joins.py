@@ -18,6 +18,7 @@ from earshot.storage.scratch import with_true_size
 
 _SAMPLED_ROWS_PER_LANE = 100
 _MAX_HOT_KEYS = 10_000
+_CHEAP_TO_HASH = ("bigint", "timestamp_ntz")
 _HOT, _LEFT, _RIGHT = "_hot_key", "_left_lane", "_right_lane"
 
 
@@ -124,13 +125,15 @@ def _lanes_of_hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
 def _in_lanes(rows: DataFrame, lanes: DataFrame, key: str, own: str, other: str) -> DataFrame:
     """Put each row in one of its own side's lanes, and copy it to all lanes of the other side.
 
-    The lane follows the row's input partition. Unlike a random salt that is the same when a task
-    is retried, and unlike a hash of the row it also spreads identical copies.
+    The lane follows the row's input partition and its first number or time. Unlike a random salt
+    that is the same when a task is retried, and unlike a hash alone it spreads identical copies.
     """
+    numbers = [name for name, kind in rows.dtypes if name != key and kind in _CHEAP_TO_HASH]
+    salt = F.hash(F.lit(0), *numbers[:1]).cast("bigint") + F.spark_partition_id()
     return (
         rows.join(F.broadcast(lanes), F.col(key).eqNullSafe(F.col(_HOT)), "left")
         .drop(_HOT)
-        .withColumn(own, F.spark_partition_id() % F.coalesce(own, F.lit(1)))
+        .withColumn(own, F.pmod(salt, F.coalesce(own, F.lit(1))).cast("int"))
         .withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)))
     )
 

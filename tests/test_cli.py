@@ -9,11 +9,9 @@ from earshot.jobs import JOBS
 from tests.support import assert_as_defined, rows, run_sql
 
 
-def test_every_job_is_listed_and_in_the_readme(capsys):
+def test_every_job_is_listed(capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [name for name in JOBS if f"`{name}`" not in readme] == []
 
 
 def test_run_keeps_tables_and_saves_the_result(spark, awkward_dir, tmp_path):

@@ -40,6 +40,13 @@ def test_skew_join_spreads_the_copies_of_a_hot_row(spark, hot):
         assert busiest_share(skew_join(left, right, "key", "left")) < 0.25
 
 
+@pytest.mark.usefixtures("large_data_plans")
+def test_skew_join_spreads_a_hot_key_that_one_task_reads(spark):
+    left = spark.range(900, numPartitions=1).selectExpr("0L AS key", "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        assert busiest_share(skew_join(left, spark.range(9).toDF("key"), "key")) < 0.25
+
+
 @pytest.mark.usefixtures("large_data_plans")
 def test_fan_out_join_spreads_the_partners_of_one_total(spark):
     totals, many = spark.range(900).selectExpr("id AS key", "-id AS total"), with_hot_key(spark)
