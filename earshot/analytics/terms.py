@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from earshot.operators.projection import with_terms
 from earshot.operators.ranking import top_per_group
-from earshot.operators.sizes import on_all_cores
 from earshot.warehouse.star import Star, open_star
 
 
 def telling_terms(star: Star, length: int = 10, min_reviews: int = 10) -> DataFrame:
     """Per genre, the terms most lopsided towards praise (4 stars up) and complaint (2 down)."""
-    reviews = on_all_cores(star.described_fact("primary_genre")).where(
-        "primary_genre IS NOT NULL AND (rating >= 4 OR rating <= 2)"
-    )
+    takes_a_side = "primary_genre IS NOT NULL AND (rating >= 4 OR rating <= 2)"
+    reviews = star.spread().described_fact("primary_genre").where(takes_a_side)
     counts = (
         with_terms(reviews, "content")
         .groupBy("primary_genre", "term")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from earshot.operators.joins import skew_join
 from earshot.operators.projection import EVERY_ROW, with_terms
-from earshot.operators.sizes import on_all_cores
 from earshot.storage.scratch import materialize, materialize_measured, with_true_size
 from earshot.warehouse.star import Star, open_star
 
@@ -25,7 +24,7 @@ def _evidence(star: Star, taught: DataFrame) -> DataFrame:
 
     The genre is that in `taught`, and null for the podcasts to be guessed.
     """
-    reviews = on_all_cores(star.fact_with(itunes_id=taught))
+    reviews = star.spread().fact_with(itunes_id=taught)
     listings = star.totals(podcast_id=F.col("podcast_id"))
     labels = skew_join(listings, taught, "itunes_id", "left").join(
         star.categories.distinct(), "podcast_id"

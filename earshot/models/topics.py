@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from earshot.operators.projection import EVERY_ROW, with_terms
-from earshot.operators.sizes import on_all_cores, partitions_for
+from earshot.operators.sizes import partitions_for
 from earshot.sources.literal import literal_rows
 from earshot.storage.scratch import materialize, materialize_measured
 from earshot.warehouse.star import Star, open_star
@@ -36,7 +36,7 @@ _FULL_WEIGHT_REVIEWS = 1000
 def _term_counts(star: Star) -> DataFrame:
     """Per pool and term: the reviews that use it. The term `EVERY_ROW` is in all of them."""
     mood = F.expr("CASE WHEN rating >= 4 THEN 1 WHEN rating <= 2 THEN -1 ELSE 0 END")
-    reviews = on_all_cores(star.fact).withColumn("mood", mood)
+    reviews = star.spread().fact.withColumn("mood", mood)
     return (
         with_terms(reviews, "title", "content", every_row=True)
         .groupBy(*_POOL, "term")

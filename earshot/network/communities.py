@@ -16,35 +16,25 @@ _MOVING_PERCENT = 80
 
 
 def label_podcasts(
-    graph: AudienceGraph, seeds: int, max_iterations: int = 20, settled_share: float = 0.02
+    graph: AudienceGraph, seeds: int, max_iterations: int = 20, min_gain: float = 0.002
 ) -> DataFrame:
     """(podcast, label, degree) for the podcasts that share an author, by label propagation.
 
     Labels spread from the `seeds` best-connected podcasts, and are null where none has arrived.
     Each author has one vote per podcast, divided among the labels of their other podcasts. A
     podcast takes the label whose votes most exceed what the label's size alone would bring, which
-    raises modularity and keeps a very popular podcast from swallowing the rest. It stops when the
-    podcasts that would still like to move hold at most `settled_share` of the edges.
+    raises modularity and keeps a very popular podcast from swallowing the rest. It stops when all
+    the moves on offer together would raise modularity by less than `min_gain`.
     """
-    state, counts = materialize_measured(
-        _seeded(graph, seeds), "labels", restless="coalesce(sum(degree), 0)"
-    )
-    edge_count = counts["restless"]
-    for iteration in range(max_iterations):
-        if counts["restless"] <= settled_share * edge_count:
-            break
+    state, size = materialize_measured(_seeded(graph, seeds), "labels", edges="sum(degree)")
+    for iteration in range(max_iterations if size["edges"] else 0):
         moves = f"label IS NULL OR pmod(hash(mark, {iteration}), 100) < {_MOVING_PERCENT}"
-        state, counts = materialize_measured(
-            _with_best_label(graph, state, edge_count).selectExpr(
-                "podcast",
-                "degree",
-                "mark",
-                f"if({moves}, best, label) AS label",
-                "best IS DISTINCT FROM label AS restless",
-            ),
-            "labels",
-            restless="sum(if(restless, degree, 0))",
+        moved = _with_best_label(graph, state, size["edges"]).selectExpr(
+            "podcast", "degree", "mark", f"if({moves}, best, label) AS label", "gain"
         )
+        state, on_offer = materialize_measured(moved, "labels", gain="sum(gain)")
+        if on_offer["gain"] < min_gain * size["edges"]:
+            break
     return state.select("podcast", "label", "degree")
 
 
@@ -60,7 +50,7 @@ def _seeded(graph: AudienceGraph, seeds: int) -> DataFrame:
 
 def _votes(graph: AudienceGraph, state: DataFrame) -> DataFrame:
     """`state` with a row for each label on offer, `option`, and its `votes` from other podcasts."""
-    offered = state.selectExpr("podcast", "label AS option", "1 AS value").dropna()
+    offered = state.selectExpr("podcast", "label AS option", "1 AS value")
     heard = (
         graph.with_author_totals(offered, "option")
         .groupBy("podcast", "option")
@@ -71,19 +61,24 @@ def _votes(graph: AudienceGraph, state: DataFrame) -> DataFrame:
         )
     )
     votes = F.expr("(heard - if(option = label, echo, 0)) / 1e9")
-    return state.join(heard.hint("merge"), "podcast", "left").withColumn("votes", votes)
+    return heard.join(state, "podcast").withColumn("votes", votes)
 
 
 def _with_best_label(graph: AudienceGraph, state: DataFrame, edge_count: int) -> DataFrame:
-    # There is one volume per seed at most.
+    """`state` with each podcast's `best` label, and the `gain` in excess votes from taking it."""
+    # There is one volume per seed at most. The null label matches none, so it never wins.
     volumes = state.groupBy(F.expr("label AS option")).agg(F.expr("sum(degree) AS volume"))
-    gain = f"votes - degree * ((volume - if(option = label, degree, 0)) / {edge_count}L)"
+    excess = f"votes - degree * ((volume - if(option = label, degree, 0)) / {edge_count}L)"
     tie_breaker = "1e-9 * if(option = label, 1, option / pow(2, 63))"
     return (
         _votes(graph, state)
         .join(F.broadcast(volumes), "option", "left")
+        .withColumn("excess", F.expr(f"{excess} + {tie_breaker}"))
         .groupBy("podcast", "degree", "mark", "label")
-        .agg(F.expr(f"max_by(option, {gain} + {tie_breaker}) AS best"))
+        .agg(
+            F.expr("max_by(option, excess) AS best"),
+            F.expr("nvl(max(excess), 0) - sum(if(option = label, excess, 0)) AS gain"),
+        )
     )
 
 

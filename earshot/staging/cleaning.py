@@ -25,8 +25,8 @@ def _cleaned(name: str, nullable: bool) -> Column:
 
 
 @cache
-def _parsed(name: str) -> Column:
-    return F.coalesce(parse_usual_clock_time(name), parse_clock_time(clean_text(name)))
+def _parsed(name: str, formats: tuple[str, ...]) -> Column:
+    return F.coalesce(parse_usual_clock_time(name), parse_clock_time(clean_text(name), formats))
 
 
 def is_complete(rows: DataFrame) -> Column:
@@ -36,11 +36,13 @@ def is_complete(rows: DataFrame) -> Column:
     return F.expr(" AND ".join(present + numbers))
 
 
-def _conform(rows: DataFrame, time_columns: Sequence[str], nullable: bool) -> DataFrame:
+def _conform(
+    rows: DataFrame, time_columns: Sequence[str], nullable: bool, formats: Sequence[str] = ()
+) -> DataFrame:
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     times = [name for name in texts if name in time_columns]
     for name in times:
-        rows = with_column_once(rows, name, _parsed(name))
+        rows = with_column_once(rows, name, _parsed(name, tuple(formats)))
     return rows.withColumns({name: _cleaned(name, nullable) for name in texts if name not in times})
 
 
@@ -49,13 +51,16 @@ def conform(rows: DataFrame, time_columns: Sequence[str] = TIME_COLUMNS) -> Data
     return _conform(rows, time_columns, nullable=True)
 
 
-def clean_table(rows: DataFrame, time_columns: Sequence[str] = TIME_COLUMNS) -> DataFrame:
+def clean_table(
+    rows: DataFrame, time_columns: Sequence[str] = TIME_COLUMNS, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """`conform` the rows and drop those with a null, a NaN or a time that doesn't parse.
 
-    Cleaning never makes a null, so nulls are filtered first, where the filter reaches the scan.
+    `time_formats` are patterns to accept besides ISO times. Cleaning never makes a null, so nulls
+    are filtered first, where the filter reaches the scan.
     """
     times = [name for name in time_columns if name in rows.columns]
-    conformed = _conform(rows.where(is_complete(rows)), times, nullable=False)
+    conformed = _conform(rows.where(is_complete(rows)), times, nullable=False, formats=time_formats)
     return conformed.dropna(subset=times) if times else conformed
 
 

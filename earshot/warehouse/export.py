@@ -22,7 +22,8 @@ def enriched_reviews(star: Star) -> DataFrame:
     labels = star.categories.groupBy("podcast_id").agg(
         F.sort_array(F.collect_set("category")).alias("categories")
     )
-    return star.fact_with(itunes_id=metadata, podcast_id=labels).selectExpr(
+    reviews = star.spread().fact_with(itunes_id=metadata, podcast_id=labels)
+    return reviews.selectExpr(
         *FACT.supplied_columns,
         "year(created_at) AS review_year",
         "has_metadata IS NOT NULL AS has_metadata",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.operators.joins import fan_out_join, skew_join
+from earshot.operators.sizes import on_all_cores
 from earshot.sources.tables import read_source
 from earshot.staging.cleaning import clean_table, conform, read_clean
 from earshot.staging.documents import read_document_files
@@ -53,25 +55,42 @@ def average_rating() -> Column:
     return F.expr("sum(rating_sum) / sum(review_count) AS average_rating")
 
 
-class Star:
+def _with_lookups(rows: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    joined = rows
+    for key, lookup in lookups.items():
+        joined = skew_join(joined, lookup, key, "left", keys_like=rows)
+    return joined
+
+
+class Star(ABC):
     """A fact, its dimension and the podcasts' categories.
 
     Most analyses start from `totals`. That reduces a podcast to a few rows before any join, so
     it doesn't matter how many of the reviews one podcast holds.
-
-    The fact rows of a dimension row are the `reviews` that agree with it in the column `link`.
     """
 
-    link = "itunes_id"
+    fact: DataFrame
+    dimension: DataFrame
+    categories: DataFrame
 
-    def __init__(self, fact: DataFrame, dimension: DataFrame, categories: DataFrame):
-        self.fact = self.reviews = fact
-        self.dimension = dimension
-        self.categories = categories
+    # The fact rows of a dimension row are the `reviews` that agree with it in the column `link`.
+    reviews: DataFrame
+    link: str
+
+    @abstractmethod
+    def spread(self) -> Star:
+        """The same star with its reviews `on_all_cores`, for heavy work on each of them."""
 
+    @abstractmethod
     def totals(self, **grain: Column) -> DataFrame:
         """`review_totals` per `itunes_id` and `grain`, such as the month of the review."""
-        return self._linked_totals(grain)
+
+    @abstractmethod
+    def fact_with(self, **lookups: DataFrame) -> DataFrame:
+        """All the fact's rows, left-joined to lookups of one row per `itunes_id` or `podcast_id`.
+
+        Each lookup is passed under the name of its key.
+        """
 
     def described_totals(self, *columns: str, **grain: Column) -> DataFrame:
         """`totals` of the podcasts in the dimension, with the dimension's `columns`."""
@@ -81,18 +100,39 @@ class Star:
         """The fact's rows that have a dimension row, with the dimension's `columns`."""
         return self._reviews_with(self._attributes(columns))
 
-    def fact_with(self, **lookups: DataFrame) -> DataFrame:
-        """All the fact's rows, left-joined to lookups of one row per `itunes_id` or `podcast_id`.
-
-        Each lookup is passed under the name of its key.
-        """
-        return _with_lookups(self.fact, lookups)
+    def _attributes(self, columns: tuple[str, ...]) -> DataFrame:
+        return self.dimension.select(*dict.fromkeys([self.link, "itunes_id", *columns]))
 
     def _linked_totals(self, grain: dict[str, Column]) -> DataFrame:
         return review_totals(self.reviews.withColumns(grain), *dict.fromkeys([self.link, *grain]))
 
-    def _attributes(self, columns: tuple[str, ...]) -> DataFrame:
-        return self.dimension.select(*dict.fromkeys([self.link, "itunes_id", *columns]))
+    @abstractmethod
+    def _totals_with(self, lookup: DataFrame, grain: dict[str, Column]) -> DataFrame:
+        """`_linked_totals` joined to `lookup` on `link`."""
+
+    @abstractmethod
+    def _reviews_with(self, lookup: DataFrame) -> DataFrame:
+        """`reviews` joined to `lookup` on `link`."""
+
+
+class StoredStar(Star):
+    """The star as finished tables."""
+
+    link = "itunes_id"
+
+    def __init__(self, fact: DataFrame, dimension: DataFrame, categories: DataFrame):
+        self.fact = self.reviews = fact
+        self.dimension = dimension
+        self.categories = categories
+
+    def spread(self) -> Star:
+        return StoredStar(on_all_cores(self.fact), self.dimension, self.categories)
+
+    def totals(self, **grain: Column) -> DataFrame:
+        return self._linked_totals(grain)
+
+    def fact_with(self, **lookups: DataFrame) -> DataFrame:
+        return _with_lookups(self.fact, lookups)
 
     def _totals_with(self, lookup: DataFrame, grain: dict[str, Column]) -> DataFrame:
         return self._linked_totals(grain).join(lookup, self.link)
@@ -101,13 +141,6 @@ class Star:
         return skew_join(self.reviews, lookup, self.link)
 
 
-def _with_lookups(rows: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
-    joined = rows
-    for key, lookup in lookups.items():
-        joined = skew_join(joined, lookup, key, "left", keys_like=rows)
-    return joined
-
-
 class SourceStar(Star):
     """The star derived on the fly from source tables. Its fact has no `review_id`.
 
@@ -145,6 +178,11 @@ class SourceStar(Star):
     def categories(self) -> DataFrame:
         return read_clean(*self._source, schemas.CATEGORIES)
 
+    def spread(self) -> Star:
+        star = SourceStar(*self._source)
+        star.reviews = clean_table(on_all_cores(star._raw_reviews))
+        return star
+
     def totals(self, **grain: Column) -> DataFrame:
         listings = self._catalog.groupBy("podcast_id", "itunes_id").count()
         listed = self._totals_with(listings, grain)
@@ -166,7 +204,7 @@ def open_star(spark: SparkSession, location: str) -> Star:
     """The stored star if `location` is a warehouse, else the star of the source tables there."""
     specs = (schemas.FACT, schemas.DIMENSION, schemas.STAGED_CATEGORIES)
     if Table(spark, location, schemas.FACT).exists():
-        return Star(*(Table(spark, location, spec).read() for spec in specs))
+        return StoredStar(*(Table(spark, location, spec).read() for spec in specs))
     return SourceStar(spark, location)
 
 

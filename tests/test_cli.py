@@ -1,11 +1,14 @@
 """The command line, from source files to a query. The files are made up for the tests."""
 
+import json
 from pathlib import Path
 
 import pytest
 
 from earshot.cli import main
+from earshot.enrichment.services import DEFAULT_LOOKUP_URL
 from earshot.jobs import JOBS
+from earshot.schemas import SOURCE_TABLES
 from tests.support import assert_as_defined, rows, run_sql
 
 
@@ -23,6 +26,28 @@ def test_run_keeps_tables_and_saves_the_result(spark, awkward_dir, tmp_path):
         main(["run", "rating_cube", awkward_dir, "--output", output])
 
 
+def test_from_csv_files_and_a_remote_service_to_an_analysis(spark, tmp_path, monkeypatch):
+    def fetch(url: str) -> str:
+        document = {"collectionId": url[-2:], "artistName": "A", "contentAdvisoryRating": "Clean"}
+        return json.dumps({"results": [document]})
+
+    monkeypatch.setattr("earshot.cli.http_client", lambda: lambda: fetch)
+    lines = {
+        "reviews": ["p1,t,c,5,a1,2021-01-01", 'p1,"",c,2,a2,2021-01-02', "p1,t,c,,a3,2021-01-03"],
+        "podcasts": ["p1,07,slug,url,Title"],
+        "categories": [],
+    }
+    for name, table in lines.items():
+        header = ",".join(SOURCE_TABLES[name].columns)
+        (tmp_path / f"{name}.csv").write_text("\n".join([header, *table]))
+
+    source, staging, warehouse, saved = (f"{tmp_path}/{it}" for it in ("in", "mid", "out", "avg"))
+    main(["snapshot", str(tmp_path), source])
+    main(["refresh", source, staging, warehouse, "--strict", "--lookup-url", DEFAULT_LOOKUP_URL])
+    main(["run", "avg_rating_by_advisory", warehouse, "--save", saved])
+    assert rows(spark.read.parquet(saved)) == [("Clean", 3.5)]
+
+
 def test_refresh_then_query(spark, awkward_dir, tmp_path):
     warehouse, saved = str(tmp_path / "warehouse"), str(tmp_path / "saved")
     main(["refresh", awkward_dir, str(tmp_path / "staging"), warehouse])

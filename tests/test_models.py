@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from earshot.jobs import JOBS
 from earshot.models import genres, sentiment, topics
-from earshot.warehouse.star import SourceStar, Star, open_reviews
+from earshot.warehouse.star import SourceStar, StoredStar, open_reviews
 from tests.support import assert_same_rows, review, rows, run_sql, write_tables
 
 
@@ -100,7 +100,8 @@ def test_genres_are_guessed_for_the_right_podcasts(spark, source, data_dir):
 def test_a_guess_ignores_the_genre_it_is_checked_against(spark, awkward_dir):
     star = SourceStar(spark, awkward_dir)
     hidden = F.expr("if(year(release_date) >= 2021, primary_genre, 'Hidden')")
-    blind = Star(star.fact, star.dimension.withColumn("primary_genre", hidden), star.categories)
+    dimension = star.dimension.withColumn("primary_genre", hidden)
+    blind = StoredStar(star.fact, dimension, star.categories)
     seeing, unseeing = (rows(genres.guess_genres(it).drop("known_genre")) for it in (star, blind))
     assert seeing == unseeing
 

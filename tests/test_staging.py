@@ -9,6 +9,7 @@ import pytest
 from earshot import schemas
 from earshot.operators.constraints import ConstraintViolation
 from earshot.staging import documents, extract
+from earshot.staging.cleaning import clean_table
 from earshot.staging.delimited_load import parse_or_fail, refused_files
 from earshot.staging.folders import load_folder
 from earshot.storage.table import Table
@@ -37,6 +38,21 @@ def test_an_extract_is_a_headerless_delimited_file_that_a_rerun_replaces(spark,
     assert "".join(map(Path.read_text, parts)) == 'p2;"Hi", ;Text;4.5;;2021-03-14 02:30:00\n'
 
 
+def test_any_table_can_be_cleaned(spark):
+    given = [
+        (1, "a;b é", 0.5, "April 24, 2018"),
+        (2, "", 0.5, "2018-04-24T01:02:03+05:30\r"),
+        (3, "kept out", float("nan"), "2018-04-24"),
+        (4, "kept out", 0.5, "soon"),
+        (None, "kept out", 0.5, "2018-04-24"),
+    ]
+    table = frame(spark, "no int, note string, weight float, seen string", given)
+    assert rows(clean_table(table, ["seen"], ["MMMM d, yyyy"])) == [
+        (1, "a,b ", 0.5, datetime(2018, 4, 24)),
+        (2, "", 0.5, datetime(2018, 4, 24, 1, 2, 3)),
+    ]
+
+
 def test_files_load_by_pattern_whole_or_not_at_all(spark, tmp_path):
     files = {
         "a+b 100%categories.csv": "p1;sea\np1;\\N\n;",
