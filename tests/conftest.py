@@ -4,10 +4,9 @@ import os
 
 import pytest
 
-from earshot.operators.sizes import HOT_KEY_ROWS_SETTING, TASK_BYTES_SETTING
 from earshot.session import start_session
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import LARGE_DATA_SETTINGS, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,14 +44,8 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def large_data_plans(spark):
-    """Make every size check fail, so that small inputs take the plans meant for huge ones."""
-    forced = {
-        TASK_BYTES_SETTING: "-1",
-        HOT_KEY_ROWS_SETTING: "8",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, forced):
+    """Let small inputs take the plans meant for huge ones."""
+    with settings(spark, LARGE_DATA_SETTINGS):
         yield
 
 

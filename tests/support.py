@@ -17,11 +17,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot import definitions
+from earshot.operators.sizes import HOT_KEY_ROWS_SETTING, TASK_BYTES_SETTING
 from earshot.schemas import SOURCE_TABLES
 from earshot.sources.literal import literal_rows
 
 GENERATED_KEYS = ("review_id", "metadata_staging_id")
 
+# With these, every size check fails.
+LARGE_DATA_SETTINGS = {
+    TASK_BYTES_SETTING: "-1",
+    HOT_KEY_ROWS_SETTING: "8",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _JSON_COLUMNS = ("document", "metadata")
 _ARROW_TYPES = {
     "string": pa.string(),
