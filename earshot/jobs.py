@@ -1,7 +1,7 @@
 """The ready-made jobs by name. Each takes (spark, data_dir) and returns its result.
 
 A job that stores tables also takes `output`, the location where they last from one call to the
-next. Without it they go to new scratch space.
+next. Without it they go to new scratch space, which lasts as long as the process.
 """
 
 from __future__ import annotations

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import uuid
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 
@@ -51,6 +54,18 @@ class Folder:
         finally:
             stream.close()
 
+    def add_temporary_folder(self, prefix: str) -> str:
+        """Make a folder with a new name in this one. It is removed when the process ends."""
+        made = self._child(f"{prefix}{uuid.uuid4().hex}")
+        self._fs.mkdirs(made)
+
+        @atexit.register
+        def remove_unless_the_jvm_is_gone() -> None:
+            with suppress(Py4JError, ConnectionError):
+                self._fs.delete(made, True)
+
+        return made.toString()
+
     def add_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole. An existing file is never replaced."""
         draft = self._child(f".draft-{uuid.uuid4().hex}")

@@ -1,37 +1,39 @@
-"""Scratch space that outlives any executor: folders below the session's `spark.checkpoint.dir`."""
+"""Scratch space that outlives any executor: folders below the session's `spark.checkpoint.dir`.
+
+Each process makes one folder of its own there, and removes that folder, and nothing else, on exit.
+"""
 
 from __future__ import annotations
 
-import atexit
-import shutil
 import tempfile
 import uuid
-from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.sizes import fits_in_broadcast, fits_in_one_task
-from earshot.storage.files import escape_glob
-
+from earshot.storage.files import Folder, escape_glob
 
-@cache
-def _single_machine_root() -> str:
-    root = tempfile.mkdtemp(prefix="earshot-")
-    atexit.register(shutil.rmtree, root, ignore_errors=True)
-    return root
+_own_folders: dict[str, str] = {}
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
-        return f"{shared.rstrip('/')}/earshot"
+        return shared
     if spark.sparkContext.master.startswith("local"):
-        return _single_machine_root()
+        return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = Folder(spark, shared).add_temporary_folder("earshot-")
+    return _own_folders[shared]
+
+
 def scratch_location(spark: SparkSession, label: str) -> str:
     """A location that nothing has used before."""
     return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"

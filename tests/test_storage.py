@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.constraints import ConstraintViolation, check_constraints
 from earshot.schemas import TableSpec
+from earshot.storage.files import Folder
 from earshot.storage.scratch import materialize, scratch_location
 from earshot.storage.table import MergingTable, Table
 from tests.support import frame, rows
@@ -114,6 +115,18 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_the_folder_that_was_made_is_removed_on_exit(spark, tmp_path, monkeypatch):
+    on_exit = []
+    monkeypatch.setattr("earshot.storage.files.atexit", SimpleNamespace(register=on_exit.append))
+    (tmp_path / "job-of-someone-else").mkdir()
+    made = Folder(spark, str(tmp_path)).add_temporary_folder("job-")
+    Folder(spark, made).add_text("rows.txt", "1")
+    assert len(list(tmp_path.iterdir())) == 2
+    for action in on_exit:
+        action()
+    assert [entry.name for entry in tmp_path.iterdir()] == ["job-of-someone-else"]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
