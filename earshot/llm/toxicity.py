@@ -4,12 +4,14 @@ Wang and Manning, "Baselines and Bigrams" (ACL 2012). A feature says whether a t
 and its value is the n-gram's log-count ratio between toxic and other texts. A logistic regression
 then weighs these values, so that its penalty falls lightly on n-grams that naive Bayes trusts.
 
-The n-grams lie within lower-cased words and their surrounding blanks, and each whole word is one
-too. They are known by 64-bit hashes. Counting and fitting both run on the cluster.
+Words are lower-cased, stripped of punctuation at both ends and put between blanks. The n-grams lie
+within them, and each whole word is one too. They are known by 64-bit hashes. Counting and fitting
+both run on the cluster.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,8 +37,7 @@ from earshot.llm.corpus import labelled_sample, whole_text
 from earshot.llm.tasks import in_slabs, with_text_columns
 from earshot.storage.scratch import materialize
 
-_NGRAM_SIZES = (3, 4, 5, 6)
-_SENTENCE_MARKS = ".,;:!?\"'()[]"
+NGRAM_SIZES = (3, 4, 5, 6)
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,7 @@ def present_ngrams(
     Given `among`, only those n-grams are sought. Each distinct word is taken apart only once.
     """
     owners, words, spellings = split_words(texts)
-    plain = pc.utf8_trim(pc.utf8_lower(spellings), _SENTENCE_MARKS).dictionary_encode()
+    plain = pc.utf8_trim(pc.utf8_lower(spellings), string.punctuation).dictionary_encode()
     words = plain.indices.to_numpy()[words]
     in_word, hashes = _word_ngrams(plain.dictionary)
     if among is None:
@@ -131,13 +132,13 @@ def _word_ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     points ^= points >> 29
     starts = run_starts(in_word)
     places = np.arange(len(points)) - starts[in_word]
-    powers = np.cumprod(np.full(max(places.max(initial=0) + 1, *_NGRAM_SIZES), MIXER))
+    powers = np.cumprod(np.full(max(places.max(initial=0) + 1, *NGRAM_SIZES), MIXER))
 
     owners, hashes = [in_word[starts]], [np.add.reduceat(points * powers[places], starts)]
     rolling = points * powers[0]
-    for size in range(2, max(_NGRAM_SIZES) + 1):
+    for size in range(2, max(NGRAM_SIZES) + 1):
         rolling = rolling[:-1] + points[size - 1 :] * powers[size - 1]
-        if size in _NGRAM_SIZES:
+        if size in NGRAM_SIZES:
             inside = in_word[: len(rolling)] == in_word[size - 1 :]
             owners.append(in_word[size - 1 :][inside])
             hashes.append(rolling[inside])
