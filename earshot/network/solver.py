@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.network.graph import AudienceGraph
-from earshot.storage.scratch import materialize_measured
+from earshot.storage.scratch import materialize_measured, release
 
 _GIVEN = ("podcast", "diagonal", "scale", "tolerance")
 
@@ -35,7 +35,7 @@ def solve(
     state = system.selectExpr(
         *_GIVEN, "0d AS x", "target AS residual", "0d AS direction", "0d AS effect"
     )
-    step = previous_norm = None
+    stored, step, previous_norm = state, None, None
     for _ in range(max_iterations):
         state, sums = materialize_measured(
             _with_image(graph, state, coupling),
@@ -44,6 +44,8 @@ def solve(
             curvature="sum(image * residual / scale)",
             unsettled="count_if(abs(residual) > tolerance)",
         )
+        release(stored)
+        stored = state
         if not sums["unsettled"]:
             return state.select("podcast", "x")
 

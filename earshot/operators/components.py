@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import skew_join
-from earshot.storage.scratch import materialize
+from earshot.storage.scratch import materialize, release
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,9 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     ordered = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     links = materialize(ordered.where("node != root").distinct(), "links")
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        for step in (_large_star, _small_star):
+            links, earlier = materialize(step(links), "links"), links
+            release(earlier)
     return links
 
 

@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.sieve import sieve
 from earshot.operators.sizes import (
     fits_in_broadcast,
     fits_in_one_task,
     hot_key_rows,
+    looks_small,
     partitions_for,
 )
 from earshot.sources.literal import literal_rows
-from earshot.storage.scratch import with_true_size
+from earshot.storage.scratch import materialize
 
 _SAMPLED_ROWS_PER_LANE = 100
 _MAX_HOT_KEYS = 10_000
@@ -38,11 +40,17 @@ def skew_join(
     Finding the hot keys takes a pass over the key column. Where `rows` is costly to compute, give
     a cheaper frame with the same hot keys as `keys_like`.
     """
+    only_keys_count = how in ("left_semi", "left_anti")
+    if only_keys_count:
+        lookup = lookup.select(key)
     if fits_in_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
-    if how in ("left_semi", "left_anti"):
-        lookup = lookup.select(key).distinct()
+    if only_keys_count:
+        lookup = lookup.distinct()
+    if looks_small(lookup):
+        # Spark itself would go by the stored bytes and broadcast it.
+        lookup = lookup.hint("merge")
     left = _lanes_of_hot_keys(rows if keys_like is None else keys_like, key)
     right = _lanes_of_hot_keys(lookup, key) if how == "inner" else {}
     return _join_in_lanes(rows, lookup, key, how, left, right)
@@ -155,15 +163,13 @@ def fingerprint(rows: DataFrame, columns: Sequence[str]) -> Column:
 def unseen_rows(
     offered: DataFrame, stored: DataFrame, columns: Sequence[str], probe: Sequence[str]
 ) -> DataFrame:
-    """The offered rows, which differ in `columns`, that no stored row equals in those columns.
+    """The offered rows that no stored row equals in `columns`.
 
-    Only digests of the stored rows are shuffled. If the offer is small, stored rows are first
-    narrowed to those that match it in the selective `probe` columns.
+    Only digests of the stored rows are shuffled. Before that, a sieve on the selective `probe`
+    columns spares most stored rows even the digest.
     """
-    probed = F.xxhash64(*probe)
-    wanted = with_true_size(offered.select(probed.alias("_probe")), "probes")
-    if fits_in_broadcast(wanted):
-        stored = stored.join(F.broadcast(wanted), probed == F.col("_probe"), "left_semi")
+    probed = F.xxhash64(*probe).alias("_probe")
+    rivals, _ = sieve(stored.select(*columns, probed), offered.select(probed), "_probe")
     digest = fingerprint(offered, columns).alias("_digest")
-    known = stored.select(digest).distinct()
-    return offered.select("*", digest).join(known, "_digest", "left_anti").drop("_digest")
+    known = materialize(rivals.select(digest).distinct(), "known")
+    return skew_join(offered.select("*", digest), known, "_digest", "left_anti").drop("_digest")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.operators.sizes import fits_in_one_task
-from earshot.storage.scratch import materialize
+from earshot.storage.scratch import materialize, reusable
 
 
 @dataclass(frozen=True)
@@ -28,10 +28,11 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[Column | str]) -> Sequences:
+        rows = reusable(rows, "sequences")
         if fits_in_one_task(rows):
             return cls(rows, key, order, False)
         # The ranges come from a sample, which takes a pass of its own. Writing the rows fixes them.
-        ranged = materialize(rows).repartitionByRange(key, *order)
+        ranged = rows.repartitionByRange(key, *order)
         chunks = materialize(ranged.withColumn("_chunk", F.spark_partition_id()), "chunks")
         return cls(chunks, key, order, True)
 

@@ -1,11 +1,14 @@
-"""Size checks that decide, without running a job, whether a table needs the large-data plan.
+"""Size checks that decide whether a table needs the large-data plan.
 
 The limits follow Spark's own settings for broadcasts and for the size of a shuffle partition.
+Stored bytes can show that a table is large, but not that it is small: millions of equal rows
+compress to almost nothing, and a join can multiply them. So what looks small is measured.
 """
 
 from __future__ import annotations
 
 import re
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,44 +21,74 @@ _LEAST_BYTES_PER_FILE_SPLIT = 4 << 20
 _STORED_BYTES_PER_PARTITION = 16 << 20
 _MAX_PARTITIONS = 100_000
 
+_BYTES_PER_VALUE = 8
+_DECODED_PER_STORED_BYTE = 4
+_FIXED_WIDTH = ("bigint", "boolean", "date", "double", "int", "timestamp_ntz")
+
+# The steps of a logical plan that never give more rows than they take.
+_NOT_MULTIPLYING = {
+    "Aggregate",
+    "Deduplicate",
+    "Filter",
+    "GlobalLimit",
+    "LocalLimit",
+    "Project",
+    "Repartition",
+    "RepartitionByExpression",
+    "Sort",
+    "SubqueryAlias",
+    "Union",
+    "Window",
+}
+
+_sizes_of_files: dict[int, float] = {}
+_sizes_of_frames: WeakKeyDictionary[DataFrame, float] = WeakKeyDictionary()
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything the frame reads. Spark reports an unknown size as huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    return sum(map(_stored_bytes, _each(_plan(rows).collectLeaves())))
 
 
-def _bytes_setting(spark: SparkSession, name: str, default: int) -> int:
-    value = spark.conf.get(name, None) or str(default)
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", value.strip().lower()).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+def has_known_size(rows: DataFrame) -> bool:
+    return input_bytes(rows) < 1 << 62
 
 
-def _partition_bytes(spark: SparkSession) -> int:
+def partition_bytes(spark: SparkSession) -> int:
     return _bytes_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 64 << 20)
 
 
-def fits_in_broadcast(rows: DataFrame) -> bool:
-    """Whether the frame's whole input is within `spark.sql.autoBroadcastJoinThreshold`.
+def looks_small(rows: DataFrame) -> bool:
+    """Whether the frame's input, as stored, is within `spark.sql.autoBroadcastJoinThreshold`."""
+    return input_bytes(rows) <= _broadcast_bytes(rows.sparkSession)
 
-    That bounds the frame itself as long as it only filters, projects, groups or joins on keys
-    that are unique on one side.
-    """
-    limit = _bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold", 10 << 20)
-    return input_bytes(rows) <= limit
+
+def fits_in_broadcast(rows: DataFrame) -> bool:
+    """Whether the frame's values, once decoded, are within that threshold as well."""
+    limit = _broadcast_bytes(rows.sparkSession)
+    if not looks_small(rows):
+        return False
+    if _input_bounds(rows, limit):
+        return True
+    if rows not in _sizes_of_frames:
+        _sizes_of_frames[rows] = _measure(rows, limit)
+    return _sizes_of_frames[rows] <= limit
 
 
 def fits_in_one_task(rows: DataFrame) -> bool:
-    """Whether the frame's input is so small that even its hottest key cannot overload a task."""
-    spark = rows.sparkSession
-    limit = _bytes_setting(spark, TASK_BYTES_SETTING, _partition_bytes(spark) // 2)
-    return input_bytes(rows) <= limit
+    """Whether the frame is surely so small that even its hottest key cannot overload a task."""
+    limit = _task_bytes(rows.sparkSession)
+    return input_bytes(rows) <= limit and _input_bounds(rows, _DECODED_PER_STORED_BYTE * limit)
+
+
+def is_read_by_few_tasks(rows: DataFrame) -> bool:
+    return input_bytes(rows) <= _task_bytes(rows.sparkSession)
 
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows of one key above which a join spreads that key over several tasks."""
     chosen = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
-    return int(chosen) if chosen else max(_partition_bytes(spark) // _TYPICAL_ROW_BYTES, 1)
+    return int(chosen) if chosen else max(partition_bytes(spark) // _TYPICAL_ROW_BYTES, 1)
 
 
 def partitions_for(rows: DataFrame) -> int:
@@ -72,4 +105,76 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     partitions = min(cores, size // _LEAST_BYTES_PER_PARTITION)
     pays_off = partitions >= 4 * (1 + size // _LEAST_BYTES_PER_FILE_SPLIT)
-    return rows.repartition(partitions) if pays_off and fits_in_one_task(rows) else rows
+    return rows.repartition(partitions) if pays_off and is_read_by_few_tasks(rows) else rows
+
+
+def _bytes_setting(spark: SparkSession, name: str, default: int) -> int:
+    value = spark.conf.get(name, None) or str(default)
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", value.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return _bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold", 10 << 20)
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    return _bytes_setting(spark, TASK_BYTES_SETTING, partition_bytes(spark) // 2)
+
+
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().analyzed()
+
+
+def _each(nodes) -> list:
+    return [nodes.apply(position) for position in range(nodes.size())]
+
+
+def _stored_bytes(leaf) -> int:
+    return int(str(leaf.stats().sizeInBytes()))
+
+
+def _input_bounds(rows: DataFrame, limit: int) -> bool:
+    """Whether the frame has no more rows than its input, which decodes to at most `limit` bytes."""
+    plan, spark = _plan(rows), rows.sparkSession
+    sizes = (_decoded_bytes(spark, leaf) for leaf in _each(plan.collectLeaves()))
+    return not _may_multiply(plan) and sum(sizes) <= limit
+
+
+def _may_multiply(plan) -> bool:
+    name, children = plan.nodeName(), _each(plan.children())
+    if name == "Generate":
+        exploded = plan.generator().children().head()
+        is_harmless = exploded.nodeName() == "CreateArray" and exploded.children().size() == 1
+    else:
+        is_harmless = not children or name in _NOT_MULTIPLYING
+    return not is_harmless or any(map(_may_multiply, children))
+
+
+def _decoded_bytes(spark: SparkSession, leaf) -> float:
+    """The measured size of one input. The same files are measured once per process."""
+    rows = DataFrame(
+        spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, leaf), spark
+    )
+    files = rows.inputFiles()
+    if not files:
+        return _measure(rows)
+    identity = hash((*files, _stored_bytes(leaf), *rows.columns))
+    if identity not in _sizes_of_files:
+        _sizes_of_files[identity] = _measure(rows)
+    return _sizes_of_files[identity]
+
+
+def _measure(rows: DataFrame, give_up_at: int | None = None) -> float:
+    """The bytes of all values; infinite if there are too many rows to stay below `give_up_at`."""
+    least_width = _BYTES_PER_VALUE * max(len(rows.columns), 1)
+    lengths = [
+        f"nvl(octet_length(CAST(`{name.replace('`', '``')}` AS string)), 0)"
+        for name, kind in rows.dtypes
+        if kind not in _FIXED_WIDTH
+    ]
+    widths = rows.selectExpr(" + ".join([f"{least_width}L", *lengths]) + " AS width")
+    too_many = None if give_up_at is None else give_up_at // least_width + 1
+    measured = widths.limit(too_many) if too_many else widths
+    ((count, size),) = measured.selectExpr("count(*)", "nvl(sum(width), 0)").collect()
+    return float("inf") if count == too_many else size

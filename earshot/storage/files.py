@@ -5,11 +5,15 @@ from __future__ import annotations
 import atexit
 import re
 import uuid
+from collections import defaultdict
 from contextlib import suppress
 
 from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
+# For each folder, the entries that this process has made in it. It removes nothing else.
+_claimed: defaultdict[str, set[str]] = defaultdict(set)
+
 
 def escape_glob(location: str) -> str:
     """The location as a glob pattern that matches only itself."""
@@ -47,6 +51,12 @@ class Folder:
     def names(self, pattern: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._root)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -54,25 +64,41 @@ class Folder:
         finally:
             stream.close()
 
+    def claim_name(self, prefix: str) -> str:
+        """A name that nothing has had before, for a folder that this process is about to write."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        _claimed[self.location].add(name)
+        return name
+
+    def claimed_names(self) -> list[str]:
+        return sorted(_claimed[self.location])
+
+    def remove_claimed(self, name: str) -> None:
+        """Remove a folder that this process has claimed, or a folder inside one."""
+        if name.partition("/")[0] not in _claimed[self.location] or ".." in name:
+            raise PermissionError(f"{self.location}/{name} was not made by this process")
+        self._fs.delete(self._child(name), True)
+        _claimed[self.location].discard(name)
+
     def add_temporary_folder(self, prefix: str) -> str:
         """Make a folder with a new name in this one. It is removed when the process ends."""
-        made = self._child(f"{prefix}{uuid.uuid4().hex}")
-        self._fs.mkdirs(made)
+        name = self.claim_name(prefix)
+        self._fs.mkdirs(self._child(name))
 
         @atexit.register
         def remove_unless_the_jvm_is_gone() -> None:
             with suppress(Py4JError, ConnectionError):
-                self._fs.delete(made, True)
+                self.remove_claimed(name)
 
-        return made.toString()
+        return self._child(name).toString()
 
     def add_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole. An existing file is never replaced."""
-        draft = self._child(f".draft-{uuid.uuid4().hex}")
+        draft = self._path(self._child(name).getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(self._child(name)) or not self._fs.rename(draft, self._child(name)):
+        if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.location}/{name}")

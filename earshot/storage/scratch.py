@@ -6,16 +6,17 @@ Each process makes one folder of its own there, and removes that folder, and not
 from __future__ import annotations
 
 import tempfile
-import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.sizes import fits_in_broadcast, fits_in_one_task
-from earshot.storage.files import Folder, escape_glob
+from earshot.storage.files import Folder
 
-_own_folders: dict[str, str] = {}
+_own_folders: dict[str, Folder] = {}
+_tables: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -27,16 +28,17 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def _scratch_root(spark: SparkSession) -> Folder:
     shared = _shared_folder(spark)
     if shared not in _own_folders:
-        _own_folders[shared] = Folder(spark, shared).add_temporary_folder("earshot-")
+        _own_folders[shared] = Folder(spark, Folder(spark, shared).add_temporary_folder("earshot-"))
     return _own_folders[shared]
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
     """A location that nothing has used before."""
-    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    root = _scratch_root(spark)
+    return f"{root.location}/{root.claim_name(f'{label}-')}"
 
 
 def or_scratch(spark: SparkSession, output: str | None) -> str:
@@ -51,9 +53,19 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     the plan, and gives later joins the true size of the rows.
     """
     spark = rows.sparkSession
-    location = scratch_location(spark, label)
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(escape_glob(location))
+    root = _scratch_root(spark)
+    name = root.claim_name(f"{label}-")
+    rows.write.parquet(f"{root.location}/{name}")
+    table = spark.read.schema(rows.schema).parquet(root.glob(name))
+    _tables[table] = root, name
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Free the files of a frame that `materialize` returned. Other frames have none to free."""
+    if table in _tables:
+        root, name = _tables.pop(table)
+        root.remove_claimed(name)
 
 
 def reusable(rows: DataFrame, label: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
@@ -140,12 +141,28 @@ def review(podcast: str, author: str, rating: float = 5.0, **others: str) -> tup
     return podcast, row["title"], row["content"], rating, author, row["created_at"]
 
 
+def bridged_audiences(spark) -> DataFrame:
+    """Reviews of 200 circles of ten podcasts by thirty fans each, and a few across circles."""
+    pick, links = random.Random(1), []
+    for circle in range(200):
+        for fan in range(30):
+            heard = pick.sample(range(10), 4)
+            links += [(f"{circle}-{podcast}", f"{circle}-{fan}", 5.0) for podcast in heard]
+        for either in (circle, (circle + 1) % 200):
+            links += [(f"{either}-{pick.randrange(10)}", f"{it}{circle}", 5.0) for it in "xy"]
+    return frame(spark, "podcast_id string, author_id string, rating double", links)
+
+
 def busiest_share(result: DataFrame) -> float:
     """The share of the rows that the fullest partition holds."""
     sizes = Counter(row[0] for row in result.select(F.spark_partition_id(), "*").collect())
     return max(sizes.values()) / sizes.total()
 
 
+def files_below(folder: Path | str, pattern: str = "*") -> list[Path]:
+    return sorted(path for path in Path(folder).rglob(pattern) if path.is_file())
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

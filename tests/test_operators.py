@@ -12,6 +12,8 @@ from earshot.operators.joins import JoinIndex, fan_out_join, skew_join, unseen_r
 from earshot.operators.projection import EVERY_ROW, with_range, with_terms
 from earshot.operators.ranking import top_per_group
 from earshot.operators.sequences import Sequences, as_of_join
+from earshot.operators.sieve import sieve
+from earshot.storage.scratch import materialize
 from tests.support import busiest_share, frame, physical_plan, rows, settings
 
 
@@ -62,6 +64,24 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark):
             assert ("Broadcast" in physical_plan(skew_join(left, right, "key"))) == is_broadcast
 
 
+def test_what_only_looks_small_is_not_broadcast(spark):
+    equal_rows = spark.range(30_000_000).selectExpr("0L AS key", "'same' AS name")
+    long_rows = spark.range(20_000).selectExpr("id AS key", "repeat('same', 2500) AS name")
+    few = spark.range(6000).selectExpr("0L AS key", "id")
+    for lookup in (materialize(equal_rows), materialize(long_rows), few.join(few[["key"]], "key")):
+        assert sizes.looks_small(lookup)
+        assert not sizes.fits_in_broadcast(lookup) and not sizes.fits_in_one_task(lookup)
+        assert "Broadcast" not in physical_plan(skew_join(few, lookup, "key", "left"))
+
+
+def test_the_sieve_passes_every_listed_key_and_few_others(spark):
+    listed = spark.range(0, 20_000, 10).selectExpr("int(id) AS id")
+    parts = sieve(spark.range(20_000), listed, "id")
+    suspects, cleared = ({key for (key,) in part.collect()} for part in parts)
+    assert suspects >= set(range(0, 20_000, 10)) and len(suspects) < 2100
+    assert cleared == set(range(20_000)) - suspects
+
+
 def test_size_limits_follow_the_size_of_a_partition(spark):
     assert sizes.fits_in_one_task(spark.range(1000))
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
