@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.ranking import first_per_group
-from earshot.operators.sizes import fits_in_one_task, input_bytes
+from earshot.operators.sizes import input_bytes, is_read_by_few_tasks
 from earshot.storage.files import escape_glob
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -19,7 +19,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """`documents.parquet` in the folder. A table that one task would read is dealt to all cores."""
     docs = spark.read.schema(DOCUMENTS).parquet(f"{escape_glob(data_dir)}/documents.parquet")
     tasks = min(spark.sparkContext.defaultParallelism, input_bytes(docs) // _LEAST_BYTES_PER_TASK)
-    return docs.repartition(tasks) if tasks > 1 and fits_in_one_task(docs) else docs
+    return docs.repartition(tasks) if tasks > 1 and is_read_by_few_tasks(docs) else docs
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.sieve import sieve
 from earshot.operators.joins import skew_join
+from earshot.operators.sieve import sieve
 from earshot.storage.scratch import materialize
 
 _VERDICT = ("keep_id", "group_size", "kept")
@@ -50,7 +50,7 @@ def _judge(docs: DataFrame, keep: str, content_hash: Callable[[Column], Column])
     suspects = materialize(suspects.withColumn("row_no", F.monotonically_increasing_id()), "copies")
 
     alone = cleared.unionByName(suspects.where("count IS NULL").select("row", "hash"))
-    copies = suspects.where("count IS NOT NULL")
+    copies = suspects.where("count IS NOT NULL").drop("count")
     precedence = F.struct(
         doc_id.isNull().alias("unnamed"),
         (doc_id if keep == "smallest" else F.bitwise_not(doc_id)).alias("order"),
