@@ -18,10 +18,22 @@ from earshot.llm.corpus import whole_text
 
 SLAB_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 _BYTES_PER_ROW = 256
 _SUM_BLOCK = 128
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Make the session's Arrow batches small, unless it has chosen their size itself.
+
+    A batch is copied several times outside the JVM's heap on its way to Python and back. At
+    Spark's default size, those copies take more than an executor's usual memory overhead.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def slabs(texts: pa.Array, slab_bytes: int = SLAB_BYTES) -> Iterator[slice]:
     """Slices of about `slab_bytes` of whole texts. Working memory follows a slab, not a batch."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
@@ -40,7 +52,8 @@ def with_text_columns(
     schema: str,
     slab_bytes: int = SLAB_BYTES,
 ) -> DataFrame:
-    """Add the columns of `schema`, for which `compute` gives one array each from a slab of texts."""
+    """Add the columns of `schema`, which `compute` gives as one array each for a slab of texts."""
+    limit_batches(docs.sparkSession)
     struct = StructType.fromDDL(schema)
     names, arrow_type = struct.names, to_arrow_type(struct)
 
@@ -65,6 +78,7 @@ def sum_over_texts(
     Tasks add up their own slabs and then exchange the totals in blocks, so that only one vector
     is collected, whatever the number of tasks. Integers make the sum independent of its order.
     """
+    limit_batches(rows.sparkSession)
     blocks = -(-size // _SUM_BLOCK)
 
     def as_blocks(total: np.ndarray) -> pa.RecordBatch:
