@@ -21,6 +21,12 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def from_raw_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The binary array whose values lie in the bytes of `data` between the 64-bit `offsets`."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def byte_strings(values: pa.Array) -> list[bytes]:
     return values.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
@@ -34,7 +40,7 @@ def padded_code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Split at ASCII white space: each word's text, its place among the distinct words, and those."""
+    """Split at ASCII white space: each word's text, its place among distinct words, and those."""
     lists = pc.ascii_split_whitespace(texts)
     words = lists.flatten()
     real = pc.not_equal(pc.binary_length(words), 0)

@@ -21,9 +21,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.arrays import raw_bytes, slices_by_weight
+from earshot.llm.arrays import byte_strings, from_raw_bytes, raw_bytes, slices_by_weight
 from earshot.llm.lexicon import SLAB_BYTES, Lexicon
-from earshot.llm.tasks import PerWorker, with_text_columns
+from earshot.llm.tasks import PerWorker, limit_batches, with_text_columns
 
 # The split pattern of GPT-2: contractions, then letters, digits or signs with a leading blank.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,13 +58,13 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     They are bytes because a list of ids may end inside a character. A null list gives no bytes,
     and neither does a null id. An id outside the vocabulary fails the job.
     """
+    limit_batches(encoded.sparkSession)
     spellings = PerWorker(encoded.sparkSession, _spellings_by_id, ranks)
 
     def spell(id_lists: pa.ListArray) -> pa.Array:
         data, ends = raw_bytes(spellings.get().take(id_lists.flatten()))
-        offsets = ends[np.append(0, np.cumsum(_lengths(id_lists)))].astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.binary(), len(id_lists), buffers)
+        offsets = ends[np.append(0, np.cumsum(_lengths(id_lists)))]
+        return from_raw_bytes(data, offsets).cast(pa.binary())
 
     @F.arrow_udf("binary")
     def decoded(id_lists: pa.Array) -> pa.Array:
@@ -146,17 +146,17 @@ class MergeReplay:
 def _build_lexicon(ranks: dict[bytes, int], pattern: str) -> Lexicon:
     replay, splitter = MergeReplay(ranks), regex.compile(pattern)
 
-    def encode_fragments(fragments: list[bytes]) -> Iterator[bytes]:
+    def encode_fragments(fragments: pa.Array) -> pa.Array:
         split = [
             [match[0].encode() for match in splitter.finditer(fragment.decode())]
-            for fragment in fragments
+            for fragment in byte_strings(fragments)
         ]
         distinct = {word for words in split for word in words}
         # A word that is a token is taken as it is, whether or not merges would lead to it.
         packed = {word: array("i", [ranks[word]]) for word in distinct if word in ranks}
         others = list(distinct - packed.keys())
         packed.update(zip(others, (array("i", ids) for ids in replay.apply(others))))
-        return (b"".join(map(packed.__getitem__, words)) for words in split)
+        return pa.array([b"".join(map(packed.get, words)) for words in split], pa.large_binary())
 
     return Lexicon(encode_fragments, cut=pattern == SPLIT_PATTERN)
 

@@ -1,56 +1,74 @@
 """Encoding texts by encoding each of their distinct fragments once.
 
-The usual split patterns never let a token run from a visible character into white space, or from
-a letter into a comma or full stop. Texts can be cut there without changing their ids, and a corpus
-has far fewer distinct fragments than words.
+The usual split patterns never let a token run from a visible character into white space, from a
+letter into a sign, or out of a lone line feed. Texts can be cut there without changing their ids,
+and a corpus has far fewer distinct fragments than words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from earshot.llm.arrays import byte_strings, raw_bytes
+from earshot.llm.arrays import from_raw_bytes, raw_bytes, slices_by_weight
 
-SLAB_BYTES = 2 << 20
+SLAB_BYTES = 8 << 20
 
-_MEMORY_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 128
-# The last two UTF-8 bytes of each white-space character beyond ASCII, as one number.
-_WIDE_SPACE_ENDS = [
-    int.from_bytes(chr(point).encode()[-2:], "big")
-    for point in range(0x80, 0x3001)
-    if chr(point).isspace()
-]
+# The letters of one or two UTF-8 bytes that stay letters when composed and lower-cased.
+PLAIN_LETTERS = "".join(
+    letter
+    for letter in map(chr, range(0x800))
+    if letter.lower().isalpha() and unicodedata.is_normalized("NFC", letter)
+)
+
+_MEMORY_BYTES = 64 << 20
+_NEW_BYTES_PER_CALL = 256 << 10
+
+_BLANK, _SIGN = 1, 2
+_KIND_OF_BYTE = bytes(
+    _BLANK if byte in b" \n" else _SIGN if byte in b"!#$%&*,.:;?" else 0 for byte in range(256)
+)
+_SPACES = [space for space in map(chr, range(0x3001)) if space.isspace()]
+
+
+def _endings(characters) -> np.ndarray:
+    """Which pairs of bytes may be the last two of a text that ends in one of the characters."""
+    table = np.zeros((256, 256), bool)
+    for *earlier, last in (character.encode() for character in characters):
+        table[earlier[-1] if earlier else slice(None), last] = True
+    return table.ravel()
+
+
+_MAY_END_SPACE, _ENDS_LETTER = _endings(_SPACES), _endings(PLAIN_LETTERS)
+_MAY_START_SPACE = np.isin(np.arange(256), [space.encode()[0] for space in _SPACES])
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
     """The positions in UTF-8 bytes at which such a cut is certainly allowed."""
-    blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-    last = data.take(blanks - 1, mode="clip")
-    last_two = data.take(blanks - 2, mode="clip").astype(np.int32) << 8 | last
-    after_visible = (last > ord(" ")) & ~np.isin(last_two, _WIDE_SPACE_ENDS)
-
-    stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
-    lowered = data.take(stops - 1, mode="clip") | 0x20
-    after_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
-    return np.concatenate([blanks[after_visible], stops[after_letter]])
+    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+    places = np.flatnonzero(kinds != 0)
+    before = data.take(places - 2, mode="clip").astype(np.intp) << 8
+    before |= data.take(places - 1, mode="clip")
+    cuts = places[np.where(kinds[places] == _SIGN, _ENDS_LETTER[before], ~_MAY_END_SPACE[before])]
+    line_starts = cuts[data[cuts] == ord("\n")] + 1
+    return np.append(cuts, line_starts[~_MAY_START_SPACE[data.take(line_starts, mode="clip")]])
 
 
 class Lexicon:
     """Remembers the ids of the fragments met so far, within a fixed amount of memory.
 
-    `encode_fragments` gives the ids of each fragment as packed 32-bit integers. Without `cut`,
-    every text is one fragment.
+    `encode_fragments` maps an array of fragments to one of their ids, packed as 32-bit integers.
+    Without `cut`, every text is one fragment.
     """
 
-    def __init__(self, encode_fragments: Callable[[list[bytes]], Iterable[bytes]], cut: bool):
+    def __init__(self, encode_fragments: Callable[[pa.Array], pa.Array], cut: bool):
         self._encode_fragments = encode_fragments
         self._cut = cut
-        self._known: dict[bytes, bytes] = {}
-        self._bytes_held = 0
+        self._forget()
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.ListArray:
         """The ids of each text, followed by `end_id` if one is given."""
@@ -60,24 +78,33 @@ class Lexicon:
         if self._cut:
             is_bound[safe_cuts(data)] = True
         bounds = np.flatnonzero(is_bound)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-        fragments = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
-        coded = fragments.dictionary_encode()
-        packed, ends = raw_bytes(self._look_up(byte_strings(coded.dictionary)).take(coded.indices))
+        coded = from_raw_bytes(data, bounds).dictionary_encode()
+        packed, ends = raw_bytes(self._look_up(coded.dictionary).take(coded.indices))
         ids, id_offsets = packed.view(np.int32), ends[np.searchsorted(bounds, offsets)] // 4
         if end_id is not None:
             ids = np.insert(ids, id_offsets[1:], end_id)
             id_offsets += np.arange(len(id_offsets))
         return pa.ListArray.from_arrays(pa.array(id_offsets, pa.int32()), ids)
 
-    def _look_up(self, fragments: list[bytes]) -> pa.Array:
-        if self._bytes_held > _MEMORY_BYTES:
-            self._known, self._bytes_held = {}, 0
-        found = list(map(self._known.get, fragments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        new = [fragments[place] for place in missing]
-        for place, fragment, ids in zip(missing, new, self._encode_fragments(new), strict=True):
-            found[place] = self._known[fragment] = ids
-            self._bytes_held += _BYTES_PER_ENTRY + len(fragment) + len(ids)
-        return pa.array(found, pa.large_binary())
+    def _forget(self) -> None:
+        self._fragments: list[pa.Array] = []
+        self._ids: list[pa.Array] = []
+
+    def _look_up(self, wanted: pa.Array) -> pa.Array:
+        if sum(part.nbytes for part in self._fragments + self._ids) > _MEMORY_BYTES:
+            self._forget()
+        # Probing the few wanted fragments with the known ones needs no lasting hash table.
+        matches = pc.index_in(pa.chunked_array(self._fragments, wanted.type), wanted)
+        found = pa.chunked_array(self._ids, wanted.type).filter(matches.is_valid()).chunks
+        known = matches.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(wanted)), known)
+
+        new = wanted.take(missing)
+        for part in slices_by_weight(pc.binary_length(new).to_numpy(), _NEW_BYTES_PER_CALL):
+            found.append(self._encode_fragments(new[part]))
+            self._fragments.append(new[part])
+            self._ids.append(found[-1])
+        places = np.empty(len(wanted), np.int64)
+        places[np.append(known, missing)] = np.arange(len(wanted))
+        return pa.chunked_array(found, wanted.type).combine_chunks().take(places)

@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from earshot.llm.arrays import slices_by_weight
-from earshot.llm.lexicon import SLAB_BYTES, Lexicon, safe_cuts
+from earshot.llm.arrays import byte_strings, from_raw_bytes
+from earshot.llm.lexicon import PLAIN_LETTERS, SLAB_BYTES, Lexicon, safe_cuts
 from earshot.llm.tasks import PerWorker, with_text_columns
 
-_BYTES_PER_CALL = 16 << 10
-
 # Steps of a tokenizer, as its file spells them, under which texts may be cut into fragments:
 # those that split at least where the lexicon cuts, and those that don't look across a cut.
 _SPLITTING_STEPS = [
@@ -30,11 +29,12 @@ _SPLITTING_STEPS = [
     },
 ]
 _LOCAL_STEPS = [
-    {"type": "ByteLevel", "add_prefix_space": False},
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
     {"type": "Lowercase"},
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
+_CONTEXT_FLAGS = ("lstrip", "rstrip", "single_word")
 
 
 @dataclass(frozen=True)
@@ -78,9 +78,10 @@ def _allows_cuts(definition: dict) -> bool:
         return any(step | settings == step for settings in known)
 
     def stays_whole(token: dict) -> bool:
-        has_cut = safe_cuts(np.frombuffer(token["content"].encode(), np.uint8)).size
-        has_space = any(map(str.isspace, token["content"]))
-        return not (has_cut or has_space or token["rstrip"] or token["single_word"])
+        content = token["content"]
+        has_cut = safe_cuts(np.frombuffer(content.encode(), np.uint8)).size
+        is_wordlike = content.isalpha() or any(map(str.isspace, content))
+        return not (has_cut or is_wordlike or any(map(token.get, _CONTEXT_FLAGS)))
 
     splitting = steps("pre_tokenizer", "pretokenizers")
     others = steps("normalizer", "normalizers") + splitting[1:]
@@ -96,13 +97,44 @@ def _build_lexicon(definition: str, specials_as_text: bool, cut: bool) -> Lexico
     tokenizer.encode_special_tokens = specials_as_text
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return Lexicon(_FragmentEncoder(tokenizer) if cut else partial(_encode_texts, tokenizer), cut)
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    decoded = [text.decode() for text in byte_strings(texts)]
+    encoded = tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+    offsets = np.searchsorted(encoded.word_ids, np.arange(len(texts) + 1))
+    return from_raw_bytes(np.array(encoded.ids, np.int32), 4 * offsets)
 
-    def encode_fragments(fragments: list[bytes]) -> Iterator[bytes]:
-        for part in slices_by_weight(np.fromiter(map(len, fragments), np.int64), _BYTES_PER_CALL):
-            texts = [fragment.decode() for fragment in fragments[part]]
-            encoded = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoded.ids, np.int32).tobytes()
-            bounds = 4 * np.searchsorted(encoded.word_ids, np.arange(len(texts) + 1))
-            yield from (packed[start:stop] for start, stop in pairwise(bounds.tolist()))
 
-    return Lexicon(encode_fragments, cut)
+class _FragmentEncoder:
+    """Hands fragments that are one plain word straight to the tokenizer's model.
+
+    Normalising and splitting take two thirds of the library's time, yet only respell such a word
+    letter by letter. So the library is asked once how it respells each letter.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def respelled(text: str) -> str:
+            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return "".join(word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+        self._tokenizer = tokenizer
+        self._spelling = {ord(letter): respelled(letter) for letter in PLAIN_LETTERS}
+        self._spelling[ord(" ")] = respelled(" a").removesuffix("a")
+
+    def __call__(self, fragments: pa.Array) -> pa.Array:
+        texts = fragments.cast(pa.large_string())
+        is_word = pc.match_substring_regex(texts, f"^ ?[{PLAIN_LETTERS}]+$")
+        is_word = is_word.to_numpy(zero_copy_only=False)
+        words = self._encode_words(fragments.filter(is_word))
+        others = _encode_texts(self._tokenizer, fragments.filter(~is_word))
+        places = np.where(is_word, is_word.cumsum(), len(words) + (~is_word).cumsum()) - 1
+        return pa.concat_arrays([words, others]).take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        split, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in b"\n".join(byte_strings(words)).decode().translate(self._spelling).split():
+            ids += [token.id for token in split(word)]
+            offsets.append(len(ids))
+        return from_raw_bytes(np.array(ids, np.int32), 4 * np.array(offsets))
