@@ -2,7 +2,8 @@
 
 Friesen and Langston, "Analysis of a Compound Bin Packing Algorithm" (1991). A bin is filled with
 the longest pieces that fit. Its shortest piece is then exchanged for two unpacked ones, if those
-leave a smaller gap.
+leave a smaller gap. As in the paper, both must be longer than a sixth of a bin, which saves the
+shortest pieces for the gaps that nothing else can fill.
 
 The method looks at lengths only, and there are at most `capacity` different ones. So it is run
 once on the histogram of the whole corpus, and each piece finds its place from its rank among the
@@ -139,7 +140,8 @@ def _exchange_shortest(content: list[int], unpacked: np.ndarray, capacity: int)
     """Put the best two unpacked pieces in place of the bin's last, if they fill it better."""
     shortest = content[-1]
     room = capacity - sum(content) + shortest
-    lengths = np.flatnonzero(unpacked[:room]).tolist()
+    least = capacity // 6 + 1
+    lengths = (least + np.flatnonzero(unpacked[least:room])).tolist()
     best, low, high = [shortest], 0, len(lengths) - 1
     while low < high or (low == high and unpacked[lengths[low]] > 1):
         pair = [lengths[high], lengths[low]]
