@@ -3,11 +3,13 @@
 Spark's JSON functions stop reading after the first value, so they accept `{"a": 1} junk`, and
 its variant type rejects objects that repeat a name. Documents are therefore kept as text. To
 validate one, it is parsed inside an envelope whose closing seal is only reached, in its right
-place, if the text is exactly one well-formed value.
+place, if the text is exactly one well-formed value. The envelope's names are drawn at random in
+each process, so no text can imitate them.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -16,21 +18,47 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
+_SEAL = f"s{secrets.token_hex(8)}"
 
-def _sealed_value(text: Column | str, value_type: str) -> Column:
-    """An array of the text's one value; null if the text is malformed or holds another type."""
-    envelope = F.concat(F.lit('{"earshot_values":['), text, F.lit('],"earshot_seal":true}'))
-    schema = f"earshot_values array<{value_type}>, earshot_seal boolean, damage string"
+# A JSON number that a double may not hold exactly: it is long, or has an exponent of three digits.
+_FRAGILE_NUMBER = (
+    r"(?=[-.\d]{17}|[-.\d]++[eE][+-]?\d{3})"
+    r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=[ \t\r\n]*+[,\]}])"
+)
+
+
+def _with_fragile_numbers_quoted(text: Column | str) -> Column:
+    """The text with such numbers as marked strings, which Spark's parser copies as they are."""
+    others = rf'(?:"{_STRING_CONTENT}"|[^-"\d]++|(?!{_FRAGILE_NUMBER})[-+.\deE]++)*+'
+    return F.regexp_replace(text, rf"\G({others})({_FRAGILE_NUMBER})", f'$1"{_SEAL}$2{_SEAL}"')
+
+
+def _with_numbers_restored(text: Column) -> Column:
+    unmarked = F.regexp_replace(text, f'"?{_SEAL}"?', "")
+    return F.when(text.contains(_SEAL), unmarked).otherwise(text)
+
+
+def _sealed_value(text: Column | str, fields: Iterable[str] | None) -> Column:
+    """An array that starts with the text's one value; null if the text is malformed.
+
+    Given `fields`, such as "name: string", the value must be an object, else it is read as text.
+    """
+    value_type = "string" if fields is None else f"struct<{', '.join([*fields, f'{_SEAL}: int'])}>"
+    seal = f'{{"{_SEAL}":1}}'
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    schema = f"{_SEAL} array<{value_type}>, damage string"
     parsed = F.from_json(envelope, schema, _STRICT | {"columnNameOfCorruptRecord": "damage"})
-    sealed = F.filter(
-        F.array(parsed),
-        lambda it: it["earshot_seal"] & it["damage"].isNull() & (F.size(it["earshot_values"]) == 1),
-    )
-    return F.get(sealed, 0)["earshot_values"]
 
+    def is_intact(opened: Column) -> Column:
+        second = F.get(opened[_SEAL], 1)
+        is_seal = second == seal if fields is None else second[_SEAL] == 1
+        return opened["damage"].isNull() & is_seal
+
+    return F.get(F.filter(F.array(parsed), is_intact), 0)[_SEAL]
 
-def _is_sealed(text: Column | str, value_type: str) -> Column:
-    return _sealed_value(text, value_type).isNotNull()
+
+def _is_sealed(text: Column | str, fields: Iterable[str] | None) -> Column:
+    return _sealed_value(text, fields).isNotNull()
 
 
 def _opens_object(text: Column | str) -> Column:
@@ -44,12 +72,12 @@ def is_blank(text: Column | str) -> Column:
 
 def is_json_object(text: Column | str) -> Column:
     """Whether the text is exactly one JSON object. Its values are skipped, not built."""
-    return F.when(_opens_object(text), _is_sealed(text, "struct<>")).otherwise(False)
+    return F.when(_opens_object(text), _is_sealed(text, [])).otherwise(False)
 
 
 def is_json(text: Column | str) -> Column:
     """Whether the text is exactly one JSON value of any type; false for null."""
-    as_object, as_any = _is_sealed(text, "struct<>"), _is_sealed(text, "string")
+    as_object, as_any = _is_sealed(text, []), _is_sealed(text, None)
     return F.when(_opens_object(text), as_object).otherwise(as_any)
 
 
@@ -59,8 +87,14 @@ def text_fields(document: Column | str, names: Iterable[str]) -> Column:
     A string gives its value, any other value its JSON text, and JSON null or no field gives null.
     One parse both checks the text and reads all the fields.
     """
-    fields = ", ".join(f"`{name}`: string" for name in names)
-    return F.get(_sealed_value(document, f"struct<{fields}>"), 0)
+    names = list(names)
+
+    def restored(fields: Column) -> Column:
+        return F.struct(*(_with_numbers_restored(fields[name]).alias(name) for name in names))
+
+    quoted = _with_fragile_numbers_quoted(document)
+    values = _sealed_value(quoted, [f"`{name}`: string" for name in names])
+    return F.get(F.transform(F.slice(values, 1, 1), restored), 0)
 
 
 def text_array(document: Column | str, name: str) -> Column:
@@ -74,11 +108,12 @@ def first_object(text: Column | str, name: str) -> Column:
     Read as text, an object looks like a string that spells one. A second parse tells them apart,
     but only where some string may open with a brace.
     """
-    elements = F.get(_sealed_value(text, f"struct<`{name}`: array<string>>"), 0)[name]
+    quoted = _with_fragile_numbers_quoted(text)
+    elements = F.get(_sealed_value(quoted, [f"`{name}`: array<string>"]), 0)[name]
     may_be_string = F.contains(text, F.lit('"{')) | F.contains(text, F.lit('"\\u007'))
     is_no_string = ~may_be_string | text_fields(text, [name])[name].startswith("[{")
     first = F.filter(F.slice(elements, 1, 1), lambda it: it.startswith("{") & is_no_string)
-    return F.get(first, 0)
+    return F.get(F.transform(first, _with_numbers_restored), 0)
 
 
 def field_count(document: Column | str) -> Column:

@@ -19,6 +19,13 @@ _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _UNPACKED_PREFIX = "file_name="
 _LINES_PER_PART = 100_000
 
+# Readers strip a byte order mark from the start of a file, and folder names are limited to 255
+# bytes once escaped. Where that would do harm, an unpacked line starts with two guards, and
+# between them stands the name of its file.
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_GUARD = "\N{WORD JOINER}"
+_LONGEST_PLAIN_NAME = 80
+
 
 def _percent_decoded(text: Column) -> Column:
     decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
@@ -30,9 +37,13 @@ def _with_file_name(lines: DataFrame, folder: Folder) -> DataFrame:
     entry = _percent_decoded(F.substring_index(below_folder, "/", 1))
     name = F.col("entry")
     unpacked_name = _percent_decoded(F.substr(name, F.lit(len(_UNPACKED_PREFIX) + 1)))
+    is_unpacked = name.startswith(_UNPACKED_PREFIX)
+    is_guarded = is_unpacked & F.col("value").startswith(_GUARD)
+    guarded = F.split("value", _GUARD, 3)
+    file_name = F.when(is_guarded, F.url_decode(guarded[1])).when(is_unpacked, unpacked_name)
     return lines.select(entry.alias("entry"), "value").select(
-        F.when(name.startswith(_UNPACKED_PREFIX), unpacked_name).otherwise(name).alias("file_name"),
-        F.col("value").alias("line_text"),
+        file_name.otherwise(name).alias("file_name"),
+        F.when(is_guarded, guarded[2]).otherwise(F.col("value")).alias("line_text"),
     )
 
 
@@ -60,9 +71,20 @@ def read_whole_files(spark: SparkSession, location: str, pattern: str) -> DataFr
 
 def unpack_lines(archive: DataFrame, location: str) -> None:
     """Add the files of a delivery, kept as (file_name, line_no, line_text), to a folder."""
+    name, text = F.col("file_name"), F.col("line_text")
+    is_long = F.octet_length(name) > _LONGEST_PLAIN_NAME
+    # A shortened name keeps both its ends, by which patterns select files.
+    shortened = F.concat(F.left(name, F.lit(24)), F.md5(name), F.right(name, F.lit(24)))
+    needs_guard = is_long | text.startswith(_BYTE_ORDER_MARK) | text.startswith(_GUARD)
+    guarded = F.concat(F.lit(_GUARD), F.url_encode(name), F.lit(_GUARD), text)
     part = F.floor(F.col("line_no") / _LINES_PER_PART)
     (
-        archive.repartition(partitions_for(archive), "file_name", part)
+        archive.select(
+            F.when(is_long, shortened).otherwise(name).alias("file_name"),
+            "line_no",
+            F.when(needs_guard, guarded).otherwise(text).alias("line_text"),
+        )
+        .repartition(partitions_for(archive), "file_name", part)
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line_text")
         .write.mode("append")

@@ -112,6 +112,28 @@ def test_field_types_equal_those_of_a_parsed_document(spark, documents):
     assert list(map(dict, found)) == expected
 
 
+def test_a_text_cannot_close_the_envelope_that_it_is_checked_in(spark):
+    texts = [
+        '{"collectionId":1,"artistName":"a"}],"earshot_seal":true} junk',
+        '{"a":1}],"other":[{}',
+        '{"a":1},{}]} junk',
+        '{"a":1},{"b":[1',
+        '{"a":1},"',
+        '{1e999:1,"a":1}',
+        '{"a":01.5e999}',
+    ]
+    for check in (json_text.is_json("text"), json_text.text_fields("text", ["a"]).isNotNull()):
+        assert evaluate(spark, check, texts) == [False] * len(texts)
+
+
+@pytest.mark.parametrize("number", ["0.12345678901234567890123", "1e999", "-2.5E-400", "9" * 30])
+def test_numbers_that_no_double_holds_are_kept_as_written(spark, number):
+    document = f'{{"a":{number},"b":"x:{number},","c":[1.5,{number}]}}'
+    assert_maps(spark, json_text.first_object("text", "r"), {f'{{"r": [{document}]}}': document})
+    fields = (number, f"x:{number},", f"[1.5,{number}]")
+    assert_maps(spark, json_text.text_fields("text", "abc"), {document: fields})
+
+
 def test_first_object_is_never_a_string_that_spells_one(spark):
     expected = {
         '{"results": [{"a": "{"}, 2]}': '{"a":"{"}',
