@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
+from itertools import groupby
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.calendar import month_label
 from earshot.operators.constraints import check_constraints
+from earshot.operators.sieve import sieve
+from earshot.operators.sizes import has_known_size, input_bytes, partition_bytes
 from earshot.schemas import TableSpec
-from earshot.sources.literal import no_rows
-from earshot.storage.dataset import Commit, Dataset
+from earshot.sources.literal import literal_rows, no_rows
+from earshot.storage.dataset import Commit, Dataset, part_of, write_of
 from earshot.storage.files import escape_glob
 
+_MOST_BUCKETS = 4096
+
 
 class Table(Dataset):
     """The table `spec` below `root`. Rows are written, then checked, then published."""
@@ -28,9 +35,15 @@ class Table(Dataset):
         return Table(self.spark, self.root, self.spec.extended(**types))
 
     def read(self) -> DataFrame:
-        """The rows published now. Later writes don't change the returned frame."""
+        """The rows published now. The next write doesn't change the returned frame."""
         return self.scan(self.latest().folders)
 
+    def read_filled(self) -> DataFrame:
+        """`read`, for callers to whom a table that was never loaded is not an empty one."""
+        if not self.is_filled():
+            raise FileNotFoundError(f"{self.location} has not been filled")
+        return self.read()
+
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Publish `rows` in place of the table's content and return them as stored."""
         return self._publish(rows, self.latest(), [], notes)
@@ -40,58 +53,144 @@ class Table(Dataset):
         base = self.latest()
         return self._publish(rows, base, base.folders, notes)
 
+    def scan(self, folders: list[str]) -> DataFrame:
+        """The rows of some of the table's published folders."""
+        rows, key = self._stored(folders), self.spec.key
+        shift = self.key_shift()
+        return rows.withColumn(key, F.col(key) - shift) if shift else rows
+
+    def key_shift(self) -> int:
+        """By how much the generated keys in the files exceed those of the table."""
+        return self.latest().notes.get("key_shift", 0) if self.spec.generated_key else 0
+
+    def bookmark(self) -> dict[str, Any]:
+        """The present end of a table with generated keys, to be noted by whoever follows it."""
+        state = self.latest()
+        noted = {name: state.notes.get(name) for name in ("first_write", "last_key")}
+        return noted | {"writes": sorted(set(map(write_of, state.folders)))}
+
+    def rows_after(self, bookmark: dict[str, Any] | None) -> DataFrame | None:
+        """The rows appended since the bookmark; None without one, or if the table was replaced."""
+        state = self.latest()
+        if not bookmark or bookmark["first_write"] != state.notes.get("first_write"):
+            return None
+        later = self.scan([it for it in state.folders if write_of(it) not in bookmark["writes"]])
+        return later.where(F.col(self.spec.key) > (bookmark["last_key"] or 0) - self.key_shift())
+
     def _publish(
         self, rows: DataFrame, base: Commit, kept: list[str], notes: dict[str, Any]
     ) -> DataFrame:
         if self.spec.generated_key:
-            last_key = base.notes.get("last_key", 0) if kept else 0
-            folder, last_key = self._write_with_keys(rows, last_key)
-            notes = notes | {"last_key": last_key}
+            folders, key_notes = self._write_with_keys(rows, base.notes["last_key"] if kept else 0)
+            notes = notes | key_notes | ({} if kept else {"first_write": write_of(folders[0])})
         else:
-            folder = self._write(rows)
+            folders = self._write(self._arranged(rows))
             if self.spec.key or self.spec.required:
                 sharing_the_key = kept if self.spec.key else []
-                check_constraints(self.scan([*sharing_the_key, folder]), self.spec)
-        self.commit(base, [*kept, folder], **notes)
-        return self.scan([folder])
+                check_constraints(self._stored(sharing_the_key + folders), self.spec)
+        self.commit(base, kept + folders, **notes)
+        return self.scan(folders)
 
-    def _write_with_keys(self, rows: DataFrame, last_key: int) -> tuple[str, int]:
-        """Write rows with keys above `last_key`; return the folder and the greatest key in use.
+    def _write_with_keys(self, rows: DataFrame, last_key: int) -> tuple[list[str], dict[str, int]]:
+        """Write rows with keys above `last_key`; return the folders and the notes on the keys.
 
         Each task numbers its rows within a range of its own, so keys have gaps but cost no
-        shuffle. A table's keys start at 1: in the rare case that the first task of its first
-        load has no rows, they are shifted down.
+        shuffle. A table's keys start at 1. If the first tasks of its first load have no rows,
+        readers subtract the difference, which saves writing the load again.
         """
-        key = self.spec.key
-        folder = self._write(rows.withColumn(key, F.monotonically_increasing_id() + last_key + 1))
-        lowest, highest = check_constraints(self.scan([folder]), self.spec)
-        if highest is None:
-            return folder, last_key
-        shift = 0 if last_key else lowest - 1
-        if shift:
-            folder = self._write(self.scan([folder]).withColumn(key, F.col(key) - shift))
-        return folder, highest - shift
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = self.new_folder()
-        rows.selectExpr(*self.spec.casts).write.parquet(self.path_of(folder))
-        return folder
+        keys = F.monotonically_increasing_id() + last_key + 1
+        folders = self._write(self._arranged(rows).withColumn(self.spec.key, keys))
+        lowest, highest = check_constraints(self._stored(folders), self.spec)
+        shift = {} if last_key else {"key_shift": (lowest or 1) - 1}
+        return folders, {"last_key": highest or last_key} | shift
 
-    def scan(self, folders: list[str]) -> DataFrame:
-        """The rows of some of the table's folders. Each folder holds one write."""
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are to be written. A column `part` sorts them into folders."""
+        return rows.select(*self.spec.supplied_columns)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        write, parts = self.new_folder(), [name for name in rows.columns if name == "part"]
+        typed = rows.selectExpr(*self.spec.casts, *parts)
+        typed.write.partitionBy(*parts).parquet(self.path_of(write))
+        found = self._folder.names(f"{write}/part=*") if parts else []
+        return [f"{write}/{part}" for part in found] or [write]
+
+    def _stored(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.spec.types)
         paths = [escape_glob(self.path_of(folder)) for folder in folders]
         return self.spark.read.schema(self.spec.ddl).parquet(*paths)
 
 
+class MonthlyTable(Table):
+    """A table of reviews whose writes have one folder per month of `created_at`.
+
+    It may have been filled as a plain `Table`, which needs no shuffle. Such rows are in no month's
+    folder until `lay_out` or `compact` moves them there.
+    """
+
+    @staticmethod
+    def month() -> Column:
+        """The label of a row's month, such as `2021-03`."""
+        return F.coalesce(month_label("created_at"), F.lit("none"))
+
+    def read_months(self, months: Collection[str]) -> DataFrame:
+        """The rows of these months. No file of another month is opened."""
+        folders = [it for it in self.latest().folders if part_of(it) in ("", *months)]
+        return self.scan(folders).where(self.month().isin(*months))
+
+    def lay_out(self) -> None:
+        """Move the rows that were written without regard to months into monthly folders."""
+        base = self.latest()
+        mixed = [folder for folder in base.folders if not part_of(folder)]
+        if mixed and not self._stored(mixed).isEmpty():
+            self._rewrite(base, mixed, self._in_months(self._stored(mixed)))
+
+    def compact(self, rows_per_file: int) -> None:
+        """Rewrite the months that have more files than their rows need; no value changes."""
+        self.lay_out()
+        base = self.latest()
+        rows = self._stored(base.folders).groupBy(self.month()).count()
+        needed = {month: -(-count // rows_per_file) for month, count in rows.collect()}
+        files = self.files_per_month()
+        due = {month: count for month, count in needed.items() if files[month] > count}
+        if due:
+            folders = [folder for folder in base.folders if part_of(folder) in due]
+            file_counts = literal_rows(self.spark, [*due.items()], {"part": "string", "n": "int"})
+            dealt = (
+                self._stored(folders)
+                .withColumn("part", self.month())
+                .join(F.broadcast(file_counts), "part")
+                .repartition(sum(due.values()), "part", F.pmod(F.xxhash64(self.spec.key), "n"))
+            )
+            self._rewrite(base, folders, dealt)
+        self.free_superseded()
+
+    def files_per_month(self) -> Counter[str]:
+        files = self._stored(self.latest().folders).inputFiles()
+        return Counter(file.split("/")[-2].removeprefix("part=") for file in files)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return self._in_months(super()._arranged(rows))
+
+    def _in_months(self, rows: DataFrame) -> DataFrame:
+        # Adaptive execution merges small months into one task and splits large ones over many.
+        return rows.withColumn("part", self.month()).hint("rebalance", "part")
+
+    def _rewrite(self, base: Commit, folders: list[str], rows: DataFrame) -> None:
+        self.commit(base, [it for it in base.folders if it not in folders] + self._write(rows))
+
+
 class MergingTable(Table):
     """A keyed table that takes frequent changes at the cost of the changes, not of the table.
 
     `merge` reduces any mix of stored and appended rows to the current rows, for example by adding
     up counts or keeping the newest row of each key. Rows given to `append` must already be
-    merged among themselves. Readers merge the folders on the fly, and once there are
-    `max_folders` of them the next append rewrites them as one.
+    merged among themselves. Readers merge the writes on the fly. Beyond `max_writes`, the newest
+    are rewritten as one, but no older write that is much larger. So a row is rewritten only a
+    logarithmic number of times.
+
+    A large write is cut into buckets by a hash of `bucket_by`, and `read_near` skips most of them.
     """
 
     def __init__(
@@ -100,24 +199,63 @@ class MergingTable(Table):
         root: str,
         spec: TableSpec,
         merge: Callable[[DataFrame], DataFrame],
-        max_folders: int = 16,
+        bucket_by: Sequence[str] = (),
+        max_writes: int = 16,
     ):
         super().__init__(spark, root, spec)
         self.merge = merge
-        self.max_folders = max_folders
+        self.bucket_by = bucket_by
+        self.max_writes = max_writes
 
     def read(self) -> DataFrame:
-        folders = self.latest().folders
-        rows = self.scan(folders)
-        return self.merge(rows).select(*self.spec.columns) if len(folders) > 1 else rows
+        oldest, *later = self._writes(self.latest()) or [[]]
+        if not later:
+            return self.scan(oldest)
+        changes = self.scan(sum(later, []))
+        if not self.bucket_by or not part_of(oldest[0]):
+            return self.merge(self.scan(oldest).union(changes)).select(*self.spec.columns)
+        # Of a large first write, only the rows that a later one may touch are shuffled.
+        contested, untouched = sieve(self.scan(oldest), changes, *self.bucket_by)
+        return untouched.unionByName(self.merge(contested.union(changes)))
 
     def read_unmerged(self) -> DataFrame:
-        """The rows as stored, for callers that pick a few keys before merging."""
+        """The rows as stored, for callers whose own work merges them."""
         return super().read()
 
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The unmerged rows of only those buckets in which some row of `keys` falls."""
+        folders = self.latest().folders
+        counts = {int(part_of(folder).partition("of")[2]) for folder in folders if part_of(folder)}
+        finest = keys.select(self._bucket(max(counts))).distinct().collect() if counts else []
+        touched = {"", *(f"{number % count}of{count}" for (number,) in finest for count in counts)}
+        return self.scan([folder for folder in folders if part_of(folder) in touched])
+
     def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        base = self.latest()
-        if len(base.folders) < self.max_folders:
-            return self._publish(rows, base, base.folders, notes)
-        together = self.scan(base.folders).unionByName(rows.select(*self.spec.columns))
-        return self._publish(self.merge(together), base, [], notes)
+        appended, base = super().append(rows, **notes), self.latest()
+        writes = self._writes(base)
+        if len(writes) > self.max_writes:
+            newest = writes.pop() + writes.pop()
+            while writes and self._bytes(writes[-1]) <= 2 * self._bytes(newest):
+                newest += writes.pop()
+            self._publish(self.merge(self.scan(newest)), base, sum(writes, []), {})
+        return appended
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        rows = super()._arranged(rows)
+        if not self.bucket_by or not has_known_size(rows):
+            return rows
+        # With powers of two, a key's bucket in a large write tells its bucket in any smaller one.
+        shares = input_bytes(rows) // partition_bytes(self.spark)
+        count = min(1 << shares.bit_length(), _MOST_BUCKETS)
+        label = F.concat(self._bucket(count).cast("string"), F.lit(f"of{count}"))
+        return rows.withColumn("part", label).hint("rebalance", "part") if shares else rows
+
+    @staticmethod
+    def _writes(state: Commit) -> list[list[str]]:
+        return [list(folders) for _, folders in groupby(state.folders, write_of)]
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(count))
+
+    def _bytes(self, folders: list[str]) -> int:
+        return input_bytes(self._stored(folders))

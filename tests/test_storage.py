@@ -1,5 +1,7 @@
 """Tables show a write whole or not at all, and only if it keeps their constraints."""
 
+from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,9 +11,9 @@ from pyspark.sql import functions as F
 from earshot.operators.constraints import ConstraintViolation, check_constraints
 from earshot.schemas import TableSpec
 from earshot.storage.files import Folder
-from earshot.storage.scratch import materialize, scratch_location
-from earshot.storage.table import MergingTable, Table
-from tests.support import frame, rows
+from earshot.storage.scratch import materialize, release, scratch_location
+from earshot.storage.table import MergingTable, MonthlyTable, Table
+from tests.support import files_below, frame, rows, settings
 
 COLUMNS = "id bigint, name string"
 KEYED = TableSpec("keyed", {"id": "bigint", "name": "string"}, ("id", "name"), key="id")
@@ -61,6 +63,19 @@ def test_a_reader_keeps_its_state_while_the_table_is_replaced(keyed):
     assert keyed.superseded_folders() == earlier_paths
 
 
+def test_a_process_frees_its_own_old_states_and_nothing_else(keyed):
+    location = Path(keyed.root, KEYED.name)
+    (location / "data-of-an-earlier-process").mkdir()
+    for _ in range(5):
+        keyed.replace(keyed.read())
+    assert keyed.latest().number == 6 and len(list(location.glob("data-*"))) == 3
+    keyed.free_superseded()
+    assert keyed.superseded_folders() == [keyed.path_of("data-of-an-earlier-process")]
+    assert rows(keyed.read()) == [(1, "first")]
+    with pytest.raises(PermissionError):
+        Folder(keyed.spark, keyed.location).remove_claimed("data-of-an-earlier-process")
+
+
 def test_a_writer_that_was_overtaken_is_refused(keyed):
     base = keyed.latest()
     keyed.clear()
@@ -77,6 +92,7 @@ def test_generated_keys_start_at_one_and_rise_with_each_load(spark, tmp_path):
     )
     assert (min(first), none, len({*first, *second})) == (1, [], 80)
     assert max(first) < min(second)
+    assert len(list(tmp_path.glob("numbered/data-*"))) == 3, "each load is written once"
 
 
 def test_repeats_among_generated_keys_are_counted(spark):
@@ -98,12 +114,55 @@ def test_retried_tasks_neither_lose_nor_double_rows(spark, tmp_path):
     assert rows(counts) == [(30_000,) * 3]
 
 
-def test_a_merging_table_compacts_without_changing_its_rows(spark, tmp_path):
+def counts_table(spark, folder, **options) -> MergingTable:
     def add_up(counts):
         return counts.groupBy("name").agg(F.sum("n").alias("n"))
 
     spec = TableSpec("counts", {"name": "string", "n": "bigint"})
-    table = MergingTable(spark, str(tmp_path), spec, add_up, max_folders=2)
+    return MergingTable(spark, str(folder), spec, add_up, **options)
+
+
+def test_small_changes_neither_read_nor_rewrite_all_of_a_large_table(spark, tmp_path):
+    table = counts_table(spark, tmp_path, bucket_by=["name"], max_writes=3)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}):
+        table.replace(spark.range(5000).selectExpr("string(id) AS name", "1L AS n"))
+    large, change = table.paths(), frame(spark, "name string, n bigint", [("77", 1)])
+    for _ in range(5):
+        table.append(change)
+
+    near = table.read_near(change)
+    assert len(large) == 8 and table.paths()[:8] == large and len(table.paths()) <= 10
+    assert sum("part=" in file for file in near.inputFiles()) == 1
+    assert rows(near.where("name = '77'").agg(F.sum("n"))) == [(6,)]
+    assert rows(table.read().groupBy("n").count()) == [(1, 4999), (6, 1)]
+
+
+def test_compaction_leaves_few_files_per_month_and_changes_no_row(spark, tmp_path):
+    spec = TableSpec("dated", {"id": "bigint", "created_at": "timestamp_ntz"}, ("id",), "id", True)
+    table = MonthlyTable(spark, str(tmp_path), spec)
+
+    def load(months: str):
+        time = f"make_timestamp_ntz(2021, element_at(array({months}), int(1 + id % 3)), 9, 0, 0, 0)"
+        in_the_second_task = spark.range(60, numPartitions=2).where("id >= 30")
+        return in_the_second_task.selectExpr(f"{time} AS created_at")
+
+    Table(spark, table.root, spec).replace(load("1, 2, NULL"))
+    bookmark = table.bookmark()
+    appended = [row for _ in range(3) for row in table.append(load("2, 2, 3")).collect()]
+    before = rows(table.read())
+    table.compact(rows_per_file=40)
+
+    files = files_below(tmp_path, "*.parquet")
+    assert table.files_per_month() <= Counter({"2021-01": 1, "2021-02": 2, "2021-03": 1, "none": 1})
+    assert len(files) == table.files_per_month().total() and rows(table.read()) == before
+    assert rows(table.rows_after(bookmark)) == rows(appended)
+    assert len(table.read_months(["2021-03"]).inputFiles()) == 1
+    table.compact(rows_per_file=40)
+    assert files_below(tmp_path, "*.parquet") == files
+
+
+def test_a_merging_table_compacts_without_changing_its_rows(spark, tmp_path):
+    table = counts_table(spark, tmp_path, max_writes=2)
     for loads in range(1, 5):
         table.append(frame(spark, "name string, n bigint", [("a", 1), (None, 2)]))
         assert rows(table.read()) == [("a", loads), (None, 2 * loads)]
@@ -111,8 +170,13 @@ def test_a_merging_table_compacts_without_changing_its_rows(spark, tmp_path):
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
+    table = materialize(spark.range(3))
+    files = table.inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    release(table.where("id > 0"))
+    assert table.count() == 3
+    release(table)
+    assert not any(Path(file.removeprefix("file:")).exists() for file in files)
 
 
 def test_only_the_folder_that_was_made_is_removed_on_exit(spark, tmp_path, monkeypatch):
