@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,10 +17,10 @@ from earshot.functions.json_text import on_one_line
 from earshot.schemas import TableSpec
 from earshot.session import run_together
 from earshot.sources.tables import read_source
-from earshot.staging.documents import asked_id, document_file, read_documents, with_fields
+from earshot.staging.documents import FetchedDocuments, asked_id, read_documents, with_fields
 from earshot.staging.extract import IdList, lookup_ids
 from earshot.storage.line_file import LineFile
-from earshot.storage.scratch import or_scratch, reusable
+from earshot.storage.scratch import materialize, or_scratch, release, reusable, with_true_size
 from earshot.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -28,7 +29,8 @@ FAILED_IDS = TableSpec(
     "lookup_failed_ids", {"itunes_id": "string", "response_id": "bigint", "failure": "string"}
 )
 OUTCOMES = TableSpec(
-    "lookup_outcomes", FAILED_IDS.types | {"outcome": "string", "document": "string"}
+    "lookup_outcomes",
+    FAILED_IDS.types | {"attempts": "int", "outcome": "string", "document": "string"},
 )
 
 
@@ -65,15 +67,45 @@ def look_up(ids: DataFrame, service: LookupService) -> DataFrame:
     return judge_answers(service(ids)).withColumn("failure", failure).select(*OUTCOMES.columns)
 
 
+def in_chunks(ids: DataFrame, service: LookupService) -> Iterator[DataFrame]:
+    """The ids in portions of about the service's `chunk_ids`; all at once if it names no size."""
+    size = getattr(service, "chunk_ids", None)
+    if not size:
+        yield ids
+        return
+    chunks = max(-(-ids.count() // size), 1)
+    numbered = ids.withColumn("chunk", F.pmod(F.xxhash64("itunes_id"), F.lit(chunks)))
+    # Stored in order, the ids of one chunk are read without those of the others.
+    stored = materialize(numbered.orderBy("chunk"), "ids")
+    for chunk in range(chunks):
+        yield stored.where(F.col("chunk") == chunk).drop("chunk")
+    release(stored)
+
+
+def _ask_and_store(ids: DataFrame, service: LookupService, table: Table) -> DataFrame:
+    """The outcomes of the ids, which replace the table's, or complete those of a stopped run."""
+    if table.latest().notes.get("unfinished"):
+        remaining, store = ids.join(table.read(), "itunes_id", "left_anti"), table.append
+    else:
+        remaining, store = ids, table.replace
+    for chunk in in_chunks(remaining, service):
+        store(look_up(chunk, service), unfinished=True)
+        store = table.append
+    state = table.latest()
+    table.commit(state, state.folders, unfinished=False)
+    return table.read() if remaining is ids else table.read().join(ids, "itunes_id", "left_semi")
+
+
 def fetch_documents(
     ids: DataFrame, service: LookupService, staging: str, fail_on_error: bool = False
 ) -> LookupReport:
     """Ask once for each id, stage the documents found and set aside the ids that failed.
 
     The outcomes are stored before anything else reads them, so no later step repeats a request.
+    After a stop, the next call asks only for the ids that have no outcome yet.
     """
     spark = ids.sparkSession
-    outcomes = Table(spark, staging, OUTCOMES).replace(look_up(ids, service))
+    outcomes = _ask_and_store(ids, service, Table(spark, staging, OUTCOMES))
     found, failed = outcomes.where("outcome = 'found'"), outcomes.where("outcome = 'error'")
     set_aside = partial(Table(spark, staging, FAILED_IDS).replace, failed)
     if fail_on_error and not failed.isEmpty():
@@ -82,7 +114,7 @@ def fetch_documents(
         spark,
         outcomes.groupBy("outcome").count().collect,
         set_aside,
-        partial(document_file(spark, staging).replace, found, F.col("document")),
+        partial(FetchedDocuments(spark, staging).replace, found),
     )
     report = LookupReport(**dict(counts))
     log.info("%s; every lookup succeeded: %s", report, report.all_succeeded)
@@ -99,19 +131,24 @@ def complete_documents(
     documents = stored.where("document IS NOT NULL").select("itunes_id", "document")
     documents = reusable(documents, "documents")
     reused = documents.join(ids, "itunes_id", "left_semi").withColumn("outcome", F.lit("stored"))
-    fetched = look_up(ids.join(documents, "itunes_id", "left_anti"), service)
+    under_way = Table(store.spark, f"{store.location}/_asked", OUTCOMES)
+    fetched = _ask_and_store(ids.join(documents, "itunes_id", "left_anti"), service, under_way)
     return store.replace(fetched.unionByName(reused, allowMissingColumns=True))
 
 
 def store_answers(ids: DataFrame, service: RemoteService, staging: str) -> DataFrame:
-    """Request every id, keep the raw answers as sharded JSON lines, and judge them from there."""
+    """Request every id, keep the raw answers as sharded JSON lines, and judge them from there.
+
+    An id whose answer is in the shards already, as after a stop, is not requested again.
+    """
     types = "itunes_id string, request_url string, attempts int, body string"
-    answer = F.struct("itunes_id", request_url(service.base_url), "attempts", "body", "failure")
     shards = LineFile(ids.sparkSession, staging, "answers.ndjson")
-    shards.replace(service(ids), F.to_json(answer))
-    stored = shards.read().select(F.inline(F.array(F.from_json("line_text", types))))
-    return with_fields(judge_answers(stored), "document", "collection_id").select(
-        "itunes_id", "request_url", "attempts", "outcome", "collection_id"
+    for chunk in in_chunks(ids.join(shards.read_records(types), "itunes_id", "left_anti"), service):
+        answers = service(chunk).drop("response_id")
+        shards.append_records(answers.select(request_url(service.base_url), "*"))
+    judged = with_fields(judge_answers(shards.read_records(types)), "document", "collection_id")
+    return judged.select("itunes_id", "request_url", "attempts", "outcome", "collection_id").join(
+        ids, "itunes_id", "left_semi"
     )
 
 
@@ -121,29 +158,40 @@ def catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_podcast_metadata(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    service: LookupService | None = None,
 ) -> DataFrame:
     """Look up every store id of the catalog and return the documents found."""
     staging = or_scratch(spark, output)
     id_list = IdList(spark, staging)
     id_list.replace(catalog_ids(spark, data_dir))
-    fetch_documents(id_list.read(), recorded_service(spark, data_dir), staging)
+    fetch_documents(id_list.read(), service or recorded_service(spark, data_dir), staging)
     found = Table(spark, staging, OUTCOMES).read().where("outcome = 'found'")
     documents = found.select("itunes_id", "response_id", "document")
     return with_fields(documents, "document", "collection_id", "artist_name", "track_count_text")
 
 
-def fetch_metadata_trial(spark: SparkSession, data_dir: str, limit: int | None = 10) -> DataFrame:
+def fetch_metadata_trial(
+    spark: SparkSession,
+    data_dir: str,
+    limit: int | None = 10,
+    service: LookupService | None = None,
+) -> DataFrame:
     """Look up only the first few ids, as a cheap trial before a full run."""
-    ids = first_ids(catalog_ids(spark, data_dir), limit)
-    outcomes = look_up(ids, recorded_service(spark, data_dir))
+    ids = with_true_size(first_ids(catalog_ids(spark, data_dir), limit), "ids")
+    outcomes = look_up(ids, service or recorded_service(spark, data_dir))
     return with_fields(outcomes, "document", "collection_id").select(
         "itunes_id", request_url(), "outcome", "collection_id"
     )
 
 
 def fetch_missing_metadata(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    service: LookupService | None = None,
 ) -> DataFrame:
     """Resume a lookup run: reuse the documents stored so far and ask only for the other ids."""
     store = Table(spark, or_scratch(spark, output), OUTCOMES)
@@ -153,7 +201,7 @@ def fetch_missing_metadata(
     if store.is_filled():
         fetched_before = store.read().join(stored, "itunes_id", "left_anti")
         stored = stored.union(fetched_before.select(*stored.columns))
-    ids, service = catalog_ids(spark, data_dir), recorded_service(spark, data_dir)
+    ids, service = catalog_ids(spark, data_dir), service or recorded_service(spark, data_dir)
     outcomes = complete_documents(ids, stored, service, store)
     fields = ("collection_id", "track_count_text")
     return with_fields(outcomes, "document", *fields).select(

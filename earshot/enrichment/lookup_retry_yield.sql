@@ -6,7 +6,7 @@ WITH numbered AS (
     WINDOW earlier AS (PARTITION BY fetched_at::DATE, itunes_id ORDER BY fetched_at, response_id
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
-SELECT run_date, least(earlier_calls + 1, 5)::INTEGER AS attempt_no, count(*) AS call_count,
+SELECT run_date, (earlier_calls + 1)::INTEGER AS attempt_no, count(*) AS call_count,
        count(*) FILTER (outcome = 'found' AND earlier_finds = 0) AS first_finds,
        count(*) FILTER (earlier_finds > 0) AS needless_calls
 FROM numbered

@@ -53,10 +53,10 @@ def latency_quantiles(log: DataFrame) -> DataFrame:
     )
 
 
-def retry_yield(log: DataFrame, last_attempt: int = 5) -> DataFrame:
+def retry_yield(log: DataFrame) -> DataFrame:
     """Per run and attempt at an id: the calls, and those that brought the id's first document.
 
-    `needless_calls` came after the id was found. `last_attempt` also stands for all later ones.
+    `needless_calls` came after the id was found.
     """
     calls = judge_answers(log).selectExpr(
         "concat_ws(' ', date(fetched_at), itunes_id) AS id_in_run",
@@ -71,7 +71,7 @@ def retry_yield(log: DataFrame, last_attempt: int = 5) -> DataFrame:
         .rows()
         .groupBy(
             day_of("fetched_at").alias("run_date"),
-            F.expr(f"int(least(attempts, {last_attempt})) AS attempt_no"),
+            F.expr("int(attempts) AS attempt_no"),
         )
         .agg(
             F.expr("count(*) AS call_count"),

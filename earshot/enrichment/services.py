@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import http.client
 import itertools
+import threading
 import time
 import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.enrichment.answers import latest_answers
+from earshot.operators.sizes import fits_in_broadcast
 
 DEFAULT_LOOKUP_URL = "https://lookup.example/lookup"
 
@@ -38,8 +40,11 @@ class RecordedService:
     log: DataFrame
 
     def __call__(self, ids: DataFrame) -> DataFrame:
+        log = self.log
+        if fits_in_broadcast(ids):
+            log = log.join(F.broadcast(ids), "itunes_id", "left_semi")
         # The answers come out sorted by id, and are too wide to be worth a broadcast.
-        return ids.join(latest_answers(self.log).hint("merge"), "itunes_id", "left").selectExpr(
+        return ids.join(latest_answers(log).hint("merge"), "itunes_id", "left").selectExpr(
             "itunes_id",
             "response_id",
             "1 AS attempts",
@@ -55,6 +60,9 @@ class RemoteService:
     `connect` is called once per task and returns that task's `Fetch`. A failed request is tried
     again after a pause that doubles each time; after `max_attempts` its id gets a null body and
     the others go on. `workers` defaults to the cluster's cores.
+
+    The jobs ask for about `chunk_ids` ids at a time and store their answers before they go on. That
+    bounds the requests which a lost task or a stopped run has to repeat.
     """
 
     connect: Callable[[], Fetch]
@@ -63,6 +71,7 @@ class RemoteService:
     threads: int = 8
     max_attempts: int = 3
     first_pause_seconds: float = 0.5
+    chunk_ids: int = 20_000
 
     def __call__(self, ids: DataFrame) -> DataFrame:
         workers = self.workers or ids.sparkSession.sparkContext.defaultParallelism
@@ -101,11 +110,32 @@ def _caller(
 
 
 def http_client(timeout_seconds: float = 10.0) -> Callable[[], Fetch]:
-    """A `connect` for `RemoteService` that uses HTTP GET; any error status counts as a failure."""
+    """A `connect` for `RemoteService` that uses HTTP GET. Each thread keeps its connection open.
 
-    def fetch(url: str) -> str:
-        encoded = urllib.parse.quote(url, safe=":/?=")
-        with urllib.request.urlopen(encoded, timeout=timeout_seconds) as answer:
-            return answer.read().decode("utf-8", errors="replace")
+    Any status but a success counts as a failure, a redirection too. No proxy is used.
+    """
 
-    return lambda: fetch
+    def connect() -> Fetch:
+        of_thread = threading.local()
+
+        def fetch(url: str) -> str:
+            target = urllib.parse.urlsplit(urllib.parse.quote(url, safe=":/?="))
+            connections = vars(of_thread)
+            if target.netloc not in connections:
+                is_plain = target.scheme == "http"
+                kind = http.client.HTTPConnection if is_plain else http.client.HTTPSConnection
+                connections[target.netloc] = kind(target.netloc, timeout=timeout_seconds)
+            try:
+                connections[target.netloc].request("GET", f"{target.path or '/'}?{target.query}")
+                answer = connections[target.netloc].getresponse()
+                body = answer.read()
+            except Exception:
+                connections.pop(target.netloc).close()
+                raise
+            if answer.status // 100 != 2:
+                raise ConnectionError(f"HTTP status {answer.status}")
+            return body.decode("utf-8", errors="replace")
+
+        return fetch
+
+    return connect

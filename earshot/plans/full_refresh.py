@@ -10,13 +10,25 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot import schemas
-from earshot.enrichment.lookup import catalog_ids, fetch_documents, first_ids, recorded_service
+from earshot.enrichment.lookup import (
+    OUTCOMES,
+    catalog_ids,
+    fetch_documents,
+    first_ids,
+    recorded_service,
+)
 from earshot.enrichment.services import LookupService
 from earshot.plans.journal import Journal
 from earshot.schemas import TableSpec
 from earshot.session import run_together
 from earshot.staging.delimited_load import TARGETS, file_pattern, parse_or_fail
-from earshot.staging.documents import DOCUMENT_SUFFIX, document_file, sound_documents, with_fields
+from earshot.staging.documents import (
+    DOCUMENT_SUFFIX,
+    FetchedDocuments,
+    as_document_files,
+    sound_documents,
+    with_fields,
+)
 from earshot.staging.extract import IdList, extract_file, extract_table
 from earshot.storage.scratch import or_scratch
 from earshot.storage.table import Table
@@ -78,35 +90,43 @@ class FullRefresh:
             if phase == until:
                 break
 
+    def run_dimension(self) -> None:
+        """Run only the steps that lead to the dimension, and leave the reviews as they are."""
+        run_together(
+            self.spark,
+            *(partial(_run_all, it) for it in (self._staging(schemas.PODCASTS), self._fetching())),
+        )
+        self._publish_dimension()
+
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.warehouse, spec)
 
     def _phases(self) -> dict[str, list[Chain]]:
         """The phases in order. The chains of one phase don't depend on each other."""
-        table_chains = [
-            {
-                f"extract_{source.name}": partial(self._extract, source),
-                f"load_{source.name}": partial(self._load, source),
-            }
-            for source in SOURCES
-        ]
-        document_chain = {
-            "extract_ids": self._extract_ids,
-            "look_up": self._look_up,
-            "load_documents": self._load_documents,
-        }
         return {
             "prepare": [{"clear_staging": self._clear_staging}, {"create_tables": self._create}],
-            "stage": [*table_chains, document_chain],
+            "stage": [*map(self._staging, SOURCES), self._fetching()],
             "publish": [{"dimension": self._publish_dimension}, {"fact": self._publish_fact}],
         }
 
+    def _staging(self, source: TableSpec) -> Chain:
+        return {
+            f"extract_{source.name}": partial(self._extract, source),
+            f"load_{source.name}": partial(self._load, source),
+        }
+
+    def _fetching(self) -> Chain:
+        return {
+            "extract_ids": self._extract_ids,
+            "look_up": self._look_up,
+            "load_documents": self._load_documents,
+        }
+
     def _clear_staging(self) -> None:
         files = [extract_file(self.spark, self.staging, source) for source in SOURCES]
-        files += [IdList(self.spark, self.staging).file, document_file(self.spark, self.staging)]
-        earlier = [file for file in files if file.exists()]
-        staged = [self.table(spec) for spec in STAGING_TABLES]
-        run_together(self.spark, *(dataset.clear for dataset in earlier + staged))
+        files += [kind(self.spark, self.staging).file for kind in (IdList, FetchedDocuments)]
+        tables = [Table(self.spark, self.staging, OUTCOMES), *map(self.table, STAGING_TABLES)]
+        run_together(self.spark, *(earlier.clear for earlier in files + tables))
 
     def _create(self) -> None:
         for spec in FINAL_TABLES:
@@ -129,9 +149,8 @@ class FullRefresh:
         fetch_documents(ids, service, self.staging, fail_on_error=self.strict)
 
     def _load_documents(self) -> None:
-        lines = document_file(self.spark, self.staging).read(f"*{DOCUMENT_SUFFIX}")
-        documents = sound_documents(lines.withColumnRenamed("line_text", "metadata"))
-        self.table(schemas.STAGED_DOCUMENTS).replace(documents)
+        found = FetchedDocuments(self.spark, self.staging).read(f"*{DOCUMENT_SUFFIX}")
+        self.table(schemas.STAGED_DOCUMENTS).replace(sound_documents(as_document_files(found)))
 
     def _publish_dimension(self) -> None:
         documents = self.table(schemas.STAGED_DOCUMENTS).read()
@@ -143,6 +162,11 @@ class FullRefresh:
         publish_fact(reviews, self.table(schemas.STAGED_PODCASTS).read(), self.warehouse)
 
 
+def _run_all(chain: Chain) -> None:
+    for step in chain.values():
+        step()
+
+
 def star_overview(spark: SparkSession, warehouse: str) -> DataFrame:
     """One row per store id in the stored fact or dimension, with its metadata and reviews."""
     totals = review_totals(Table(spark, warehouse, schemas.FACT).read(), "itunes_id")
@@ -176,25 +200,34 @@ def table_sizes(spark: SparkSession, warehouse: str) -> DataFrame:
     return reduce(DataFrame.union, map(size, (*STAGING_TABLES, *FINAL_TABLES)))
 
 
-def _refresh_below(spark: SparkSession, data_dir: str, output: str | None) -> FullRefresh:
+def refresh_below(
+    spark: SparkSession, data_dir: str, output: str | None, service: LookupService | None
+) -> FullRefresh:
+    """The refresh whose locations are `staging` and `warehouse` below a job's `output`."""
     work = or_scratch(spark, output)
-    return FullRefresh(spark, data_dir, f"{work}/staging", f"{work}/warehouse")
+    return FullRefresh(spark, data_dir, f"{work}/staging", f"{work}/warehouse", service)
 
 
 def warehouse_full_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    service: LookupService | None = None,
 ) -> DataFrame:
     """Rebuild the whole star from a clean state and return an overview of it."""
-    refresh = _refresh_below(spark, data_dir, output)
+    refresh = refresh_below(spark, data_dir, output, service)
     refresh.run()
     return star_overview(spark, refresh.warehouse)
 
 
 def warehouse_resume_after_stop(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    service: LookupService | None = None,
 ) -> DataFrame:
     """Stop the load once staging is filled, restart it, and return the sizes of its tables."""
-    refresh = _refresh_below(spark, data_dir, output)
+    refresh = refresh_below(spark, data_dir, output, service)
     refresh.run(until="stage")
     refresh.resume()
     return table_sizes(spark, refresh.warehouse)

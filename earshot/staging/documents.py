@@ -95,9 +95,31 @@ def load_documents(table: Table, files: DataFrame) -> None:
     )
 
 
-def document_file(spark: SparkSession, staging: str) -> LineFile:
-    """The staged documents, as newline-delimited JSON."""
-    return LineFile(spark, staging, f"documents{DOCUMENT_SUFFIX}")
+class FetchedDocuments:
+    """The staged documents of a lookup: JSON lines of the asked `itunes_id` and its `document`.
+
+    The document is held as a string, so that its text arrives exactly as it was fetched.
+    """
+
+    def __init__(self, spark: SparkSession, staging: str):
+        self.file = LineFile(spark, staging, f"documents{DOCUMENT_SUFFIX}")
+
+    def replace(self, found: DataFrame) -> None:
+        self.file.replace_records(found.select("itunes_id", "document"))
+
+    def read(self, pattern: str = "*") -> DataFrame:
+        return self.file.read_records("itunes_id string, document string", pattern)
+
+
+def as_document_files(found: DataFrame) -> DataFrame:
+    """(file_name, metadata) for fetched documents, each named after the id that was asked for."""
+    file_name = F.concat("itunes_id", F.lit(DOCUMENT_SUFFIX))
+    return found.select(file_name, "document").toDF(*schemas.METADATA_FILES.columns)
+
+
+def shard_file(spark: SparkSession, staging: str) -> LineFile:
+    """The compacted document folder, as newline-delimited JSON."""
+    return LineFile(spark, staging, "documents.ndjson")
 
 
 def write_shards(documents: DataFrame, file: LineFile, shards: int | None = None) -> None:
@@ -119,7 +141,7 @@ def compact_metadata_files(
     spark: SparkSession, data_dir: str, output: str | None = None, shards: int | None = None
 ) -> DataFrame:
     """Turn the one-document files into a few shards that load in bulk, and read those back."""
-    file = document_file(spark, or_scratch(spark, output))
+    file = shard_file(spark, or_scratch(spark, output))
     write_shards(read_documents(spark, data_dir), file, shards)
     columns = ("collection_id", "collection_name", "artist_name")
     return with_fields(file.read(), "line_text", *columns).select(

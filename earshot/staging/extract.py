@@ -40,7 +40,7 @@ class IdList:
     """
 
     def __init__(self, spark: SparkSession, staging: str):
-        self.file = LineFile(spark, staging, "lookup_ids.csv")
+        self.file = LineFile(spark, staging, "podcast_ids.csv")
 
     def replace(self, ids: DataFrame) -> None:
         self.file.replace(ids, F.url_encode("itunes_id"))

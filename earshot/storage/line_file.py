@@ -1,35 +1,74 @@
-"""A named text file in a staging folder, written in parallel parts and published whole."""
+"""Files for other tools to read: folders of parts at fixed paths, which a rerun overwrites."""
 
 from __future__ import annotations
 
 from fnmatch import fnmatchcase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.sources.lines import LINE_TYPES
 from earshot.sources.literal import no_rows
-from earshot.storage.dataset import Dataset
-from earshot.storage.files import escape_glob
+from earshot.storage.files import Folder, escape_glob
 
+# Delimited lines are ASCII. With these characters as its special ones, Spark's CSV writer leaves
+# a line as it is, and unlike the text writer it gives the parts names that end in `.csv`.
+_VERBATIM_CSV = {
+    "sep": "\N{BROKEN BAR}",
+    "quote": "\N{DIAERESIS}",
+    "escape": "\N{DIAERESIS}",
+    "comment": "\N{SECTION SIGN}",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
-class LineFile(Dataset):
-    """The file `name`, such as `reviews.csv`, below the staging location."""
+
+def overwrite(writer: DataFrameWriter, folder: Folder, partition_column: str = "part") -> None:
+    """Save in Spark's overwrite mode, unless the folder holds anything but a writer's output."""
+    written = f"{{part-*,_SUCCESS,_temporary,.*.crc,{partition_column}=*}}"
+    if folder.is_file() or folder.count("*") != folder.count(written):
+        raise FileExistsError(f"{folder.location} holds files that are not an earlier output")
+    writer.mode("overwrite").save(folder.location)
+
+
+class LineFile:
+    """The file `name`, such as `reviews.csv`: the folder `<staging>/<name>` with its parts."""
 
     def __init__(self, spark: SparkSession, staging: str, name: str):
-        super().__init__(spark, f"{staging}/{name.rpartition('.')[0]}")
+        self.spark = spark
         self.name = name
+        self._folder = Folder(spark, f"{staging}/{name}")
+        self.location = self._folder.location
+
+    def exists(self) -> bool:
+        return self._folder.has(".")
 
     def replace(self, rows: DataFrame, line: Column) -> None:
-        """Publish one `line` per row in place of the earlier content."""
-        base, folder = self.latest(), self.new_folder()
-        rows.select(line).write.text(f"{self.path_of(folder)}/{self.name}")
-        self.commit(base, [folder])
+        """Write one `line` per row in place of the earlier content."""
+        writer = rows.select(line).write.format("text")
+        if self.name.endswith(".csv"):
+            writer = writer.format("csv").options(lineSep="\n", **_VERBATIM_CSV)
+        overwrite(writer, self._folder)
+
+    def replace_records(self, rows: DataFrame) -> None:
+        """Write each row as a line of JSON in place of the earlier content."""
+        overwrite(rows.write.format("json"), self._folder)
+
+    def append_records(self, rows: DataFrame) -> None:
+        rows.write.mode("append").json(self.location)
+
+    def clear(self) -> None:
+        if self.exists():
+            self.replace(no_rows(self.spark, LINE_TYPES), F.col("line_text"))
 
     def read(self, pattern: str = "*") -> DataFrame:
-        """The published lines as (file_name, line_text); none unless the name fits `pattern`."""
-        paths = self.paths()
-        if not paths or not fnmatchcase(self.name, pattern):
+        """The lines as (file_name, line_text); none unless the name fits `pattern`."""
+        if not fnmatchcase(self.name, pattern) or not self.exists():
             return no_rows(self.spark, LINE_TYPES)
-        lines = self.spark.read.text(escape_glob(f"{paths[0]}/{self.name}"), lineSep="\n")
+        lines = self.spark.read.text(escape_glob(self.location), lineSep="\n")
         return lines.select(F.lit(self.name), "value").toDF(*LINE_TYPES)
+
+    def read_records(self, schema: str, pattern: str = "*") -> DataFrame:
+        """The lines of JSON as rows of `schema`."""
+        record = F.from_json("line_text", schema, {"mode": "FAILFAST"})
+        return self.read(pattern).select(F.inline(F.array(record)))

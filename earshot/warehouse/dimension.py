@@ -18,7 +18,7 @@ from earshot.schemas import DIMENSION, TableSpec
 from earshot.session import run_together
 from earshot.sources.literal import literal_rows
 from earshot.staging.cleaning import read_clean
-from earshot.staging.documents import read_document_files, with_fields
+from earshot.staging.documents import asked_id, read_document_files, with_fields
 from earshot.storage.scratch import materialize, or_scratch, reusable, scratch_location
 from earshot.storage.table import Table
 
@@ -33,7 +33,8 @@ REJECT_RULES = {
     "bad_release_date": "release_date_text IS NOT NULL AND release_date IS NULL",
 }
 REJECTS = TableSpec(
-    "dimension_rejects", dict.fromkeys(("file_name", "reason", "itunes_id", "metadata"), "string")
+    "dimension_rejects",
+    dict.fromkeys(("file_name", "reason", "itunes_id", "asked_id", "metadata"), "string"),
 )
 
 _FROM_CATALOG = ("podcast_id", "slug", "title")
@@ -104,8 +105,8 @@ def accepted(judged: DataFrame) -> DataFrame:
 
 
 def quarantine(judged: DataFrame, warehouse: str) -> DataFrame:
-    """Store one row per rejected document and reason, and return them."""
-    rejects = judged.withColumn("reason", F.explode("reasons"))
+    """Store one row per rejected document and reason, with the id asked for, and return them."""
+    rejects = judged.withColumn("reason", F.explode("reasons")).withColumn("asked_id", asked_id())
     return Table(judged.sparkSession, warehouse, REJECTS).replace(rejects)
 
 
@@ -187,7 +188,7 @@ def build_podcast_dimension(
 def dimension_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List every document that the dimension refuses, with each rule it breaks."""
     judged = judge_documents(*read_inputs(spark, data_dir))
-    return quarantine(judged, or_scratch(spark, output)).drop("metadata")
+    return quarantine(judged, or_scratch(spark, output)).drop("asked_id", "metadata")
 
 
 def strict_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.schemas import FACT
-from earshot.storage.dataset import Dataset
-from earshot.storage.files import escape_glob
+from earshot.storage.files import Folder, escape_glob
+from earshot.storage.line_file import overwrite
 from earshot.storage.scratch import or_scratch
 from earshot.warehouse.star import Star, open_star
 
@@ -34,13 +34,11 @@ def enriched_reviews(star: Star) -> DataFrame:
 
 
 def publish_export(star: Star, location: str) -> DataFrame:
-    """Replace the export, which has one folder per `review_year`, and return it as stored."""
+    """Overwrite `<location>/enriched_reviews`, one folder per `review_year`, and read it back."""
     rows = enriched_reviews(star)
-    export = Dataset(rows.sparkSession, location)
-    base, folder = export.latest(), export.new_folder()
-    rows.write.partitionBy("review_year").parquet(export.path_of(folder))
-    export.commit(base, [folder])
-    stored = export.spark.read.schema(rows.schema).parquet(escape_glob(export.path_of(folder)))
+    export = Folder(rows.sparkSession, f"{location}/enriched_reviews")
+    overwrite(rows.write.format("parquet").partitionBy("review_year"), export, "review_year")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(export.location))
     return stored.select(*rows.columns)
 
 

@@ -1,19 +1,21 @@
 """Lookups against services that are made up for the tests; none of them uses a network."""
 
-import io
 import json
 import threading
 import time
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
 
 from earshot.enrichment import lookup
+from earshot.enrichment.answer_store import AnswerStore
 from earshot.enrichment.services import RemoteService, http_client
-from earshot.staging.documents import document_file
+from earshot.jobs import JOBS
+from earshot.staging.documents import FetchedDocuments
 from earshot.storage.table import Table
-from tests.support import frame, rows, run_sql
+from tests.support import frame, physical_plan, rows, run_sql, settings
 
 
 def ids_of(spark, *ids: str):
@@ -77,12 +79,12 @@ def test_failed_ids_are_set_aside_or_stop_the_run(spark, tmp_path):
     ids = ids_of(spark, "busy", "down", "empty", "2")
     with pytest.raises(lookup.LookupFailed, match="2 ids failed"):
         lookup.fetch_documents(ids, service, staging, fail_on_error=True)
-    staged = document_file(spark, staging)
-    assert rows(staged.read().select("line_text")) == [('{"collectionId":"1"}',)]
+    staged = FetchedDocuments(spark, staging)
+    assert rows(staged.read()) == [("1", '{"collectionId":"1"}')]
 
     report = lookup.fetch_documents(ids, service, staging)
     assert report == lookup.LookupReport(found=1, empty=1, error=2) and not report.all_succeeded
-    assert rows(staged.read().select("line_text")) == [('{"collectionId":"2"}',)]
+    assert rows(staged.read()) == [("2", '{"collectionId":"2"}')]
     assert rows(Table(spark, staging, lookup.FAILED_IDS).read()) == [
         ("busy", None, "the answer is not JSON"),
         ("down", None, "TimeoutError('down')"),
@@ -120,7 +122,102 @@ def test_a_further_run_asks_only_for_empty_and_failed_ids(spark, awkward_dir, tm
     assert rows(again.select("itunes_id", "outcome", "collection_id")) == rows(expected)
 
 
-def test_the_http_client_encodes_odd_ids(monkeypatch):
-    monkeypatch.setattr("urllib.request.urlopen", lambda url, timeout: io.BytesIO(url.encode()))
-    fetch = http_client()()
-    assert fetch("https://lookup.example/x?id=1 &é") == "https://lookup.example/x?id=1%20%26%C3%A9"
+class Stop(Exception):
+    """Stands for a crash."""
+
+
+class WatchedService:
+    """Notes the ids that it is asked for, and crashes once, when given its second chunk."""
+
+    chunk_ids = 8
+
+    def __init__(self):
+        self.asked, self.chunks = [], 0
+
+    def __call__(self, ids):
+        self.chunks += 1
+        if self.chunks == 2:
+            raise Stop
+        self.asked += [asked for (asked,) in ids.collect()]
+        return moody_service()(ids)
+
+
+@pytest.mark.parametrize("way", ["documents", "answers", "store"])
+def test_a_stopped_run_asks_only_for_the_remaining_ids(spark, tmp_path, way):
+    names = ["down", "empty", *map(str, range(18))]
+    ids, service, location = ids_of(spark, *names), WatchedService(), str(tmp_path)
+
+    def count_found() -> int:
+        if way == "documents":
+            return lookup.fetch_documents(ids, service, location).found
+        if way == "answers":
+            service.base_url = moody_service().base_url
+            return lookup.store_answers(ids, service, location).where("outcome = 'found'").count()
+        store = AnswerStore(spark, location)
+        assert store.sync(ids, service) == 1
+        return store.documents().count()
+
+    with pytest.raises(Stop):
+        count_found()
+    assert 0 < len(service.asked) < len(names)
+    assert count_found() == 18 and sorted(service.asked) == sorted(names)
+
+
+def test_a_later_run_asks_again_only_for_what_was_not_found(spark, tmp_path):
+    store = AnswerStore(spark, str(tmp_path))
+    for offered in (["down", "empty", "flaky", "gone"], ["down", "empty", "flaky", "new"]):
+        store.sync(ids_of(spark, *offered), moody_service())
+    assert rows(store.summary()) == [
+        ("down", 1, 2, 6, "error", None),
+        ("empty", 1, 2, 2, "empty", None),
+        ("flaky", 1, 1, 3, "found", "flaky"),
+        ("gone", 1, 1, 1, "found", "gone"),
+        ("new", 2, 2, 1, "found", "new"),
+    ]
+
+
+@pytest.mark.parametrize(
+    "name", ["fetch_metadata_trial", "fetch_missing_metadata", "dimension_upsert"]
+)
+def test_the_jobs_ask_the_service_that_they_are_given(spark, awkward_dir, name):
+    def service(_):
+        raise Stop
+
+    with pytest.raises(Stop):
+        JOBS[name](spark, awkward_dir, service=service)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "8k"])
+def test_a_trial_filters_the_log_before_it_ranks_it(spark, data_dir, broadcast_limit):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        plan = physical_plan(lookup.fetch_metadata_trial(spark, data_dir))
+    assert "LeftSemi, BuildRight" in plan.rpartition("WindowGroupLimit")[2]
+
+
+def test_the_http_client_encodes_odd_ids_and_keeps_its_connection(monkeypatch):
+    opened = []
+
+    class Connection:
+        def __init__(self, host: str, timeout: float):
+            opened.append(host)
+
+        def request(self, _: str, target: str) -> None:
+            if target.endswith("drop"):
+                raise ConnectionResetError
+            status = 503 if "busy" in target else 200
+            self.answer = SimpleNamespace(status=status, read=target.encode)
+
+        def getresponse(self):
+            return self.answer
+
+        def close(self) -> None:
+            opened.append("closed")
+
+    monkeypatch.setattr("http.client.HTTPSConnection", Connection)
+    fetch, url = http_client()(), "https://lookup.example/x?id="
+    for failing in ("busy", "drop"):
+        assert fetch(f"{url}1 &é#") == "/x?id=1%20%26%C3%A9%23"
+        with pytest.raises(ConnectionError):
+            fetch(url + failing)
+    assert fetch(f"{url}2") == "/x?id=2"
+    assert opened == ["lookup.example", "closed", "lookup.example"]
