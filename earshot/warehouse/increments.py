@@ -8,28 +8,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot import schemas
-from earshot.enrichment.lookup import look_up, recorded_service
+from earshot.enrichment.lookup import fetch_documents, recorded_service
+from earshot.enrichment.services import LookupService
 from earshot.functions.calendar import month_of
 from earshot.operators.joins import unseen_rows
 from earshot.operators.ranking import first_per_group
+from earshot.operators.sieve import sieve
 from earshot.schemas import DIMENSION, FACT, PARSED_REVIEW, TableSpec
 from earshot.session import run_together
+from earshot.sources.literal import literal_rows
 from earshot.sources.tables import read_source
 from earshot.staging.cleaning import clean_table, read_clean
-from earshot.staging.documents import DOCUMENT_SUFFIX
+from earshot.staging.documents import FetchedDocuments, as_document_files
 from earshot.staging.extract import lookup_ids
-from earshot.storage.scratch import materialize, materialize_measured, or_scratch, reusable
-from earshot.storage.table import Table
+from earshot.storage.scratch import materialize, materialize_measured, or_scratch, release, reusable
+from earshot.storage.table import MergingTable, MonthlyTable, Table
 from earshot.warehouse import dimension
-from earshot.warehouse.fact import publish_fact, with_store_id
+from earshot.warehouse.fact import with_store_id
 
 VOTE_KEY = ["podcast_id", "author_id"]
-CURRENT_REVIEWS = TableSpec("current_reviews", PARSED_REVIEW)
+CURRENT_REVIEWS = TableSpec(
+    "current_reviews",
+    PARSED_REVIEW | {"delivery_id": "bigint", "action": "string", "merge_no": "int"},
+)
 
 
-def growing_fact(spark: SparkSession, warehouse: str) -> Table:
+def growing_fact(spark: SparkSession, warehouse: str) -> MonthlyTable:
     """The stored fact with `added_in`, the month of the load that appended a row, if one did."""
-    return Table(spark, warehouse, FACT).extended(added_in="date")
+    return MonthlyTable(spark, warehouse, FACT.extended(added_in="date"))
+
+
+def not_yet_in(table: MonthlyTable, offered: DataFrame) -> DataFrame:
+    """The offered reviews that equal no stored one. Only the months on offer are read."""
+    table.lay_out()
+    months = [month for (month,) in offered.select(table.month()).distinct().collect()]
+    compared = [name for name in table.spec.supplied_columns if name != "added_in"]
+    return unseen_rows(offered, table.read_months(months), compared, ["author_id", "created_at"])
+
+
+def stage_new_reviews(staged: MonthlyTable, deliveries: DataFrame) -> None:
+    """Append each distinct review among clean deliveries that the staged reviews lack."""
+    reviews = materialize(deliveries.select(*PARSED_REVIEW).distinct(), "reviews")
+    staged.append(not_yet_in(staged, reviews))
+    release(reviews)
 
 
 def offered_rows(deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -42,31 +63,39 @@ def offered_rows(deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def append_monthly(
-    fact: Table, offered: DataFrame, after_load: Callable[[], object] = lambda: None
+    fact: MonthlyTable, offered: DataFrame, after_load: Callable[[], object] = lambda: None
 ) -> None:
     """Append the `offered_rows` that the fact lacks, in one load per month, oldest first.
 
     No row is offered in two months, so a single pass over the fact serves all the loads.
     """
-    unseen = unseen_rows(offered, fact.read(), FACT.supplied_columns, ["author_id", "created_at"])
+    unseen = not_yet_in(fact, offered)
     unseen, found = materialize_measured(unseen, "unseen", months="collect_set(string(added_in))")
     for month in sorted(found["months"]):
         fact.append(unseen.where(f"added_in = DATE '{month}'"))
         after_load()
+    release(unseen)
 
 
 def open_growing_fact(
     spark: SparkSession, data_dir: str, warehouse: str
-) -> tuple[Table, DataFrame]:
-    """The warehouse's fact, built from the snapshot if it has none, and what the feed offers it."""
+) -> tuple[MonthlyTable, DataFrame]:
+    """The warehouse's fact, built from the snapshot if it has none, and what the feed offers it.
+
+    If the warehouse has staged reviews, which some analyses read, they take the feed first.
+    """
     fact, catalog = growing_fact(spark, warehouse), read_clean(spark, data_dir, schemas.PODCASTS)
+    staged = MonthlyTable(spark, warehouse, schemas.STAGED_REVIEWS)
+    deliveries = read_clean(spark, data_dir, schemas.REVIEW_FEED)
 
-    def start_fact() -> None:
+    def prepare() -> None:
         if not fact.is_filled():
-            publish_fact(read_clean(spark, data_dir, schemas.REVIEWS), catalog, warehouse)
+            listed = with_store_id(read_clean(spark, data_dir, schemas.REVIEWS), catalog)
+            fact.replace(listed.withColumn("added_in", F.lit(None)))
+        if staged.is_filled():
+            stage_new_reviews(staged, deliveries)
 
-    deliveries = read_clean(spark, data_dir, schemas.REVIEW_FEED)
-    _, offered = run_together(spark, start_fact, lambda: offered_rows(deliveries, catalog))
+    _, offered = run_together(spark, prepare, lambda: offered_rows(deliveries, catalog))
     return fact, offered
 
 
@@ -76,25 +105,39 @@ def current_reviews(reviews: DataFrame) -> DataFrame:
     return first_per_group(reviews, VOTE_KEY, order)
 
 
-def merge_edits(table: Table, deliveries: DataFrame) -> DataFrame:
-    """Upsert clean deliveries into a table of current reviews; an older one never wins.
+def _last_merged(versions: DataFrame) -> DataFrame:
+    return first_per_group(versions, VOTE_KEY, [F.desc("merge_no")])
+
+
+def current_review_table(spark: SparkSession, location: str) -> MergingTable:
+    """Each author's current review of each podcast. A merge appends only the rows that win."""
+    return MergingTable(spark, location, CURRENT_REVIEWS, _last_merged, bucket_by=VOTE_KEY)
 
+
+def merge_edits(table: MergingTable, deliveries: DataFrame) -> DataFrame:
+    """Upsert clean deliveries into the `current_review_table`; an older one never wins.
+
+    Only the keys and times in the buckets of the changes are read, and no stored row is rewritten.
     Returns the merged table with each row's `action` and the `delivery_id` that won, if any.
     """
-    changes = first_per_group(deliveries, VOTE_KEY, [F.desc("created_at"), F.desc("delivery_id")])
-    paired = table.read().alias("old").join(changes.alias("new"), VOTE_KEY, "full")
-    action = (
-        "CASE WHEN old.created_at IS NULL THEN 'inserted'"
-        " WHEN new.created_at >= old.created_at THEN 'updated' ELSE 'kept' END"
+    newest = first_per_group(deliveries, VOTE_KEY, [F.desc("created_at"), F.desc("delivery_id")])
+    changes, merge_no = materialize(newest, "changes"), table.latest().number
+    rivals, _ = sieve(table.read_near(changes), changes, *VOTE_KEY)
+    stored = rivals.groupBy(VOTE_KEY).agg(F.max("created_at").alias("stored_at"))
+    winners = (
+        changes.join(stored, VOTE_KEY, "left")
+        .where("stored_at IS NULL OR created_at >= stored_at")
+        .withColumn("action", F.expr("if(stored_at IS NULL, 'inserted', 'updated')"))
     )
-    values = [name for name in PARSED_REVIEW if name not in VOTE_KEY]
-    merged = paired.withColumn("action", F.expr(action)).selectExpr(
-        *VOTE_KEY,
-        *(f"if(action = 'kept', old.{name}, new.{name}) AS {name}" for name in values),
-        "if(action = 'kept', NULL, new.delivery_id) AS delivery_id",
-        "action",
+    winners = materialize(winners.withColumn("merge_no", F.lit(merge_no)), "winners")
+    table.append(winners)
+    for done in (changes, winners):
+        release(done)
+    return table.read().selectExpr(
+        *PARSED_REVIEW,
+        f"if(merge_no = {merge_no}, delivery_id, NULL) AS delivery_id",
+        f"if(merge_no = {merge_no}, action, 'kept') AS action",
     )
-    return table.extended(delivery_id="bigint", action="string").replace(merged)
 
 
 def upsert_dimension(table: Table, incoming: DataFrame) -> DataFrame:
@@ -113,6 +156,20 @@ def upsert_dimension(table: Table, incoming: DataFrame) -> DataFrame:
     return table.extended(action="string").replace(merged)
 
 
+def refresh_dimension(raw_catalog: DataFrame, service: LookupService, warehouse: str) -> DataFrame:
+    """Look up a catalog's ids, quarantine the bad documents and `upsert_dimension` the others."""
+    spark, staging = raw_catalog.sparkSession, f"{warehouse}/_lookups"
+    fetch_documents(lookup_ids(raw_catalog), service, staging)
+    documents = as_document_files(FetchedDocuments(spark, staging).read())
+    judged = dimension.judge_documents(documents, clean_table(raw_catalog))
+    _, merged = run_together(
+        spark,
+        lambda: dimension.quarantine(judged, warehouse),
+        lambda: upsert_dimension(Table(spark, warehouse, DIMENSION), dimension.accepted(judged)),
+    )
+    return merged
+
+
 def catalog_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The podcasts whose sets of rows differ between two raw catalogs, and in which columns."""
     columns = [name for name in schemas.PODCASTS.columns if name != "podcast_id"]
@@ -155,38 +212,51 @@ def fact_incremental_append(
     return fact.read()
 
 
+def compact_review_fact(
+    spark: SparkSession, data_dir: str, output: str | None = None, rows_per_file: int = 1_000_000
+) -> DataFrame:
+    """Append the feed to the fact, merge the files of its loads, and describe each month."""
+    fact, offered = open_growing_fact(spark, data_dir, or_scratch(spark, output))
+    append_monthly(fact, offered)
+    fact.compact(rows_per_file)
+    files = [*fact.files_per_month().items()]
+    return (
+        fact.read()
+        .groupBy(fact.month().alias("month"), month_of("created_at").alias("review_month"))
+        .agg(
+            F.count("*").alias("review_count"),
+            F.count("added_in").alias("appended_count"),
+            F.count_distinct("itunes_id").alias("podcast_count"),
+            F.avg("rating").alias("average_rating"),
+        )
+        .join(literal_rows(spark, files, {"month": "string", "file_count": "bigint"}), "month")
+        .drop("month")
+    )
+
+
 def merge_review_edits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the feed into a table of each author's current review of each podcast."""
-    table = Table(spark, or_scratch(spark, output), CURRENT_REVIEWS)
+    table = current_review_table(spark, or_scratch(spark, output))
     if not table.is_filled():
-        table.replace(current_reviews(read_clean(spark, data_dir, schemas.REVIEWS)))
+        reviews = current_reviews(read_clean(spark, data_dir, schemas.REVIEWS))
+        never_merged = dict.fromkeys(("delivery_id", "action", "merge_no"), F.lit(None))
+        table.replace(reviews.withColumns(never_merged))
     return merge_edits(table, read_clean(spark, data_dir, schemas.REVIEW_FEED))
 
 
-def dimension_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def dimension_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    service: LookupService | None = None,
+) -> DataFrame:
     """Refresh the stored dimension from the next catalog, keeping podcasts whose lookup failed."""
     warehouse = or_scratch(spark, output)
     table = Table(spark, warehouse, DIMENSION)
-
-    def start_dimension() -> None:
-        if not table.is_filled():
-            table.replace(dimension.dimension_rows(*dimension.read_inputs(spark, data_dir)))
-
-    def judge_incoming() -> DataFrame:
-        catalog = read_source(spark, data_dir, schemas.PODCASTS_NEXT)
-        outcomes = look_up(lookup_ids(catalog), recorded_service(spark, data_dir))
-        documents = outcomes.where("outcome = 'found'").selectExpr(
-            f"itunes_id || '{DOCUMENT_SUFFIX}' AS file_name", "document AS metadata"
-        )
-        return dimension.judge_documents(materialize(documents, "found"), clean_table(catalog))
-
-    _, judged = run_together(spark, start_dimension, judge_incoming)
-    _, merged = run_together(
-        spark,
-        lambda: dimension.quarantine(judged, warehouse),
-        lambda: upsert_dimension(table, dimension.accepted(judged)),
-    )
-    return merged
+    if not table.is_filled():
+        table.replace(dimension.dimension_rows(*dimension.read_inputs(spark, data_dir)))
+    catalog = read_source(spark, data_dir, schemas.PODCASTS_NEXT)
+    return refresh_dimension(catalog, service or recorded_service(spark, data_dir), warehouse)
 
 
 def podcast_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

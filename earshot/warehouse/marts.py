@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.calendar import month_label, month_of
 from earshot.operators.ranking import first_per_group
 from earshot.schemas import TableSpec
 from earshot.session import run_together
-from earshot.storage.scratch import materialize, or_scratch
+from earshot.storage.scratch import materialize, or_scratch, release
 from earshot.storage.table import MergingTable, Table
 from earshot.warehouse.dimension import dimension_rows, read_inputs
 from earshot.warehouse.increments import append_monthly, open_growing_fact
@@ -36,29 +37,77 @@ MONTHLY_MART = TableSpec(
 )
 
 
-def publish_dashboard_marts(star: Star, location: str) -> DataFrame:
-    """Replace the advisory, genre and month marts from one pass over the fact; return all three."""
-    spark = star.dimension.sparkSession
-    described = star.dimension.selectExpr("itunes_id", "advisory_rating", "genres", "true AS known")
-    totals = star.totals(month=month_label("created_at")).join(described, "itunes_id", "left")
-    totals = materialize(totals.drop("first_review_at", "last_review_at"), "totals")
+def _mart(spark: SparkSession, location: str, name: str) -> Table:
+    return Table(spark, location, TableSpec(f"mart_{name}", _DASHBOARD_TYPES))
+
+
+def read_marts(spark: SparkSession, location: str, names: Sequence[str]) -> DataFrame:
+    """The rows of the named marts, each with its name as `mart`."""
+    marts = (
+        _mart(spark, location, name).read_filled().select(F.lit(name).alias("mart"), "*")
+        for name in names
+    )
+    return reduce(DataFrame.union, marts)
+
+
+def publish_mart(
+    name: str, totals: DataFrame, group: Column | str, podcast: str, location: str
+) -> None:
+    """Replace a mart with the reviews, distinct `podcast` values and mean rating per `group`."""
+    rows = (
+        totals.withColumn("group_value", F.col(group) if isinstance(group, str) else group)
+        .groupBy("group_value")
+        .agg(review_count(), F.count_distinct(podcast).alias("podcast_count"), average_rating())
+    )
+    _mart(totals.sparkSession, location, name).replace(rows)
+
+
+def publish_marts_of_totals(totals: DataFrame, dimension: DataFrame, location: str) -> None:
+    """Replace the advisory, genre and month marts, given totals per `itunes_id` and `month`."""
+    described = dimension.selectExpr("itunes_id", "advisory_rating", "genres", "true AS known")
+    totals = totals.select("itunes_id", "month", "review_count", "rating_sum")
+    totals = materialize(totals.join(described, "itunes_id", "left"), "totals")
     groups = {
-        "advisory": totals.where("known").withColumn("group_value", F.col("advisory_rating")),
-        "genre": totals.withColumn(
-            "group_value", F.explode(F.array_distinct(F.array_compact("genres")))
-        ),
-        "month": totals.withColumn("group_value", F.col("month")),
+        "advisory": (totals.where("known"), "advisory_rating"),
+        "genre": (totals, F.explode(F.array_distinct(F.array_compact("genres")))),
+        "month": (totals, "month"),
     }
+    run_together(
+        totals.sparkSession,
+        *(partial(publish_mart, name, *groups[name], "itunes_id", location) for name in groups),
+    )
+    release(totals)
 
-    def publish(mart: str) -> DataFrame:
-        podcast_count = F.count_distinct("itunes_id").alias("podcast_count")
-        grouped = groups[mart].groupBy("group_value")
-        rows = grouped.agg(review_count(), podcast_count, average_rating())
-        stored = Table(spark, location, TableSpec(f"mart_{mart}", _DASHBOARD_TYPES)).replace(rows)
-        return stored.select(F.lit(mart).alias("mart"), "*")
 
-    marts = run_together(spark, *(partial(publish, mart) for mart in groups))
-    return reduce(DataFrame.union, marts)
+def publish_dashboard_marts(star: Star, location: str) -> DataFrame:
+    """Replace the advisory, genre and month marts from one pass over the fact; return all three."""
+    publish_marts_of_totals(star.totals(month=month_label("created_at")), star.dimension, location)
+    return read_marts(star.dimension.sparkSession, location, ("advisory", "genre", "month"))
+
+
+def monthly_totals(reviews: DataFrame, podcast: str) -> DataFrame:
+    """The count and rating sum of the reviews per `podcast` column and `month`."""
+    return reviews.groupBy(podcast, month_label("created_at").alias("month")).agg(
+        F.count("*").alias("review_count"), F.sum("rating").alias("rating_sum")
+    )
+
+
+def running_totals(reviews: Table, podcast: str) -> DataFrame:
+    """The `monthly_totals` of a table, kept beside it so that only its new rows need reading."""
+
+    def add_up(totals: DataFrame) -> DataFrame:
+        rating_sum = F.sum("rating_sum").alias("rating_sum")
+        return totals.groupBy(podcast, "month").agg(review_count(), rating_sum)
+
+    types = {podcast: "string", "month": "string", "review_count": "bigint", "rating_sum": "double"}
+    spec = TableSpec(f"{reviews.spec.name}_totals", types)
+    totals = MergingTable(reviews.spark, reviews.root, spec, add_up)
+    uncounted = reviews.rows_after(totals.latest().notes.get("counted"))
+    if uncounted is None:
+        totals.replace(monthly_totals(reviews.read(), podcast), counted=reviews.bookmark())
+    else:
+        totals.append(monthly_totals(uncounted, podcast), counted=reviews.bookmark())
+    return totals.read()
 
 
 def monthly_mart(spark: SparkSession, location: str) -> MergingTable:
@@ -70,19 +119,17 @@ def monthly_mart(spark: SparkSession, location: str) -> MergingTable:
 def restate_monthly_mart(mart: MergingTable, fact: Table, dimension: DataFrame) -> None:
     """Take in the loads that the mart hasn't seen, restating only the months they touch.
 
-    The mart notes which loads it has counted. So it catches up after a stop, a repeated call
+    The mart notes how far it has counted. So it catches up after a stop, a repeated call
     changes nothing, and a fact that was replaced meanwhile is counted afresh.
     """
-    loads, counted = fact.latest().folders, mart.latest().notes.get("loads", [])
-    if loads == counted:
+    counted = mart.latest().notes.get("counted")
+    if counted == fact.bookmark():
         return
-    if loads[: len(counted)] == counted:
-        earlier, publish = mart.read(), mart.append
-    else:
-        earlier, publish, counted = mart.scan([]), mart.replace, []
+    uncounted, earlier, publish = fact.rows_after(counted), mart.read(), mart.append
+    if uncounted is None:
+        uncounted, earlier, publish = fact.read(), mart.scan([]), mart.replace
     additions = (
-        fact.scan(loads[len(counted) :])
-        .groupBy("itunes_id", month_of("created_at").alias("review_month"))
+        uncounted.groupBy("itunes_id", month_of("created_at").alias("review_month"))
         .agg(
             F.count("*").alias("review_count"),
             F.sum("rating").alias("rating_sum"),
@@ -101,7 +148,7 @@ def restate_monthly_mart(mart: MergingTable, fact: Table, dimension: DataFrame)
             F.bool_or("touched").alias("touched"),
         )
     )
-    publish(restated.where("touched"), loads=loads)
+    publish(restated.where("touched"), counted=fact.bookmark())
 
 
 def dashboard_marts_refresh(

@@ -200,17 +200,46 @@ class SourceStar(Star):
         return skew_join(self.reviews, with_true_size(lookup, "listings"), self.link, keys_like=ids)
 
 
+class WarehouseStar(StoredStar):
+    """The star of a warehouse. An analysis that needs a table which was never filled fails."""
+
+    def __init__(self, spark: SparkSession, warehouse: str):
+        self._warehouse = (spark, warehouse)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return Table(*self._warehouse, schemas.FACT).read_filled()
+
+    @property
+    def reviews(self) -> DataFrame:
+        return self.fact
+
+    @cached_property
+    def dimension(self) -> DataFrame:
+        return Table(*self._warehouse, schemas.DIMENSION).read_filled()
+
+    @cached_property
+    def categories(self) -> DataFrame:
+        return Table(*self._warehouse, schemas.STAGED_CATEGORIES).read_filled()
+
+    def spread(self) -> Star:
+        star = WarehouseStar(*self._warehouse)
+        star.fact = on_all_cores(self.fact)
+        return star
+
+
+def _is_warehouse(spark: SparkSession, location: str) -> bool:
+    specs = (schemas.FACT, schemas.DIMENSION, schemas.STAGED_REVIEWS)
+    return any(Table(spark, location, spec).exists() for spec in specs)
+
+
 def open_star(spark: SparkSession, location: str) -> Star:
     """The stored star if `location` is a warehouse, else the star of the source tables there."""
-    specs = (schemas.FACT, schemas.DIMENSION, schemas.STAGED_CATEGORIES)
-    if Table(spark, location, schemas.FACT).exists():
-        return StoredStar(*(Table(spark, location, spec).read() for spec in specs))
-    return SourceStar(spark, location)
+    return (WarehouseStar if _is_warehouse(spark, location) else SourceStar)(spark, location)
 
 
 def open_reviews(spark: SparkSession, location: str) -> DataFrame:
     """All clean reviews, listed or not: a warehouse's staged ones, else those of the source."""
-    staged = Table(spark, location, schemas.STAGED_REVIEWS)
-    if staged.exists():
-        return staged.read().drop("review_id")
+    if _is_warehouse(spark, location):
+        return Table(spark, location, schemas.STAGED_REVIEWS).read_filled().drop("review_id")
     return SourceStar(spark, location).reviews

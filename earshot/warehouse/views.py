@@ -19,14 +19,18 @@ VIEWS = {
 
 
 def _tables(spark: SparkSession, warehouse: str) -> dict[str, Table]:
+    """The filled tables. The others get no view, so that a query of them fails."""
     tables = {name: Table(spark, warehouse, spec) for name, spec in VIEWS.items()}
-    if not any(table.exists() for table in tables.values()):
+    filled = {name: table for name, table in tables.items() if table.is_filled()}
+    if not filled:
         raise FileNotFoundError(f"{warehouse} holds no warehouse")
-    return tables
+    return filled
 
 
 def register_views(spark: SparkSession, warehouse: str) -> None:
     """Make the tables, as published now, temporary views of this session."""
+    for name in VIEWS:
+        spark.catalog.dropTempView(name)
     for name, table in _tables(spark, warehouse).items():
         table.read().createOrReplaceTempView(name)
 
@@ -34,24 +38,21 @@ def register_views(spark: SparkSession, warehouse: str) -> None:
 def publish_views(spark: SparkSession, warehouse: str, database: str) -> None:
     """Point lasting views in a catalog database at the tables as published now.
 
-    Dashboards and other sessions then need nothing but the catalog. Call it after each load;
-    until then they keep reading the earlier state.
+    Dashboards and other sessions then need nothing but the catalog. Call it after each load or
+    compaction; until then they point at the earlier state, which may be freed.
     """
     tables = _tables(spark, warehouse)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     for name, table in tables.items():
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {_quoted(database)}.{name}"
-            f" AS SELECT {', '.join(table.spec.casts)} FROM {_published_rows(table)}"
-        )
+        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS {_published_rows(table)}")
 
 
 def _published_rows(table: Table) -> str:
-    folders = ",".join(table.latest().folders)
-    if not folders:
-        nulls = ", ".join(f"NULL AS {name}" for name in table.spec.columns)
-        return f"(SELECT {nulls} WHERE false)"
-    return "parquet." + _quoted(f"{escape_glob(table.location)}/{{{folders}}}")
+    columns = dict(zip(table.spec.columns, table.spec.casts))
+    if shift := table.key_shift():
+        columns[table.spec.key] = f"{table.spec.key} - {shift} AS {table.spec.key}"
+    files = f"{escape_glob(table.location)}/{{{','.join(table.latest().folders)}}}"
+    return f"SELECT {', '.join(columns.values())} FROM parquet.{_quoted(files)}"
 
 
 def _quoted(name: str) -> str:

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from earshot.warehouse import export, increments, marts
-from tests.support import assert_as_defined, assert_same_rows, frame, rows
+from tests.support import assert_as_defined, assert_same_rows, files_below, frame, rows, settings
 
 
 def test_each_load_continues_the_keys_and_a_repeat_adds_nothing(spark, awkward_dir, tmp_path):
@@ -18,12 +18,33 @@ def test_each_load_continues_the_keys_and_a_repeat_adds_nothing(spark, awkward_d
     assert sorted(again.inputFiles()) == sorted(fact.inputFiles())
 
 
+def test_an_append_reads_only_the_months_on_offer(spark, awkward_dir, tmp_path):
+    fact, offered = increments.open_growing_fact(spark, awkward_dir, str(tmp_path))
+    of_march = offered.where(fact.month() == "2021-03").withColumn("title", F.lit("new"))
+    expected = fact.read_months(["2021-03"]).count() + of_march.count()
+    # The files of all other months are corrupted on purpose.
+    for file in files_below(tmp_path, "*.parquet"):
+        if file.parent.name != "part=2021-03":
+            file.write_bytes(b"unreadable")
+    for _ in range(2):
+        increments.append_monthly(fact, of_march)
+    assert 0 < of_march.count() < expected == fact.read_months(["2021-03"]).count()
+
+
 def test_merging_the_same_edits_again_changes_no_review(spark, awkward_dir, tmp_path):
     first, second = (
         increments.merge_review_edits(spark, awkward_dir, str(tmp_path)) for _ in range(2)
     )
     assert_same_rows(second.drop("action"), rows(first.drop("action")))
     assert second.where("action = 'inserted'").isEmpty()
+    assert set(first.inputFiles()) < set(second.inputFiles()), "no stored row is rewritten"
+
+
+def test_edits_merge_into_a_table_of_many_buckets(spark, awkward_dir):
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        merged = increments.merge_review_edits(spark, awkward_dir)
+    assert any("part=" in file for file in merged.inputFiles())
+    assert_as_defined(merged, "merge_review_edits", awkward_dir)
 
 
 def test_merging_the_same_podcasts_again_changes_no_value(spark, awkward_dir, tmp_path):
@@ -65,5 +86,7 @@ def test_an_export_has_yearly_folders_and_replaces_the_last(spark, data_dir, awk
     export.export_enriched_reviews(spark, data_dir, str(tmp_path))
     result = export.export_enriched_reviews(spark, awkward_dir, str(tmp_path))
     assert_as_defined(result, "export_enriched_reviews", awkward_dir)
+    assert spark.read.parquet(f"{tmp_path}/enriched_reviews").count() == result.count()
+    assert len(files_below(tmp_path, "*.parquet")) == len(result.inputFiles())
     years = {f"review_year={year}" for (year,) in result.select("review_year").collect()}
     assert {file.split("/")[-2] for file in result.inputFiles()} == years
