@@ -10,14 +10,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot import schemas
-from earshot.enrichment.lookup import LookupFailed
+from earshot.enrichment.answer_store import AnswerStore
+from earshot.enrichment.lookup import LookupFailed, first_ids, recorded_service
 from earshot.enrichment.services import RemoteService, http_client
 from earshot.jobs import JOBS
 from earshot.operators.constraints import ConstraintViolation
+from earshot.plans.daily_refresh import DailyRefresh
 from earshot.plans.full_refresh import SOURCES, FullRefresh, table_sizes
 from earshot.session import start_session
 from earshot.sources.snapshots import FILE_FORMATS, take_snapshot
+from earshot.sources.tables import read_source
 from earshot.staging.delimited_load import TARGETS, file_pattern
+from earshot.staging.extract import lookup_ids
 from earshot.staging.folders import FORMATS, load_folder
 from earshot.storage.table import Table
 from earshot.streaming.staged_files import load_arriving_files
@@ -37,22 +41,35 @@ def _deliver(result: DataFrame, options: Options) -> None:
         result.show(options.rows, truncate=60)
 
 
-def _takes_output(name: str) -> bool:
-    return "output" in inspect.signature(JOBS[name]).parameters
+def _takes(name: str, parameter: str) -> bool:
+    return parameter in inspect.signature(JOBS[name]).parameters
+
+
+def _remote_service(options: Options) -> RemoteService | None:
+    if not options.lookup_url:
+        return None
+    return RemoteService(http_client(), options.lookup_url, options.workers, options.threads)
+
+
+def _source_table(options: Options, name: str) -> DataFrame:
+    return read_source(_spark(options), options.source, schemas.SOURCE_TABLES[name])
 
 
 def _jobs(_: Options) -> None:
     """List the ready-made jobs; those marked * keep tables below --output."""
     for name, job in JOBS.items():
-        print(f"{name:<34}{'*' if _takes_output(name) else ' '} {job.__doc__.splitlines()[0]}")
+        print(f"{name:<34}{'*' if _takes(name, 'output') else ' '} {job.__doc__.splitlines()[0]}")
 
 
 def _run(options: Options) -> None:
     """Run a ready-made job on a source folder or, for an analysis, on a warehouse."""
-    if options.output and not _takes_output(options.job):
+    if options.output and not _takes(options.job, "output"):
         raise SystemExit(f"{options.job} keeps no tables; use --save to store its result")
-    output = {"output": options.output} if options.output else {}
-    _deliver(JOBS[options.job](_spark(options), options.data_dir, **output), options)
+    if options.lookup_url and not _takes(options.job, "service"):
+        raise SystemExit(f"{options.job} looks nothing up")
+    chosen = {"output": options.output, "service": _remote_service(options)}
+    given = {name: value for name, value in chosen.items() if value}
+    _deliver(JOBS[options.job](_spark(options), options.data_dir, **given), options)
 
 
 def _snapshot(options: Options) -> None:
@@ -70,9 +87,7 @@ def _snapshot(options: Options) -> None:
 
 def _refresh(options: Options) -> None:
     """Rebuild the warehouse from a source folder and the lookup service."""
-    spark, service = _spark(options), None
-    if options.lookup_url:
-        service = RemoteService(http_client(), options.lookup_url, options.workers, options.threads)
+    spark, service = _spark(options), _remote_service(options)
     locations = (options.source, options.staging, options.warehouse)
     refresh = FullRefresh(spark, *locations, service, options.id_limit, options.strict)
     if options.resume:
@@ -82,6 +97,30 @@ def _refresh(options: Options) -> None:
     table_sizes(spark, options.warehouse).show()
 
 
+def _daily(options: Options) -> None:
+    """Take a source's deliveries and catalog into the warehouse, and restate its marts."""
+    catalog, deliveries = (_source_table(options, it) for it in (options.catalog, "review_feed"))
+    daily = DailyRefresh(_spark(options), options.warehouse)
+    daily.run(catalog, deliveries, _remote_service(options))
+
+
+def _compact(options: Options) -> None:
+    """Merge the small files of daily loads, and list the old folders that can now be removed."""
+    daily = DailyRefresh(_spark(options), options.warehouse)
+    for table in (daily.fact, daily.staged):
+        table.compact(options.rows_per_file)
+        print(*table.superseded_folders(), sep="\n")
+
+
+def _sync(options: Options) -> None:
+    """Fill a lasting answer store with the catalog's ids that it has no document for."""
+    spark = _spark(options)
+    ids = first_ids(lookup_ids(_source_table(options, options.catalog)), options.id_limit)
+    store = AnswerStore(spark, options.store)
+    store.sync(ids, _remote_service(options) or recorded_service(spark, options.source))
+    store.summary().groupBy("last_run", "outcome").count().orderBy("last_run", "outcome").show()
+
+
 def _load(options: Options) -> None:
     """Append a folder's files to a staging table."""
     if options.target in TARGETS:
@@ -147,10 +186,23 @@ def _parser() -> argparse.ArgumentParser:
         refresh.add_argument(location)
     refresh.add_argument("--resume", action="store_true", help="finish a stopped run")
     refresh.add_argument("--strict", action="store_true", help="stop on any failure or reject")
-    refresh.add_argument("--id-limit", type=int, help="look up only this many ids, as a trial")
-    refresh.add_argument("--lookup-url", help="by default, answers come from the source's log")
-    refresh.add_argument("--workers", type=int, help="tasks that call the service")
-    refresh.add_argument("--threads", type=int, default=8, help="requests in flight per task")
+
+    daily, sync = command(_daily), command(_sync)
+    catalogs = (schemas.PODCASTS.name, schemas.PODCASTS_NEXT.name)
+    for follower, target in ((daily, "warehouse"), (sync, "store")):
+        follower.add_argument("source")
+        follower.add_argument(target)
+        follower.add_argument("--catalog", choices=catalogs, default=catalogs[0])
+    for trial in (refresh, sync):
+        trial.add_argument("--id-limit", type=int, help="look up only this many ids, as a trial")
+    for caller in (run, refresh, daily, sync):
+        caller.add_argument("--lookup-url", help="the address of the lookup service")
+        caller.add_argument("--workers", type=int, help="tasks that call the service")
+        caller.add_argument("--threads", type=int, default=8, help="requests in flight per task")
+
+    compact = command(_compact)
+    compact.add_argument("warehouse")
+    compact.add_argument("--rows-per-file", type=int, default=1_000_000)
 
     load, watch = command(_load), command(_watch)
     for loader, targets in ((load, [*TARGETS, "documents"]), (watch, [*TARGETS])):

@@ -1,7 +1,8 @@
 """The ready-made jobs by name. Each takes (spark, data_dir) and returns its result.
 
 A job that stores tables also takes `output`, the location where they last from one call to the
-next. Without it they go to new scratch space, which lasts as long as the process.
+next. Without it they go to new scratch space, which lasts as long as the process. A job that looks
+up metadata also takes a `service`; without one, the answers come from the source's log of calls.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from earshot.models import (
     topics,
 )
 from earshot.network import centrality, communities, identity, similarity
-from earshot.plans import full_refresh
+from earshot.plans import daily_refresh, full_refresh, lookup_trace, republish
 from earshot.quality import audits, gaps, profiles
 from earshot.staging import delimited_load, documents, extract
 from earshot.streaming import deliveries, live_ratings, lookups, sittings, staged_files
@@ -33,6 +34,9 @@ Job = Callable[[SparkSession, str], DataFrame]
 _JOBS = (
     full_refresh.warehouse_full_refresh,
     full_refresh.warehouse_resume_after_stop,
+    daily_refresh.warehouse_daily_refresh,
+    republish.republish_staging_files,
+    lookup_trace.trace_lookups_to_dimension,
     delimited_load.load_staged_reviews,
     delimited_load.load_staged_podcasts,
     delimited_load.load_staged_categories,
@@ -60,6 +64,7 @@ _JOBS = (
     export.export_enriched_reviews,
     fact.build_review_fact,
     increments.fact_incremental_append,
+    increments.compact_review_fact,
     increments.merge_review_edits,
     increments.dimension_upsert,
     increments.podcast_snapshot_diff,

@@ -56,6 +56,17 @@ def test_refresh_then_query(spark, awkward_dir, tmp_path):
     assert rows(spark.read.parquet(saved)) == expected
 
 
+def test_daily_runs_and_compaction_follow_a_refresh(spark, awkward_dir, tmp_path, capsys):
+    warehouse = str(tmp_path / "warehouse")
+    main(["refresh", awkward_dir, str(tmp_path / "staging"), warehouse])
+    main(["daily", awkward_dir, warehouse])
+    main(["compact", warehouse])
+    main(["sync", awkward_dir, str(tmp_path / "answers"), "--id-limit", "3"])
+    assert "found" in capsys.readouterr().out
+    main(["sql", warehouse, "SELECT count_if(year(created_at) = 2022) > 300 FROM f_reviews"])
+    assert "true" in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_mistyped_warehouse_is_refused_instead_of_read_as_empty(tmp_path):
     for command, subject in (("sql", "SELECT * FROM f_reviews"), ("views", "reports")):

@@ -10,11 +10,12 @@ from earshot.jobs import JOBS
 from earshot.operators.constraints import ConstraintViolation
 from earshot.plans.full_refresh import FINAL_TABLES, STAGING_TABLES, FullRefresh
 from earshot.plans.journal import Journal
+from earshot.plans.lookup_trace import lookup_fates
 from earshot.storage.table import Table
 from earshot.warehouse import dimension
 from earshot.warehouse.star import SourceStar
 from earshot.warehouse.views import VIEWS, publish_views, register_views
-from tests.support import GENERATED_KEYS, assert_as_defined
+from tests.support import GENERATED_KEYS, assert_as_defined, files_below, rows
 
 
 class Stop(Exception):
@@ -50,9 +51,11 @@ def stored_star(spark, awkward_dir, tmp_path_factory):
 
 
 def test_a_rerun_leaves_the_same_rows(finished):
-    before = contents(finished)
-    finished.run()
-    assert contents(finished) == before
+    before, file_counts = contents(finished), set()
+    for _ in range(2):
+        finished.run()
+        file_counts.add(len(files_below(f"{finished.staging}/..", "part-*")))
+    assert contents(finished) == before and len(file_counts) == 1
 
 
 def test_a_stop_in_every_step_costs_only_that_step(spark, finished, tmp_path, monkeypatch):
@@ -93,7 +96,7 @@ def test_a_strict_dimension_build_reports_rejects_and_stores_nothing(spark, awkw
     with pytest.raises(ConstraintViolation):
         dimension.build_podcast_dimension(spark, awkward_dir, str(tmp_path), strict=True)
     assert not Table(spark, str(tmp_path), schemas.DIMENSION).exists()
-    rejects = Table(spark, str(tmp_path), dimension.REJECTS).read().drop("metadata")
+    rejects = Table(spark, str(tmp_path), dimension.REJECTS).read().drop("asked_id", "metadata")
     assert_as_defined(rejects, "dimension_rejects", awkward_dir)
 
 
@@ -127,7 +130,29 @@ def test_sql_with_an_outer_join_and_a_membership_test_agrees(spark, awkward_dir,
 
 def test_published_views_serve_other_sessions(spark, stored_star):
     publish_views(spark, stored_star, "reports")
-    for name, spec in VIEWS.items():
+    for name in ("f_reviews", "d_podcasts", "s_reviews", "s_categories"):
         view = spark.newSession().table(f"reports.{name}")
-        stored = Table(spark, stored_star, spec).read()
+        stored = Table(spark, stored_star, VIEWS[name]).read()
         assert (view.dtypes, view.count()) == (stored.dtypes, stored.count())
+    assert not spark.catalog.tableExists("reports.s_documents"), "it was never filled"
+
+
+@pytest.mark.parametrize(
+    ("name", "missing"),
+    [
+        ("avg_rating_by_advisory", "dimension"),
+        ("rating_by_category", "staged_categories"),
+        ("reviewer_cohort_retention", "staged_reviews"),
+    ],
+)
+def test_an_analysis_refuses_an_unfilled_table(spark, empty_dir, tmp_path, name, missing):
+    JOBS["build_review_fact"](spark, empty_dir, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match=f"{missing} has not been filled"):
+        JOBS[name](spark, str(tmp_path))
+
+
+def test_rejects_name_the_id_that_was_asked_for(spark, awkward_dir, finished):
+    fates = lookup_fates(spark, finished.staging, finished.warehouse)
+    assert_as_defined(fates, "trace_lookups_to_dimension", awkward_dir)
+    loaded = fates.where("fate = 'loaded'").select("collection_id")
+    assert rows(loaded) == rows(finished.table(schemas.DIMENSION).read().select("itunes_id"))

@@ -7,13 +7,14 @@ from pathlib import Path
 import pytest
 
 from earshot import schemas
+from earshot.jobs import JOBS
 from earshot.operators.constraints import ConstraintViolation
 from earshot.staging import documents, extract
 from earshot.staging.cleaning import clean_table
 from earshot.staging.delimited_load import parse_or_fail, refused_files
 from earshot.staging.folders import load_folder
 from earshot.storage.table import Table
-from tests.support import assert_as_defined, frame, review, rows, write_tables
+from tests.support import assert_as_defined, files_below, frame, review, rows, write_tables
 
 
 def folder_of(tmp_path: Path, files: dict[str, str]) -> str:
@@ -24,20 +25,57 @@ def folder_of(tmp_path: Path, files: dict[str, str]) -> str:
     return str(folder)
 
 
-def published_parts(file) -> list[Path]:
-    (path,) = file.paths()
-    return sorted(Path(path.removeprefix("file:"), file.name).glob("part-*"))
-
-
 def test_an_extract_is_a_headerless_delimited_file_that_a_rerun_replaces(spark, tmp_path):
     staging = str(tmp_path / "staging")
     later = review("p2", "", 4.5, title='"Hi"; é', created_at="2021-03-14T02:30:00-07:00")
     for name, reviews in (("first", [review("p1", "a1")] * 3), ("second", [later])):
         extract.extract_reviews(spark, write_tables(tmp_path / name, reviews=reviews), staging)
-    parts = published_parts(extract.extract_file(spark, staging, schemas.REVIEWS))
+    parts = files_below(f"{staging}/reviews.csv", "*.csv")
     assert "".join(map(Path.read_text, parts)) == 'p2;"Hi", ;Text;4.5;;2021-03-14 02:30:00\n'
 
 
+def test_cycles_leave_only_the_last_files_and_keep_unrelated_ones(spark, awkward_dir, tmp_path):
+    (tmp_path / "notes.csv").write_text("unrelated")
+    file_counts = set()
+    for _ in range(2):
+        counted = JOBS["republish_staging_files"](spark, awkward_dir, str(tmp_path)).collect()
+        file_counts.add(len(files_below(tmp_path)))
+    assert len(file_counts) == 1 and (tmp_path / "notes.csv").read_text() == "unrelated"
+
+    def lines(name: str) -> list[bytes]:
+        suffix = ".json" if name == "documents" else ".csv"
+        parts = files_below(tmp_path / f"{name}{suffix}", f"*{suffix}")
+        return [line for part in parts for line in part.read_bytes().splitlines()]
+
+    assert all(len(lines(it.data_set)) == it.row_count > 0 for it in counted if it.cycle_no == 2)
+    assert {tuple(json.loads(line)) for line in lines("documents")} == {("itunes_id", "document")}
+
+
+@pytest.mark.parametrize("name", ["reviews.csv", "reviews.csv/mine.txt"])
+def test_an_extract_never_overwrites_what_is_not_an_extract(spark, awkward_dir, tmp_path, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("precious")
+    with pytest.raises(FileExistsError):
+        extract.extract_reviews(spark, awkward_dir, str(tmp_path))
+    assert (tmp_path / name).read_text() == "precious"
+
+
+def test_byte_order_marks_and_long_names_survive_a_delivery(spark, tmp_path):
+    mark, joiner = "\N{ZERO WIDTH NO-BREAK SPACE}", "\N{WORD JOINER}"
+    lines = [
+        ("a_categories.csv", 1, f"{mark}p1;sea"),
+        ("b_categories.csv", 1, f"{mark}\\N;sea"),
+        ("b_categories.csv", 2, f"{joiner}p2{joiner};sea"),
+        ("x" * 233 + "categories.csv", 1, "p3;sea"),
+        ("%" * 233 + "categories.csv", 1, "too few fields"),
+    ]
+    source = write_tables(tmp_path / "source", staged_lines=lines)
+    loaded = JOBS["load_staged_categories"](spark, source, str(tmp_path))
+    assert rows(loaded) == rows(text.split(";") for *_, text in lines[:-1])
+    refused = refused_files(Table(spark, str(tmp_path), schemas.STAGED_CATEGORIES))
+    assert rows(refused.read()) == [(lines[-1][0], 1)]
+
+
 def test_any_table_can_be_cleaned(spark):
     given = [
         (1, "a;b é", 0.5, "April 24, 2018"),
@@ -103,5 +141,5 @@ def test_a_damaged_extract_fails_its_load_whichever_columns_are_read(spark):
 def test_compaction_replaces_its_shards_with_as_many_as_asked(spark, awkward_dir, tmp_path):
     for shards in (5, 2):
         result = documents.compact_metadata_files(spark, awkward_dir, str(tmp_path), shards)
-        assert len(published_parts(documents.document_file(spark, str(tmp_path)))) == shards
+        assert len(files_below(tmp_path, "part-*")) == shards
         assert_as_defined(result, "compact_metadata_files", awkward_dir)
