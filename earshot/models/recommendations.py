@@ -1,8 +1,8 @@
 """Suggestions from a model of tastes.
 
-Tastes are communities of podcasts that the same authors like. The score of a podcast is the
-chance that an author's next like goes to it: the author's smoothed share of likes in its taste,
-times the podcast's share of that taste's likes.
+Tastes are communities of podcasts that the same authors like, as many as there are. The score of
+a podcast is the chance that an author's next like goes to it: the author's smoothed share of likes
+in its taste, times the podcast's share of that taste's likes.
 
 Within a taste all authors rank podcasts alike, and across the tastes that an author has never
 liked the order is that of overall popularity. So the best of all candidates are found exactly by
@@ -11,7 +11,7 @@ reading a few charts from the top, without scoring every author against every po
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.network.communities import label_podcasts
@@ -23,8 +23,6 @@ from earshot.operators.sequences import Sequences
 from earshot.storage.scratch import materialize, materialize_measured, reusable
 from earshot.warehouse.star import open_reviews
 
-TASTES = 32
-_TASTE_ITERATIONS = 5
 _OVERALL = -1
 _SMOOTHING_LIKES = 3
 
@@ -32,7 +30,7 @@ _SMOOTHING_LIKES = 3
 def _charts(likes: DataFrame) -> DataFrame:
     """(chart, position, podcast_id, likes): each taste's podcasts, and all, most liked first."""
     with AudienceGraph(distinct_links(likes)) as graph:
-        tastes = label_podcasts(graph, TASTES, _TASTE_ITERATIONS)
+        tastes = label_podcasts(graph)
     entries = graph.podcasts.join(tastes, "podcast", "left").selectExpr(
         f"explode(array_compact(array(label, {_OVERALL}))) AS chart",
         "podcast_id",
@@ -46,17 +44,19 @@ def _readings(
     history: DataFrame, charts: DataFrame, like_count: int, count: int, min_likes: int
 ) -> DataFrame:
     """Per served author and chart of interest: how deep to read it, and the score of one like."""
-    # There are at most `TASTES` + 1 charts.
     sizes = charts.groupBy("chart").agg(F.sum("likes").alias("size"))
-    per_chart = (
+    per_chart = materialize(
         skew_join(history, charts.select("podcast_id", "chart"), "podcast_id")
         .groupBy("author_id", "chart")
         .agg(F.count("*").alias("seen"), F.count_if("liked").alias("liked"))
-        .withColumn("all_liked", F.max("liked").over(Window.partitionBy("author_id")))
-        .join(F.broadcast(sizes), "chart")
+        .where("liked > 0"),
+        "interests",
     )
+    served = per_chart.where(f"chart = {_OVERALL} AND liked >= {min_likes}")
+    served = served.selectExpr("author_id", "liked AS all_liked")
+    of_served = skew_join(per_chart, served, "author_id")
     own_taste = f"if(chart = {_OVERALL}, 0, liked / size)"
-    return per_chart.where(f"all_liked >= {min_likes} AND liked > 0").selectExpr(
+    return skew_join(of_served, sizes, "chart", "left", keys_like=per_chart).selectExpr(
         "author_id",
         "chart",
         f"seen + {count} AS depth",

@@ -6,59 +6,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.network.graph import AudienceGraph, distinct_links
-from earshot.operators.components import smallest_connected
+from earshot.network.solver import NotConverged
 from earshot.operators.joins import skew_join
-from earshot.storage.scratch import materialize, materialize_measured
+from earshot.operators.ranking import top_per_group
+from earshot.storage.scratch import materialize, materialize_measured, release
 from earshot.warehouse.star import open_reviews
 
 # If all podcasts moved at once, two that share an audience would swap labels for ever.
 _MOVING_PERCENT = 80
+_LABELS_PER_AUTHOR = 4
 
 
 def label_podcasts(
-    graph: AudienceGraph, seeds: int, max_iterations: int = 20, min_gain: float = 0.002
+    graph: AudienceGraph, min_gain: float = 0.001, max_iterations: int = 200
 ) -> DataFrame:
     """(podcast, label, degree) for the podcasts that share an author, by label propagation.
 
-    Labels spread from the `seeds` best-connected podcasts, and are null where none has arrived.
-    Each author has one vote per podcast, divided among the labels of their other podcasts. A
-    podcast takes the label whose votes most exceed what the label's size alone would bring, which
-    raises modularity and keeps a very popular podcast from swallowing the rest. It stops when all
-    the moves on offer together would raise modularity by less than `min_gain`.
+    Every podcast starts with a label of its own, and the two sides take turns. An author takes the
+    few commonest labels of their podcasts, so a turn costs a fixed number of rows per link, however
+    prolific the author. A podcast takes the label whose votes from its authors most exceed what the
+    label's size alone would bring. That raises modularity and keeps a very popular podcast from
+    swallowing the rest. It stops when all the moves on offer together would raise modularity by
+    less than `min_gain`, and raises `NotConverged` if that never happens.
     """
-    state, size = materialize_measured(_seeded(graph, seeds), "labels", edges="sum(degree)")
-    for iteration in range(max_iterations if size["edges"] else 0):
-        moves = f"label IS NULL OR pmod(hash(mark, {iteration}), 100) < {_MOVING_PERCENT}"
+    # A podcast's `mark` is a positive number that is the same in any run.
+    start = graph.podcasts.where("degree > 0").selectExpr(
+        "podcast", "degree", "shiftrightunsigned(xxhash64(podcast_id), 1) AS mark"
+    )
+    state, size = materialize_measured(
+        start.withColumn("label", F.col("mark")), "labels", edges="nvl(sum(degree), 0)"
+    )
+    for iteration in range(max_iterations):
+        moves = f"pmod(hash(mark, {iteration}), 100) < {_MOVING_PERCENT}"
         moved = _with_best_label(graph, state, size["edges"]).selectExpr(
             "podcast", "degree", "mark", f"if({moves}, best, label) AS label", "gain"
         )
-        state, on_offer = materialize_measured(moved, "labels", gain="sum(gain)")
-        if on_offer["gain"] < min_gain * size["edges"]:
-            break
-    return state.select("podcast", "label", "degree")
+        earlier, (state, offered) = state, materialize_measured(moved, "labels", gain="sum(gain)")
+        release(earlier)
+        if (offered["gain"] or 0) <= min_gain * size["edges"]:
+            return state.select("podcast", "label", "degree")
+    raise NotConverged(f"labels still change after {max_iterations} iterations")
 
 
-def _seeded(graph: AudienceGraph, seeds: int) -> DataFrame:
-    """The starting labels. A podcast's `mark` is a positive number that is the same in any run."""
-    podcasts = graph.podcasts.where("degree > 0").selectExpr(
-        "podcast", "degree", "shiftrightunsigned(xxhash64(podcast_id), 1) AS mark"
-    )
-    best_connected = podcasts.orderBy(F.desc("degree"), "mark").limit(seeds)
-    labels = best_connected.selectExpr("podcast", "mark AS label")
-    return podcasts.join(F.broadcast(labels), "podcast", "left")
+def _label_counts(graph: AudienceGraph, state: DataFrame) -> DataFrame:
+    """(author, option, total): how many of an author's podcasts have each label."""
+    ones = state.selectExpr("podcast", "label AS option", "1 AS value")
+    return graph.author_totals(ones, "option")
 
 
 def _votes(graph: AudienceGraph, state: DataFrame) -> DataFrame:
-    """`state` with a row for each label on offer, `option`, and its `votes` from other podcasts."""
-    offered = state.selectExpr("podcast", "label AS option", "1 AS value")
+    """`state` with a row for each label on offer, `option`, and its `votes` from other podcasts.
+
+    Each author has one vote per podcast, divided among their other podcasts.
+    """
+    counts, commonest_first = _label_counts(graph, state), [F.desc("total"), "option"]
+    held = top_per_group(counts, ["author"], commonest_first, _LABELS_PER_AUTHOR)
+    # Whole numbers make the sums, and so the ties, independent of the order of rows.
+    shares = graph.edges_with(held).selectExpr(
+        "podcast", "option", "total", "1000000000 div (author_degree - 1) AS share"
+    )
     heard = (
-        graph.with_author_totals(offered, "option")
+        shares.union(state.selectExpr("podcast", "label", "0", "0"))
         .groupBy("podcast", "option")
-        .agg(
-            # Whole numbers make the sums, and so the ties, independent of the order of rows.
-            F.expr("sum(total * (1000000000 div (author_degree - 1))) AS heard"),
-            F.expr("sum(1000000000 div (author_degree - 1)) AS echo"),
-        )
+        .agg(F.expr("sum(total * share) AS heard"), F.expr("sum(share) AS echo"))
     )
     votes = F.expr("(heard - if(option = label, echo, 0)) / 1e9")
     return heard.join(state, "podcast").withColumn("votes", votes)
@@ -66,44 +76,42 @@ def _votes(graph: AudienceGraph, state: DataFrame) -> DataFrame:
 
 def _with_best_label(graph: AudienceGraph, state: DataFrame, edge_count: int) -> DataFrame:
     """`state` with each podcast's `best` label, and the `gain` in excess votes from taking it."""
-    # There is one volume per seed at most. The null label matches none, so it never wins.
-    volumes = state.groupBy(F.expr("label AS option")).agg(F.expr("sum(degree) AS volume"))
+    labels = state.selectExpr("label AS option", "degree")
+    volumes = labels.groupBy("option").agg(F.expr("sum(degree) AS volume"))
     excess = f"votes - degree * ((volume - if(option = label, degree, 0)) / {edge_count}L)"
     tie_breaker = "1e-9 * if(option = label, 1, option / pow(2, 63))"
     return (
-        _votes(graph, state)
-        .join(F.broadcast(volumes), "option", "left")
+        skew_join(_votes(graph, state), volumes, "option", "left", keys_like=labels)
         .withColumn("excess", F.expr(f"{excess} + {tie_breaker}"))
         .groupBy("podcast", "degree", "mark", "label")
         .agg(
             F.expr("max_by(option, excess) AS best"),
-            F.expr("nvl(max(excess), 0) - sum(if(option = label, excess, 0)) AS gain"),
+            F.expr("max(excess) - sum(if(option = label, excess, 0)) AS gain"),
         )
     )
 
 
-def _with_islands(graph: AudienceGraph, state: DataFrame) -> DataFrame:
-    """Give each connected group of the podcasts that no label reached a negative one of its own."""
-    unreached = state.where("label IS NULL").select("podcast")
-    if unreached.isEmpty():
-        return state
-    links = skew_join(graph.edges, unreached, "podcast", "left_semi")
-    islands = smallest_connected(links.selectExpr("podcast", "-1 - author"))
-    labelled = state.join(islands.toDF("podcast", "island"), "podcast", "left")
-    return labelled.selectExpr("podcast", "coalesce(label, island) AS label", "degree")
+def _cohesion(graph: AudienceGraph, state: DataFrame) -> DataFrame:
+    """(podcast, label, cohesion): the mean share of its authors' other podcasts with its label."""
+    labelled = skew_join(graph.edges, state.select("podcast", "label"), "podcast", "left")
+    author_label = F.xxhash64("author", "label").alias("author_label")
+    counts = labelled.groupBy(author_label).count()
+    return (
+        skew_join(labelled.select("*", author_label), materialize(counts), "author_label", "left")
+        .groupBy("podcast", "label")
+        .agg(F.expr("avg((count - 1) / (author_degree - 1)) AS cohesion"))
+    )
 
 
-def communities(reviews: DataFrame, seeds: int = 64) -> DataFrame:
+def communities(reviews: DataFrame) -> DataFrame:
     """Each podcast with its community, which is named after its most reviewed member.
 
     `cohesion` is the share of the podcast's shared audience that stays within the community. A
     podcast that shares no author is a community of its own, with null cohesion.
     """
     with AudienceGraph(distinct_links(reviews)) as graph:
-        state = _with_islands(graph, label_podcasts(graph, seeds))
-        own_votes = _votes(graph, state).where("option = label")
-        labelled = own_votes.selectExpr("podcast", "label", "votes / degree AS cohesion")
-        members = materialize(graph.podcasts.join(labelled, "podcast", "left"), "members")
+        labelled = _cohesion(graph, label_podcasts(graph))
+    members = materialize(graph.podcasts.join(labelled, "podcast", "left"), "members")
     named = (
         members.where("label IS NOT NULL")
         .groupBy("label")

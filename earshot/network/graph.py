@@ -62,18 +62,25 @@ class AudienceGraph:
             self._indexes[key] = JoinIndex(self.edges, key)
         return self._indexes[key]
 
-    def with_author_totals(self, values: DataFrame, *labels: str) -> DataFrame:
-        """The edges with `total`, the weighted sum of `value` over their author's podcasts.
+    def author_totals(self, values: DataFrame, *labels: str) -> DataFrame:
+        """Per author, the `total`: the weighted sum of `value` over their podcasts.
 
-        `values` has one row per `podcast`. With `labels`, an edge gets one total for each label
-        that occurs among its author's podcasts.
+        `values` has one row per `podcast`. With `labels`, an author gets one total for each label
+        that occurs among their podcasts.
         """
         if fits_in_broadcast(values):
             valued = self._edges_by("author").rows.join(F.broadcast(values), "podcast")
         else:
             valued = self._edges_by("podcast").join(values)
-        totals = valued.groupBy("author", *labels).agg(F.expr("sum(weight * value) AS total"))
-        return self._edges_by("author").join(totals)
+        return valued.groupBy("author", *labels).agg(F.expr("sum(weight * value) AS total"))
+
+    def edges_with(self, of_authors: DataFrame) -> DataFrame:
+        """The edges joined with a frame that has a few rows per `author`."""
+        return self._edges_by("author").join(of_authors)
+
+    def with_author_totals(self, values: DataFrame) -> DataFrame:
+        """The edges with the `author_totals` of their authors."""
+        return self.edges_with(self.author_totals(values))
 
 
 def _numbered(nodes: DataFrame, name: str) -> DataFrame:

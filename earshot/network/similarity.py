@@ -1,16 +1,13 @@
 """Each podcast's most similar podcasts by the Jaccard overlap of their audiences, exactly.
 
 Counting shared authors pair by pair costs the square of each author's podcasts, which one
-account that reviews everything would make unpayable. So authors are of two kinds.
+account that reviews everything would make unpayable. So only regular authors, with at most
+`prolific_above` podcasts, pair theirs up.
 
-A regular author has at most `prolific_above` podcasts, so the pairs they add are bounded.
-
-Prolific authors don't pair up their podcasts. Podcasts with the same set of prolific authors are
-interchangeable as far as those authors go, and among them a smaller audience gives the greater
-overlap. So only the first few of each such class can reach anyone's list without a regular
-author's help, and only they are proposed as partners. Two podcasts that share two authors also
-share one that is not the busiest of either, so that one proposes nothing. Finally the prolific
-authors of every pair found either way are counted exactly.
+These pairs and a few likely ones give each podcast a floor: the similarity that a partner needs to
+get on its list. A pair that shares only prolific authors becomes a candidate if exact bounds allow
+it to reach that floor (Xiao et al., "Top-k Set Similarity Joins", ICDE 2009). The prolific authors
+of every pair found either way are then counted exactly.
 """
 
 from __future__ import annotations
@@ -21,100 +18,161 @@ from pyspark.sql import functions as F
 from earshot.network.graph import AudienceGraph, distinct_links
 from earshot.operators.joins import skew_join
 from earshot.operators.ranking import top_per_group
+from earshot.operators.sequences import Sequences
 from earshot.operators.sizes import partitions_for
-from earshot.storage.scratch import materialize, reusable
+from earshot.storage.scratch import materialize
 from earshot.warehouse.star import open_reviews
 
+# Podcasts that agree in the min-hashes of one of these bands probably share several authors.
+_BANDS = ((0, 1), (2, 3), (4, 5, 6), (1, 3, 7), (0, 2, 4, 7), (1, 2, 5, 6))
+
 
 def similar_podcasts(reviews: DataFrame, count: int = 5, prolific_above: int = 500) -> DataFrame:
     """For each podcast, the `count` most similar of those that share at least two authors."""
     graph = AudienceGraph(distinct_links(reviews))
-    pairs = reusable(_shared_authors(graph, count, prolific_above).where("shared >= 2"), "pairs")
-
-    own = graph.podcasts.select("podcast", "podcast_id", "audience")
-    partners = own.toDF("partner", "similar_podcast_id", "partner_audience")
-    directed = pairs.selectExpr("stack(2, a, b, b, a) AS (podcast, partner)", "shared")
-    named = skew_join(directed, own, "podcast", "left")
-    scored = skew_join(named, partners, "partner", "left", keys_like=directed).selectExpr(
-        "podcast_id",
-        "similar_podcast_id",
-        "shared AS shared_reviewers",
-        "shared / (audience + partner_audience - shared) AS similarity",
+    best = _best_partners(graph, counted_pairs(graph, count, prolific_above), count)
+    return best.select(
+        "podcast_id", "place", "similar_podcast_id", "shared_reviewers", "similarity"
     )
-    order = [F.desc("similarity"), F.desc("shared_reviewers"), "similar_podcast_id"]
-    best = top_per_group(scored, ["podcast_id"], order, count)
-    return best.select("podcast_id", "place", *scored.columns[1:])
 
 
-def _shared_authors(graph: AudienceGraph, count: int, limit: int) -> DataFrame:
+def counted_pairs(graph: AudienceGraph, count: int, prolific_above: int) -> DataFrame:
     """(a, b, shared) once for every pair of podcasts that can be on a list, and some more."""
-    regular = graph.edges.where(f"author_degree <= {limit}").select("author", "podcast")
-    prolific = graph.edges.where(f"author_degree > {limit}")
-    if prolific.isEmpty():
-        return _add_up(_regular_pairs(regular.withColumn("load", F.lit(0))))
-
-    profiles = prolific.groupBy("podcast").agg(
-        F.count("*").alias("load"),
-        F.expr("max_by(author, struct(author_degree, author)) AS busiest"),
-        F.expr("array(bit_xor(xxhash64(author)), bit_xor(xxhash64(author, 1))) AS class"),
-    )
-    profiles = materialize(profiles, "profiles")
-    loads = profiles.select("podcast", "load")
-    regular = skew_join(regular, loads, "podcast", "left").fillna(0, "load")
-    proposed = _proposed_pairs(graph, prolific, profiles.where("load >= 2"), count, limit)
-    pairs = _add_up(_regular_pairs(regular).union(proposed))
-    pairs = materialize(pairs.where("shared + load >= 2"), "pairs")
-    return _add_up(pairs.union(_prolific_matches(pairs.where("load > 0"), prolific)))
+    regular = _regular_pairs(graph.edges.where(f"author_degree <= {prolific_above}"))
+    other_edges = graph.edges.where(f"author_degree > {prolific_above}")
+    if other_edges.isEmpty():
+        return materialize(_add_up(regular).where("shared >= 2"), "pairs")
 
-
-def _add_up(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b", "load").agg(F.sum("shared").alias("shared"))
+    prolific = _ProlificAuthors(other_edges, graph.podcasts, count)
+    known = prolific.count_in(_add_up(regular.union(prolific.likely_pairs())))
+    floors = _best_partners(graph, known, count).where(f"place = {count}")
+    candidates = prolific.candidates(floors.selectExpr("podcast", "similarity AS floor"))
+    return known.union(prolific.count_in(candidates.join(known, ["a", "b"], "left_anti")))
 
 
-def _regular_pairs(links: DataFrame) -> DataFrame:
-    """(a, b, load, 1) per pair and regular author; `a` has the fewer prolific authors, `load`."""
-    links = links.select("author", "podcast", "load").repartition(partitions_for(links), "author")
-    return (
-        links.join(links.toDF("author", "b", "load_b").hint("merge"), "author")
-        .where("load < load_b OR (load = load_b AND podcast < b)")
-        .selectExpr("podcast AS a", "b", "load", "1 AS shared")
+def _best_partners(graph: AudienceGraph, pairs: DataFrame, count: int) -> DataFrame:
+    own = graph.podcasts.select("podcast", "podcast_id", "audience")
+    partners = own.toDF("partner", "similar_podcast_id", "partner_audience")
+    one_way = pairs.where("shared >= 2").toDF("podcast", "partner", "shared_reviewers")
+    directed = one_way.union(one_way.select("partner", "podcast", "shared_reviewers"))
+    named = skew_join(directed, own, "podcast", "left")
+    scored = skew_join(named, partners, "partner", "left", keys_like=directed).withColumn(
+        "similarity", F.expr("shared_reviewers / (audience + partner_audience - shared_reviewers)")
     )
+    order = [F.desc("similarity"), F.desc("shared_reviewers"), "similar_podcast_id"]
+    return top_per_group(scored, ["podcast"], order, count)
 
 
-def _proposed_pairs(
-    graph: AudienceGraph, prolific: DataFrame, profiles: DataFrame, count: int, block: int
-) -> DataFrame:
-    """(a, b, load, 0) for podcasts and the first few of each class that they may overlap with."""
-    ranked = profiles.join(graph.podcasts, "podcast")
-    leaders = top_per_group(ranked, ["class"], ["audience", "podcast_id"], count + 1)
+def _add_up(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
-    def proposing_links(podcasts: DataFrame) -> DataFrame:
-        links = skew_join(prolific, podcasts.select("podcast", "load", "busiest"), "podcast")
-        blocks = F.expr(f"author_degree div {block}")
-        return links.where("author != busiest").withColumn("blocks", blocks)
 
-    # An author's podcasts are cut into blocks, so that no task gets all of them.
-    seekers = proposing_links(profiles).selectExpr(
-        "author", "pmod(xxhash64(podcast), blocks) AS block", "struct(load, podcast) AS seeker"
-    )
-    offers = proposing_links(leaders).selectExpr(
-        "author", "explode(sequence(0, blocks - 1)) AS block", "struct(load, podcast) AS offer"
-    )
+def _regular_pairs(links: DataFrame) -> DataFrame:
+    """(a, b, 1) with a < b, per pair of podcasts and regular author of both."""
+    links = links.select("author", "podcast").repartition(partitions_for(links), "author")
     return (
-        seekers.repartition(partitions_for(prolific), "author", "block")
-        .join(offers.hint("merge"), ["author", "block"])
-        .where("seeker != offer")
-        .selectExpr("least(seeker, offer) AS lighter", "greatest(seeker, offer) AS heavier")
-        .selectExpr("lighter.podcast AS a", "heavier.podcast AS b", "lighter.load", "0 AS shared")
+        links.join(links.toDF("author", "b").hint("merge"), "author")
+        .where("podcast < b")
+        .selectExpr("podcast AS a", "b", "1 AS shared")
     )
 
 
-def _prolific_matches(pairs: DataFrame, prolific: DataFrame) -> DataFrame:
-    """(a, b, load, 1) for each prolific author of `a` who also reviews `b`."""
-    to_check = skew_join(pairs, prolific.selectExpr("podcast AS a", "author"), "a")
-    to_check = to_check.selectExpr("a", "b", "load", "b || ':' || author AS link")
-    links = prolific.selectExpr("podcast || ':' || author AS link")
-    return skew_join(to_check, links, "link", "left_semi").selectExpr("a", "b", "load", "1")
+def _unordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    ends = f"least({one}, {other}) AS a", f"greatest({one}, {other}) AS b"
+    return pairs.where(f"{one} != {other}").selectExpr(*ends, "0 AS shared")
+
+
+class _ProlificAuthors:
+    """What is needed to count prolific authors without pairing up their podcasts.
+
+    The authors are numbered from the least to the most active. Each podcast has its authors as
+    64-bit masks, and a profile: their number as `load`, all masks folded into one `signature`,
+    and the `class` of the podcasts with the very same prolific authors.
+    """
+
+    def __init__(self, edges: DataFrame, podcasts: DataFrame, count: int):
+        self._count = count
+        authors = edges.selectExpr("0 AS everyone", "author_degree", "author").distinct()
+        in_order = Sequences.of(authors, "everyone", ["author_degree", "author"])
+        numbers = in_order.with_running_total("number", F.lit(1)).rows().select("author", "number")
+        self._links = materialize(skew_join(edges, numbers, "author", "left"), "prolific")
+
+        mask = F.expr("bit_or(shiftleft(1L, int(number % 64)))")
+        per_word = self._links.groupBy("podcast", F.expr("number div 64 AS word"))
+        self._masks = per_word.agg(mask.alias("mask"))
+        bands = (F.xxhash64(*(F.min(F.hash(F.lit(k), "number")) for k in band)) for band in _BANDS)
+        profiles = self._links.groupBy("podcast").agg(
+            F.count("*").alias("load"),
+            mask.alias("signature"),
+            F.array(*bands).alias("bands"),
+            F.expr("array(bit_xor(xxhash64(author)), bit_xor(xxhash64(author, 1))) AS class"),
+        )
+        self._profiles = materialize(profiles.join(podcasts, "podcast"), "profiles")
+
+    def likely_pairs(self) -> DataFrame:
+        """(a, b, 0) for each podcast and the first few of each band that it falls in."""
+        banded = self._profiles.where("load >= 2").withColumn("band", F.explode("bands"))
+        leaders = self._first_few(banded, "band").selectExpr("band", "podcast AS leader")
+        return _unordered(skew_join(banded, materialize(leaders), "band"), "podcast", "leader")
+
+    def candidates(self, floors: DataFrame, block: int = 500) -> DataFrame:
+        """(a, b, 0) once for each pair whose prolific authors alone may bring it to a `floor`.
+
+        A pair is judged at the least active author that it shares. It can share no more than the
+        authors `remaining` from there on, nor more than the two signatures allow.
+        """
+        busiest_first = Sequences.of(self._links, "podcast", [F.desc("number")])
+        links = busiest_first.with_running_total("remaining", F.lit(1)).rows()
+        links = links.where("remaining >= 2").selectExpr(
+            "podcast", "number", "remaining", f"1 + author_degree div {block} AS blocks"
+        )
+        leaders = self._first_few(self._profiles, "class").selectExpr("podcast", "true AS leads")
+        profiles = self._profiles.join(floors, "podcast", "left").join(leaders, "podcast", "left")
+        links = skew_join(links, materialize(profiles.fillna(0, "floor")), "podcast", "left")
+
+        # An author's podcasts are cut into blocks, so that no task gets all of them.
+        side = "struct(podcast, audience, load, signature, remaining)"
+        seekers = links.where("remaining / audience >= floor").selectExpr(
+            "number", "pmod(xxhash64(podcast), blocks) AS block", f"{side} AS x", "floor"
+        )
+        offers = links.where("leads").selectExpr(
+            "number", "explode(sequence(0, blocks - 1)) AS block", f"{side} AS y"
+        )
+        by_signature = "(x.load + y.load - bit_count(x.signature ^ y.signature)) div 2"
+        most = f"least(x.remaining, y.remaining, {by_signature})"
+        reaching = (
+            seekers.repartition(partitions_for(self._links), "number", "block")
+            .join(offers.hint("merge"), ["number", "block"])
+            .where(f"{most} >= 2 AND {most} / (x.audience + y.audience - {most}) >= floor")
+        )
+        return _unordered(reaching, "x.podcast", "y.podcast").distinct()
+
+    def count_in(self, pairs: DataFrame) -> DataFrame:
+        """The distinct (a, b, shared), with the prolific authors of both added to `shared`."""
+        pairs = described = materialize(pairs, "pairs")
+        for end in "ab":
+            profile = self._profiles.selectExpr(
+                f"podcast AS {end}", f"load AS load_{end}", f"signature AS signature_{end}"
+            )
+            described = skew_join(described, profile, end, "left", keys_like=pairs)
+        overlapping = described.where("signature_a & signature_b != 0").selectExpr(
+            "a", "b", "if(load_a < load_b, a, b) AS podcast", "if(load_a < load_b, b, a) AS heavier"
+        )
+        words = skew_join(overlapping, self._masks, "podcast", "left")
+        others = self._masks.selectExpr("xxhash64(podcast, word) AS place", "struct(*) AS other")
+        matches = (
+            skew_join(words.selectExpr("*", "xxhash64(heavier, word) AS place"), others, "place")
+            .where("other.podcast = heavier AND other.word = word")
+            .selectExpr("a", "b", "bit_count(mask & other.mask)")
+        )
+        return materialize(_add_up(pairs.union(matches)), "pairs")
+
+    def _first_few(self, profiles: DataFrame, key: str) -> DataFrame:
+        """Among podcasts with the same authors, only these can reach a list without further help.
+
+        A smaller audience gives the greater similarity, and one of them may be the seeker itself.
+        """
+        return top_per_group(profiles, [key], ["audience", "podcast_id"], self._count + 1)
 
 
 def similar_podcasts_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,18 @@ import numpy as np
 import pytest
 
 from earshot.network import centrality, communities, similarity
+from earshot.network.graph import AudienceGraph, distinct_links
+from earshot.network.solver import NotConverged
 from earshot.warehouse.star import open_reviews
-from tests.support import assert_as_defined, frame, review, run_sql, write_tables
+from tests.support import (
+    assert_as_defined,
+    bridged_audiences,
+    frame,
+    review,
+    rows,
+    run_sql,
+    write_tables,
+)
 
 
 def walk_to_the_limit(links: list[tuple]) -> dict[str, float]:
@@ -53,6 +63,18 @@ def test_similar_podcasts_stay_exact_with_prolific_authors(spark, tmp_path, prol
     assert_as_defined(result, "similar_podcasts_by_audience", source)
 
 
+def test_many_differing_prolific_authors_bring_few_candidates(spark, tmp_path):
+    pick = random.Random(5)
+    lists = [pick.sample(range(1500), 120) for _ in range(70)]
+    reviews = [review(f"p{it}", f"a{author}") for author, own in enumerate(lists) for it in own]
+    source = write_tables(tmp_path, reviews=reviews)
+    clean = open_reviews(spark, source)
+    counted = similarity.counted_pairs(AudienceGraph(distinct_links(clean)), 5, prolific_above=100)
+    assert counted.count() < 0.2 * sum(len(own) * (len(own) - 1) / 2 for own in lists)
+    result = similarity.similar_podcasts(clean, 5, prolific_above=100)
+    assert_as_defined(result, "similar_podcasts_by_audience", source)
+
+
 @pytest.mark.usefixtures("either_plan")
 def test_communities_recover_planted_audiences(spark):
     pick = random.Random(3)
@@ -74,9 +96,28 @@ def test_communities_recover_planted_audiences(spark):
     assert all(community in podcasts for community, podcasts in members.items())
 
 
-def test_audiences_that_no_seed_reaches_stay_apart(spark):
-    fans = {"big": 5, "isle": 1, "reef": 1}
-    links = [(f"{it}{n}", f"{it}-{fan}") for it in fans for fan in range(fans[it]) for n in (1, 2)]
-    reviews = frame(spark, "podcast_id string, author_id string", links)
-    result = communities.communities(reviews, seeds=1).select("podcast_id", "community_id")
-    assert dict(result.collect()) == {f"{it}{n}": f"{it}1" for it in fans for n in (1, 2)}
+def test_hundreds_of_bridged_audiences_are_told_apart(spark):
+    members = defaultdict(set)
+    for row in communities.communities(bridged_audiences(spark)).collect():
+        members[row.community_id].add(row.podcast_id)
+    planted = [{f"{circle}-{podcast}" for podcast in range(10)} for circle in range(200)]
+    assert sum(found in planted for found in members.values()) >= 190
+
+
+def test_communities_of_the_sample_tables_are_modular(spark, data_dir):
+    links = run_sql(data_dir, "SELECT DISTINCT podcast_id, author_id FROM extract_reviews")
+    found = communities.audience_communities(spark, data_dir)
+    community_of, heard = dict(rows(found["podcast_id", "community_id"])), defaultdict(Counter)
+    for podcast, author in links:
+        heard[author][community_of[podcast]] += 1
+    authors = [counts for counts in heard.values() if counts.total() > 1]
+    volumes = sum(authors, Counter())
+    inside = sum(n * (n - 1) / (counts.total() - 1) for counts in authors for n in counts.values())
+    by_chance = sum(volume**2 for volume in volumes.values()) / volumes.total()
+    assert (inside - by_chance) / volumes.total() > 0.25
+
+
+def test_labels_that_do_not_settle_are_reported(spark):
+    with AudienceGraph(distinct_links(bridged_audiences(spark))) as graph:
+        with pytest.raises(NotConverged):
+            communities.label_podcasts(graph, max_iterations=1)
