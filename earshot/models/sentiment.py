@@ -1,6 +1,7 @@
 """Whether a review's words are favourable: naive Bayes over hashed words and word pairs.
 
-Training is one aggregation and the model has a fixed size, however large the vocabulary.
+Training is one aggregation, and the model has at most one row per bucket however large the
+vocabulary. More `buckets` mean fewer collisions on a large corpus, and a larger broadcast.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from earshot.operators.sizes import on_all_cores
 from earshot.storage.scratch import materialize_measured
 from earshot.warehouse.star import open_reviews
 
-FEATURES = 1 << 20
+DEFAULT_BUCKETS = 1 << 22
 _ONCE_PER_REVIEW = -1
 
 # Weights are whole numbers of this unit, so that equal texts add up to exactly equal scores.
 _WEIGHT_UNIT = 1e-6
 
 
-def _features(reviews: DataFrame, *kept: str) -> DataFrame:
+def _features(reviews: DataFrame, buckets: int, *kept: str) -> DataFrame:
     """A row for each word and pair of neighbouring words, and one for the review as such."""
     tokens = reviews.select(*kept, words(F.concat_ws(" ", "title", "content")).alias("tokens"))
     return (
@@ -29,8 +30,8 @@ def _features(reviews: DataFrame, *kept: str) -> DataFrame:
         .selectExpr(
             *kept,
             f"""explode(array(
-                if(word IS NULL, {_ONCE_PER_REVIEW}, pmod(hash(word), {FEATURES})),
-                pmod(hash(get(tokens, position - 1), ' ', word), {FEATURES})
+                if(word IS NULL, {_ONCE_PER_REVIEW}, pmod(hash(word), {buckets})),
+                pmod(hash(get(tokens, position - 1), ' ', word), {buckets})
             )) AS feature""",
         )
     )
@@ -40,10 +41,10 @@ def _labelled(reviews: DataFrame) -> DataFrame:
     return on_all_cores(reviews).withColumn("is_positive", F.col("rating") >= 4)
 
 
-def fit_sentiment(reviews: DataFrame) -> DataFrame:
+def fit_sentiment(reviews: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """(feature, weight): the log-odds that each feature lends to a rating of 4 or more."""
     counts, totals = materialize_measured(
-        _features(_labelled(reviews), "is_positive")
+        _features(_labelled(reviews), buckets, "is_positive")
         .groupBy("feature")
         .agg(F.expr("count_if(is_positive) AS good"), F.expr("count_if(NOT is_positive) AS bad")),
         "sentiment",
@@ -57,17 +58,20 @@ def fit_sentiment(reviews: DataFrame) -> DataFrame:
     return counts.selectExpr("feature", f"bigint({log_odds} / {_WEIGHT_UNIT}) AS weight")
 
 
-def score_sentiment(reviews: DataFrame, model: DataFrame) -> DataFrame:
+def score_sentiment(
+    reviews: DataFrame, model: DataFrame, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Each review with `score`, the chance that it is positive going by its text alone.
 
     Words aren't independent, so their evidence is damped by the square root of their number.
+    `buckets` must be what the model was fitted with.
     """
     shown = ("podcast_id", "author_id", "created_at", "rating", "is_positive")
     texts = _labelled(reviews).withColumn("text", F.xxhash64("title", F.lit(";"), "content"))
     is_prior = f"feature = {_ONCE_PER_REVIEW}"
-    # The model has at most `FEATURES` + 1 rows of two numbers.
+    # The model has at most `buckets` + 1 rows of two numbers.
     sums = (
-        _features(texts, *shown, "text")
+        _features(texts, buckets, *shown, "text")
         .join(F.broadcast(model), "feature", "left")
         .groupBy(*shown, "text")
         .agg(
@@ -83,9 +87,10 @@ def score_sentiment(reviews: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def predict_review_sentiment(
-    spark: SparkSession, data_dir: str, cutoff: str = "2021-01-01"
+    spark: SparkSession, data_dir: str, cutoff: str = "2021-01-01", buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Learn from reviews before `cutoff` and score the rest, to find stars that belie the words."""
     reviews = open_reviews(spark, data_dir)
     is_past = F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz")
-    return score_sentiment(reviews.where(~is_past), fit_sentiment(reviews.where(is_past)))
+    model = fit_sentiment(reviews.where(is_past), buckets)
+    return score_sentiment(reviews.where(~is_past), model, buckets)

@@ -1,23 +1,20 @@
-"""The themes of the reviews, by latent Dirichlet allocation.
+"""The themes of the reviews, by a topic model.
 
 Single reviews are so short that a model of them finds stock phrases instead of themes. So the
 favourable, neutral and unfavourable reviews of each podcast are pooled (Mehrotra et al., SIGIR
-2013). A pool is a vector of term counts, which the vocabulary bounds however many reviews it has.
+2013). Every pool and every term but the stop words take part. Terms are hashed into buckets, which
+bounds the model and each pool's vector however large the vocabulary grows.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from earshot.models.topic_model import fit_topics, with_mix
 from earshot.operators.projection import EVERY_ROW, with_terms
 from earshot.operators.sizes import partitions_for
 from earshot.sources.literal import literal_rows
@@ -25,93 +22,84 @@ from earshot.storage.scratch import materialize, materialize_measured
 from earshot.warehouse.star import Star, open_star
 
 _POOL = ("itunes_id", "mood")
-_MIN_TERM_SHARE = 0.01
-_BATCHES = 15
-_MIN_POOLS_PER_BATCH = 200
-
-# A larger pool's counts are scaled down to this many reviews, so that no podcast sets the themes.
-_FULL_WEIGHT_REVIEWS = 1000
 
 
-def _term_counts(star: Star) -> DataFrame:
-    """Per pool and term: the reviews that use it. The term `EVERY_ROW` is in all of them."""
+def _term_counts(star: Star, buckets: int) -> DataFrame:
+    """Per pool and bucket: a term of it and the reviews that use it. All use the null bucket."""
     mood = F.expr("CASE WHEN rating >= 4 THEN 1 WHEN rating <= 2 THEN -1 ELSE 0 END")
     reviews = star.spread().fact.withColumn("mood", mood)
+    bucket = F.when(F.col("term") != EVERY_ROW, F.pmod(F.xxhash64("term"), F.lit(buckets)))
     return (
         with_terms(reviews, "title", "content", every_row=True)
-        .groupBy(*_POOL, "term")
-        .agg(F.count("*").alias("reviews"), F.sum("rating").alias("rating_sum"))
+        .where(~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .groupBy(*_POOL, bucket.alias("bucket"))
+        .agg(
+            F.min("term").alias("term"),
+            F.count("*").alias("reviews"),
+            F.sum("rating").alias("rating_sum"),
+        )
     )
 
 
-def _vocabulary(counts: DataFrame, size: int) -> dict[str, float]:
-    """Up to `size` terms that many pools use, stop words aside, with their inverse frequency."""
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    commonest_first = counts.groupBy("term").count().orderBy(F.desc("count"), "term")
-    pools_using = dict(commonest_first.take(1 + size))
-    pool_count = pools_using.pop(EVERY_ROW, 0)
-    return {
-        term: math.log((pool_count + 1) / pools)
-        for term, pools in pools_using.items()
-        if term not in stop_words and pools > max(1, _MIN_TERM_SHARE * pool_count)
-    }
-
-
-def _sparse_vector(size: int, indices: str, values: str) -> Column:
-    """An ML vector built without a UDF: Spark can read one from its JSON form."""
-    fields = f"struct(0 AS type, {size} AS size, {indices} AS indices, {values} AS values)"
-    return F.from_json(F.expr(f"to_json(array({fields}))"), ArrayType(VectorUDT()))[0]
-
-
-def _pools(counts: DataFrame, vocabulary: dict[str, float]) -> DataFrame:
-    """Per pool: its `reviews`, their `rating_sum` and the vector of its weighted term counts."""
-    numbered = [(term, number, rarity) for number, (term, rarity) in enumerate(vocabulary.items())]
-    numbers = literal_rows(
-        counts.sparkSession,
-        [(EVERY_ROW, None, None), *numbered],
-        {"term": "string", "number": "int", "rarity": "double"},
+def _vocabulary(counts: DataFrame, pool_count: int) -> pa.Table:
+    """The buckets in use: each with its `number`, its commonest `term` and its `rarity`."""
+    used = (
+        counts.where("bucket IS NOT NULL")
+        .groupBy("bucket", "term")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.expr("max_by(term, struct(count, term)) AS term"),
+            F.expr(f"ln({pool_count + 1} / least(sum(count), {pool_count})) AS rarity"),
+        )
+        .toArrow()
     )
-    entries = "collect_list(struct(number, reviews * rarity AS weight)) FILTER (WHERE number >= 0)"
-    weights = f"transform(entries.weight, it -> it * least(1, {_FULL_WEIGHT_REVIEWS} / reviews))"
+    return used.sort_by("bucket").append_column("number", [np.arange(len(used), dtype=np.int32)])
+
+
+def _pools(counts: DataFrame, vocabulary: pa.Table) -> DataFrame:
+    """Per pool: its `reviews`, their `rating_sum`, and the `numbers` and `weights` of its terms.
+
+    A weight grows with the logarithm of the reviews, so that no one podcast sets the themes.
+    """
+    numbered = counts.sparkSession.createDataFrame(vocabulary.drop_columns("term"))
+    entry = "struct(number, float(log1p(reviews) * rarity) AS weight)"
+    entries = f"sort_array(collect_list({entry}) FILTER (WHERE number >= 0))"
     return (
-        counts.join(F.broadcast(numbers), "term")
+        counts.join(F.broadcast(numbered), "bucket", "left")
         .repartition(partitions_for(counts), *_POOL)
         .groupBy(*_POOL)
         .agg(
-            F.expr("max(reviews) AS reviews"),
+            F.expr("sum(reviews) FILTER (WHERE number IS NULL) AS reviews"),
             F.expr("sum(rating_sum) FILTER (WHERE number IS NULL) AS rating_sum"),
-            F.expr(f"sort_array({entries}) AS entries"),
+            F.expr(f"{entries}.number AS numbers"),
+            F.expr(f"{entries}.weight AS weights"),
         )
-        .withColumn("features", _sparse_vector(len(vocabulary), "entries.number", weights))
-        .drop("entries")
     )
 
 
-def _top_terms(model: LDAModel, vocabulary: list[str], count: int = 10) -> list[list[str]]:
+def _top_terms(uses: np.ndarray, terms: list[str], count: int = 10) -> list[list[str]]:
     """For each topic, the terms that do most to set it apart from the reviews as a whole."""
-    uses = model.topicsMatrix().toArray().T
-    in_topic, overall = uses / uses.sum(axis=1, keepdims=True), uses.sum(axis=0) / uses.sum()
+    in_topic, overall = (uses / uses.sum(axis=0)).T, uses.sum(axis=1) / uses.sum()
     best = np.argsort(-in_topic * np.log(in_topic / overall))[:, :count]
-    return [[vocabulary[number] for number in numbers] for numbers in best]
+    return [[terms[number] for number in numbers] for numbers in best]
 
 
-def topic_spread(
-    star: Star, topics: int = 16, vocabulary_size: int = 10_000, seed: int = 1
-) -> DataFrame:
+def topic_spread(star: Star, topics: int = 16, buckets: int = 1 << 18) -> DataFrame:
     """Per topic and genre: the topic's top terms, and how many reviews' worth of text it holds.
 
     Every fact row counts once, divided among the topics of its pool. Podcasts without a genre
-    have a null one, and pools without a word of the vocabulary have a null topic.
+    have a null one, and pools with nothing but stop words have a null topic.
     """
-    counts = materialize(_term_counts(star), "terms")
-    vocabulary = _vocabulary(counts, vocabulary_size)
-    pools, size = materialize_measured(_pools(counts, vocabulary), "pools", pools="count(*)")
-    if vocabulary:
-        batch_share = min(max(1 / _BATCHES, _MIN_POOLS_PER_BATCH / size["pools"]), 1.0)
-        lda = LDA(k=topics, seed=seed, maxIter=_BATCHES, subsamplingRate=batch_share)
-        model = lda.setLearningOffset(1).setOptimizeDocConcentration(False).fit(pools)
-        mixed = model.transform(pools).withColumn("mix", vector_to_array("topicDistribution"))
-        names = list(enumerate(_top_terms(model, list(vocabulary))))
+    counts, size = materialize_measured(
+        _term_counts(star, buckets), "terms", pools="count_if(bucket IS NULL)"
+    )
+    vocabulary = _vocabulary(counts, size["pools"])
+    pools = materialize(_pools(counts, vocabulary), "pools")
+    if len(vocabulary):
+        uses = fit_topics(pools, len(vocabulary), topics)
+        mixed = with_mix(pools, uses)
+        names = list(enumerate(_top_terms(uses, vocabulary["term"].to_pylist())))
     else:
         mixed, names = pools.withColumn("mix", F.array(F.lit(0.0))), []
 

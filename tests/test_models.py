@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.jobs import JOBS
-from earshot.models import genres, sentiment, topics
+from earshot.models import genres, recommendations, sentiment, topics
 from earshot.warehouse.star import SourceStar, StoredStar, open_reviews
-from tests.support import assert_same_rows, review, rows, run_sql, write_tables
+from tests.support import assert_same_rows, bridged_audiences, review, rows, run_sql, write_tables
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir"])
@@ -143,6 +143,12 @@ def test_suggestions_are_new_ordered_personal_and_better_than_chance(spark, sour
         assert hits >= 3 * by_chance
 
 
+def test_first_picks_come_from_the_own_audience_among_hundreds(spark):
+    picks = recommendations.suggestions(bridged_audiences(spark)).where("place = 1").collect()
+    at_home = [pick.author_id.split("-")[0] == pick.podcast_id.split("-")[0] for pick in picks]
+    assert len(at_home) == 6000 and np.mean(at_home) > 0.95
+
+
 def test_segments_are_compact_groups_of_the_right_podcasts(spark, source):
     query = """
         SELECT itunes_id, count(*) AS reviews, avg(rating) AS mean, track_count
@@ -200,6 +206,22 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     assert {row.primary_genre: sorted(row.top_terms[:5]) for row in main_topics} == themes
 
 
+def test_a_theme_of_one_pool_in_two_hundred_gets_its_own_topic(spark, tmp_path):
+    def words(theme: str) -> list[str]:
+        return [f"{theme}{letter}" for letter in "abcdefghijkl"]
+
+    pick, common = random.Random(6), ("sea", "food", "sport", "money", "film", "faith")
+    genre_of = {f"p{no}": pick.choice(common) if no % 200 else "rare" for no in range(3200)}
+    reviews = [
+        review(name, "a1", content=" ".join(pick.sample(words(it) * 2 + words("filler"), 6)))
+        for name, it in list(genre_of.items()) * 2
+    ]
+    star = SourceStar(spark, described_podcasts(tmp_path, reviews, genre_of))
+    of_rare = topics.topic_spread(star).where("primary_genre = 'rare'")
+    main_topic = of_rare.orderBy(F.desc("genre_share")).first()
+    assert main_topic.genre_share > 0.5 and set(main_topic.top_terms[:5]) <= set(words("rare"))
+
+
 def test_topics_account_for_every_review(spark, source):
     query = """
         SELECT primary_genre, count(*)::DOUBLE AS reviews, 1::DOUBLE AS share
