@@ -14,19 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.storage.table import Table
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_PARTITIONS = 64
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings for starting a stream, wherever the session hasn't made a choice of its own.
 
-    State that is never expired outgrows the heap, so it goes to disk. Its partitions are never
-    merged, so there is one per core.
+    State that is never expired outgrows the heap, so it goes to disk. The number of its partitions
+    is fixed at the first start, so it doesn't follow the executors that happen to be there then.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(_STATE_PARTITIONS),
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:

@@ -7,8 +7,11 @@ Joins happen per batch, where hot podcasts can be spread as in any batch job.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +44,6 @@ LOOKUP_QUEUE = TableSpec(
     },
 )
 
-_COPY_LANES = 1024
-
 
 def feed_live_fact(
     feed: DataFrame, catalog: DataFrame, dimension: DataFrame, output: str
@@ -74,17 +75,18 @@ def feed_live_fact(
 def keep_distinct_reviews(feed: DataFrame, output: str) -> DataFrame:
     """Append each review when it is first seen. The state holds only digests, and for ever.
 
-    Deduplication has no map-side step, so copies are first thinned out within lanes. However many
-    there are, at most one per lane reaches the task that owns the digest.
+    Streaming deduplication has no map-side step, so copies are first thinned out within each Arrow
+    batch. However many there are, one in thousands reaches the task that owns the digest.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
     table = Table(feed.sparkSession, output, DISTINCT_REVIEWS)
-    reviews = clean_table(feed)
-    first_seen = (
-        reviews.withColumn("digest", fingerprint(reviews, DISTINCT_REVIEWS.columns))
-        .withColumn("lane", F.pmod(F.hash("delivery_id"), _COPY_LANES))
-        .dropDuplicates(["digest", "lane"])
-        .dropDuplicates(["digest"])
-    )
+    reviews = clean_table(feed).select(*DISTINCT_REVIEWS.columns)
+    reviews = reviews.withColumn("digest", fingerprint(reviews, reviews.columns))
+    first_seen = reviews.mapInArrow(thin_out, reviews.schema).dropDuplicates(["digest"])
     drain(first_seen, output, DISTINCT_REVIEWS.name, partial(append_once, table))
     return table.read()
 

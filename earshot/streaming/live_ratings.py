@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from earshot.functions.calendar import day_of
 from earshot.operators.ranking import first_per_group
+from earshot.operators.sieve import sieve
 from earshot.schemas import PARSED_REVIEW, REVIEW_FEED, TableSpec
 from earshot.session import run_together
 from earshot.staging.cleaning import clean_table
-from earshot.storage.scratch import materialize, or_scratch
+from earshot.storage.scratch import materialize, or_scratch, release
 from earshot.storage.table import MergingTable, Table
 from earshot.streaming.batches import append_once, drain
 from earshot.streaming.deliveries import open_feed
@@ -106,7 +107,8 @@ def _merge_tallies(tallies: DataFrame) -> DataFrame:
 
 def _tally_changes(deliveries: DataFrame, stored_votes: DataFrame) -> DataFrame:
     """What a batch adds to the tallies: its winning votes in, the votes they replace out."""
-    contested = stored_votes.join(deliveries.select(VOTE_KEY).distinct(), VOTE_KEY, "left_semi")
+    suspects, _ = sieve(stored_votes, deliveries, *VOTE_KEY)
+    contested = suspects.join(deliveries.select(VOTE_KEY).distinct(), VOTE_KEY, "left_semi")
     before = _current_votes(contested)
     after = _current_votes(before.unionByName(deliveries))
 
@@ -127,16 +129,18 @@ def keep_podcast_ratings(feed: DataFrame, output: str) -> DataFrame:
     """Keep each podcast's rating over its authors' newest votes.
 
     The stored table counts votes per podcast and rating. Taking a vote back subtracts a whole
-    number, so no rounding error builds up.
+    number, so no rounding error builds up. A batch reads only the buckets of its own votes.
     """
     spark = feed.sparkSession
-    votes = MergingTable(spark, output, VOTES, _current_votes)
+    votes = MergingTable(spark, output, VOTES, _current_votes, bucket_by=VOTE_KEY)
     ratings = MergingTable(spark, output, PODCAST_RATINGS, _merge_tallies)
 
     def take(batch: DataFrame, batch_no: int) -> None:
+        batch = materialize(batch, "batch")
         # The tallies need the votes as they were before this batch, so they are stored first.
-        append_once(ratings, _tally_changes(batch, votes.read_unmerged()), batch_no)
+        append_once(ratings, _tally_changes(batch, votes.read_near(batch)), batch_no)
         append_once(votes, _current_votes(batch), batch_no)
+        release(batch)
 
     drain(clean_table(feed).select(*VOTES.columns), output, PODCAST_RATINGS.name, take)
     return (

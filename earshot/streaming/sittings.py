@@ -2,17 +2,18 @@
 
 Spark's session windows need either a watermark, which drops late rows, or complete output, which
 rewrites every session in every batch. Here time is cut into slots as long as the allowed gap.
-Reviews in one slot always share a sitting, so a small summary per slot is all that is stored, and
-the calendar bounds the rows that one author sends through a window.
+Reviews in one slot always share a sitting, so a small summary per slot is all that is stored. A
+batch only adds its own summaries, and reads none. Slots are joined into sittings when asked for.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.calendar import slot_of
 from earshot.operators.joins import skew_join
+from earshot.operators.sequences import Sequences
 from earshot.schemas import TableSpec
 from earshot.staging.cleaning import clean_table
 from earshot.storage.scratch import or_scratch
@@ -36,29 +37,18 @@ SLOTS = TableSpec(
         "last_review_at": "timestamp_ntz",
     },
 )
-SESSIONS = TableSpec(
-    "author_sessions",
-    {
-        "author_id": "string",
-        "session_start": "timestamp_ntz",
-        "session_end": "timestamp_ntz",
-        "delivery_count": "bigint",
-        "podcast_count": "bigint",
-        "average_rating": "double",
-        "batch_no": "bigint",
-    },
-)
 
 
 def sessions_from_slots(slots: DataFrame) -> DataFrame:
     """Join up each author's slots wherever the gap between them is at most `GAP_MINUTES`."""
     author_slot = F.concat_ws(":", "slot", "author_id").alias("author_slot")
-    in_time_order = Window.partitionBy("author_id").orderBy("slot")
-    gap = F.col("first_review_at") - F.lag("last_review_at").over(in_time_order)
+    gap = F.expr(f"first_review_at - previous_at > INTERVAL {GAP_MINUTES} MINUTES")
     numbered = (
-        merge_totals(slots, "author_id", "slot")
-        .withColumn("starts", gap > F.expr(f"INTERVAL {GAP_MINUTES} MINUTES"))
-        .select(author_slot, F.count_if("starts").over(in_time_order).alias("session"))
+        Sequences.of(merge_totals(slots, "author_id", "slot"), "author_id", ["slot"])
+        .with_previous("previous_at", F.col("last_review_at"))
+        .with_running_total("session", gap.eqNullSafe(True).cast("int"))
+        .rows()
+        .select(author_slot, "session")
     )
     return (
         skew_join(slots.select("*", author_slot), numbered, "author_slot", "left")
@@ -74,29 +64,17 @@ def sessions_from_slots(slots: DataFrame) -> DataFrame:
     )
 
 
-def _latest_sessions(sessions: DataFrame) -> DataFrame:
-    """Each author's sessions as the last batch that touched the author left them."""
-    age = F.rank().over(Window.partitionBy("author_id").orderBy(F.desc("batch_no")))
-    return sessions.withColumn("age", age).where("age = 1").drop("age")
-
-
 def keep_sessions(feed: DataFrame, output: str) -> DataFrame:
-    """Keep a table of sessions; a batch restates those of the authors it holds."""
-    spark = feed.sparkSession
-    slots = MergingTable(spark, output, SLOTS, lambda rows: merge_totals(rows, *_SLOT_KEY))
-    sessions = MergingTable(spark, output, SESSIONS, _latest_sessions)
+    """Keep the table of slots, and return the sessions that it implies."""
+    slots = MergingTable(feed.sparkSession, output, SLOTS, lambda it: merge_totals(it, *_SLOT_KEY))
 
     def take(batch: DataFrame, batch_no: int) -> None:
         append_once(slots, review_totals(batch, *_SLOT_KEY), batch_no)
-        authors = batch.select("author_id").distinct()
-        touched = skew_join(slots.read_unmerged(), authors, "author_id", "left_semi")
-        restated = sessions_from_slots(touched).withColumn("batch_no", F.lit(batch_no))
-        append_once(sessions, restated, batch_no)
 
     slot = slot_of("created_at", GAP_MINUTES).alias("slot")
     deliveries = clean_table(feed).select("author_id", slot, "podcast_id", "rating", "created_at")
-    drain(deliveries, output, SESSIONS.name, take)
-    return sessions.read().drop("batch_no")
+    drain(deliveries, output, "author_sessions", take)
+    return sessions_from_slots(slots.read_unmerged())
 
 
 def stream_reviewer_sessions(
