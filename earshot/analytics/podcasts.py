@@ -10,6 +10,8 @@ from earshot.operators.ranking import top_per_group
 from earshot.storage.scratch import reusable
 from earshot.warehouse.star import Star, average_rating, open_star
 
+_MOST_CUTOFFS = 1_000_000
+
 
 def scorecards(star: Star) -> DataFrame:
     """One row per dimension row with its reviews' count, centre, spread and time span.
@@ -96,9 +98,26 @@ def crosswalk(star: Star) -> DataFrame:
 
 
 def newest_reviews(star: Star, count: int = 5) -> DataFrame:
-    """Each podcast's newest distinct reviews."""
+    """Each podcast's newest distinct reviews.
+
+    A pass over ids and times first finds when each podcast's `count`-th latest review was written.
+    Older reviews are dropped in the scan, and copies collapse there, before any text is shuffled.
+    Only the `_MOST_CUTOFFS` latest of these times are broadcast, which are those of busy podcasts.
+    """
+    times = star.fact.select("itunes_id", F.col("created_at").alias("cutoff")).distinct()
+    cutoffs = (
+        top_per_group(times, ["itunes_id"], [F.desc("cutoff")], count)
+        .where(F.col("place") == count)
+        .orderBy(F.desc("cutoff"), "itunes_id")
+        .limit(_MOST_CUTOFFS)
+    )
     tie_breakers = ("author_id", "title", "content", "rating")
-    reviews = star.fact.select("itunes_id", "created_at", *tie_breakers).distinct()
+    reviews = (
+        star.fact.join(F.broadcast(cutoffs), "itunes_id", "left")
+        .where("cutoff IS NULL OR created_at >= cutoff")
+        .select("itunes_id", "created_at", *tie_breakers)
+        .distinct()
+    )
     newest = top_per_group(reviews, ["itunes_id"], [F.desc("created_at"), *tie_breakers], count)
     return newest.select("itunes_id", "place", "created_at", *tie_breakers)
 

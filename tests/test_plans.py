@@ -50,6 +50,12 @@ def test_a_scorecard_scans_the_reviews_once(spark, data_dir):
     assert physical_plan(JOBS["podcast_scorecard"](spark, data_dir)).count("reviews.parquet") == 1
 
 
+def test_old_reviews_are_dropped_before_any_text_is_shuffled(spark, data_dir):
+    plan = physical_plan(JOBS["latest_reviews_per_podcast"](spark, data_dir))
+    first_shuffle_of_text = list(re.finditer(r"Exchange hashpartitioning\(.*content", plan))[-1]
+    assert re.search(r"Filter .*cutoff", plan[first_shuffle_of_text.end() :])
+
+
 def test_an_analysis_of_a_warehouse_reads_only_its_columns(spark, data_dir, tmp_path):
     for name in ("build_review_fact", "build_podcast_dimension"):
         JOBS[name](spark, data_dir, str(tmp_path))
