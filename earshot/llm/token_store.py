@@ -114,7 +114,7 @@ class TokenStore:
         return self._table("shards", _SHARDS)
 
     def read(self) -> DataFrame:
-        """(doc_id, start, n_tokens, token_ids), where `start` counts the ids of all earlier rows."""
+        """(doc_id, start, n_tokens, token_ids); `start` counts the ids of all earlier rows."""
         return self._with_positions(self._table("documents", _DOCUMENTS))
 
     def read_positions(self, start: int, stop: int) -> DataFrame:
