@@ -3,10 +3,10 @@
 A licence may be a whole file or one sentence in it, so the passages of a text are the text itself,
 its paragraphs, its lines and its sentences. Two bounds save work without losing a match:
 
+- A match shares a known part of the template's bigrams, so a template is a candidate only if the
+  text as a whole has that many of them. A text without candidates is not cut into passages.
 - Dice is at most 2 * min(a, b) / (a + b) for sets of a and b bigrams, so a passage is compared
-  only with templates of about its size.
-- A match must share so many of a template's bigrams that it cannot avoid all of a few of its
-  longest words. A text with none of those words is not cut into passages at all.
+  only with candidates of about its size.
 
 The scan is one projection of built-in expressions, without a join or a shuffle.
 """
@@ -24,7 +24,7 @@ from earshot.llm.license_templates import common_templates
 from earshot.sources.literal import literal_rows
 
 _PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"(?<=[.!?])\s+|\n")
-_COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*copyright +(\(c\)|©|\d{4}).*$"
+_COPYRIGHT_LINES = r"(?i)\A(?:[^\p{L}\p{N}]*+copyright +(?:\(c\)|©|\d{4}).*+)++"
 _TEMPLATES = "array<struct<license: string, bigrams: array<string>>>"
 _ROUNDING = 1e-9
 
@@ -40,18 +40,21 @@ def scan_licenses(
     - `license` and `dice`: those of the first match, or null;
     - `licenses`: the distinct identifiers matched, in ascending order.
 
-    Case, punctuation, line breaks, copyright lines and the spelling "licence" make no difference.
-    A null or empty text has no match.
+    Case, punctuation, line breaks, leading copyright lines and the spelling "licence" make no
+    difference. A null or empty text has no match.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1.")
     prepared = _prepare(docs.sparkSession, common_templates() if templates is None else templates)
-    anchors = sorted({word for one in prepared for word in _anchors(one["bigrams"], min_dice)})
-    known, text = _literal(prepared, _TEMPLATES), whole_text()
+    text = whole_text()
+    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, e) for e in _PASSAGE_ENDS)))
+
+    def compare_passages(candidates: Column) -> Column:
+        def with_nearest(passage: Column) -> Column:
+            nearest = _let(_bigrams(passage), lambda own: _nearest(own, candidates, min_dice))
+            return F.struct(nearest.alias("nearest"), passage.alias("passage"))
 
-    def nearest_template(passage: Column) -> Column:
-        nearest = _let(_bigrams(passage), lambda bigrams: _nearest(bigrams, known, min_dice))
-        return F.struct(nearest.alias("nearest"), passage.alias("passage"))
+        return F.transform(F.when(F.size(candidates) > 0, passages), with_nearest)
 
     def in_order(found: Column) -> Column:
         start, length = F.instr(text, found.passage) - 1, F.length(found.passage)
@@ -63,19 +66,31 @@ def scan_licenses(
         )
         return F.struct(found.nearest.minus_dice, -length, start, match.alias("match"))
 
-    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, e) for e in _PASSAGE_ENDS)))
-    is_promising = F.arrays_overlap(_words(text), _literal(anchors, "array<string>"))
-    compared = F.transform(F.when(is_promising, passages).otherwise(F.array()), nearest_template)
+    compared = _let(_candidates(text, prepared, min_dice), compare_passages)
     found = F.filter(compared, lambda one: -one.nearest.minus_dice >= min_dice)
-    matches = F.sort_array(F.transform(found, in_order))["match"]
+    matches = F.coalesce(F.sort_array(F.transform(found, in_order))["match"], F.array())
 
     # Behind a generator the matches are computed once for all four columns.
     scanned = docs.drop("matches", "license", "dice", "licenses").select(
         "*", F.explode(F.array(matches)).alias("matches")
     )
     best = F.get("matches", 0)
-    identifiers = F.sort_array(F.array_distinct(F.col("matches.license")))
-    return scanned.withColumns({"license": best.license, "dice": best.dice, "licenses": identifiers})
+    names = F.sort_array(F.array_distinct(F.col("matches.license")))
+    return scanned.withColumns({"license": best.license, "dice": best.dice, "licenses": names})
+
+
+def _candidates(text: Column, prepared: list[dict], min_dice: float) -> Column:
+    """The templates of which the whole text has enough bigrams for some passage to match."""
+    vocabulary = sorted({bigram for template in prepared for bigram in template["bigrams"]})
+
+    def reachable(familiar: Column) -> Column:
+        def is_reachable(template: Column) -> Column:
+            shared = F.size(F.array_intersect(template.bigrams, familiar))
+            return shared >= F.size(template.bigrams) * _least_share(min_dice)
+
+        return F.filter(_literal(prepared, _TEMPLATES), is_reachable)
+
+    return _let(F.array_intersect(_pairs(text), _literal(vocabulary, "array<string>")), reachable)
 
 
 def _nearest(bigrams: Column, templates: Column, min_dice: float) -> Column:
@@ -96,28 +111,19 @@ def _least_share(min_dice: float) -> float:
     return min_dice / (2 - min_dice) * (1 - _ROUNDING)
 
 
-def _anchors(bigrams: list[str], min_dice: float) -> list[str]:
-    """The template's longest words, up to where the bigrams without them are too few to match."""
-    others, anchors = [bigram.split() for bigram in bigrams], []
-    while len(others) >= _least_share(min_dice) * len(bigrams):
-        anchors.append(max((word for pair in others for word in pair), key=len))
-        others = [pair for pair in others if anchors[-1] not in pair]
-    return anchors
+def _pairs(text: Column) -> Column:
+    """Every pair of neighbouring words in the normalised text."""
 
+    def paired(words: Column) -> Column:
+        followers = F.slice(words, 2, F.size(words))
+        return F.transform(followers, lambda word, at: F.concat_ws(" ", words[at], word))
 
-def _words(text: Column) -> Column:
     spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
-
+    return _let(F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0), paired)
 
-def _bigrams(text: Column) -> Column:
-    """The distinct pairs of neighbouring words in the normalised text."""
-
-    def pairs(words: Column) -> Column:
-        followers = F.slice(words, 2, F.size(words))
-        return F.transform(followers, lambda word, at: F.concat_ws(" ", words[at], word))
 
-    return F.array_distinct(_let(_words(F.regexp_replace(text, _COPYRIGHT_LINE, "")), pairs))
+def _bigrams(passage: Column) -> Column:
+    return F.array_distinct(_pairs(F.regexp_replace(passage, _COPYRIGHT_LINES, "")))
 
 
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
