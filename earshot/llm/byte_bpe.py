@@ -125,12 +125,16 @@ class MergeReplay:
         for position in range(len(tokens) - 1):
             index_pair(position)
 
+        under_way: set[int] = set()
         while due:
             rank = due[0]
             positions = positions_of[rank]
-            if not positions:
+            if rank not in under_way:
+                under_way.add(rank)
+                positions.sort(reverse=True)
+            elif not positions:
+                under_way.remove(rank)
                 del positions_of[heappop(due)]
-            positions.sort(reverse=True)
             # A merge can bring about a pair of lower rank, which then goes first.
             while positions and due[0] == rank:
                 position = positions.pop()
