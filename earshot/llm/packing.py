@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.operators.projection import with_column_once
 from earshot.sources.literal import literal_rows
 from earshot.storage.scratch import materialize
 
@@ -37,17 +38,14 @@ def cut_into_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
     last_piece = F.floor((size - 1) / capacity).cast("int")
     stop = size - (last_piece - F.col("piece")).cast("bigint") * capacity
     start = F.greatest(stop - capacity, F.lit(0))
-    return (
+    spans = (
         tokenized.where(size > 0)
-        .select("doc_id", "token_ids", F.explode(F.sequence(F.lit(0), last_piece)).alias("piece"))
-        .select(
-            "doc_id",
-            "piece",
-            start.alias("start"),
-            (stop - start).alias("length"),
-            F.slice("token_ids", start + 1, stop - start).alias("token_ids"),
-        )
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
+        .withColumns({"start": start, "length": stop - start})
+        .select("doc_id", "piece", "start", "length", "token_ids")
     )
+    # Otherwise a later Python step would be handed the whole document once for each piece.
+    return with_column_once(spans, "token_ids", F.expr("slice(token_ids, start + 1, length)"))
 
 
 def pack_pieces(

@@ -106,6 +106,14 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark):
     assert rows(found) == rows((no, ids) for no, text in ODD_ROWS for _, ids in pieces_of(text))
 
 
+def test_a_document_of_millions_of_tokens_is_cut_in_bounded_memory(spark):
+    pieces = stages.training_pieces(documents(spark, [(1, " the" * 4_000_000)]))
+    assert rows(pieces.groupBy("length", "ids_crc32").count().drop("ids_crc32")) == [
+        (1024, 3906),
+        (257, 1),
+    ]
+
+
 @pytest.mark.usefixtures("large_data_plans")
 def test_a_frequent_length_is_spread_and_partitioning_changes_nothing(spark):
     def packed_from(partitions: int):
