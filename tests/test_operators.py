@@ -67,7 +67,7 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark):
 def test_what_only_looks_small_is_not_broadcast(spark):
     equal_rows = spark.range(30_000_000).selectExpr("0L AS key", "'same' AS name")
     long_rows = spark.range(20_000).selectExpr("id AS key", "repeat('same', 2500) AS name")
-    few = spark.range(6000).selectExpr("0L AS key", "id")
+    few = spark.range(6000).selectExpr("id div 6000 AS key", "id")
     for lookup in (materialize(equal_rows), materialize(long_rows), few.join(few[["key"]], "key")):
         assert sizes.looks_small(lookup)
         assert not sizes.fits_in_broadcast(lookup) and not sizes.fits_in_one_task(lookup)
