@@ -18,8 +18,7 @@ class AnswerStore:
     """The outcome of every id in every run that asked for it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        # No row ever replaces another, so merging only joins the files of many small chunks.
-        self.table = MergingTable(spark, location, ANSWERS, merge=lambda rows: rows)
+        self.table = MergingTable(spark, location, ANSWERS)
 
     def sync(self, ids: DataFrame, service: LookupService) -> int:
         """Ask for the ids that no run has found yet, and return the number of this run.

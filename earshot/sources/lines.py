@@ -6,6 +6,7 @@ writes one that is too large for a single task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +51,13 @@ def _with_file_name(lines: DataFrame, folder: Folder) -> DataFrame:
 def read_lines(spark: SparkSession, location: str, pattern: str) -> DataFrame:
     """(file_name, line_text) for every line, empty ones too. No matching file gives no rows."""
     folder = Folder(spark, location)
-    if not folder.count(pattern):
+    try:
+        lines = spark.read.text(folder.glob(pattern), **_READ_OPTIONS)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return no_rows(spark, LINE_TYPES)
-    return _with_file_name(spark.read.text(folder.glob(pattern), **_READ_OPTIONS), folder)
+    return _with_file_name(lines, folder)
 
 
 def watch_lines(spark: SparkSession, location: str, pattern: str) -> DataFrame:

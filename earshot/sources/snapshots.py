@@ -12,16 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.schemas import TableSpec
 from earshot.storage.files import escape_glob
 
-# Reader options by format. CSV has a header, quotes as in RFC 4180, and nothing at all for null.
+# CSV has a header, quotes as in RFC 4180, and nothing at all for null.
+_CSV = {
+    "header": True,
+    "enforceSchema": False,
+    "escape": '"',
+    "nullValue": "\0",
+    "mode": "FAILFAST",
+}
+
+# Reader options by format. One task must read all of a CSV file whose values may hold line breaks,
+# so choose "csv-lines" for large files that have one row per line.
 FILE_FORMATS = {
-    "csv": {
-        "header": True,
-        "enforceSchema": False,
-        "multiLine": True,
-        "escape": '"',
-        "nullValue": "\0",
-        "mode": "FAILFAST",
-    },
+    "csv": _CSV | {"multiLine": True},
+    "csv-lines": _CSV,
     "json": {"mode": "FAILFAST"},
     "orc": {},
     "parquet": {},
@@ -32,8 +36,9 @@ def read_file_table(
     spark: SparkSession, folder: str, spec: TableSpec, file_format: str
 ) -> DataFrame:
     """The table `<name>.<format>` in a folder: one file, or a folder of files."""
-    reader = spark.read.format(file_format).schema(spec.ddl).options(**FILE_FORMATS[file_format])
-    return reader.load(f"{escape_glob(folder)}/{spec.name}.{file_format}")
+    kind = file_format.removesuffix("-lines")
+    reader = spark.read.format(kind).schema(spec.ddl).options(**FILE_FORMATS[file_format])
+    return reader.load(f"{escape_glob(folder)}/{spec.name}.{kind}")
 
 
 def read_database_table(

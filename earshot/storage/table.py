@@ -88,6 +88,8 @@ class Table(Dataset):
             if self.spec.key or self.spec.required:
                 sharing_the_key = kept if self.spec.key else []
                 check_constraints(self._stored(sharing_the_key + folders), self.spec)
+        if kept and not self._folder.count(f"{folders[0]}/part-*"):
+            folders = []
         self.commit(base, kept + folders, **notes)
         return self.scan(folders)
 
@@ -188,7 +190,7 @@ class MergingTable(Table):
     up counts or keeping the newest row of each key. Rows given to `append` must already be
     merged among themselves. Readers merge the writes on the fly. Beyond `max_writes`, the newest
     are rewritten as one, but no older write that is much larger. So a row is rewritten only a
-    logarithmic number of times.
+    logarithmic number of times. Without a `merge`, that just joins the files of many small appends.
 
     A large write is cut into buckets by a hash of `bucket_by`, and `read_near` skips most of them.
     """
@@ -198,7 +200,7 @@ class MergingTable(Table):
         spark: SparkSession,
         root: str,
         spec: TableSpec,
-        merge: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         bucket_by: Sequence[str] = (),
         max_writes: int = 16,
     ):

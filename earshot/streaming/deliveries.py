@@ -22,7 +22,7 @@ from earshot.session import run_together
 from earshot.sources.tables import stream_source
 from earshot.staging.cleaning import clean_table, conform, is_complete, read_clean
 from earshot.storage.scratch import materialize, or_scratch
-from earshot.storage.table import MergingTable, Table
+from earshot.storage.table import MergingTable
 from earshot.streaming.batches import append_once, drain
 from earshot.warehouse.dimension import dimension_rows, read_inputs
 
@@ -50,7 +50,7 @@ def feed_live_fact(
 ) -> DataFrame:
     """Append clean, enriched deliveries to the live fact, and the others, raw, to a quarantine."""
     spark = feed.sparkSession
-    fact, quarantine = Table(spark, output, LIVE_FACT), Table(spark, output, QUARANTINE)
+    fact, quarantine = (MergingTable(spark, output, spec) for spec in (LIVE_FACT, QUARANTINE))
     metadata = dimension.select("itunes_id", "primary_genre", "advisory_rating")
     listings = skew_join(catalog.select("podcast_id", "itunes_id"), metadata, "itunes_id", "left")
     listings = materialize(listings, "listings")
@@ -83,7 +83,7 @@ def keep_distinct_reviews(feed: DataFrame, output: str) -> DataFrame:
         for batch in batches:
             yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
 
-    table = Table(feed.sparkSession, output, DISTINCT_REVIEWS)
+    table = MergingTable(feed.sparkSession, output, DISTINCT_REVIEWS)
     reviews = clean_table(feed).select(*DISTINCT_REVIEWS.columns)
     reviews = reviews.withColumn("digest", fingerprint(reviews, reviews.columns))
     first_seen = reviews.mapInArrow(thin_out, reviews.schema).dropDuplicates(["digest"])

@@ -18,7 +18,7 @@ from earshot.schemas import PARSED_REVIEW, REVIEW_FEED, TableSpec
 from earshot.session import run_together
 from earshot.staging.cleaning import clean_table
 from earshot.storage.scratch import materialize, or_scratch, release
-from earshot.storage.table import MergingTable, Table
+from earshot.storage.table import MergingTable
 from earshot.streaming.batches import append_once, drain
 from earshot.streaming.deliveries import open_feed
 from earshot.warehouse.dimension import dimension_rows, read_inputs
@@ -73,7 +73,7 @@ def keep_daily_ratings(
     """
     spark = feed.sparkSession
     daily = MergingTable(spark, output, DAILY_RATINGS, _merge_days)
-    late = Table(spark, output, LATE_DELIVERIES)
+    late = MergingTable(spark, output, LATE_DELIVERIES)
     advisories = dimension.groupBy("podcast_id", "advisory_rating").count()
     advisories = materialize(advisories, "advisories")
     is_late = F.expr(f"received_at - created_at > INTERVAL {late_after_hours} HOURS")

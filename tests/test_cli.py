@@ -9,7 +9,7 @@ from earshot.cli import main
 from earshot.enrichment.services import DEFAULT_LOOKUP_URL
 from earshot.jobs import JOBS
 from earshot.schemas import SOURCE_TABLES
-from tests.support import assert_as_defined, rows, run_sql
+from tests.support import assert_as_defined, assert_same_rows, rows, run_sql
 
 
 def test_every_job_is_listed(capsys):
@@ -63,8 +63,19 @@ def test_daily_runs_and_compaction_follow_a_refresh(spark, awkward_dir, tmp_path
     main(["compact", warehouse])
     main(["sync", awkward_dir, str(tmp_path / "answers"), "--id-limit", "3"])
     assert "found" in capsys.readouterr().out
-    main(["sql", warehouse, "SELECT count_if(year(created_at) = 2022) > 300 FROM f_reviews"])
-    assert "true" in capsys.readouterr().out
+    main(["views", warehouse, "after_daily"])
+    expected = run_sql(
+        awkward_dir,
+        """
+        SELECT * FROM build_review_fact
+        UNION ALL
+        SELECT itunes_id, new.* FROM extract_podcasts JOIN (
+            SELECT * EXCLUDE (delivery_id, received_at) FROM clean_deliveries
+            EXCEPT SELECT * FROM extract_reviews
+        ) new USING (podcast_id)
+        """,
+    )
+    assert_same_rows(spark.table("after_daily.f_reviews").drop("review_id"), expected)
 
 
 @pytest.mark.usefixtures("spark")

@@ -1,6 +1,7 @@
 """The general operators equal their plain versions, and spread a key that holds most rows."""
 
 import random
+import re
 from itertools import accumulate
 
 import pytest
@@ -71,7 +72,8 @@ def test_what_only_looks_small_is_not_broadcast(spark):
     for lookup in (materialize(equal_rows), materialize(long_rows), few.join(few[["key"]], "key")):
         assert sizes.looks_small(lookup)
         assert not sizes.fits_in_broadcast(lookup) and not sizes.fits_in_one_task(lookup)
-        assert "Broadcast" not in physical_plan(skew_join(few, lookup, "key", "left"))
+        plan = physical_plan(skew_join(few, lookup, "key", "left"))
+        assert re.findall(r"(\w+Join) .*LeftOuter", plan) == ["SortMergeJoin"]
 
 
 def test_the_sieve_passes_every_listed_key_and_few_others(spark):

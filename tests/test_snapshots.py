@@ -5,9 +5,9 @@ import json
 import pytest
 
 from earshot.schemas import CATEGORIES
-from earshot.sources.snapshots import read_database_table, take_snapshot
+from earshot.sources.snapshots import read_database_table, read_file_table, take_snapshot
 from earshot.sources.tables import read_source
-from tests.support import rows
+from tests.support import busiest_share, rows, settings
 
 # Made-up rows with everything that a file format could lose.
 ODD_ROWS = [("p1", 'two\nlines, "quoted" \\ é'), ("p2", ""), ("p3", None), (" p4 ", "NULL")]
@@ -24,6 +24,13 @@ def test_snapshot_of_files(spark, tmp_path, file_format):
     assert rows(read_source(spark, f"{tmp_path}/source", CATEGORIES)) == rows(ODD_ROWS)
 
 
+def test_a_csv_file_of_one_row_per_line_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "categories.csv").write_text("podcast_id,category\n" + 'p1,"a, b"\n' * 500)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        table = read_file_table(spark, str(tmp_path), CATEGORIES, "csv-lines")
+        assert rows(table) == [("p1", "a, b")] * 500 and busiest_share(table) < 0.25
+
+
 def test_a_header_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "categories.csv").write_text("category,podcast_id\nsea,p1\n")
     with pytest.raises(Exception, match="header does not conform"):
