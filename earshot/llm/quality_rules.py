@@ -37,11 +37,14 @@ _MEASURES = (
 
 @dataclass(frozen=True)
 class Thresholds:
-    """What a document must reach. `min_log_ratio` is in nats per n-gram."""
+    """What a document must reach. `min_log_ratio` is in nats per n-gram.
+
+    Its default leaves room for good text of a kind that the trusted documents have too little of.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.25
+    min_log_ratio: float = -0.5
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
