@@ -47,10 +47,17 @@ class Thresholds:
     min_log_ratio: float = -0.5
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, text) of all documents that `labels` marks with `quality` 1."""
-    trusted_ids = labels.where("quality = 1").select("doc_id")
-    candidates, _ = sieve(docs.select("doc_id", "text"), trusted_ids, "doc_id")
+def trusted_documents(
+    docs: DataFrame, labels: DataFrame, broadcast_ids: int = 1_000_000
+) -> DataFrame:
+    """(doc_id, text) of all documents that `labels` marks with `quality` 1.
+
+    Up to `broadcast_ids` ids are sent to the texts. With more, the trusted texts are shuffled.
+    """
+    texts, trusted_ids = docs.select("doc_id", "text"), labels.where("quality = 1").select("doc_id")
+    if trusted_ids.count() <= broadcast_ids:
+        return texts.join(F.broadcast(trusted_ids), "doc_id", "left_semi")
+    candidates, _ = sieve(texts, trusted_ids, "doc_id")
     return candidates.join(trusted_ids, "doc_id", "left_semi")
 
 
