@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.joins import skew_join
 from earshot.operators.sieve import sieve
-from earshot.storage.scratch import materialize
+from earshot.storage.scratch import materialize, release
 
 _VERDICT = ("keep_id", "group_size", "kept")
 
@@ -48,6 +48,7 @@ def _judge(docs: DataFrame, keep: str, content_hash: Callable[[Column], Column])
     suspects, cleared = sieve(rows, repeated, "hash")
     suspects = skew_join(suspects, repeated, "hash", "left", keys_like=hashes)
     suspects = materialize(suspects.withColumn("row_no", F.monotonically_increasing_id()), "copies")
+    release(hashes)
 
     alone = cleared.unionByName(suspects.where("count IS NULL").select("row", "hash"))
     copies = suspects.where("count IS NOT NULL").drop("count")

@@ -22,7 +22,7 @@ from earshot.operators.components import smallest_connected
 from earshot.operators.joins import skew_join
 from earshot.operators.ranking import first_per_group
 from earshot.operators.sieve import sieve
-from earshot.storage.scratch import materialize
+from earshot.storage.scratch import materialize, release
 
 _SEED = 42
 _SHINGLES_PER_STEP = 1 << 15
@@ -89,6 +89,7 @@ def _with_group(prints: DataFrame, precedence: Column, max_distance: int) -> Dat
         ),
         "rooted",
     )
+    release(distinct)
     groups = rooted.groupBy("root").agg(
         F.min("first").alias("first"), F.sum("group_size").alias("group_size")
     )
