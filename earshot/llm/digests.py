@@ -13,12 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ids_crc32(column: str) -> Column:
-    @F.arrow_udf("bigint")
-    def crc32(id_lists: pa.Array) -> pa.Array:
-        return pa.array(map(zlib.crc32, _each_list(id_lists)), pa.int64())
+def crc32_of_lists(id_lists: pa.Array) -> pa.Array:
+    return pa.array(map(zlib.crc32, _each_list(id_lists)), pa.int64())
+
 
-    return crc32(column)
+def ids_crc32(column: str) -> Column:
+    return F.arrow_udf(crc32_of_lists, "bigint")(column)
 
 
 def ids_sha256(column: str) -> Column:

@@ -13,39 +13,65 @@ pieces of its length. No space is lost at partition borders, and the partitionin
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.operators.projection import with_column_once
+from earshot.llm.arrays import expand_ranges
+from earshot.llm.corpus import whole_text
+from earshot.llm.digests import crc32_of_lists
+from earshot.llm.lexicon import SLAB_BYTES
+from earshot.llm.tasks import in_slabs
+from earshot.llm.tokenizing import Vocabulary
 from earshot.sources.literal import literal_rows
 from earshot.storage.scratch import materialize
 
+_PIECES = (
+    "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, token_ids array<int>"
+)
 _LEAST_LANE_ROWS = 256
 _MOST_LANES = 1 << 17
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_bin", "first_bin", "first_offset")
 
 
-def cut_into_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
-    """One row (doc_id, piece, start, length, token_ids) for each piece of each row's `token_ids`.
+def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
+    """Tokenize the texts into rows of (doc_id, piece, start, length, ids_crc32, token_ids).
 
     Only documents longer than `capacity` are cut. The first piece takes the remainder, so that
-    the others are full. A document without ids has no piece. Other columns are dropped.
+    the others are full. `ids_crc32` lets a loader verify a piece. A null or empty text has only
+    the end id, and without one it has no piece. Other columns are dropped.
     """
-    size = F.size("token_ids").cast("bigint")
-    last_piece = F.floor((size - 1) / capacity).cast("int")
-    stop = size - (last_piece - F.col("piece")).cast("bigint") * capacity
-    start = F.greatest(stop - capacity, F.lit(0))
-    spans = (
-        tokenized.where(size > 0)
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
-        .withColumns({"start": start, "length": stop - start})
-        .select("doc_id", "piece", "start", "length", "token_ids")
+    lexicon, end_id = vocabulary.on_workers(docs.sparkSession), vocabulary.end_id
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in in_slabs(batches, SLAB_BYTES):
+            yield _pieces(slab["doc_id"], lexicon.get().encode(slab["text"], end_id), capacity)
+
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
+    return texts.mapInArrow(cut, _PIECES)
+
+
+def _pieces(doc_ids: pa.Array, id_lists: pa.ListArray, capacity: int) -> pa.RecordBatch:
+    sizes = id_lists.value_lengths().to_numpy().astype(np.int64)
+    counts = -(-sizes // capacity)
+    owners, numbers = expand_ranges(np.zeros_like(counts), counts)
+    stops = sizes[owners] - (counts[owners] - 1 - numbers) * capacity
+    lengths = np.minimum(stops, capacity)
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    token_ids = pa.ListArray.from_arrays(offsets, id_lists.flatten())
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(owners),
+            "piece": numbers.astype(np.int32),
+            "start": stops - lengths,
+            "length": lengths,
+            "ids_crc32": crc32_of_lists(token_ids),
+            "token_ids": token_ids,
+        }
     )
-    # Otherwise a later Python step would be handed the whole document once for each piece.
-    return with_column_once(spans, "token_ids", F.expr("slice(token_ids, start + 1, length)"))
 
 
 def pack_pieces(

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.corpus import read_labels
-from earshot.llm.digests import ids_crc32
 from earshot.llm.exact_dedup import drop_exact_duplicates
 from earshot.llm.language_id import UNDETERMINED, fit_prototypes, identify_language
 from earshot.llm.packing import cut_into_pieces, pack_pieces
 from earshot.llm.quality_rules import apply_quality_rules, fit_log_ratios, trusted_documents
 from earshot.llm.simhash import drop_near_duplicates
-from earshot.llm.tokenizing import Vocabulary, tokenize
+from earshot.llm.tokenizing import Vocabulary
 
 SEQUENCE_TOKENS = 1024
 
@@ -68,10 +67,9 @@ def pack_for_training(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The texts as pieces that fit a sequence, with id 2 after each text and a CRC per piece."""
+    """The texts as pieces that fit a sequence, with id 2 after each text."""
     vocabulary = Vocabulary(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=2)
-    pieces = cut_into_pieces(tokenize(docs, vocabulary), SEQUENCE_TOKENS)
-    return pieces.withColumn("ids_crc32", ids_crc32("token_ids"))
+    return cut_into_pieces(docs, vocabulary, SEQUENCE_TOKENS)
 
 
 def _wrap(docs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from earshot.llm.arrays import byte_strings, from_raw_bytes
 from earshot.llm.lexicon import PLAIN_LETTERS, SLAB_BYTES, Lexicon, safe_cuts
-from earshot.llm.tasks import PerWorker, with_text_columns
+from earshot.llm.tasks import PerWorker, limit_batches, with_text_columns
 
 # Steps of a tokenizer, as its file spells them, under which texts may be cut into fragments:
 # those that split at least where the lexicon cuts, and those that don't look across a cut.
@@ -51,6 +51,7 @@ class Vocabulary:
 
     def on_workers(self, spark: SparkSession) -> PerWorker:
         """The `Lexicon` of this vocabulary, for use inside tasks."""
+        limit_batches(spark)
         definition = Path(self.path).read_text(encoding="utf-8")
         cut = _allows_cuts(json.loads(definition))
         return PerWorker(spark, _build_lexicon, definition, self.specials_as_text, cut)

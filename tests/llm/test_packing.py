@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from earshot.llm import queries, stages
 from earshot.llm.packing import assemble_sequences, best_two_fit, cut_into_pieces, pack_pieces
+from earshot.llm.tokenizing import Vocabulary
 from tests.llm.corpora import (
     ODD_ROWS,
     crc,
@@ -84,14 +85,16 @@ def test_the_plan_stays_small_for_billions_of_pieces():
 
 
 def test_only_long_documents_are_cut_and_the_first_piece_is_the_short_one(spark):
-    lists = [(size, list(range(size))) for size in (0, 3, 4, 5, 8)] + [(9, None)]
-    assert rows(cut_into_pieces(frame(spark, "doc_id int, token_ids array<int>", lists), 4)) == [
-        (3, 0, 0, 3, [0, 1, 2]),
-        (4, 0, 0, 4, [0, 1, 2, 3]),
-        (5, 0, 0, 1, [0]),
-        (5, 1, 1, 4, [1, 2, 3, 4]),
-        (8, 0, 0, 4, [0, 1, 2, 3]),
-        (8, 1, 4, 4, [4, 5, 6, 7]),
+    ids = library_ids("byte_bpe_50k.json", " a b c d e f g h")
+    texts = [(size, " a b c d e f g h"[: 2 * size]) for size in (0, 3, 4, 5, 8)] + [(9, None)]
+    without_end_id = Vocabulary(stages.tokenizer_file("byte_bpe_50k.json"))
+    assert rows(cut_into_pieces(documents(spark, texts), without_end_id, 4).drop("ids_crc32")) == [
+        (3, 0, 0, 3, ids[:3]),
+        (4, 0, 0, 4, ids[:4]),
+        (5, 0, 0, 1, ids[:1]),
+        (5, 1, 1, 4, ids[1:5]),
+        (8, 0, 0, 4, ids[:4]),
+        (8, 1, 4, 4, ids[4:]),
     ]
 
 
@@ -108,10 +111,9 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark):
 
 def test_a_document_of_millions_of_tokens_is_cut_in_bounded_memory(spark):
     pieces = stages.training_pieces(documents(spark, [(1, " the" * 4_000_000)]))
-    assert rows(pieces.groupBy("length", "ids_crc32").count().drop("ids_crc32")) == [
-        (1024, 3906),
-        (257, 1),
-    ]
+    the = library_ids("byte_bpe_50k.json", " the")
+    expected = [(crc(the * 257), 1), (crc(the * 1024), 3905), (crc([*the * 1023, 2]), 1)]
+    assert rows(pieces.groupBy("ids_crc32").count()) == rows(expected)
 
 
 @pytest.mark.usefixtures("large_data_plans")
