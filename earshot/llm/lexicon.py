@@ -72,6 +72,7 @@ class Lexicon:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.ListArray:
         """The ids of each text, followed by `end_id` if one is given."""
+        pa.default_memory_pool().release_unused()
         data, offsets = raw_bytes(texts)
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[offsets] = True
