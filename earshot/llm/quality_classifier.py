@@ -27,7 +27,7 @@ CHUNK_STRIDE = 120
 # No UTF-8 text has this byte, so it can fill up the chunk of a short one.
 _PADDING = 0xFF
 _EMBEDDING, _FILTER_WIDTH, _FILTERS, _HIDDEN = 6, 5, 32, 16
-_CHUNKS_PER_PASS = 32
+_CHUNKS_PER_PASS = 128
 
 
 @dataclass(frozen=True)
@@ -98,9 +98,8 @@ class ByteConvNet:
         filters = self.weights["filters"]
         embedded = self.weights["embedding"].take(chunks, axis=0).reshape(len(chunks), -1)
         windows = sliding_window_view(embedded, len(filters), axis=1)[:, ::_EMBEDDING]
-        windows = np.ascontiguousarray(windows.swapaxes(0, 1))
-        responses = windows.reshape(-1, len(filters)) @ filters
-        return windows, responses.reshape(-1, len(chunks), _FILTERS)
+        windows = windows.swapaxes(0, 1)
+        return windows, windows @ filters
 
     def _head(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.tanh(pooled @ self.weights["hidden"] + self.weights["hidden_bias"])
