@@ -20,7 +20,7 @@ from earshot.sources.tables import read_source
 from earshot.staging.documents import FetchedDocuments, asked_id, read_documents, with_fields
 from earshot.staging.extract import IdList, lookup_ids
 from earshot.storage.line_file import LineFile
-from earshot.storage.scratch import materialize, or_scratch, release, reusable, with_true_size
+from earshot.storage.scratch import materialize, or_scratch, release, reusable
 from earshot.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -180,7 +180,7 @@ def fetch_metadata_trial(
     service: LookupService | None = None,
 ) -> DataFrame:
     """Look up only the first few ids, as a cheap trial before a full run."""
-    ids = with_true_size(first_ids(catalog_ids(spark, data_dir), limit), "ids")
+    ids = materialize(first_ids(catalog_ids(spark, data_dir), limit), "ids")
     outcomes = look_up(ids, service or recorded_service(spark, data_dir))
     return with_fields(outcomes, "document", "collection_id").select(
         "itunes_id", request_url(), "outcome", "collection_id"

@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.enrichment.answers import latest_answers
-from earshot.operators.sizes import fits_in_broadcast
+from earshot.operators.sizes import fits_in_broadcast, input_bytes
 
 DEFAULT_LOOKUP_URL = "https://lookup.example/lookup"
 
+# Ids that take at most this share of the log's bytes are picked out of it before it is ranked.
+_FEW_IDS = 0.04
+
 # From (itunes_id) to (itunes_id, response_id, attempts, body, failure). Without an answer, body is
 # null and failure says why.
 LookupService = Callable[[DataFrame], DataFrame]
@@ -41,7 +44,7 @@ class RecordedService:
 
     def __call__(self, ids: DataFrame) -> DataFrame:
         log = self.log
-        if fits_in_broadcast(ids):
+        if _FEW_IDS * input_bytes(log) >= input_bytes(ids) and fits_in_broadcast(ids):
             log = log.join(F.broadcast(ids), "itunes_id", "left_semi")
         # The answers come out sorted by id, and are too wide to be worth a broadcast.
         return ids.join(latest_answers(log).hint("merge"), "itunes_id", "left").selectExpr(

@@ -30,7 +30,9 @@ _FRAGILE_NUMBER = (
 def _with_fragile_numbers_quoted(text: Column | str) -> Column:
     """The text with such numbers as marked strings, which Spark's parser copies as they are."""
     others = rf'(?:"{_STRING_CONTENT}"|[^-"\d]++|(?!{_FRAGILE_NUMBER})[-+.\deE]++)*+'
-    return F.regexp_replace(text, rf"\G({others})({_FRAGILE_NUMBER})", f'$1"{_SEAL}$2{_SEAL}"')
+    quoted = F.regexp_replace(text, rf"\G({others})({_FRAGILE_NUMBER})", f'$1"{_SEAL}$2{_SEAL}"')
+    may_have_one = F.regexp_like(text, F.lit(r"\d(?:[.\d]{15}|[eE][+-]?\d{3})"))
+    return F.coalesce(F.when(may_have_one, quoted), text)
 
 
 def _with_numbers_restored(text: Column) -> Column:

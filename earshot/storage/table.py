@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from earshot.functions.calendar import month_label
 from earshot.operators.constraints import check_constraints
 from earshot.operators.sieve import sieve
-from earshot.operators.sizes import has_known_size, input_bytes, partition_bytes
+from earshot.operators.sizes import (
+    fits_in_one_task,
+    has_known_size,
+    input_bytes,
+    partition_bytes,
+    partitions_for,
+)
 from earshot.schemas import TableSpec
 from earshot.sources.literal import literal_rows, no_rows
 from earshot.storage.dataset import Commit, Dataset, part_of, write_of
@@ -176,8 +182,12 @@ class MonthlyTable(Table):
         return self._in_months(super()._arranged(rows))
 
     def _in_months(self, rows: DataFrame) -> DataFrame:
+        labelled = rows.withColumn("part", self.month())
+        if fits_in_one_task(rows):
+            # Creating the many folders takes longer than filling them, so all cores share it.
+            return labelled.repartition(partitions_for(rows), "part")
         # Adaptive execution merges small months into one task and splits large ones over many.
-        return rows.withColumn("part", self.month()).hint("rebalance", "part")
+        return labelled.hint("rebalance", "part")
 
     def _rewrite(self, base: Commit, folders: list[str], rows: DataFrame) -> None:
         self.commit(base, [it for it in base.folders if it not in folders] + self._write(rows))
