@@ -10,11 +10,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # A load runs hundreds of short queries, so it pays to keep their generated code and to build their
-# plans without recording a Python call site for every expression.
+# plans without recording a Python call site for every expression. Spark keeps a history of them on
+# the heap even without its web page, so that history is kept short.
 _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.retainedExecutions": "20",
     "spark.ui.enabled": "false",
+    "spark.ui.retainedJobs": "100",
+    "spark.ui.retainedStages": "100",
 }
 
 

@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
         "local[4,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "10g",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
