@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.arrays import byte_strings, from_raw_bytes, raw_bytes, slices_by_weight
+from earshot.llm.digests import sha256_of_lists
 from earshot.llm.lexicon import SLAB_BYTES, Lexicon
 from earshot.llm.tasks import PerWorker, limit_batches, with_text_columns
 
@@ -44,9 +45,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     There are no special tokens. A null or empty text has no ids. Of overlapping pairs with the
     same rank, the leftmost is merged first.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
-    lexicon = PerWorker(docs.sparkSession, _build_lexicon, ranks, pattern)
+    lexicon = _lexicon_on_workers(docs, ranks, pattern)
     return with_text_columns(
         docs, lambda texts: [lexicon.get().encode(texts)], "token_ids array<int>", SLAB_BYTES
     )
@@ -61,20 +60,26 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     limit_batches(encoded.sparkSession)
     spellings = PerWorker(encoded.sparkSession, _spellings_by_id, ranks)
 
-    def spell(id_lists: pa.ListArray) -> pa.Array:
-        data, ends = raw_bytes(spellings.get().take(id_lists.flatten()))
-        offsets = ends[np.append(0, np.cumsum(_lengths(id_lists)))]
-        return from_raw_bytes(data, offsets).cast(pa.binary())
-
     @F.arrow_udf("binary")
     def decoded(id_lists: pa.Array) -> pa.Array:
-        parts = slices_by_weight(_lengths(id_lists), _IDS_PER_SLAB)
-        spelled = [spell(id_lists[part]) for part in parts]
-        return pa.chunked_array(spelled, pa.binary()).combine_chunks()
+        return _spell(id_lists, spellings.get())
 
     return encoded.withColumn("decoded", decoded("token_ids"))
 
 
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """`encode` and `decode` in one Python worker: add `n_tokens`, `ids_sha256` and `decoded`."""
+    lexicon = _lexicon_on_workers(docs, ranks, pattern)
+    spellings = PerWorker(docs.sparkSession, _spellings_by_id, ranks)
+
+    def there_and_back(texts: pa.Array) -> list:
+        ids = lexicon.get().encode(texts)
+        return [_lengths(ids), sha256_of_lists(ids), _spell(ids, spellings.get())]
+
+    schema = "n_tokens bigint, ids_sha256 string, decoded binary"
+    return with_text_columns(docs, there_and_back, schema, SLAB_BYTES)
+
+
 class MergeReplay:
     """The merges that a table of ranks implies: any two tokens that together spell a third."""
 
@@ -147,6 +152,12 @@ class MergeReplay:
                     index_pair(position)
 
 
+def _lexicon_on_workers(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> PerWorker:
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
+    return PerWorker(docs.sparkSession, _build_lexicon, ranks, pattern)
+
+
 def _build_lexicon(ranks: dict[bytes, int], pattern: str) -> Lexicon:
     replay, splitter = MergeReplay(ranks), regex.compile(pattern)
 
@@ -170,5 +181,13 @@ def _spellings_by_id(ranks: dict[bytes, int]) -> pa.Array:
     return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
 
 
+def _spell(id_lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    lengths, spelled = _lengths(id_lists), []
+    for part in slices_by_weight(lengths, _IDS_PER_SLAB):
+        data, ends = raw_bytes(spellings.take(id_lists[part].flatten()))
+        spelled.append(from_raw_bytes(data, ends[np.append(0, np.cumsum(lengths[part]))]))
+    return pa.chunked_array(spelled, pa.large_binary()).combine_chunks().cast(pa.binary())
+
+
 def _lengths(id_lists: pa.ListArray) -> np.ndarray:
     return id_lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)

@@ -21,13 +21,8 @@ def ids_crc32(column: str) -> Column:
     return F.arrow_udf(crc32_of_lists, "bigint")(column)
 
 
-def ids_sha256(column: str) -> Column:
-    @F.arrow_udf("string")
-    def sha256(id_lists: pa.Array) -> pa.Array:
-        digests = (hashlib.sha256(ids).hexdigest() for ids in _each_list(id_lists))
-        return pa.array(digests, pa.string())
-
-    return sha256(column)
+def sha256_of_lists(id_lists: pa.Array) -> pa.Array:
+    return pa.array((hashlib.sha256(ids).hexdigest() for ids in _each_list(id_lists)), pa.string())
 
 
 def _each_list(id_lists: pa.ListArray) -> Iterator[np.ndarray]:

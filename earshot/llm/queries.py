@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm import byte_bpe
 from earshot.llm.corpus import in_fold, read_documents, read_labels
-from earshot.llm.digests import ids_crc32, ids_sha256
+from earshot.llm.digests import ids_crc32
 from earshot.llm.exact_dedup import mark_exact_duplicates
 from earshot.llm.language_id import fit_prototypes, identify_language
 from earshot.llm.licenses import scan_licenses
@@ -70,12 +70,8 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode each text with the multilingual byte-level vocabulary, and decode the ids again."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    encoded = byte_bpe.encode(read_documents(spark, data_dir), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    return byte_bpe.round_trip(read_documents(spark, data_dir), ranks).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 
