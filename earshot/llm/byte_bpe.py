@@ -10,6 +10,7 @@ Every worker does so for the words of its share that it has not met before, so n
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
@@ -29,6 +30,22 @@ from earshot.llm.tasks import PerWorker, limit_batches, with_text_columns
 # The split pattern of GPT-2: contractions, then letters, digits or signs with a leading blank.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode added after version 16.0. The regex module knows them, but
+# tiktoken 0.14 does not, and so splits them as it does unassigned code points.
+_NEWER_CHARACTERS = re.compile(
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168"
+    "\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed"
+    "\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+_NEVER_ASSIGNED = "\uffff"
+
 _WORD_END = -1
 _IDS_PER_SLAB = 1 << 19
 
@@ -43,7 +60,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     """Add `token_ids`: each match of `pattern` in the text, encoded on its own.
 
     There are no special tokens. A null or empty text has no ids. Of overlapping pairs with the
-    same rank, the leftmost is merged first.
+    same rank, the leftmost is merged first. Letters and numbers are those of Unicode 16.0.
     """
     lexicon = _lexicon_on_workers(docs, ranks, pattern)
     return with_text_columns(
@@ -161,11 +178,12 @@ def _lexicon_on_workers(docs: DataFrame, ranks: dict[bytes, int], pattern: str)
 def _build_lexicon(ranks: dict[bytes, int], pattern: str) -> Lexicon:
     replay, splitter = MergeReplay(ranks), regex.compile(pattern)
 
+    def words_of(text: str) -> list[bytes]:
+        masked = text if text.isascii() else _NEWER_CHARACTERS.sub(_NEVER_ASSIGNED, text)
+        return [text[match.start() : match.end()].encode() for match in splitter.finditer(masked)]
+
     def encode_fragments(fragments: pa.Array) -> pa.Array:
-        split = [
-            [match[0].encode() for match in splitter.finditer(fragment.decode())]
-            for fragment in byte_strings(fragments)
-        ]
+        split = [words_of(fragment.decode()) for fragment in byte_strings(fragments)]
         distinct = {word for words in split for word in words}
         # A word that is a token is taken as it is, whether or not merges would lead to it.
         packed = {word: array("i", [ranks[word]]) for word in distinct if word in ranks}

@@ -3,10 +3,12 @@
 import hashlib
 import json
 import random
+import sys
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -87,6 +89,15 @@ def test_merge_replay_equals_tiktoken_and_decodes_back(spark, tricky_rows, ranks
     )
 
 
+def test_the_newest_letters_and_numbers_are_split_as_by_tiktoken(spark, ranks):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    newest = [ord(character) for character in known if not character.isalnum()]
+    around = sorted({point + step for point in newest for step in (-1, 0, 1)})
+    text = "\n".join(f"a{chr(point)}'s 1{chr(point)}'ll" for point in around)
+    ((ids,),) = byte_bpe.encode(documents(spark, [(1, text)]), ranks).select("token_ids").collect()
+    assert ids == library_encoding(ranks).encode_ordinary(text)
+
+
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25),
