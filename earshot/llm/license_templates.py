@@ -20,8 +20,9 @@ _NAMES = {
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
 }
 
-# The Creative Commons licences and the full names of their terms.
+# The Creative Commons licences, their versions, and the full names of their terms.
 _COMMONS_KINDS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+_COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 _COMMONS_TERMS = {
     "BY": "Attribution",
     "NC": "NonCommercial",
@@ -115,12 +116,13 @@ _TEXTS = {
 
 
 def common_templates() -> list[tuple[str, str]]:
-    """(identifier, wording) of each notice, each whole text and each text's first paragraph."""
+    """(identifier, wording) of each notice, SPDX tag, whole text and first paragraph of a text."""
     names = dict(_NAMES)
     for kind in _COMMONS_KINDS:
         terms = "-".join(_COMMONS_TERMS[term] for term in kind.split("-"))
-        full_name = f"a Creative Commons {terms} 4.0 International License"
-        names[f"CC-{kind}-4.0"] = [f"CC {kind} 4.0", full_name]
+        for version, scope in _COMMONS_VERSIONS.items():
+            full_name = f"a Creative Commons {terms} {version} {scope} License"
+            names[f"CC-{kind}-{version}"] = [f"CC {kind} {version}", full_name]
     notices = [
         (identifier, f"{opening} {name}.")
         for identifier in names
@@ -128,4 +130,5 @@ def common_templates() -> list[tuple[str, str]]:
         for opening in _OPENINGS
     ]
     grants = [(identifier, text.partition("\n\n")[0]) for identifier, text in _TEXTS.items()]
-    return sorted({*notices, *grants, *_TEXTS.items()})
+    tags = [(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in names]
+    return sorted({*notices, *tags, *grants, *_TEXTS.items()})

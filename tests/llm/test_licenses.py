@@ -61,6 +61,20 @@ def test_layout_copyright_lines_and_spelling_make_no_difference(spark):
     ]
 
 
+def test_spdx_tags_and_both_commons_versions_are_told_apart(spark):
+    commons = "This work is licensed under a Creative Commons Attribution-ShareAlike"
+    expected = [
+        ("// SPDX-License-Identifier: MIT\nint main() {}", ["MIT"]),
+        ("/* SPDX-License-Identifier: GPL-2.0-only */\n#include <errno.h>", ["GPL-2.0"]),
+        ("# SPDX-License-Identifier: CC-BY-NC-3.0", ["CC-BY-NC-3.0"]),
+        ("Start each file with an SPDX-License-Identifier line.", []),
+        (f"{commons} 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+        (f"{commons} 4.0 International License.", ["CC-BY-SA-4.0"]),
+    ]
+    scanned = scan_licenses(documents(spark, enumerate(text for text, _ in expected)))
+    assert rows(scanned.select("text", "licenses")) == rows(expected)
+
+
 def test_odd_rows_and_tying_templates(spark):
     templates = [("second", "Two words"), ("first", "two, WORDS"), ("too short", "one")]
     scanned = scan_licenses(with_clashing_columns(documents(spark, ODD_ROWS)), templates)
