@@ -1,8 +1,9 @@
 """Linking 64-bit fingerprints that differ in few bits, by bit-sliced comparison.
 
 The bits are dealt into blocks. Two fingerprints within the radius agree in all but `radius` of the
-blocks, so they meet in a bucket under some choice of those (Manku et al., WWW 2007). A crowded
-bucket is cut into tiles, and each pair of tiles is a cell of work that any task may take.
+blocks, so they meet in a bucket under some choice of those (Manku et al., WWW 2007). The same holds
+within a bucket, so an overfull one is split again and again by the bits in which its members vary.
+What is left has a few tiles at most, and each pair of tiles is a cell of work for any task.
 
 A task stores its fingerprints vertically: plane `b` holds bit `b` of 64 fingerprints per machine
 word. One fingerprint is compared with a whole word at once. The 64 distances are kept in
@@ -12,18 +13,20 @@ carry-save counters, also stored by bit, and a word is abandoned once all of the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.arrays import expand_ranges, slices_by_weight
 from earshot.operators.joins import skew_join
 from earshot.storage.scratch import materialize
 
-_CELL = ("mask", "key", "low_tile", "high_tile")
+_CELL = ("bucket", "low_tile", "high_tile")
 _USUAL_BUCKET_ROWS = 512
 _WORDS_PER_STEP = 1 << 15
 _PLANES_BETWEEN_CHECKS = 8
@@ -38,21 +41,12 @@ def spanning_links(fingerprints: DataFrame, radius: int, tile_rows: int = 4096)
     """
     if not 0 <= radius < 32:
         raise ValueError("The radius must be from 0 to 31 bits.")
-    masks = [F.lit(mask).cast("bigint") for mask in bucket_masks(fingerprints.count(), radius)]
-    entries = (
-        fingerprints.select("fingerprint", F.explode(F.array(*masks)).alias("mask"))
-        .withColumn("key", F.expr("fingerprint & mask"))
-        .withColumn("bucket", F.xxhash64("mask", "key"))
-    )
-    tiles = F.ceil(F.count("*") / tile_rows).alias("tiles")
-    crowded = materialize(entries.groupBy("bucket").agg(tiles).where("tiles > 1"), "crowded")
     cells = (
-        skew_join(entries, crowded, "bucket", "left")
-        .withColumn("tile", F.expr("pmod(xxhash64(fingerprint), nvl(tiles, 1))"))
-        .withColumn("partner", F.expr("explode(sequence(0L, nvl(tiles, 1) - 1))"))
+        tiled_buckets(fingerprints, radius, tile_rows)
+        .withColumn("tile", F.expr("pmod(xxhash64(fingerprint), tiles)"))
+        .withColumn("partner", F.expr("explode(sequence(0L, tiles - 1))"))
         .selectExpr(
-            "mask",
-            "key",
+            "bucket",
             "least(tile, partner) AS low_tile",
             "greatest(tile, partner) AS high_tile",
             "tile",
@@ -68,6 +62,37 @@ def spanning_links(fingerprints: DataFrame, radius: int, tile_rows: int = 4096)
     return ordered.mapInArrow(link_cells, "a bigint, b bigint")
 
 
+def tiled_buckets(fingerprints: DataFrame, radius: int, tile_rows: int) -> DataFrame:
+    """(bucket, fingerprint, tiles) such that any two fingerprints within `radius` share a bucket.
+
+    A member is copied once per tile of its bucket, or once per block if the bucket is split. So a
+    bucket is split when it has more tiles than blocks, and members enough that its parts can be
+    smaller by that factor. Each block then takes a bit that varies, so the splitting always ends.
+    """
+    blocks = radius + 1
+    most_rows = float(max(blocks * tile_rows, blocks**blocks))
+    varying_bits = F.expr("bit_count(bit_or(fingerprint) ^ bit_and(fingerprint))")
+    is_overfull = ((F.count("*") > most_rows) & (varying_bits >= blocks)).alias("is_overfull")
+    tiles = F.ceil(F.count("*") / tile_rows).alias("tiles")
+
+    masks = [F.lit(mask).cast("bigint") for mask in bucket_masks(fingerprints.count(), radius)]
+    to_split = fingerprints.withColumns({"bucket": F.lit(0), "masks": F.array(*masks)})
+    settled = []
+    while True:
+        entries = to_split.withColumn("mask", F.explode("masks")).selectExpr(
+            "xxhash64(bucket, mask, fingerprint & mask) AS bucket", "fingerprint"
+        )
+        crowded = entries.groupBy("bucket").agg(tiles, is_overfull).where("tiles > 1")
+        crowded = materialize(crowded, "crowded")
+        sized = skew_join(entries, crowded, "bucket", "left").fillna(1, "tiles")
+        settled.append(sized.where("is_overfull IS NOT TRUE").drop("is_overfull"))
+        if crowded.where("is_overfull").isEmpty():
+            return reduce(DataFrame.union, settled)
+        members = materialize(sized.where("is_overfull").select("bucket", "fingerprint"), "members")
+        own_masks = materialize(_balanced_masks(members, blocks), "masks")
+        to_split = skew_join(members, own_masks, "bucket", "left")
+
+
 def bucket_masks(count: int, radius: int) -> list[int]:
     """Signed masks such that fingerprints within `radius` agree under at least one of them.
 
@@ -99,6 +124,20 @@ def close_pairs(
         yield queries[left[found]], 64 * words[left[found]] + lane
 
 
+def _balanced_masks(members: DataFrame, blocks: int) -> DataFrame:
+    """(bucket, masks): all 64 bits dealt to the blocks in turn, those that vary most first."""
+
+    def leaning(bit: int) -> Column:
+        ones = F.sum(F.getbit("fingerprint", F.lit(bit)))
+        value = F.shiftleft(F.lit(1).cast("bigint"), bit)
+        return F.struct(F.abs(2 * ones - F.count("*")).alias("leaning"), value.alias("value"))
+
+    in_order = F.sort_array(F.array(*map(leaning, range(64))))["value"]
+    hands = ([F.col("bits")[at] for at in range(block, 64, blocks)] for block in range(blocks))
+    masks = F.array(*(reduce(add, hand) for hand in hands)).alias("masks")
+    return members.groupBy("bucket").agg(in_order.alias("bits")).select("bucket", masks)
+
+
 def _bits(values: np.ndarray) -> np.ndarray:
     return np.unpackbits(values.astype("<u8").view(np.uint8), bitorder="little").reshape(-1, 64)
 

@@ -1,7 +1,7 @@
 """Fingerprints, bit-sliced search and groups against brute force."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -91,6 +91,33 @@ def test_tiles_and_batch_borders_lose_no_link(spark, tile_rows):
     assert components(values, links) == components(values, close(values, 3))
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_an_overfull_bucket_is_split_until_small_and_parts_no_close_pair(spark):
+    """Both crowds agree in every fourth bit: one fills 20 bits evenly, one lies around a centre."""
+    pick, free = random.Random(6), [1 << bit for bit in range(64) if bit % 4]
+    even = {sum(bit for bit in free[-20:] if pick.random() < 0.5) for _ in range(2000)}
+    centred = {sum(pick.sample(free, pick.randint(3, 6))) for _ in range(2000)}
+    values = np.array([*even | centred], np.uint64)
+    signed = values.view(np.int64).tolist()
+    prints = frame(spark, "fingerprint bigint", [(value,) for value in signed])
+
+    buckets_of, copies = defaultdict(set), 0
+    for bucket, value, tiles in hamming.tiled_buckets(prints, 3, tile_rows=64).collect():
+        assert tiles <= 4
+        buckets_of[value].add(bucket)
+        copies += tiles
+    pairs = np.argwhere(np.triu(np.bitwise_count(values[:, None] ^ values) <= 3, 1))
+    assert len(pairs) > 3000 and copies < 20 * len(values)
+    assert all(buckets_of[signed[one]] & buckets_of[signed[other]] for one, other in pairs)
+
+
+@pytest.mark.parametrize("radius", [0, 3, 31])
+def test_splitting_ends_even_if_a_fingerprint_is_repeated(spark, radius):
+    prints = spark.range(600).selectExpr("id % 2 AS fingerprint")
+    links = rows(hamming.spanning_links(prints, radius, tile_rows=50))
+    assert len(components([0, 1], links)[0]) == (2 if radius else 1)
+
+
 def test_a_dense_cluster_gives_few_links(spark):
     links = hamming.spanning_links(spark.range(4096).toDF("fingerprint"), 3).collect()
     assert len(links) < 4 * 4096 and len({value for link in links for value in link}) == 4096
