@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    python corpus_pipeline.py DATA_DIR OUTPUT
+    python corpus_pipeline.py DATA_DIR OUTPUT [--resume]
 
 DATA_DIR holds `documents.parquet` and `labels.parquet`. Each stage's result is written as Parquet
 to its own folder below OUTPUT, and read from there by the next stage.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.llm import stages
 from earshot.llm.corpus import read_documents
 from earshot.session import start_session
-from earshot.storage.files import escape_glob
+from earshot.storage.files import Folder, escape_glob
 from earshot.storage.scratch import or_scratch
 
 STAGES = [
@@ -27,16 +27,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the folder's documents and return the packed pieces.
 
-    Without `output` the results go to scratch space. Earlier results are never overwritten.
+    Without `output` the results go to scratch space. With `resume`, a stopped run over the same
+    documents goes on at its first unfinished stage. Earlier files are never overwritten: a stage
+    whose folder holds any raises `FileExistsError` before it starts.
     """
     root, docs = or_scratch(spark, output), read_documents(spark, sf_dir)
+    is_finished = resume
     for number, (name, stage) in enumerate(STAGES, 1):
-        result, location = stage(spark, docs, sf_dir), f"{root}/{number}_{name}"
-        result.write.parquet(location)
-        docs = spark.read.schema(result.schema).parquet(escape_glob(location))
+        folder = Folder(spark, f"{root}/{number}_{name}")
+        is_finished = is_finished and folder.has("_SUCCESS")
+        if not is_finished:
+            if folder.count("*"):
+                raise FileExistsError(f"{folder.location} holds files of an earlier run")
+            # A failed write leaves its folder behind, empty.
+            stage(spark, docs, sf_dir).write.mode("append").parquet(folder.location)
+        docs = spark.read.parquet(escape_glob(folder.location))
     return docs
 
 
@@ -44,8 +54,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("data_dir")
     parser.add_argument("output")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that have finished")
     arguments = parser.parse_args()
-    pieces = run(start_session(), arguments.data_dir, arguments.output)
+    pieces = run(start_session(), arguments.data_dir, arguments.output, arguments.resume)
     pieces.selectExpr(
         "count_if(piece = 0) AS documents",
         "sum(length) AS tokens",

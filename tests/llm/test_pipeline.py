@@ -1,6 +1,7 @@
 """The corpus pipeline as a whole, and every stage and query on odd and empty tables."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -74,6 +75,36 @@ def test_each_stage_drops_what_was_planted_for_it(spark, planted_dir, tmp_path):
     assert rows(pieces.where("piece = 0").select("doc_id")) == rows(row[:1] for row in before)
 
 
+def test_a_stopped_run_goes_on_at_its_first_unfinished_stage(
+    spark, planted_dir, tmp_path, monkeypatch
+):
+    conditions, started = {"low": "doc_id < 6", "even": "raise_error('stopped') IS NULL"}, []
+
+    def keep(name: str, spark, docs, data_dir):
+        started.append(name)
+        return docs.coalesce(1).where(conditions[name])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(it, partial(keep, it)) for it in conditions])
+    run = partial(corpus_pipeline.run, spark, planted_dir, str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    conditions["even"] = "doc_id % 2 = 0"
+    with pytest.raises(FileExistsError, match="1_low"):
+        run()
+    assert rows(run(resume=True)[["doc_id"]]) == [(0,), (2,), (4,)]
+    assert run(resume=True).count() == 3 and started == ["low", "even", "even"]
+
+
+def test_the_files_of_an_unfinished_stage_are_neither_read_nor_removed(
+    spark, planted_dir, tmp_path
+):
+    left_behind = tmp_path / "1_quality_rules" / "_temporary"
+    left_behind.mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, planted_dir, str(tmp_path), resume=True)
+    assert left_behind.exists()
+
+
 @pytest.mark.parametrize("name", FILTERS)
 def test_a_filter_returns_its_own_rows_whatever_their_columns_are_called(spark, planted_dir, name):
     odd = frame(spark, DOCUMENTS, [(no, text, None, None, None) for no, text in ODD_ROWS])
