@@ -6,6 +6,9 @@ Each process makes one folder of its own there, and removes that folder, and not
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -17,6 +20,7 @@ from earshot.storage.files import Folder
 
 _own_folders: dict[str, Folder] = {}
 _tables: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
+_scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -58,6 +62,8 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     rows.write.parquet(f"{root.location}/{name}")
     table = spark.read.schema(rows.schema).parquet(root.glob(name))
     _tables[table] = root, name
+    if scope := _scope.get():
+        scope.callback(release, table)
     return table
 
 
@@ -68,6 +74,14 @@ def release(table: DataFrame) -> None:
         root.remove_claimed(name)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, at the end of the block, every table that this thread materialized inside it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def reusable(rows: DataFrame, label: str) -> DataFrame:
     """The rows, for several passes: materialized, unless computing them again is cheaper."""
     return rows if fits_in_one_task(rows) else materialize(rows, label)

@@ -1,6 +1,7 @@
 """Tables show a write whole or not at all, and only if it keeps their constraints."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from earshot.operators.constraints import ConstraintViolation, check_constraints
 from earshot.schemas import TableSpec
 from earshot.storage.files import Folder
-from earshot.storage.scratch import materialize, release, scratch_location
+from earshot.storage.scratch import materialize, release, scratch_location, scratch_scope
 from earshot.storage.table import MergingTable, MonthlyTable, Table
 from tests.support import files_below, frame, rows, settings
 
@@ -179,6 +180,24 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert not any(Path(file.removeprefix("file:")).exists() for file in files)
 
 
+def test_a_scope_frees_its_own_tables_even_when_it_fails(spark):
+    def new_table() -> Path:
+        return Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file:"))
+
+    with ThreadPoolExecutor(1) as other_thread:
+        earlier = other_thread.submit(new_table).result()
+        with pytest.raises(OSError, match="stopped"), scratch_scope():
+            first, foreign = new_table(), other_thread.submit(new_table).result()
+            with scratch_scope():
+                nested = new_table()
+                release(materialize(spark.range(1)))
+            last = new_table()
+            assert first.exists() and not nested.exists()
+            raise OSError("stopped")
+    assert not first.exists() and not last.exists()
+    assert earlier.exists() and foreign.exists() and new_table().exists()
+
+
 def test_only_the_folder_that_was_made_is_removed_on_exit(spark, tmp_path, monkeypatch):
     on_exit = []
     monkeypatch.setattr("earshot.storage.files.atexit", SimpleNamespace(register=on_exit.append))
