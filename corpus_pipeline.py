@@ -3,7 +3,8 @@
     python corpus_pipeline.py DATA_DIR OUTPUT [--resume]
 
 DATA_DIR holds `documents.parquet` and `labels.parquet`. Each stage's result is written as Parquet
-to its own folder below OUTPUT, and read from there by the next stage.
+to its own folder below OUTPUT, and read from there by the next stage. The tables that a stage
+needed on the way are freed before the next one starts.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from earshot.llm import stages
 from earshot.llm.corpus import read_documents
 from earshot.session import start_session
 from earshot.storage.files import Folder, escape_glob
-from earshot.storage.scratch import or_scratch
+from earshot.storage.scratch import or_scratch, scratch_scope
 
 STAGES = [
     ("quality_rules", stages.keep_good_quality),
@@ -44,8 +45,9 @@ def run(
         if not is_finished:
             if folder.count("*"):
                 raise FileExistsError(f"{folder.location} holds files of an earlier run")
-            # A failed write leaves its folder behind, empty.
-            stage(spark, docs, sf_dir).write.mode("append").parquet(folder.location)
+            with scratch_scope():
+                # A failed write leaves its folder behind, empty.
+                stage(spark, docs, sf_dir).write.mode("append").parquet(folder.location)
         docs = spark.read.parquet(escape_glob(folder.location))
     return docs
 

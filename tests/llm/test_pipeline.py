@@ -60,7 +60,11 @@ def empty_corpus_dir(spark, tmp_path_factory):
 
 
 def test_each_stage_drops_what_was_planted_for_it(spark, planted_dir, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier_tables = set(shared.glob("earshot-*/*"))
     pieces = corpus_pipeline.run(spark, planted_dir, str(tmp_path))
+    assert set(shared.glob("earshot-*/*")) == earlier_tables, "no stage leaves scratch tables"
+
     before, dropped = set(rows(spark.read.parquet(f"{planted_dir}/documents.parquet"))), {}
     for number, name in enumerate(FILTERS, 1):
         after = set(rows(spark.read.parquet(f"{tmp_path}/{number}_{name}")))
