@@ -1,10 +1,12 @@
 """Finding licences by the Dice coefficient of word bigrams between a passage and a template.
 
 A licence may be a whole file or one sentence in it, so the passages of a text are the text itself,
-its paragraphs, its lines and its sentences. Two bounds save work without losing a match:
+its paragraphs, its lines and its sentences. It may also be wrapped into running text, so a window
+of each template's length slides over the words, one at a time and across all line and sentence
+ends. Two bounds save work without losing a match:
 
 - A match shares a known part of the template's bigrams, so a template is a candidate only if the
-  text as a whole has that many of them. A text without candidates is not cut into passages.
+  text as a whole has that many of them. A text without candidates has no passages or windows.
 - Dice is at most 2 * min(a, b) / (a + b) for sets of a and b bigrams, so a passage is compared
   only with candidates of about its size.
 
@@ -25,7 +27,10 @@ from earshot.sources.literal import literal_rows
 
 _PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"(?<=[.!?])\s+|\n")
 _COPYRIGHT_LINES = r"(?i)\A(?:[^\p{L}\p{N}]*+copyright +(?:\(c\)|©|\d{4}).*+)++"
-_TEMPLATES = "array<struct<license: string, bigrams: array<string>>>"
+_WORD = r"[\p{L}\p{N}]+"
+_GAP_AND_WORD = r"\G[^\p{L}\p{N}]*+" + _WORD
+_TEMPLATES = "array<struct<license: string, bigrams: array<string>, n_pairs: int>>"
+_WORDS_PER_BLOCK = 256
 _ROUNDING = 1e-9
 
 
@@ -36,7 +41,8 @@ def scan_licenses(
 
     - `matches`: for each distinct passage that reaches `min_dice`, its nearest template, as
       (license, dice, start, length), with `start` in code points from 0. The best come first,
-      then the longest, then the earliest. Equally near templates go by identifier;
+      then the longest, then the earliest. Equally near templates go by identifier. A window that
+      reaches `min_dice` is listed too, unless a stronger match has claimed the same words;
     - `license` and `dice`: those of the first match, or null;
     - `licenses`: the distinct identifiers matched, in ascending order.
 
@@ -47,27 +53,19 @@ def scan_licenses(
         raise ValueError("min_dice must be above 0 and at most 1.")
     prepared = _prepare(docs.sparkSession, common_templates() if templates is None else templates)
     text = whole_text()
-    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, e) for e in _PASSAGE_ENDS)))
 
-    def compare_passages(candidates: Column) -> Column:
-        def with_nearest(passage: Column) -> Column:
-            nearest = _let(_bigrams(passage), lambda own: _nearest(own, candidates, min_dice))
-            return F.struct(nearest.alias("nearest"), passage.alias("passage"))
+    def find(candidates: Column) -> Column:
+        def with_windows(found: Column) -> Column:
+            windows = _window_matches(text, candidates, min_dice)
+            return F.array_union(found["match"], _strongest(F.concat(found, windows))["match"])
 
-        return F.transform(F.when(F.size(candidates) > 0, passages), with_nearest)
+        found = _let(_passage_matches(text, candidates, min_dice), with_windows)
+        return F.when(F.size(candidates) > 0, found)
 
-    def in_order(found: Column) -> Column:
-        start, length = F.instr(text, found.passage) - 1, F.length(found.passage)
-        match = F.struct(
-            found.nearest.license.alias("license"),
-            (-found.nearest.minus_dice).alias("dice"),
-            start.alias("start"),
-            length.alias("length"),
-        )
-        return F.struct(found.nearest.minus_dice, -length, start, match.alias("match"))
+    def in_order(match: Column) -> Column:
+        return F.struct(-match.dice, -match.length, match.start, match.alias("match"))
 
-    compared = _let(_candidates(text, prepared, min_dice), compare_passages)
-    found = F.filter(compared, lambda one: -one.nearest.minus_dice >= min_dice)
+    found = _let(_candidates(text, prepared, min_dice), find)
     matches = F.coalesce(F.sort_array(F.transform(found, in_order))["match"], F.array())
 
     # Behind a generator the matches are computed once for all four columns.
@@ -93,17 +91,135 @@ def _candidates(text: Column, prepared: list[dict], min_dice: float) -> Column:
     return _let(F.array_intersect(_pairs(text), _literal(vocabulary, "array<string>")), reachable)
 
 
+def _passage_matches(text: Column, candidates: Column, min_dice: float) -> Column:
+    """A `_claim` for each distinct passage whose nearest template reaches `min_dice`."""
+    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, e) for e in _PASSAGE_ENDS)))
+
+    def with_nearest(passage: Column) -> Column:
+        nearest = _let(_bigrams(passage), lambda own: _nearest(own, candidates, min_dice))
+        return F.struct(nearest.alias("score"), passage.alias("passage"))
+
+    def placed(one: Column) -> Column:
+        def from_start(start: Column) -> Column:
+            span = start, start + F.length(one.passage)
+            return _claim(one.score, span, span)
+
+        return _let(F.instr(text, one.passage) - 1, from_start)
+
+    return F.transform(_reaching(F.transform(passages, with_nearest), min_dice), placed)
+
+
+def _window_matches(text: Column, candidates: Column, min_dice: float) -> Column:
+    """A `_claim` for each run of words of a template's length that reaches `min_dice` with it."""
+
+    def slide(template: Column, pairs: Column, layout: Column) -> Column:
+        def window(at: Column) -> Column:
+            return F.slice(pairs, at + 1, template.n_pairs)
+
+        def compared(_: Column, at: Column) -> Column:
+            score = _score(F.array_distinct(window(at)), template)
+            return F.struct(score.alias("score"), at.alias("at"))
+
+        def placed(one: Column) -> Column:
+            # Around a shortened licence the window juts out, and must not claim its neighbours.
+            own = window(one.at)
+            shared = F.array_intersect(own, template.bigrams)
+            first, last = (F.array_position(own, F.element_at(shared, end)) for end in (1, -1))
+            span = _span(layout, one.at, one.at + template.n_pairs)
+            return _claim(one.score, span, _span(layout, one.at + first - 1, one.at + last))
+
+        last_pairs = F.slice(pairs, template.n_pairs, F.size(pairs))
+        return F.transform(_reaching(F.transform(last_pairs, compared), min_dice), placed)
+
+    def slide_all(cut: Column) -> Column:
+        return F.flatten(F.transform(candidates, lambda it: slide(it, cut.pairs, cut.layout)))
+
+    return _let(F.struct(_pairs(text).alias("pairs"), _layout(text).alias("layout")), slide_all)
+
+
+def _reaching(compared: Column, min_dice: float) -> Column:
+    return F.filter(compared, lambda one: -one.score.minus_dice >= min_dice)
+
+
+def _claim(score: Column, span: tuple[Column, Column], claimed: tuple[Column, Column]) -> Column:
+    """The `match` at `span` with the range of text that it claims, sorting strongest first.
+
+    Strength is Dice times the shared bigrams. By Dice alone, a BSD-3-Clause text with one changed
+    word would lose to its own first two clauses, which are those of BSD-2-Clause.
+    """
+    start, end = span
+    match = F.struct(
+        score.license.alias("license"),
+        (-score.minus_dice).alias("dice"),
+        start.alias("start"),
+        (end - start).alias("length"),
+    )
+    return F.struct(
+        (score.minus_dice * score.shared).alias("minus_strength"),
+        claimed[0].alias("start"),
+        (-claimed[1]).alias("minus_end"),
+        match.alias("match"),
+    )
+
+
+def _strongest(claims: Column) -> Column:
+    """From the strongest down, each claim that overlaps none of those taken before it."""
+
+    def take(taken: Column, claim: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (other.start < -claim.minus_end) & (claim.start < -other.minus_end)
+
+        return F.when(F.exists(taken, overlaps), taken).otherwise(F.array_append(taken, claim))
+
+    return _let(F.sort_array(claims), lambda it: F.aggregate(it, F.slice(it, 1, 0), take))
+
+
+def _layout(text: Column) -> Column:
+    """Each word with the gap before it, and the lengths of blocks of them, for `_span`."""
+
+    def with_blocks(words: Column) -> Column:
+        def length_from(at: Column) -> Column:
+            return _joined_length(F.slice(words, at + 1, _WORDS_PER_BLOCK))
+
+        starts = F.sequence(F.lit(0), F.size(words), F.lit(_WORDS_PER_BLOCK))
+        return F.struct(words.alias("words"), F.transform(starts, length_from).alias("blocks"))
+
+    return _let(F.regexp_extract_all(_normalised(text), F.lit(_GAP_AND_WORD), 0), with_blocks)
+
+
+def _span(layout: Column, first: Column, last: Column) -> tuple[Column, Column]:
+    """The code points at which word number `first` starts and word number `last` ends."""
+
+    def end_of(word: Column) -> Column:
+        within = word % _WORDS_PER_BLOCK
+        rest = _joined_length(F.slice(layout.words, word - within + 1, within + 1))
+        blocks = F.slice(layout.blocks, 1, F.floor(word / _WORDS_PER_BLOCK))
+        return F.aggregate(blocks, rest, lambda total, block: total + block)
+
+    return end_of(first) - F.length(F.regexp_extract(layout.words[first], _WORD, 0)), end_of(last)
+
+
+def _joined_length(texts: Column) -> Column:
+    return F.length(F.array_join(texts, ""))
+
+
 def _nearest(bigrams: Column, templates: Column, min_dice: float) -> Column:
-    """(minus_dice, license) of the nearest template among those of a fitting size, or null."""
+    """The `_score` of the nearest template among those of a fitting size, or null."""
     size, share = F.size(bigrams), _least_share(min_dice)
+    fitting = F.filter(templates, lambda t: F.size(t.bigrams).between(size * share, size / share))
+    return F.array_min(F.transform(fitting, lambda template: _score(bigrams, template)))
 
-    def compare(template: Column) -> Column:
-        shared = F.size(F.array_intersect(bigrams, template.bigrams))
-        dice = 2 * shared / (size + F.size(template.bigrams))
-        return F.struct((-dice).alias("minus_dice"), template.license.alias("license"))
 
-    fitting = F.filter(templates, lambda t: F.size(t.bigrams).between(size * share, size / share))
-    return F.array_min(F.transform(fitting, compare))
+def _score(bigrams: Column, template: Column) -> Column:
+    """(minus_dice, license, shared) of distinct bigrams against a template."""
+
+    def scored(shared: Column) -> Column:
+        dice = 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
+        return F.struct(
+            (-dice).alias("minus_dice"), template.license.alias("license"), shared.alias("shared")
+        )
+
+    return _let(F.size(F.array_intersect(bigrams, template.bigrams)), scored)
 
 
 def _least_share(min_dice: float) -> float:
@@ -118,18 +234,29 @@ def _pairs(text: Column) -> Column:
         followers = F.slice(words, 2, F.size(words))
         return F.transform(followers, lambda word, at: F.concat_ws(" ", words[at], word))
 
-    spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return _let(F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0), paired)
+    return _let(F.regexp_extract_all(_normalised(text), F.lit(_WORD), 0), paired)
+
+
+def _normalised(text: Column) -> Column:
+    """The text in lower case and one spelling, with every code point in its place."""
+    # This is the one letter that `lower` would turn into two code points.
+    lowered = F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
+    return F.replace(lowered, F.lit("licenc"), F.lit("licens"))
 
 
 def _bigrams(passage: Column) -> Column:
-    return F.array_distinct(_pairs(F.regexp_replace(passage, _COPYRIGHT_LINES, "")))
+    return F.array_distinct(_pairs_of_wording(passage))
+
+
+def _pairs_of_wording(passage: Column) -> Column:
+    return _pairs(F.regexp_replace(passage, _COPYRIGHT_LINES, ""))
 
 
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
     """The bigrams of each template that has any, by the same expression as those of passages."""
     rows = literal_rows(spark, templates, {"license": "string", "text": "string"})
-    prepared = rows.select("license", _bigrams(F.col("text")).alias("bigrams")).collect()
+    n_pairs = F.size(_pairs_of_wording(F.col("text"))).alias("n_pairs")
+    prepared = rows.select("license", _bigrams(F.col("text")).alias("bigrams"), n_pairs).collect()
     return [template.asDict() for template in prepared if template.bigrams]
 
 

@@ -1,7 +1,8 @@
-"""The licence scan against a comparison of every passage with every template."""
+"""The licence scan against a comparison of every passage and window with every template."""
 
 import random
 import re
+import textwrap
 from itertools import pairwise
 
 import pytest
@@ -17,15 +18,50 @@ def bigrams(text: str) -> set[tuple[str, str]]:
     return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
 
 
-def all_against_all(text: str, templates: list[tuple[str, set]], min_dice: float) -> list[tuple]:
+def all_windows(text: str, templates: list[tuple[str, set, int]], min_dice: float) -> list[tuple]:
+    words, claims = list(re.finditer(r"[^\W_]+", text.lower())), []
+    pairs = list(pairwise(word[0] for word in words))
+    for name, wanted, n_words in templates:
+        for at in range(len(words) - n_words + 1):
+            window = pairs[at : at + n_words - 1]
+            shared = [at + window.index(pair) for pair in wanted.intersection(window)]
+            dice = 2 * len(shared) / (len(set(window)) + len(wanted))
+            if dice >= min_dice:
+                start, end = words[at].start(), words[at + n_words - 1].end()
+                claimed = words[min(shared)].start(), words[max(shared) + 1].end()
+                claims.append((dice * len(shared), *claimed, (name, dice, start, end - start)))
+    return claims
+
+
+def all_against_all(
+    text: str, templates: list[tuple[str, set, int]], min_dice: float
+) -> list[tuple]:
     ends = (r"\n\n", r"\n", r"(?<=[.!?])\s+|\n")
-    found = []
+    claims = []
     for passage in {text, *(piece for end in ends for piece in re.split(end, text))}:
-        own = bigrams(passage)
-        distance, name = min((-2 * len(own & it) / (len(own) + len(it)), n) for n, it in templates)
+        own, start = bigrams(passage), text.index(passage)
+        distance, name, shared = min(
+            (-2 * len(own & it) / (len(own) + len(it)), n, len(own & it)) for n, it, _ in templates
+        )
         if -distance >= min_dice:
-            found.append((name, -distance, text.index(passage), len(passage)))
-    return sorted(found, key=lambda match: (-match[1], -match[3], match[2]))
+            match = name, -distance, start, len(passage)
+            claims.append((-distance * shared, start, start + len(passage), match))
+    found, taken = {match for *_, match in claims}, set()
+    claims += all_windows(text, templates, min_dice)
+    for _, start, end, match in sorted(claims, key=lambda it: (-it[0], it[1], -it[2], it[3])):
+        if taken.isdisjoint(range(start, end)):
+            taken.update(range(start, end))
+            found.add(match)
+    return sorted(found, key=lambda match: (-match[1], -match[3], match[2], match[0]))
+
+
+def whole_texts() -> dict[str, str]:
+    by_length = sorted(common_templates(), key=lambda template: len(template[1]))
+    return {name: wording for name, wording in by_length if "\n" in wording}
+
+
+def wrapped(wording: str) -> str:
+    return textwrap.fill(" ".join(wording.split()), 60)
 
 
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
@@ -36,7 +72,10 @@ def test_pruning_loses_no_match(spark, min_dice):
         damage = pick.choice([0, 0.05, 0.1, 0.3, 0.6])
         words = [pick.choice(["", "x"]) if pick.random() < damage else it for it in wording.split()]
         texts.append(prose(pick, 9) + pick.choice([" ", ". ", "\n", "\n\n"]) + " ".join(words))
-    templates = [(name, bigrams(wording)) for name, wording in common_templates()]
+    templates = [
+        (name, bigrams(wording), len(re.findall(r"[^\W_]+", wording)))
+        for name, wording in common_templates()
+    ]
     expected = [all_against_all(text, templates, min_dice) for text in texts]
 
     scanned = scan_licenses(documents(spark, enumerate(texts)), min_dice=min_dice)
@@ -45,6 +84,39 @@ def test_pruning_loses_no_match(spark, min_dice):
     assert 20 < sum(map(bool, expected)) < len(texts) - 20
 
 
+def test_a_wrapped_licence_is_found_inside_a_long_text_without_blank_lines(spark):
+    pick = random.Random(8)
+    before, after = f"« İzmir 😀 {prose(pick, 300)}\n", f"\n{prose(pick, 300)}"
+    quotes = {name: wrapped(wording) for name, wording in whole_texts().items()}
+    docs = documents(spark, enumerate(before + quote + after for quote in quotes.values()))
+    scanned = sorted(scan_licenses(docs).select("doc_id", "licenses", "matches").collect())
+    assert len(quotes) == 11
+    assert [(names, [*map(tuple, matches[:1])]) for _, names, matches in scanned] == [
+        ([name], [(name, 1.0, len(before), len(quote.rstrip("./")))])
+        for name, quote in quotes.items()
+    ]
+
+
+def test_neighbouring_and_reworded_licences_keep_their_own_names(spark):
+    """The changes to the licence texts and the holder's name are made up for the test."""
+    whole, filler = whole_texts(), prose(random.Random(9), 300)
+    named = whole["BSD-3-Clause"].replace("the copyright holder nor", "Made-Up Works nor")
+    shortened = whole["MIT"].replace("free of charge, to any person obtaining", "")
+    expected = [
+        (named, ["BSD-3-Clause"]),
+        (f"{whole['BSD-3-Clause']} {whole['BSD-2-Clause']}", ["BSD-2-Clause", "BSD-3-Clause"]),
+        (
+            f"released under the ISC License {shortened} licensed under CC BY 4.0",
+            ["CC-BY-4.0", "ISC", "MIT"],
+        ),
+    ]
+    texts = [wrapped(f"{filler} {wording} {filler}") for wording, _ in expected]
+    scanned = scan_licenses(documents(spark, enumerate(texts)))
+    assert rows(scanned.select("doc_id", "licenses")) == [
+        (doc_id, names) for doc_id, (_, names) in enumerate(expected)
+    ]
+
+
 def test_layout_copyright_lines_and_spelling_make_no_difference(spark):
     whole_mit = max((text for name, text in common_templates() if name == "MIT"), key=len)
     commented = "\n".join(f" * {line.upper()}" for line in whole_mit.splitlines())
