@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from earshot.network.graph import AudienceGraph, distinct_links
 from earshot.network.solver import NotConverged
 from earshot.operators.joins import skew_join
-from earshot.operators.ranking import top_per_group
 from earshot.storage.scratch import materialize, materialize_measured, release
 from earshot.warehouse.star import open_reviews
 
 # If all podcasts moved at once, two that share an audience would swap labels for ever.
 _MOVING_PERCENT = 80
-_LABELS_PER_AUTHOR = 4
 
 
 def label_podcasts(
@@ -22,9 +20,9 @@ def label_podcasts(
 ) -> DataFrame:
     """(podcast, label, degree) for the podcasts that share an author, by label propagation.
 
-    Every podcast starts with a label of its own, and the two sides take turns. An author takes the
-    few commonest labels of their podcasts, so a turn costs a fixed number of rows per link, however
-    prolific the author. A podcast takes the label whose votes from its authors most exceed what the
+    Every podcast starts with a label of its own, and the two sides take turns. An author passes on
+    every label of their podcasts, so a turn costs a row per link and distinct label of the link's
+    author. A podcast takes the label whose votes from its authors most exceed what the
     label's size alone would bring. That raises modularity and keeps a very popular podcast from
     swallowing the rest. It stops when all the moves on offer together would raise modularity by
     less than `min_gain`, and raises `NotConverged` if that never happens.
@@ -59,10 +57,8 @@ def _votes(graph: AudienceGraph, state: DataFrame) -> DataFrame:
 
     Each author has one vote per podcast, divided among their other podcasts.
     """
-    counts, commonest_first = _label_counts(graph, state), [F.desc("total"), "option"]
-    held = top_per_group(counts, ["author"], commonest_first, _LABELS_PER_AUTHOR)
     # Whole numbers make the sums, and so the ties, independent of the order of rows.
-    shares = graph.edges_with(held).selectExpr(
+    shares = graph.edges_with(_label_counts(graph, state)).selectExpr(
         "podcast", "option", "total", "1000000000 div (author_degree - 1) AS share"
     )
     heard = (

@@ -96,6 +96,26 @@ def test_communities_recover_planted_audiences(spark):
     assert all(community in podcasts for community, podcasts in members.items())
 
 
+def test_small_audiences_stay_apart_from_the_larger_interests_of_their_fans(spark):
+    pick = random.Random(4)
+    large = [[f"large{circle}-{it}" for it in range(6)] for circle in range(8)]
+    small = [[f"small{circle}-{it}" for it in range(3)] for circle in range(20)]
+    fans = [pick.sample(podcasts, 4) for podcasts in large for _ in range(100)]
+    fans += [
+        podcasts + [it for interest in pick.sample(large, 4) for it in pick.sample(interest, 4)]
+        for podcasts in small
+        for _ in range(12)
+    ]
+    links = [(podcast, f"fan{fan}") for fan, heard in enumerate(fans) for podcast in heard]
+    result = communities.communities(frame(spark, "podcast_id string, author_id string", links))
+
+    members = defaultdict(set)
+    for row in result.collect():
+        members[row.community_id].add(row.podcast_id)
+    assert sum(set(podcasts) in members.values() for podcasts in small) == len(small)
+    assert all(set(podcasts) in members.values() for podcasts in large)
+
+
 def test_hundreds_of_bridged_audiences_are_told_apart(spark):
     members = defaultdict(set)
     for row in communities.communities(bridged_audiences(spark)).collect():
