@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.network.blocks import Blocks, block_count
 from earshot.network.graph import AudienceGraph, distinct_links
 from earshot.network.solver import NotConverged
 from earshot.operators.joins import skew_join
@@ -13,19 +19,26 @@ from earshot.warehouse.star import open_reviews
 
 # If all podcasts moved at once, two that share an audience would swap labels for ever.
 _MOVING_PERCENT = 80
+_VOTES_PER_STEP = 1 << 18
+_VOTE_COLUMNS = "podcast bigint, option bigint, volume bigint, heard bigint"
 
 
 def label_podcasts(
-    graph: AudienceGraph, min_gain: float = 0.001, max_iterations: int = 200
+    graph: AudienceGraph,
+    min_gain: float = 0.001,
+    max_iterations: int = 200,
+    votes_per_block: int = 1 << 24,
 ) -> DataFrame:
     """(podcast, label, degree) for the podcasts that share an author, by label propagation.
 
     Every podcast starts with a label of its own, and the two sides take turns. An author passes on
-    every label of their podcasts, so a turn costs a row per link and distinct label of the link's
-    author. A podcast takes the label whose votes from its authors most exceed what the
-    label's size alone would bring. That raises modularity and keeps a very popular podcast from
-    swallowing the rest. It stops when all the moves on offer together would raise modularity by
-    less than `min_gain`, and raises `NotConverged` if that never happens.
+    every label of their podcasts. A podcast takes the label whose votes from its authors most
+    exceed what the label's size alone would bring. That raises modularity and keeps a very popular
+    podcast from swallowing the rest. It stops when all the moves on offer together would raise
+    modularity by less than `min_gain`, and raises `NotConverged` if that never happens.
+
+    A turn has a vote per link and distinct label of the link's author. That is too many to shuffle,
+    so they are counted within blocks of podcasts. `votes_per_block` never changes the result.
     """
     # A podcast's `mark` is a positive number that is the same in any run.
     start = graph.podcasts.where("degree > 0").selectExpr(
@@ -34,50 +47,119 @@ def label_podcasts(
     state, size = materialize_measured(
         start.withColumn("label", F.col("mark")), "labels", edges="nvl(sum(degree), 0)"
     )
-    for iteration in range(max_iterations):
-        moves = f"pmod(hash(mark, {iteration}), 100) < {_MOVING_PERCENT}"
-        moved = _with_best_label(graph, state, size["edges"]).selectExpr(
-            "podcast", "degree", "mark", f"if({moves}, best, label) AS label", "gain"
-        )
-        earlier, (state, offered) = state, materialize_measured(moved, "labels", gain="sum(gain)")
-        release(earlier)
-        if (offered["gain"] or 0) <= min_gain * size["edges"]:
-            return state.select("podcast", "label", "degree")
+    with _electorates(graph.edges, votes_per_block) as blocks:
+        for iteration in range(max_iterations):
+            moves = f"pmod(hash(mark, {iteration}), 100) < {_MOVING_PERCENT}"
+            moved = _with_best_label(blocks, state, size["edges"]).selectExpr(
+                "podcast", "degree", "mark", f"if({moves}, best, label) AS label", "gain"
+            )
+            earlier = state
+            state, offered = materialize_measured(moved, "labels", gain="sum(gain)")
+            release(earlier)
+            if (offered["gain"] or 0) <= min_gain * size["edges"]:
+                return state.select("podcast", "label", "degree")
     raise NotConverged(f"labels still change after {max_iterations} iterations")
 
 
-def _label_counts(graph: AudienceGraph, state: DataFrame) -> DataFrame:
-    """(author, option, total): how many of an author's podcasts have each label."""
-    ones = state.selectExpr("podcast", "label AS option", "1 AS value")
-    return graph.author_totals(ones, "option")
+def _electorates(edges: DataFrame, votes_per_block: int) -> Blocks:
+    """Per block of podcasts and author of one: all their `podcasts`, and the block's as `voted`.
+
+    The edges of a podcast that would fill much of a block are dealt over all blocks by author.
+    There are at most four such podcasts per block.
+    """
+    ((votes,),) = edges.selectExpr("nvl(sum(author_degree), 0)").collect()
+    count = block_count(edges.sparkSession, votes, votes_per_block)
+    reaches = edges.groupBy("podcast").agg(F.sum("author_degree").alias("reach"))
+    popular = reaches.where(f"reach > {votes_per_block // 4}")
+    block = f"int(pmod(xxhash64(if(reach IS NULL, podcast, author)), {count}))"
+    authors = (
+        edges.join(F.broadcast(popular), "podcast", "left")
+        .selectExpr("author", "podcast", f"{block} AS block")
+        .repartition(count, "author")
+        .groupBy("author")
+        .agg(F.expr("collect_list(struct(podcast, block)) AS links"))
+        .selectExpr("links", "explode(array_distinct(links.block)) AS block")
+        .selectExpr(
+            "block",
+            "links.podcast AS podcasts",
+            "filter(links, link -> link.block = block).podcast AS voted",
+        )
+    )
+    return Blocks(authors, count, F.explode("podcasts"))
 
 
-def _votes(graph: AudienceGraph, state: DataFrame) -> DataFrame:
-    """`state` with a row for each label on offer, `option`, and its `votes` from other podcasts.
+def _vote_counter(edge_count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Counts a block's votes. It is a closure, so executors don't need this package.
 
-    Each author has one vote per podcast, divided among their other podcasts.
+    Each author has one vote per podcast, divided among their other podcasts. Of a podcast with all
+    its edges in the block, only its own label and the best by `_with_best_label` are returned.
     """
-    # Whole numbers make the sums, and so the ties, independent of the order of rows.
-    shares = graph.edges_with(_label_counts(graph, state)).selectExpr(
-        "podcast", "option", "total", "1000000000 div (author_degree - 1) AS share"
-    )
-    heard = (
-        shares.union(state.selectExpr("podcast", "label", "0", "0"))
-        .groupBy("podcast", "option")
-        .agg(F.expr("sum(total * share) AS heard"), F.expr("sum(share) AS echo"))
-    )
-    votes = F.expr("(heard - if(option = label, echo, 0)) / 1e9")
-    return heard.join(state, "podcast").withColumn("votes", votes)
 
+    def count_votes(authors: pa.Table, podcasts: pa.Table) -> pa.Table:
+        def links(name: str) -> tuple[np.ndarray, np.ndarray]:
+            lengths = pc.list_value_length(authors[name]).to_numpy()
+            places = pc.index_in(pc.list_flatten(authors[name]), podcasts["podcast"])
+            return np.repeat(np.arange(len(authors)), lengths), places.to_numpy()
 
-def _with_best_label(graph: AudienceGraph, state: DataFrame, edge_count: int) -> DataFrame:
+        number, degree, label, volume = (
+            podcasts[name].to_numpy() for name in ("podcast", "degree", "label", "volume")
+        )
+        options, members, own = np.unique(label, return_index=True, return_inverse=True)
+        volumes, span = volume[members], len(options)
+
+        author, podcast = links("podcasts")
+        # Whole numbers make the sums, and so the ties, independent of the order of rows.
+        shares = 1_000_000_000 // (np.bincount(author) - 1)
+        held, totals = np.unique(author * span + own[podcast], return_counts=True)
+        starts = np.searchsorted(held, np.arange(len(authors) + 1) * span)
+        held %= span
+
+        author, podcast = links("voted")
+        order = np.argsort(podcast)
+        author, podcast = author[order], podcast[order].astype(np.int64)
+        is_split = np.bincount(podcast, minlength=len(podcasts)) < degree
+        widths = np.diff(starts)[author]
+        before = np.cumsum(widths) - widths
+        steps = before[np.searchsorted(podcast, podcast)] // _VOTES_PER_STEP
+
+        found = []
+        for edges in np.split(np.arange(len(steps)), np.flatnonzero(np.diff(steps)) + 1):
+            edge = np.repeat(edges, widths[edges])
+            voter, target = author[edge], podcast[edge]
+            entry = starts[voter] + np.arange(len(edge)) + before[edge[0]] - before[edge]
+            votes = shares[voter] * (totals[entry] - (held[entry] == own[target]))
+            pairs = target * span + held[entry]
+            order = np.argsort(pairs)
+            firsts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+            heard = np.add.reduceat(votes[order], firsts)
+            target, option = np.divmod(pairs[order[firsts]], span)
+
+            is_own, size = option == own[target], degree[target]
+            excess = heard / 1e9 - size * ((volumes[option] - is_own * size) / edge_count)
+            excess += 1e-9 * np.where(is_own, 1, options[option] / 2.0**63)
+            firsts = np.flatnonzero(np.diff(target, prepend=-1))
+            best = np.maximum.reduceat(excess, firsts).repeat(np.diff(firsts, append=len(excess)))
+            kept = is_own | (excess == best) | is_split[target]
+            target, option = target[kept], option[kept]
+            found.append((number[target], options[option], volumes[option], heard[kept]))
+        columns = [np.concatenate(parts) for parts in zip(*found)]
+        return pa.table(columns, ["podcast", "option", "volume", "heard"])
+
+    return count_votes
+
+
+def _with_best_label(blocks: Blocks, state: DataFrame, edge_count: int) -> DataFrame:
     """`state` with each podcast's `best` label, and the `gain` in excess votes from taking it."""
-    labels = state.selectExpr("label AS option", "degree")
-    volumes = labels.groupBy("option").agg(F.expr("sum(degree) AS volume"))
+    labels = state.select("podcast", "degree", "label")
+    volumes = labels.groupBy("label").agg(F.expr("sum(degree) AS volume"))
+    offers = skew_join(labels, volumes, "label", "left")
     excess = f"votes - degree * ((volume - if(option = label, degree, 0)) / {edge_count}L)"
     tie_breaker = "1e-9 * if(option = label, 1, option / pow(2, 63))"
     return (
-        skew_join(_votes(graph, state), volumes, "option", "left", keys_like=labels)
+        blocks.apply(_vote_counter(edge_count), offers, _VOTE_COLUMNS)
+        .groupBy("podcast", "option", "volume")
+        .agg(F.expr("sum(heard) / 1e9 AS votes"))
+        .join(state, "podcast")
         .withColumn("excess", F.expr(f"{excess} + {tie_breaker}"))
         .groupBy("podcast", "degree", "mark", "label")
         .agg(
@@ -107,7 +189,7 @@ def communities(reviews: DataFrame) -> DataFrame:
     """
     with AudienceGraph(distinct_links(reviews)) as graph:
         labelled = _cohesion(graph, label_podcasts(graph))
-    members = materialize(graph.podcasts.join(labelled, "podcast", "left"), "members")
+        members = materialize(graph.podcasts.join(labelled, "podcast", "left"), "members")
     named = (
         members.where("label IS NOT NULL")
         .groupBy("label")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.joins import JoinIndex, skew_join
 from earshot.operators.sizes import fits_in_broadcast
-from earshot.storage.scratch import materialize
+from earshot.storage.scratch import materialize, release
 
 
 class AudienceGraph:
@@ -26,14 +26,16 @@ class AudienceGraph:
     """
 
     def __init__(self, links: DataFrame, *measures: Column):
-        links = materialize(links, "links")
+        # The long ids compress to little, in files and in shuffles, where equal ones lie together.
+        links = materialize(links.sortWithinPartitions("podcast_id"), "links")
         amounts = [name for name in links.columns if name not in ("podcast_id", "author_id")]
         authors = links.groupBy("author_id").agg(
             F.count("*").alias("author_degree"),
             *(F.sum(name).alias(f"author_{name}") for name in amounts),
         )
         connectors = _numbered(authors.where("author_degree > 1"), "author")
-        connected = skew_join(links, connectors, "author_id", "left")
+        connected = skew_join(links, connectors, "author_id", "left").drop("author_id")
+        connected = materialize(connected.sortWithinPartitions("podcast_id"), "connected")
         linked = connected.fillna(1, "author_degree").withColumns(
             {f"author_{name}": F.coalesce(f"author_{name}", name) for name in amounts}
         )
@@ -44,10 +46,12 @@ class AudienceGraph:
 
         numbers = self.podcasts.select("podcast_id", "podcast")
         connecting = connected.where("author IS NOT NULL")
-        edges = skew_join(connecting, numbers, "podcast_id", "left", keys_like=links)
+        edges = skew_join(connecting, numbers, "podcast_id", "left")
         self.edges = materialize(
             edges.select("podcast", "author", "weight", "author_degree", "author_weight"), "edges"
         )
+        for done in (links, connectors, connected):
+            release(done)
         self._indexes: dict[str, JoinIndex] = {}
 
     def __enter__(self) -> AudienceGraph:

@@ -163,6 +163,31 @@ def files_below(folder: Path | str, pattern: str = "*") -> list[Path]:
     return sorted(path for path in Path(folder).rglob(pattern) if path.is_file())
 
 
+@contextmanager
+def shuffle_meter(spark, folder: Path):
+    """The `rows` and `bytes` shuffled within a block, read at its end from an event log."""
+    context, jvm, shuffled = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf()
+    for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        plain.set(name, "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield shuffled
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "events").read_text().splitlines():
+        if metrics := json.loads(line).get("Task Metrics"):
+            shuffled["rows"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            shuffled["bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -17,6 +17,7 @@ from tests.support import (
     review,
     rows,
     run_sql,
+    shuffle_meter,
     write_tables,
 )
 
@@ -141,3 +142,26 @@ def test_labels_that_do_not_settle_are_reported(spark):
     with AudienceGraph(distinct_links(bridged_audiences(spark))) as graph:
         with pytest.raises(NotConverged):
             communities.label_podcasts(graph, max_iterations=1)
+
+
+def test_the_votes_of_prolific_authors_are_not_shuffled(spark, tmp_path):
+    links = [(f"{author}{podcast}", author) for author in "ab" for podcast in range(500)]
+    reviews = frame(spark, "podcast_id string, author_id string", links)
+    with shuffle_meter(spark, tmp_path) as shuffled:
+        found = communities.communities(reviews).collect()
+    assert len(found) == 1000 and all(it.community_id[0] == it.podcast_id[0] for it in found)
+    assert 0 < shuffled["rows"] < 500 * 500
+
+
+def test_labels_are_the_same_when_popular_podcasts_span_many_blocks(spark):
+    pick = random.Random(8)
+    links = [
+        (podcast, f"{circle}-fan-{fan}")
+        for circle in "abcdef"
+        for fan in range(30)
+        for podcast in ["hit", *(f"{circle}{it}" for it in pick.sample(range(20), fan % 5))]
+    ]
+    reviews = frame(spark, "podcast_id string, author_id string", links)
+    with AudienceGraph(distinct_links(reviews)) as graph:
+        split = communities.label_podcasts(graph, votes_per_block=200)
+        assert rows(split) == rows(communities.label_podcasts(graph))
