@@ -64,6 +64,30 @@ def fan_out_join(totals: DataFrame, rows: DataFrame, key: str, keys_like: DataFr
     return _join_in_lanes(totals, rows, key, "inner", {}, _lanes_of_hot_keys(keys_like, key))
 
 
+def join_by_group(
+    rows: DataFrame, lookup: DataFrame, key: str, group: Column, groups: int
+) -> DataFrame:
+    """The left join with `lookup`, such that each task ends up with the rows of a single `group`.
+
+    That is a number below `groups`. `lookup` has few rows per key, and is copied to every group.
+    In return, wide rows that must be both joined and grouped are shuffled only once.
+    """
+    on, per_group = [key], -(-partitions_for(rows) // groups)
+    if hot := _lanes_of_hot_keys(rows, key):
+        on, lanes = [key, _LEFT, _RIGHT], _lane_counts(rows, key, hot, {})
+        rows = _in_lanes(rows, lanes, key, own=_LEFT, other=_RIGHT)
+        lookup = _in_lanes(lookup, lanes, key, own=_RIGHT, other=_LEFT)
+    task = (F.col("_group") * per_group + F.pmod(F.hash(*on), F.lit(per_group))).cast("int")
+
+    def dealt(side: DataFrame, to: Column) -> DataFrame:
+        placed = side.withColumn("_group", to).withColumn("_task", task).drop("_group")
+        return placed.repartitionById(groups * per_group, "_task")
+
+    copies = dealt(lookup, F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    joined = dealt(rows, group).join(copies.hint("merge"), [*on, "_task"], "left")
+    return joined.drop(_LEFT, _RIGHT, "_task")
+
+
 def _join_in_lanes(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, left: dict, right: dict
 ) -> DataFrame:
@@ -166,10 +190,16 @@ def unseen_rows(
     """The offered rows that no stored row equals in `columns`.
 
     Only digests of the stored rows are shuffled. Before that, a sieve on the selective `probe`
-    columns spares most stored rows even the digest.
+    columns spares most stored rows even the digest. Of the offered rows, only those that a second
+    sieve finds suspect are shuffled.
     """
     probed = F.xxhash64(*probe).alias("_probe")
     rivals, _ = sieve(stored.select(*columns, probed), offered.select(probed), "_probe")
     digest = fingerprint(offered, columns).alias("_digest")
     known = materialize(rivals.select(digest).distinct(), "known")
-    return skew_join(offered.select("*", digest), known, "_digest", "left_anti").drop("_digest")
+    digested = offered.select("*", digest)
+    if fits_in_broadcast(known):
+        return skew_join(digested, known, "_digest", "left_anti").drop("_digest")
+    suspect, new = sieve(digested, known, "_digest")
+    cleared = skew_join(suspect, known, "_digest", "left_anti", keys_like=digested)
+    return cleared.unionByName(new).drop("_digest")

@@ -12,13 +12,13 @@ from earshot import schemas
 from earshot.enrichment.lookup import recorded_service
 from earshot.enrichment.services import LookupService
 from earshot.functions.calendar import month_of
-from earshot.operators.joins import skew_join
+from earshot.operators.joins import join_by_group, skew_join
 from earshot.schemas import PARSED_REVIEW, TableSpec
 from earshot.session import run_together
 from earshot.sources.tables import read_source
 from earshot.staging.cleaning import clean_table, read_clean
 from earshot.storage.scratch import materialize, or_scratch, release
-from earshot.storage.table import MonthlyTable, Table
+from earshot.storage.table import GroupedMonthlyTable, MonthlyTable, Table
 from earshot.warehouse import dimension, increments, marts
 from earshot.warehouse.fact import with_store_id
 
@@ -52,14 +52,11 @@ class DailyRefresh:
 
     def start(self, reviews: DataFrame, documents: DataFrame, catalog: DataFrame) -> None:
         """Fill the warehouse and its marts anew from clean reviews, documents and clean catalog."""
-        listed = with_store_id(reviews, catalog).withColumn("added_in", F.lit(None))
         run_together(
             self.spark,
-            partial(self.staged.replace, reviews),
-            partial(self.fact.replace, listed),
+            partial(self._load_reviews, reviews, catalog),
             partial(dimension.publish_dimension, documents, catalog, self.warehouse),
         )
-        self._find_waiting()
         self._publish_marts()
 
     def run(
@@ -72,6 +69,28 @@ class DailyRefresh:
         run_together(self.spark, *steps)
         self._publish_marts()
 
+    def _load_reviews(self, reviews: DataFrame, catalog: DataFrame) -> None:
+        """Replace the staged, fact and waiting rows, with one shuffle of the reviews' texts.
+
+        It sorts them into months and tells each how often its podcast is listed, and under which
+        store id. The staged files keep that, so only relisted podcasts need a join for the fact.
+        """
+        listings = catalog.groupBy("podcast_id").agg(
+            F.count("*").alias("listings"), F.min("itunes_id").alias("itunes_id")
+        )
+        month_of_year = F.expr("nvl(month(created_at), 1) - 1")
+        noted = schemas.STAGED_REVIEWS.extended(listings="bigint", itunes_id="string")
+        staged = GroupedMonthlyTable(self.spark, self.warehouse, noted).replace(
+            join_by_group(reviews.select(*PARSED_REVIEW), listings, "podcast_id", month_of_year, 12)
+        )
+        relisted = with_store_id(staged.where("listings > 1").select(*PARSED_REVIEW), catalog)
+        relisted = relisted.withColumn("month", MonthlyTable.month()).hint("rebalance", "month")
+        columns = [*PARSED_REVIEW, "itunes_id"]
+        listed = staged.where("listings = 1").select(columns).union(relisted.select(columns))
+        fact = GroupedMonthlyTable(self.spark, self.warehouse, self.fact.spec)
+        fact.replace(listed.withColumn("added_in", F.lit(None)))
+        self._store_waiting(staged.where("listings IS NULL"))
+
     def _take_reviews(self, deliveries: DataFrame, catalog: DataFrame) -> None:
         noted = self.waiting.latest().notes
         if any(it.rows_after(noted.get(it.spec.name)) is None for it in (self.staged, self.fact)):

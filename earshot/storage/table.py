@@ -17,6 +17,7 @@ from earshot.operators.sizes import (
     fits_in_one_task,
     has_known_size,
     input_bytes,
+    looks_small,
     partition_bytes,
     partitions_for,
 )
@@ -31,6 +32,8 @@ _MOST_BUCKETS = 4096
 class Table(Dataset):
     """The table `spec` below `root`. Rows are written, then checked, then published."""
 
+    _compression: str | None = None
+
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         super().__init__(spark, f"{root}/{spec.name}")
         self.root = root
@@ -119,7 +122,7 @@ class Table(Dataset):
     def _write(self, rows: DataFrame) -> list[str]:
         write, parts = self.new_folder(), [name for name in rows.columns if name == "part"]
         typed = rows.selectExpr(*self.spec.casts, *parts)
-        typed.write.partitionBy(*parts).parquet(self.path_of(write))
+        typed.write.partitionBy(*parts).parquet(self.path_of(write), compression=self._compression)
         found = self._folder.names(f"{write}/part=*") if parts else []
         return [f"{write}/{part}" for part in found] or [write]
 
@@ -137,6 +140,9 @@ class MonthlyTable(Table):
     folder until `lay_out` or `compact` moves them there.
     """
 
+    # Review texts take far less space with this codec than with Spark's default.
+    _compression = "zstd"
+
     @staticmethod
     def month() -> Column:
         """The label of a row's month, such as `2021-03`."""
@@ -193,6 +199,13 @@ class MonthlyTable(Table):
         self.commit(base, [it for it in base.folders if it not in folders] + self._write(rows))
 
 
+class GroupedMonthlyTable(MonthlyTable):
+    """A `MonthlyTable` written without a shuffle, from tasks that each hold only a few months."""
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.spec.supplied_columns, self.month().alias("part"))
+
+
 class MergingTable(Table):
     """A keyed table that takes frequent changes at the cost of the changes, not of the table.
 
@@ -203,6 +216,7 @@ class MergingTable(Table):
     logarithmic number of times. Without a `merge`, that just joins the files of many small appends.
 
     A large write is cut into buckets by a hash of `bucket_by`, and `read_near` skips most of them.
+    A table without buckets can name its `key`, so that readers merge only the rows that need it.
     """
 
     def __init__(
@@ -213,21 +227,23 @@ class MergingTable(Table):
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         bucket_by: Sequence[str] = (),
         max_writes: int = 16,
+        key: Sequence[str] = (),
     ):
         super().__init__(spark, root, spec)
         self.merge = merge
         self.bucket_by = bucket_by
         self.max_writes = max_writes
+        self.key = key or bucket_by
 
     def read(self) -> DataFrame:
         oldest, *later = self._writes(self.latest()) or [[]]
         if not later:
             return self.scan(oldest)
         changes = self.scan(sum(later, []))
-        if not self.bucket_by or not part_of(oldest[0]):
+        if not self.key or not self._is_large(oldest):
             return self.merge(self.scan(oldest).union(changes)).select(*self.spec.columns)
         # Of a large first write, only the rows that a later one may touch are shuffled.
-        contested, untouched = sieve(self.scan(oldest), changes, *self.bucket_by)
+        contested, untouched = sieve(self.scan(oldest), changes, *self.key)
         return untouched.unionByName(self.merge(contested.union(changes)))
 
     def read_unmerged(self) -> DataFrame:
@@ -266,6 +282,9 @@ class MergingTable(Table):
     def _writes(state: Commit) -> list[list[str]]:
         return [list(folders) for _, folders in groupby(state.folders, write_of)]
 
+    def _is_large(self, write: list[str]) -> bool:
+        return bool(part_of(write[0])) if self.bucket_by else not looks_small(self._stored(write))
+
     def _bucket(self, count: int) -> Column:
         return F.pmod(F.xxhash64(*self.bucket_by), F.lit(count))
 

@@ -53,30 +53,37 @@ def read_marts(spark: SparkSession, location: str, names: Sequence[str]) -> Data
 def publish_mart(
     name: str, totals: DataFrame, group: Column | str, podcast: str, location: str
 ) -> None:
-    """Replace a mart with the reviews, distinct `podcast` values and mean rating per `group`."""
+    """Replace a mart with the reviews, distinct `podcast` values and mean rating per `group`.
+
+    `totals` has one row per podcast and group, so podcasts are counted without a shuffle of ids.
+    """
     rows = (
         totals.withColumn("group_value", F.col(group) if isinstance(group, str) else group)
         .groupBy("group_value")
-        .agg(review_count(), F.count_distinct(podcast).alias("podcast_count"), average_rating())
+        .agg(review_count(), F.count(podcast).alias("podcast_count"), average_rating())
     )
     _mart(totals.sparkSession, location, name).replace(rows)
 
 
 def publish_marts_of_totals(totals: DataFrame, dimension: DataFrame, location: str) -> None:
     """Replace the advisory, genre and month marts, given totals per `itunes_id` and `month`."""
-    described = dimension.selectExpr("itunes_id", "advisory_rating", "genres", "true AS known")
-    totals = totals.select("itunes_id", "month", "review_count", "rating_sum")
-    totals = materialize(totals.join(described, "itunes_id", "left"), "totals")
+    totals = materialize(totals["itunes_id", "month", "review_count", "rating_sum"], "totals")
+    overall = totals.groupBy("itunes_id").agg(
+        review_count(), F.sum("rating_sum").alias("rating_sum")
+    )
+    attributes = dimension.select("itunes_id", "advisory_rating", "genres")
+    described = materialize(overall.join(attributes, "itunes_id"), "described")
     groups = {
-        "advisory": (totals.where("known"), "advisory_rating"),
-        "genre": (totals, F.explode(F.array_distinct(F.array_compact("genres")))),
+        "advisory": (described, "advisory_rating"),
+        "genre": (described, F.explode(F.array_distinct(F.array_compact("genres")))),
         "month": (totals, "month"),
     }
     run_together(
         totals.sparkSession,
         *(partial(publish_mart, name, *groups[name], "itunes_id", location) for name in groups),
     )
-    release(totals)
+    for done in (totals, described):
+        release(done)
 
 
 def publish_dashboard_marts(star: Star, location: str) -> DataFrame:
@@ -101,7 +108,7 @@ def running_totals(reviews: Table, podcast: str) -> DataFrame:
 
     types = {podcast: "string", "month": "string", "review_count": "bigint", "rating_sum": "double"}
     spec = TableSpec(f"{reviews.spec.name}_totals", types)
-    totals = MergingTable(reviews.spark, reviews.root, spec, add_up)
+    totals = MergingTable(reviews.spark, reviews.root, spec, add_up, key=[podcast, "month"])
     uncounted = reviews.rows_after(totals.latest().notes.get("counted"))
     if uncounted is None:
         totals.replace(monthly_totals(reviews.read(), podcast), counted=reviews.bookmark())

@@ -1,6 +1,7 @@
 """The daily refresh on a handful of rows that are made up for the tests."""
 
 import json
+import random
 from datetime import datetime
 
 import pytest
@@ -14,7 +15,7 @@ from earshot.storage.table import Table
 from earshot.warehouse.dimension import read_inputs
 from earshot.warehouse.marts import read_marts
 from earshot.warehouse.star import open_reviews
-from tests.support import review, rows, write_tables
+from tests.support import review, rows, shuffle_meter, write_tables
 
 DELIVERED = [
     review("listed", "a1", 5.0),
@@ -83,3 +84,26 @@ def test_appended_reviews_reach_the_analyses_and_are_not_loaded_twice(spark, dai
     feed = read_source(spark, source, schemas.REVIEW_FEED)
     daily.run(read_source(spark, source, schemas.PODCASTS_NEXT), feed)
     assert rows(read_marts(spark, daily.warehouse, MARTS)) == EXPECTED_MARTS
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_the_first_load_shuffles_the_texts_once(spark, tmp_path):
+    pick, text_bytes = random.Random(1), 10_000
+    podcasts = ["relisted", "never", *["hit"] * 98, *(f"p{no % 20}" for no in range(200))]
+    texts = [pick.randbytes(text_bytes // 2).hex() for _ in podcasts]
+    listings = [*sorted(set(podcasts) - {"never"}), "relisted"]
+    source = write_tables(
+        tmp_path,
+        reviews=[
+            review(podcast, f"a{no}", content=texts[no], created_at=f"2020-0{no % 3 + 1}-01")
+            for no, podcast in enumerate(podcasts)
+        ],
+        podcasts=[(podcast, str(no), "", "", "") for no, podcast in enumerate(listings)],
+    )
+    daily = DailyRefresh(spark, str(tmp_path / "warehouse"))
+    with shuffle_meter(spark, tmp_path) as shuffled:
+        daily.start(read_clean(spark, source, schemas.REVIEWS), *read_inputs(spark, source))
+    assert [it.read().count() for it in (daily.staged, daily.fact, daily.waiting)] == [300, 300, 1]
+    assert set(daily.fact.files_per_month()) == {"2020-01", "2020-02", "2020-03"}
+    assert daily.fact.read_months(["2020-01"]).count() == 101
+    assert 0 < shuffled["bytes"] < 1.5 * text_bytes * len(texts)
