@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.joins import JoinIndex, skew_join
-from earshot.operators.sizes import fits_in_broadcast
+from earshot.operators.joins import skew_join
 from earshot.storage.scratch import materialize, release
 
 
@@ -22,7 +21,7 @@ class AudienceGraph:
     its edges as `degree`, and the aggregates `measures`. These can use the links' columns, each
     also summed per author as `author_<name>`, and `author_degree`.
 
-    Use it as a context manager, which releases what the iterations have cached.
+    Use it as a context manager, which frees the stored `edges`; `podcasts` stays readable.
     """
 
     def __init__(self, links: DataFrame, *measures: Column):
@@ -52,39 +51,12 @@ class AudienceGraph:
         )
         for done in (links, connectors, connected):
             release(done)
-        self._indexes: dict[str, JoinIndex] = {}
 
     def __enter__(self) -> AudienceGraph:
         return self
 
     def __exit__(self, *_: object) -> None:
-        while self._indexes:
-            self._indexes.popitem()[1].release()
-
-    def _edges_by(self, key: str) -> JoinIndex:
-        if key not in self._indexes:
-            self._indexes[key] = JoinIndex(self.edges, key)
-        return self._indexes[key]
-
-    def author_totals(self, values: DataFrame, *labels: str) -> DataFrame:
-        """Per author, the `total`: the weighted sum of `value` over their podcasts.
-
-        `values` has one row per `podcast`. With `labels`, an author gets one total for each label
-        that occurs among their podcasts.
-        """
-        if fits_in_broadcast(values):
-            valued = self._edges_by("author").rows.join(F.broadcast(values), "podcast")
-        else:
-            valued = self._edges_by("podcast").join(values)
-        return valued.groupBy("author", *labels).agg(F.expr("sum(weight * value) AS total"))
-
-    def edges_with(self, of_authors: DataFrame) -> DataFrame:
-        """The edges joined with a frame that has a few rows per `author`."""
-        return self._edges_by("author").join(of_authors)
-
-    def with_author_totals(self, values: DataFrame) -> DataFrame:
-        """The edges with the `author_totals` of their authors."""
-        return self.edges_with(self.author_totals(values))
+        release(self.edges)
 
 
 def _numbered(nodes: DataFrame, name: str) -> DataFrame:

@@ -2,17 +2,27 @@
 
 The method is preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989),
 which needs only one global sum per iteration. The vectors stay distributed; an iteration is one
-pass over the edges and one write, which also cuts the lineage.
+pass over the edges and one write, which also cuts the lineage. The edges stay in blocks of authors,
+so a pass shuffles a number per podcast and block, each way, instead of one per edge.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.network.blocks import Blocks, block_count
 from earshot.network.graph import AudienceGraph
+from earshot.operators.sizes import hot_key_rows
 from earshot.storage.scratch import materialize_measured, release
 
+_EDGES_PER_BLOCK = 1 << 21
 _GIVEN = ("podcast", "diagonal", "scale", "tolerance")
 
 
@@ -32,13 +42,20 @@ def solve(
     `tolerance`, and `scale`, the whole coefficient of a podcast's own x. It must be positive
     definite.
     """
+    with _coupler(graph.edges, coupling) as couple:
+        return _iterate(system, couple, max_iterations)
+
+
+def _iterate(
+    system: DataFrame, couple: Callable[[DataFrame], DataFrame], max_iterations: int
+) -> DataFrame:
     state = system.selectExpr(
         *_GIVEN, "0d AS x", "target AS residual", "0d AS direction", "0d AS effect"
     )
     stored, step, previous_norm = state, None, None
     for _ in range(max_iterations):
         state, sums = materialize_measured(
-            _with_image(graph, state, coupling),
+            _with_image(state, couple),
             "solver",
             norm="sum(residual * residual / scale)",
             curvature="sum(image * residual / scale)",
@@ -64,13 +81,43 @@ def solve(
     raise NotConverged(f"no solution within {max_iterations} iterations")
 
 
-def _with_image(graph: AudienceGraph, state: DataFrame, coupling: str) -> DataFrame:
+@contextmanager
+def _coupler(edges: DataFrame, coupling: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function from each podcast's `value` to `coupled`, the sum over its edges in `solve`.
+
+    The few authors with too many edges for one task stay out of the blocks, and are joined instead.
+    """
+    edges = edges.withColumn("factor", F.expr(f"double(weight * ({coupling}))"))
+    is_prolific = F.col("author_degree") > hot_key_rows(edges.sparkSession)
+    ((edge_count, prolific_count),) = edges.select(F.count("*"), F.count_if(is_prolific)).collect()
+    count = block_count(edges.sparkSession, edge_count - prolific_count, _EDGES_PER_BLOCK)
+    block = f"int(pmod(xxhash64(author), {count})) AS block"
+    regular = edges.where(~is_prolific).selectExpr(block, "author", "podcast", "weight", "factor")
+    prolific = edges.where(is_prolific)
+
+    def within_block(links: pa.Table, values: pa.Table) -> pa.Table:
+        podcast = pc.index_in(links["podcast"], values["podcast"]).to_numpy()
+        author = links["author"].combine_chunks().dictionary_encode().indices.to_numpy()
+        weighted = links["weight"].to_numpy() * values["value"].to_numpy()[podcast]
+        parts = links["factor"].to_numpy() * np.bincount(author, weighted)[author]
+        return pa.table({"podcast": values["podcast"], "part": np.bincount(podcast, parts)})
+
+    def couple(values: DataFrame) -> DataFrame:
+        parts = blocks.apply(within_block, values, "podcast bigint, part double")
+        if prolific_count:
+            valued = prolific.join(values, "podcast")
+            totals = valued.groupBy("author").agg(F.expr("sum(weight * value) AS total"))
+            totalled = prolific.join(F.broadcast(totals), "author")
+            parts = parts.union(totalled.selectExpr("podcast", "factor * total"))
+        return parts.groupBy("podcast").agg(F.sum("part").alias("coupled"))
+
+    with Blocks(regular, count, F.col("podcast")) as blocks:
+        yield couple
+
+
+def _with_image(state: DataFrame, couple: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add `image`: the left side of the system, applied to the scaled residuals."""
-    coupled = (
-        graph.with_author_totals(state.selectExpr("podcast", "residual / scale AS value"))
-        .groupBy("podcast")
-        .agg(F.expr(f"sum(weight * ({coupling}) * total) AS coupled"))
-    )
+    coupled = couple(state.selectExpr("podcast", "residual / scale AS value"))
     return state.join(coupled.hint("merge"), "podcast", "left").selectExpr(
         *state.columns, "diagonal * residual / scale - coalesce(coupled, 0) AS image"
     )
