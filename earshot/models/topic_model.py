@@ -5,12 +5,14 @@ add up what the topics explain of each term; Spark sums those counts, which beco
 Topics are added one per pass, each starting from the row that is explained worst so far, so that a
 small but distinct theme gets a topic before a large one gets two.
 
-The functions that run in tasks are closures, so executors don't need this package.
+The functions that run in tasks are closures, so executors don't need this package. Their arrays
+have one row per topic, because NumPy is fast along many entries and slow along a few topics.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 _MIX_STEPS = 10
 _ENTRIES_PER_STEP = 1 << 15
+_ENTRIES_IN_CACHE = 1 << 13
 _SMOOTHING = 1e-3
 _PASS_COLUMNS = "number int, explained array<double>, misfit double, terms array<int>"
 
@@ -43,7 +46,7 @@ def with_mix(rows: DataFrame, uses: np.ndarray) -> DataFrame:
     def mix(numbers: pa.Array, weights: pa.Array) -> pa.Array:
         mixes = np.zeros((len(numbers), topics))
         for places, starts, _, explained, _ in explain(numbers, weights):
-            totals = np.add.reduceat(explained, starts, dtype=np.float64)
+            totals = np.add.reduceat(explained, starts, axis=1, dtype=np.float64).T
             mixes[places] = totals / totals.sum(axis=1, keepdims=True)
         return pa.array(list(mixes), pa.list_(pa.float64()))
 
@@ -53,6 +56,28 @@ def with_mix(rows: DataFrame, uses: np.ndarray) -> DataFrame:
 def _explainer(uses: np.ndarray) -> Callable[[pa.Array, pa.Array], Iterator[tuple]]:
     chances = (uses / uses.sum(axis=0)).astype(np.float32)
 
+    def over_topics(parts: np.ndarray) -> np.ndarray:
+        """The sum of the rows, taken pairwise, which rounds less than `sum(axis=0)` does."""
+        paired = len(parts) - len(parts) % 8
+        if not paired:
+            return parts.sum(axis=0)
+        sums = reduce(np.add, parts[:paired].reshape(-1, 8, parts.shape[1]))
+        while len(sums) > 1:
+            sums = sums[::2] + sums[1::2]
+        return reduce(np.add, parts[paired:], sums[0])
+
+    def infer(sizes: np.ndarray, terms: np.ndarray, amounts: np.ndarray) -> tuple:
+        in_topics = np.ascontiguousarray(chances.take(terms, axis=0).T)
+        starts = np.cumsum(sizes) - sizes
+        totals = np.ones((len(in_topics), len(sizes)), np.float32)
+        for _ in range(_MIX_STEPS):
+            explained = np.repeat(totals, sizes, axis=1)
+            explained *= in_topics
+            surprise = amounts / over_topics(explained)
+            explained *= surprise
+            totals = np.add.reduceat(explained, starts, axis=1)
+        return explained, np.add.reduceat(amounts * np.log(surprise), starts) / over_topics(totals)
+
     def explain(numbers: pa.Array, weights: pa.Array) -> Iterator[tuple]:
         """For some rows at a time: their places, where their terms start, those terms, the weight
         that each topic explains of them, and by how much each row diverges from its mix."""
@@ -61,15 +86,11 @@ def _explainer(uses: np.ndarray) -> Callable[[pa.Array, pa.Array], Iterator[tupl
         steps = np.cumsum(lengths[filled]) // _ENTRIES_PER_STEP
         for places in (filled[steps == step] for step in np.unique(steps)):
             terms, amounts = (it.take(places).flatten().to_numpy() for it in (numbers, weights))
-            sizes, in_topics = lengths[places], chances[terms]
+            sizes = lengths[places]
             starts = np.cumsum(sizes) - sizes
-            totals = np.ones((len(places), chances.shape[1]), np.float32)
-            for _ in range(_MIX_STEPS):
-                joint = in_topics * np.repeat(totals, sizes, axis=0)
-                surprise = amounts / joint.sum(axis=1)
-                explained = joint * surprise[:, None]
-                totals = np.add.reduceat(explained, starts)
-            misfits = np.add.reduceat(amounts * np.log(surprise), starts) / totals.sum(axis=1)
+            cuts = np.flatnonzero(np.diff(starts // _ENTRIES_IN_CACHE)) + 1
+            pieces = np.split(sizes, cuts), *(np.split(it, starts[cuts]) for it in (terms, amounts))
+            explained, misfits = map(np.hstack, zip(*map(infer, *pieces)))
             yield places, starts, terms, explained, misfits * np.log(sizes)
 
     return explain
@@ -80,20 +101,29 @@ def _one_pass(rows: DataFrame, uses: np.ndarray) -> tuple[np.ndarray, list[int]]
     explain, shape = _explainer(uses), uses.shape
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, worst = np.zeros(shape), (-np.inf, [])
+        sums, worst = np.zeros(shape[::-1]), (-np.inf, [])
         for batch in batches:
             for places, _, terms, explained, misfits in explain(batch["numbers"], batch["weights"]):
-                sums += np.column_stack([np.bincount(terms, it, len(sums)) for it in explained.T])
-                of_worst = batch["numbers"][places[misfits.argmax()]].as_py()
-                worst = max(worst, (misfits.max(), of_worst))
-        used = np.flatnonzero(sums.any(axis=1))
-        columns = {
-            "number": pa.array([None, *used], pa.int32()),
-            "explained": pa.array([None, *sums[used]], pa.list_(pa.float64())),
-            "misfit": pa.array([float(worst[0])] + [None] * len(used), pa.float64()),
-            "terms": pa.array([worst[1]] + [None] * len(used), pa.list_(pa.int32())),
-        }
-        yield pa.record_batch(columns)
+                # Only the terms at hand are touched, so a step costs the same in any vocabulary.
+                positions = terms.astype(np.intp)
+                for of_topic, amounts in zip(sums, explained):
+                    np.add.at(of_topic, positions, amounts.astype(np.float64))
+                if misfits.max() >= worst[0]:
+                    of_worst = batch["numbers"][places[misfits.argmax()]].as_py()
+                    worst = max(worst, (misfits.max(), of_worst))
+        used = np.flatnonzero(sums.any(axis=0))
+        offsets = np.arange(len(used) + 1, dtype=np.int32) * len(sums)
+        of_terms = pa.record_batch(
+            {
+                "number": pa.array(used, pa.int32()),
+                "explained": pa.ListArray.from_arrays(offsets, sums.T[used].ravel()),
+                "misfit": pa.nulls(len(used), pa.float64()),
+                "terms": pa.nulls(len(used), pa.list_(pa.int32())),
+            }
+        )
+        yield of_terms
+        of_row = {"misfit": float(worst[0]), "terms": worst[1]}
+        yield pa.RecordBatch.from_pylist([of_row], of_terms.schema)
 
     per_term = (
         rows.select("numbers", "weights")

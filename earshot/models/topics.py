@@ -29,15 +29,19 @@ def _term_counts(star: Star, buckets: int) -> DataFrame:
     mood = F.expr("CASE WHEN rating >= 4 THEN 1 WHEN rating <= 2 THEN -1 ELSE 0 END")
     reviews = star.spread().fact.withColumn("mood", mood)
     bucket = F.when(F.col("term") != EVERY_ROW, F.pmod(F.xxhash64("term"), F.lit(buckets)))
+    # Spark sorts to find the least of strings, which is fast if a leading number settles the order.
+    place = F.shiftleft(F.hash(*_POOL).cast("bigint"), 32).bitwiseXOR(F.expr("nvl(bucket, 0)"))
     return (
         with_terms(reviews, "title", "content", every_row=True)
         .where(~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english")))
-        .groupBy(*_POOL, bucket.alias("bucket"))
+        .withColumn("bucket", bucket)
+        .groupBy(place.alias("place"), *_POOL, "bucket")
         .agg(
             F.min("term").alias("term"),
             F.count("*").alias("reviews"),
             F.sum("rating").alias("rating_sum"),
         )
+        .drop("place")
     )
 
 
